@@ -37,19 +37,59 @@ def event_probability(predictions: DataFrame, out: str = "P_EVENT") -> DataFrame
 
 # ---- logistic regression -------------------------------------------------------------------
 
+def independent_columns(df: DataFrame, columns: Sequence[str], tol: float = 1e-9) -> list[str]:
+    """Columns in order, skipping any that is constant or a linear combination of earlier ones
+    (with the intercept).  The centred Gram matrix comes from one aggregate of pairwise sums;
+    the rank test runs on the driver on that columns x columns matrix."""
+    import numpy as np
+
+    from riskbook.operators.books import quote_ident
+    columns = list(columns)
+    k = len(columns)
+    if k == 0:
+        return []
+    q = [quote_ident(c) for c in columns]
+    exprs = [F.expr(f"sum(CAST({q[i]} AS DOUBLE))").alias(f"s_{i}") for i in range(k)]
+    exprs += [F.expr(f"sum(CAST({q[i]} AS DOUBLE) * CAST({q[j]} AS DOUBLE))").alias(f"p_{i}_{j}")
+              for i in range(k) for j in range(i + 1)]
+    row = df.agg(F.count(F.lit(1)).alias("n"), *exprs).collect()[0]
+    n = row["n"] or 1
+    s = np.array([row[f"s_{i}"] or 0.0 for i in range(k)])
+    g = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i + 1):
+            g[i, j] = g[j, i] = (row[f"p_{i}_{j}"] or 0.0) - s[i] * s[j] / n
+    kept: list[int] = []
+    for i in range(k):
+        if g[i, i] <= tol * max(1.0, abs(g[i, i])):
+            continue
+        if kept:
+            sub = g[np.ix_(kept, kept)]
+            coef = np.linalg.lstsq(sub, g[kept, i], rcond=None)[0]
+            resid = g[i, i] - g[i, kept] @ coef
+            if resid <= 1e-8 * g[i, i]:
+                continue
+        kept.append(i)
+    return [columns[i] for i in kept]
+
+
 def logistic_terms(df: DataFrame, label: str, features: Sequence[str], intercept_name: str = "const") -> DataFrame:
     """Unpenalised maximum-likelihood logit with an intercept (IRLS, MLlib GLR).
 
     One row per term: FEATURE, BETA, P_VALUE (two-sided normal), WALD = (BETA / SE)^2, with SE
     from the inverse information matrix; ordered by WALD descending.
     """
-    features = list(features)
+    features = independent_columns(df, features)
     data = assemble(df.select(F.col(label).cast("double").alias("_y"), *[F.col(c).cast("double") for c in features]),
                     features)
     glr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol=FEATURES, labelCol="_y",
                                       maxIter=100, tol=1e-12, regParam=0.0, fitIntercept=True)
     model = glr.fit(data)
-    se = list(model.summary.coefficientStandardErrors)
+    try:
+        se = list(model.summary.coefficientStandardErrors)
+    except Exception as exc:
+        raise ValueError("the logistic fit has no standard errors: the design is singular or the classes "
+                         "are separated") from exc
     betas = list(model.coefficients) + [model.intercept]
     names = features + [intercept_name]
     rows = []

@@ -131,12 +131,18 @@ def split_metrics(scored: DataFrame, model_name: str, by: str = "SPLIT") -> Data
 
 
 def _prepared_splits(spark: SparkSession, source_dir: str):
+    """Screen, fit the preparation on the training split, and write the prepared training
+    (with folds and cross-fitted encodings) and test features to the store: every later fit
+    starts from a plain scan instead of re-planning the whole preparation lineage."""
     train, test = training_frame(spark, source_dir)
     kept = screen_features(train)
-    train = train.select(KEY, TARGET, *kept)
-    prepared = fit_preparation(train)
-    test_f = prepared.model.transform(test.select(KEY, TARGET, *kept))
-    return prepared, prepared.train_features.persist(), test_f, kept
+    prepared = fit_preparation(train.select(KEY, TARGET, *kept))
+    base = f"{dataset_store(spark, source_dir)}/prepared"
+    prepared.train_features.select(KEY, TARGET, "FOLD", *prepared.features).write.mode("overwrite").parquet(f"{base}/train")
+    (prepared.model.transform(test.select(KEY, TARGET, *kept)).select(KEY, TARGET, *prepared.features)
+     .write.mode("overwrite").parquet(f"{base}/test"))
+    train_f = spark.read.parquet(f"{base}/train").persist()
+    return prepared, train_f, spark.read.parquet(f"{base}/test"), kept
 
 
 def _fit_and_score(prepared, train_f, test_f, features, kind, **params):
@@ -339,7 +345,8 @@ def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, bi
     it, one-hot encode dropping the first level, fit, prune by significance, refit, evaluate and
     save the whole pipeline.  Returns the final terms with the split metrics of the scorecard."""
     train, test = training_frame(spark, source_dir)
-    numeric = [c for c in numeric_columns(train) if c not in NOT_FEATURES]
+    kept = set(screen_features(train))
+    numeric = [c for c in numeric_columns(train) if c not in NOT_FEATURES and c in kept]
     strings = [c for c in string_columns(train) if c not in NOT_FEATURES]
     fill = prep.fit_mean_imputer(train, numeric).then(prep.fit_mode_imputer(train, strings))
     filled = fill.transform(train).persist()
@@ -362,6 +369,10 @@ def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, bi
         onehot = prep.fit_one_hot(binned, [f"{c}__s" for c in cats], drop_first=True)
         encoded = onehot.transform(binned)
         dummies = [f"{s['col']}_{lv}" for s in onehot.get_steps() for lv in s["levels"]]
+        # A level holding only one class separates the data and leaves the fit without standard errors.
+        rates = encoded.agg(*[F.avg(F.when(F.col(d) == 1, F.col(TARGET).cast("double"))).alias(f"r_{i}")
+                              for i, d in enumerate(dummies)]).collect()[0] if dummies else {}
+        dummies = [d for i, d in enumerate(dummies) if rates[f"r_{i}"] is not None and 0 < rates[f"r_{i}"] < 1]
         continuous = [c for c in chosen if c not in to_bin]
         terms = models.significance_refit(encoded, TARGET, continuous + dummies, p_max=p_max, k=k).collect()
     finally:

@@ -94,3 +94,19 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
     return {n: read_table(spark, source_dir, n) for n in (names or CREDIT_TABLES)}
+
+
+def read_table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Read one credit table as a stream of its files, in file order.
+
+    A table stored as a folder of part files streams that folder; a table stored as a single
+    file streams its parent folder with a file-name filter.
+    """
+    path = table_path(source_dir, name)
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+    else:
+        stream = reader.parquet(path)
+    return nan_to_null(stream)

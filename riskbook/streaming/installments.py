@@ -17,7 +17,7 @@ from riskbook.operators.books import build_book
 from riskbook.plans.book_specs import INSTALLMENTS
 from riskbook.session import dataset_store
 from riskbook.sources.store import exists
-from riskbook.sources.tables import SCHEMAS, table_path
+from riskbook.sources.tables import read_table_stream
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,12 +58,7 @@ def run_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     p = _paths(spark, source_dir)
-    rows = (spark.readStream.schema(SCHEMAS["installments_payments"])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(table_path(source_dir, "installments_payments")))
-    rows = rows.select(*[F.nanvl(F.col(f.name), F.lit(None).cast("double")).alias(f.name)
-                         if f.dataType.simpleString() == "double" else F.col(f.name)
-                         for f in SCHEMAS["installments_payments"].fields])
+    rows = read_table_stream(spark, source_dir, "installments_payments", max_files_per_trigger)
     book = build_book(rows, INSTALLMENTS)
     query = (book.writeStream.outputMode("update")
              .option("checkpointLocation", p["checkpoint"])

@@ -17,7 +17,7 @@ from riskbook.plans.feature_store import load_book
 from riskbook.plans.modelling import ensure_model
 from riskbook.session import dataset_store
 from riskbook.sources.store import as_date
-from riskbook.sources.tables import SCHEMAS, table_path
+from riskbook.sources.tables import read_table_stream
 
 KEY = "SK_ID_CURR"
 
@@ -28,11 +28,7 @@ def stream_application_scoring(spark: SparkSession, source_dir: str, run_date=No
     base = f"{dataset_store(spark, source_dir)}/stream/application_scores/v{version}"
     bureau = load_book(spark, source_dir, "bureau_book")
     previous = load_book(spark, source_dir, "previous_application_book_screened")
-    apps = (spark.readStream.schema(SCHEMAS["application_test"]).option("maxFilesPerTrigger", 1)
-            .parquet(table_path(source_dir, "application_test")))
-    apps = apps.select(*[F.nanvl(F.col(f.name), F.lit(None).cast("double")).alias(f.name)
-                         if f.dataType.simpleString() == "double" else F.col(f.name)
-                         for f in SCHEMAS["application_test"].fields])
+    apps = read_table_stream(spark, source_dir, "application_test")
     enriched = apps.join(bureau, KEY, "left").join(previous, KEY, "left")
     missing = [c for c in inputs if c not in enriched.columns]
     if missing:
