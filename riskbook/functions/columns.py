@@ -32,8 +32,9 @@ def equals_flag(c, value) -> Column:
 
 
 def round_half_up(c, digits: int = 2) -> Column:
-    """Spark's ``round`` rounds half away from zero on the decimal value."""
-    return F.round(col(c), digits)
+    """Round half away from zero on the decimal value, after snapping the double to 9 decimals,
+    so that exact half cents round up whatever floating error the input carries."""
+    return F.round(col(c).cast("decimal(38, 9)"), digits).cast("double")
 
 
 def safe_div(num, den) -> Column:

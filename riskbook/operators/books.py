@@ -19,7 +19,9 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+FRACTIONAL = (T.DoubleType, T.FloatType, T.DecimalType)
 AGGREGATES = ("sum", "avg", "max", "min", "count")
 
 Condition = tuple[str, str]
@@ -80,8 +82,14 @@ class BookSpec:
     def measure_sql(self, name: str) -> str:
         return self.measure_exprs.get(name, quote_ident(name))
 
-    def features(self, infix: str | None = None, segment_sql: str | None = None) -> list[tuple[str, str]]:
-        """(name, SQL) of every feature, measure-major, then condition, then aggregate."""
+    def features(self, infix: str | None = None, segment_sql: str | None = None,
+                 fractional: frozenset[str] = frozenset()) -> list[tuple[str, str]]:
+        """(name, SQL) of every feature, measure-major, then condition, then aggregate.
+
+        Means, and sums, maxima and minima of ``fractional`` measures, are rounded half up after
+        snapping to 9 decimals, so a value that is exactly half a cent in decimal arithmetic
+        rounds up whatever order the floating sum took.  Integer aggregates keep their type.
+        """
         out = []
         for m in self.measures:
             for label, cond in self.conditions:
@@ -90,15 +98,20 @@ class BookSpec:
                     if agg not in AGGREGATES:
                         raise ValueError(f"unknown aggregate {agg}")
                     parts = [tag, m, label] + ([infix] if infix else []) + [self.suffix]
-                    sql = f"round({agg}(CASE WHEN {predicate} THEN {self.measure_sql(m)} END), {self.digits})"
+                    value = f"{agg}(CASE WHEN {predicate} THEN {self.measure_sql(m)} END)"
+                    if agg == "avg" or (agg != "count" and m in fractional):
+                        sql = f"CAST(round(CAST({value} AS DECIMAL(38, 9)), {self.digits}) AS DOUBLE)"
+                    else:
+                        sql = value
                     out.append(("_".join(parts), sql))
         return out
 
     def feature_names(self, infix: str | None = None) -> list[str]:
         return [n for n, _ in self.features(infix)]
 
-    def feature_columns(self, infix: str | None = None, segment_sql: str | None = None) -> list[Column]:
-        return [F.expr(sql).alias(name) for name, sql in self.features(infix, segment_sql)]
+    def feature_columns(self, infix: str | None = None, segment_sql: str | None = None,
+                        fractional: frozenset[str] = frozenset()) -> list[Column]:
+        return [F.expr(sql).alias(name) for name, sql in self.features(infix, segment_sql, fractional)]
 
 
 def build_book(df: DataFrame, spec: BookSpec, segments: Sequence[tuple[str, str]] = (),
@@ -108,11 +121,12 @@ def build_book(df: DataFrame, spec: BookSpec, segments: Sequence[tuple[str, str]
     Base and segment features come from the same aggregate, so a per-segment book never needs
     a join back to the base book.
     """
+    fractional = frozenset(f.name for f in df.schema.fields if isinstance(f.dataType, FRACTIONAL))
     cols: list[Column] = []
     if include_base:
-        cols.extend(spec.feature_columns())
+        cols.extend(spec.feature_columns(fractional=fractional))
     for label, predicate in segments:
-        cols.extend(spec.feature_columns(infix=label, segment_sql=predicate))
+        cols.extend(spec.feature_columns(infix=label, segment_sql=predicate, fractional=fractional))
     return df.groupBy(spec.key).agg(*cols)
 
 

@@ -21,6 +21,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskbook.functions.columns import round_half_up
 from riskbook.operators import metrics
 from riskbook.operators.sampling import hash_rank
 
@@ -117,7 +118,7 @@ def logit_score(df: DataFrame, intercept: float, coefficients: dict[str, float],
     z = F.lit(float(intercept))
     for c, b in coefficients.items():
         z = z + F.lit(float(b)) * F.col(c)
-    s1 = F.round(1 / (1 + F.exp(-z)), digits)
+    s1 = round_half_up(1 / (1 + F.exp(-z)), digits)
     return df.withColumn("Score_1", s1).withColumn("Score_0", 1 - F.col("Score_1"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskbook.functions.columns import round_half_up
 from riskbook.operators.order_stats import exact_quantiles, melt
 from riskbook.operators.selection import numeric_columns, string_columns
 from riskbook.sources.tables import ID_COLUMNS, TARGET
@@ -89,7 +90,7 @@ def column_metadata(tables: dict[str, DataFrame], approximate: bool = False,
               "CARDINALIDADE long, TIPO_FEATURE string")
     out = spark.createDataFrame(rows, schema)
     return out.select("TABLE_NAME", "FEATURE", "USO_FEATURE", "QT_NULOS",
-                      F.round("PC_RAW", 2).alias("PC_NULOS"), "CARDINALIDADE", "TIPO_FEATURE").orderBy(
+                      round_half_up("PC_RAW", 2).alias("PC_NULOS"), "CARDINALIDADE", "TIPO_FEATURE").orderBy(
         F.desc("PC_NULOS"), "TABLE_NAME", "FEATURE")
 
 
@@ -129,7 +130,7 @@ def volume_share(df: DataFrame, column: str, table_name: str) -> DataFrame:
     counts = df.groupBy(F.col(column).alias("VALUE")).agg(F.count(F.lit(1)).alias("VOLUME"))
     total = F.sum("VOLUME").over(Window.partitionBy())
     return counts.select(F.lit(table_name).alias("TABLE_NAME"), F.lit(column).alias("COLUMN_NAME"), "VALUE",
-                         "VOLUME", F.round(F.lit(100.0) * F.col("VOLUME") / total, 2).alias("VOL_PERCENT"))
+                         "VOLUME", round_half_up(F.lit(100.0) * F.col("VOLUME") / total, 2).alias("VOL_PERCENT"))
 
 
 def category_combination_counts(df: DataFrame, a: str, b: str, total_label: str = "Total") -> DataFrame:
@@ -154,7 +155,7 @@ def categorical_frequencies(df: DataFrame, columns: Sequence[str] | None = None,
     w = Window.partitionBy("FEATURE")
     return (counts.select("*", F.count(F.lit(1)).over(w).alias("_levels"), F.sum("COUNT").over(w).alias("_rows"))
             .where(F.col("_levels") <= max_levels)
-            .select("FEATURE", "VALUE", "COUNT", F.round(F.lit(100.0) * F.col("COUNT") / F.col("_rows"), 2).alias("PERCENT")))
+            .select("FEATURE", "VALUE", "COUNT", round_half_up(F.lit(100.0) * F.col("COUNT") / F.col("_rows"), 2).alias("PERCENT")))
 
 
 def category_target_shares(df: DataFrame, target: str = TARGET, columns: Sequence[str] | None = None) -> DataFrame:
@@ -164,7 +165,7 @@ def category_target_shares(df: DataFrame, target: str = TARGET, columns: Sequenc
     counts = long.groupBy("FEATURE", "VALUE", target).agg(F.count(F.lit(1)).alias("COUNT"))
     per_value = F.sum("COUNT").over(Window.partitionBy("FEATURE", "VALUE"))
     return counts.select("FEATURE", "VALUE", F.col(target).alias("TARGET"), "COUNT",
-                         F.round(F.lit(100.0) * F.col("COUNT") / per_value, 2).alias("SHARE"))
+                         round_half_up(F.lit(100.0) * F.col("COUNT") / per_value, 2).alias("SHARE"))
 
 
 def event_rate_by_value(df: DataFrame, target: str = TARGET, max_levels: int = 20,
@@ -175,7 +176,7 @@ def event_rate_by_value(df: DataFrame, target: str = TARGET, max_levels: int = 2
     stats = long.groupBy("FEATURE", "VALUE").agg(F.avg(target).alias("_rate"), F.count(F.lit(1)).alias("VOLUME"))
     levels = F.count(F.lit(1)).over(Window.partitionBy("FEATURE"))
     return (stats.select("*", levels.alias("_levels")).where(F.col("_levels") <= max_levels)
-            .select("FEATURE", "VALUE", F.round("_rate", 4).alias("EVENT_RATE"), "VOLUME")
+            .select("FEATURE", "VALUE", round_half_up("_rate", 4).alias("EVENT_RATE"), "VOLUME")
             .orderBy("FEATURE", F.desc("EVENT_RATE"), "VALUE"))
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskbook.functions.columns import round_half_up
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -30,7 +32,7 @@ def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 def null_share_row(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: PC_<i> = 100 * NULL count / rows, rounded half up to 2 decimals, per column."""
     n = F.count(F.lit(1))
-    return df.agg(*[F.round(F.lit(100.0) * (n - F.count(F.col(c))) / n, 2).alias(f"pc_{i}")
+    return df.agg(*[round_half_up(F.lit(100.0) * (n - F.count(F.col(c))) / n, 2).alias(f"pc_{i}")
                     for i, c in enumerate(columns)])
 
 

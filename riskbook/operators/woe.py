@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskbook.functions.columns import round_half_up
 from riskbook.operators.binning import bin_sql, inner_of, quantile_edges
 from riskbook.operators.books import quote_ident, sql_literal
 from riskbook.operators.order_stats import melt
@@ -68,7 +69,7 @@ def iv_bivariate_report(df: DataFrame, target: str, numeric: Sequence[str], stri
                         bins: int = 10) -> DataFrame:
     """Per-bin bivariate table with every step rounded to 2 decimals before the next uses it."""
     c = bin_counts(binned_long(df, target, numeric, strings, bins))
-    r = F.round
+    r = round_half_up
     total = F.col("T1") + F.col("T0")
     rows = F.sum(total).over(Window.partitionBy("FEATURE"))
     t = c.select("FEATURE", "BIN", F.col("EVENTS").cast("long").alias("T1"), F.col("NON_EVENTS").cast("long").alias("T0"),
@@ -98,9 +99,9 @@ def iv_by_label(df: DataFrame, category: str, target: str, count_col: str,
     w = Window.partitionBy()
     t = base.select("*", F.sum("SIM").over(w).alias("_ts"), F.sum("NAO").over(w).alias("_tn"))
     t = t.select("CATEGORY", "SIM", "NAO",
-                 F.round(F.coalesce(F.try_divide(F.lit(100.0) * F.col("SIM"), F.col("_ts")), F.lit(0.0)), 2).alias("PCT_SIM"),
-                 F.round(F.coalesce(F.try_divide(F.lit(100.0) * F.col("NAO"), F.col("_tn")), F.lit(0.0)), 2).alias("PCT_NAO"),
-                 F.round(F.try_divide(F.lit(100.0) * F.col("SIM"), F.col("SIM") + F.col("NAO")), 2).alias("PCT_FREQ_LINHA"))
+                 round_half_up(F.coalesce(F.try_divide(F.lit(100.0) * F.col("SIM"), F.col("_ts")), F.lit(0.0)), 2).alias("PCT_SIM"),
+                 round_half_up(F.coalesce(F.try_divide(F.lit(100.0) * F.col("NAO"), F.col("_tn")), F.lit(0.0)), 2).alias("PCT_NAO"),
+                 round_half_up(F.try_divide(F.lit(100.0) * F.col("SIM"), F.col("SIM") + F.col("NAO")), 2).alias("PCT_FREQ_LINHA"))
     ratio = F.when(F.col("PCT_NAO") == 0, F.lit(None).cast("double")).otherwise(F.col("PCT_SIM") / F.col("PCT_NAO"))
     t = t.withColumn("RATIO", ratio)
     t = t.withColumn("WOE", F.when((F.col("RATIO").isNull()) | (F.col("RATIO") == 0), F.lit(None).cast("double"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbook.functions.columns import round_half_up
 from riskbook.operators import binning, metrics, profile, woe
 from riskbook.operators.selection import numeric_columns, string_columns
 from riskbook.session import dataset_store
@@ -38,7 +39,7 @@ def reference_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     app = applicants(spark, source_dir)
     return app.where(F.col("EXT_SOURCE_2").isNotNull()).select(
         KEY, F.when(F.col(KEY) % 10 < 3, F.lit("test")).otherwise(F.lit("train")).alias("SPLIT"),
-        F.col(TARGET).alias("y"), F.round(1 - F.col("EXT_SOURCE_2"), 2).alias("s"),
+        F.col(TARGET).alias("y"), round_half_up(1 - F.col("EXT_SOURCE_2"), 2).alias("s"),
         F.col("SAFRA").cast("string").alias("SAFRA"))
 
 
@@ -288,7 +289,7 @@ def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
                   "m_mean": 1 - (F.col("EXT_SOURCE_2") + F.col("EXT_SOURCE_3")) / 2}
     stacked = None
     for name, expr in candidates.items():
-        part = app.select(F.lit(name).alias("MODEL"), F.col(TARGET).alias("y"), F.round(expr, 2).alias("s"))
+        part = app.select(F.lit(name).alias("MODEL"), F.col(TARGET).alias("y"), round_half_up(expr, 2).alias("s"))
         stacked = part if stacked is None else stacked.unionByName(part)
     c = metrics.confusion(stacked, "y", "s", ["MODEL"])
     r = metrics.auc_ks(stacked, "y", "s", ["MODEL"])
@@ -306,7 +307,7 @@ def ks_gini_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     app = applicants(spark, source_dir).where(F.col("AMT_ANNUITY").isNotNull()).select(
         F.when(F.col(KEY) % 10 < 3, F.lit("test")).otherwise(F.lit("train")).alias("SPLIT"),
-        F.col("AMT_ANNUITY").alias("y"), F.round(F.col("AMT_CREDIT") / 20, 2).alias("f"))
+        F.col("AMT_ANNUITY").alias("y"), round_half_up(F.col("AMT_CREDIT") / 20, 2).alias("f"))
     return metrics.regression_report(app, "y", "f", ["SPLIT"]).orderBy("SPLIT")
 
 
@@ -315,3 +316,146 @@ def train_test_gains_comparison(spark: SparkSession, source_dir: str) -> DataFra
     tr = g.where(F.col("SPLIT") == "train").select("BAND", *[F.col(c).alias(c + "_TRAIN") for c in ("EVENT_RATE", "VOLUME", "BAD_SHARE")])
     te = g.where(F.col("SPLIT") == "test").select("BAND", *[F.col(c).alias(c + "_TEST") for c in ("EVENT_RATE", "VOLUME", "BAD_SHARE")])
     return tr.join(te, "BAND").withColumn("RATE_DIFF", F.col("EVENT_RATE_TEST") - F.col("EVENT_RATE_TRAIN")).orderBy("BAND")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# Each constant states what the job of the same name returns; tests compare the two.
+
+_SCORES_SQL = """
+    SELECT SK_ID_CURR, CASE WHEN SK_ID_CURR % 10 < 3 THEN 'test' ELSE 'train' END AS SPLIT,
+           TARGET AS y, round(CAST(1 - EXT_SOURCE_2 AS DECIMAL(38, 9)), 2)::DOUBLE AS s, CAST(SAFRA AS VARCHAR) AS SAFRA
+    FROM application_train WHERE EXT_SOURCE_2 IS NOT NULL"""
+
+TABLE_SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS TABLE_NAME, count(*) AS N_ROWS, "
+    f"(SELECT count(*) FROM (DESCRIBE {t}))::INTEGER AS N_COLUMNS, count(DISTINCT {k}) AS N_KEYS FROM {t}"
+    for t, k in [("application_train", "SK_ID_CURR"), ("application_test", "SK_ID_CURR"), ("bureau", "SK_ID_CURR"),
+                 ("bureau_balance", "SK_ID_BUREAU"), ("previous_application", "SK_ID_PREV"),
+                 ("pos_cash_balance", "SK_ID_PREV"), ("credit_card_balance", "SK_ID_PREV"),
+                 ("installments_payments", "SK_ID_PREV")])
+
+EVENT_RATE_BY_VINTAGE_SQL = """
+SELECT CAST(SAFRA AS VARCHAR) AS SAFRA, avg(TARGET) AS EVENT_RATE, count(*) AS VOLUME
+FROM application_train GROUP BY 1 ORDER BY 1"""
+
+EVENT_RATE_BY_VINTAGE_CATEGORY_SQL = """
+SELECT SAFRA, CATEGORY, EVENT_RATE, VOLUME, sum(VOLUME) OVER (PARTITION BY SAFRA) AS VINTAGE_VOLUME,
+       VOLUME / sum(VOLUME) OVER (PARTITION BY SAFRA) AS VOLUME_SHARE
+FROM (SELECT CAST(SAFRA AS VARCHAR) AS SAFRA, NAME_INCOME_TYPE AS CATEGORY, avg(TARGET) AS EVENT_RATE,
+             count(*) AS VOLUME FROM application_train GROUP BY 1, 2)"""
+
+CATEGORY_VOLUME_SHARE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS TABLE_NAME, '{c}' AS COLUMN_NAME, {c} AS VALUE, count(*) AS VOLUME, "
+    f"round(CAST(100.0 * count(*) / (SELECT count(*) FROM {t}) AS DECIMAL(38, 9)), 2)::DOUBLE AS VOL_PERCENT "
+    f"FROM {t} GROUP BY {c}"
+    for t, c in [("bureau_balance", "STATUS"), ("bureau", "CREDIT_ACTIVE"), ("bureau", "CREDIT_CURRENCY")])
+
+CATEGORY_COMBINATION_COUNTS_SQL = """
+WITH c AS (SELECT NAME_CONTRACT_TYPE, NAME_CONTRACT_STATUS, count(*) AS Count FROM previous_application
+           WHERE NAME_CONTRACT_TYPE IS NOT NULL AND NAME_CONTRACT_STATUS IS NOT NULL GROUP BY 1, 2)
+SELECT NAME_CONTRACT_TYPE, NAME_CONTRACT_STATUS, Count, 100.0 * Count / (SELECT sum(Count) FROM c) AS Percentage FROM c
+UNION ALL SELECT 'Total', NULL, sum(Count), 100.0 FROM c"""
+
+_PREVIOUS_STRINGS = ["NAME_CONTRACT_TYPE", "WEEKDAY_APPR_PROCESS_START", "NAME_CASH_LOAN_PURPOSE", "NAME_CONTRACT_STATUS",
+                     "NAME_PAYMENT_TYPE", "CODE_REJECT_REASON", "NAME_TYPE_SUITE", "NAME_CLIENT_TYPE",
+                     "NAME_GOODS_CATEGORY", "NAME_PORTFOLIO", "NAME_PRODUCT_TYPE", "CHANNEL_TYPE",
+                     "NAME_SELLER_INDUSTRY", "NAME_YIELD_GROUP", "PRODUCT_COMBINATION"]
+CATEGORICAL_FREQUENCIES_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS FEATURE, {c} AS VALUE FROM previous_application WHERE {c} IS NOT NULL"
+    for c in _PREVIOUS_STRINGS) + """), c AS (SELECT FEATURE, VALUE, count(*) AS COUNT FROM v GROUP BY 1, 2)
+SELECT FEATURE, VALUE, COUNT, round(CAST(100.0 * COUNT / sum(COUNT) OVER (PARTITION BY FEATURE) AS DECIMAL(38, 9)), 2)::DOUBLE
+       AS PERCENT FROM c QUALIFY count(*) OVER (PARTITION BY FEATURE) <= 30"""
+
+_APPLICANT_STRINGS = ["NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE",
+                      "OCCUPATION_TYPE", "ORGANIZATION_TYPE"]
+_APPLICANT_STRING_ROWS = " UNION ALL ".join(
+    f"SELECT '{c}' AS FEATURE, {c} AS VALUE, TARGET FROM application_train WHERE {c} IS NOT NULL"
+    for c in _APPLICANT_STRINGS)
+
+CATEGORY_TARGET_SHARES_SQL = f"""
+WITH c AS (SELECT FEATURE, VALUE, TARGET, count(*) AS COUNT FROM ({_APPLICANT_STRING_ROWS}) GROUP BY 1, 2, 3)
+SELECT FEATURE, VALUE, TARGET, COUNT,
+       round(CAST(100.0 * COUNT / sum(COUNT) OVER (PARTITION BY FEATURE, VALUE) AS DECIMAL(38, 9)), 2)::DOUBLE AS SHARE
+FROM c"""
+
+EVENT_RATE_BY_VALUE_SQL = f"""
+WITH c AS (SELECT FEATURE, VALUE, avg(TARGET) AS r, count(*) AS VOLUME FROM ({_APPLICANT_STRING_ROWS}) GROUP BY 1, 2)
+SELECT FEATURE, VALUE, round(CAST(r AS DECIMAL(38, 9)), 4)::DOUBLE AS EVENT_RATE, VOLUME FROM c
+QUALIFY count(*) OVER (PARTITION BY FEATURE) <= 20 ORDER BY FEATURE, EVENT_RATE DESC, VALUE"""
+
+CONFUSION_METRICS_SQL = f"""
+WITH c AS (SELECT SPLIT, count(*) FILTER (WHERE y = 1 AND s > 0.5) AS TP, count(*) FILTER (WHERE y <> 1 AND s > 0.5) AS FP,
+                  count(*) FILTER (WHERE y <> 1 AND s <= 0.5) AS TN, count(*) FILTER (WHERE y = 1 AND s <= 0.5) AS FN
+           FROM ({_SCORES_SQL}) GROUP BY SPLIT),
+m AS (SELECT *, (TP + TN) / (TP + FP + TN + FN) AS ACCURACY,
+             CASE WHEN TP + FP = 0 THEN 0 ELSE TP / (TP + FP) END AS PRECISION,
+             CASE WHEN TP + FN = 0 THEN 0 ELSE TP / (TP + FN) END AS RECALL FROM c)
+SELECT *, CASE WHEN PRECISION + RECALL = 0 THEN 0 ELSE 2 * PRECISION * RECALL / (PRECISION + RECALL) END AS F1
+FROM m ORDER BY SPLIT"""
+
+_PER_SCORE_SQL = f"""
+WITH d AS (SELECT SPLIT, s, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y <> 1) AS neg
+           FROM ({_SCORES_SQL}) GROUP BY SPLIT, s),
+w AS (SELECT *, sum(pos) OVER (PARTITION BY SPLIT ORDER BY s) AS cum_pos, sum(neg) OVER (PARTITION BY SPLIT ORDER BY s) AS cum_neg,
+             sum(pos) OVER (PARTITION BY SPLIT) AS P, sum(neg) OVER (PARTITION BY SPLIT) AS N FROM d)"""
+
+ROC_AUC_GINI_SQL = _PER_SCORE_SQL + """
+SELECT SPLIT, CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(pos * (cum_neg - neg) + 0.5 * pos * neg) / (max(P) * max(N)) END AS AUC,
+       CASE WHEN max(P) > 0 AND max(N) > 0 THEN 2 * sum(pos * (cum_neg - neg) + 0.5 * pos * neg) / (max(P) * max(N)) - 1 END AS GINI
+FROM w GROUP BY SPLIT ORDER BY SPLIT"""
+
+KS_STATISTIC_SQL = _PER_SCORE_SQL + """
+SELECT SPLIT, CASE WHEN max(P) > 0 AND max(N) > 0 THEN max(abs(cum_pos / P - cum_neg / N)) END AS KS
+FROM w GROUP BY SPLIT ORDER BY SPLIT"""
+
+ROC_CURVE_POINTS_SQL = _PER_SCORE_SQL + """
+SELECT SPLIT, s AS THRESHOLD, CASE WHEN P > 0 THEN (P - cum_pos + pos) / P END AS TPR,
+       CASE WHEN N > 0 THEN (N - cum_neg + neg) / N END AS FPR FROM w ORDER BY SPLIT, THRESHOLD"""
+
+PRECISION_RECALL_CURVE_SQL = _PER_SCORE_SQL + """
+SELECT SPLIT, s AS THRESHOLD, (P - cum_pos + pos) / (P - cum_pos + pos + N - cum_neg + neg) AS PRECISION,
+       CASE WHEN P > 0 THEN (P - cum_pos + pos) / P END AS RECALL FROM w ORDER BY SPLIT, THRESHOLD"""
+
+CALIBRATION_TABLE_SQL = f"""
+SELECT SPLIT, len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9], lambda e: e <= s))::INTEGER AS BIN, avg(s) AS MEAN_SCORE, avg(y) AS EVENT_RATE, count(*) AS N
+FROM ({_SCORES_SQL}) GROUP BY 1, 2 ORDER BY 1, 2"""
+
+KS_GINI_BY_VINTAGE_SQL = f"""
+WITH d AS (SELECT SAFRA, s, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y <> 1) AS neg
+           FROM ({_SCORES_SQL}) GROUP BY SAFRA, s),
+w AS (SELECT *, sum(pos) OVER (PARTITION BY SAFRA ORDER BY s) AS cum_pos, sum(neg) OVER (PARTITION BY SAFRA ORDER BY s) AS cum_neg,
+             sum(pos) OVER (PARTITION BY SAFRA) AS P, sum(neg) OVER (PARTITION BY SAFRA) AS N FROM d)
+SELECT SAFRA, CASE WHEN max(P) > 0 AND max(N) > 0 THEN 100 * max(abs(cum_pos / P - cum_neg / N)) END AS KS,
+       CASE WHEN max(P) > 0 AND max(N) > 0 THEN 100 * (2 * sum(pos * (cum_neg - neg) + 0.5 * pos * neg) / (max(P) * max(N)) - 1) END AS GINI,
+       sum(pos + neg) AS VOLUME
+FROM w GROUP BY SAFRA ORDER BY SAFRA"""
+
+REGRESSION_METRICS_SQL = """
+WITH d AS (SELECT CASE WHEN SK_ID_CURR % 10 < 3 THEN 'test' ELSE 'train' END AS SPLIT, AMT_ANNUITY AS y,
+                  round(CAST(AMT_CREDIT / 20 AS DECIMAL(38, 9)), 2)::DOUBLE AS f FROM application_train WHERE AMT_ANNUITY IS NOT NULL)
+SELECT SPLIT, CASE WHEN var_pop(y) * count(*) <> 0 THEN 1 - sum((y - f) ^ 2) / (var_pop(y) * count(*)) END AS R2,
+       avg(abs(y - f)) AS MAE, avg((y - f) ^ 2) AS MSE, sqrt(avg((y - f) ^ 2)) AS RMSE,
+       100 * avg(abs(y - f) / abs(y)) FILTER (WHERE y <> 0) AS MAPE
+FROM d GROUP BY SPLIT ORDER BY SPLIT"""
+
+GAINS_TABLE_SQL = f"""
+WITH d AS (SELECT SPLIT, y, 1 - s AS g FROM ({_SCORES_SQL})),
+q AS (SELECT SPLIT, list_distinct(quantile_cont(g, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0])) AS e FROM d GROUP BY SPLIT),
+i AS (SELECT SPLIT, list_slice(list_sort(e), 2, len(e) - 1) AS inner_edges FROM q),
+b AS (SELECT d.SPLIT, y, g, len(list_filter(inner_edges, lambda x: x < g)) AS BAND FROM d JOIN i USING (SPLIT))
+SELECT SPLIT, BAND::INTEGER AS BAND, 1000 * min(g) AS SCORE_MIN, 1000 * max(g) AS SCORE_MAX, avg(y) AS EVENT_RATE,
+       count(*) AS VOLUME, count(*) FILTER (WHERE y = 1) AS BADS,
+       count(*) FILTER (WHERE y = 1) / sum(count(*) FILTER (WHERE y = 1)) OVER (PARTITION BY SPLIT) AS BAD_SHARE
+FROM b GROUP BY SPLIT, BAND ORDER BY SPLIT, BAND"""
+
+IV_BY_LABEL_SQL = """
+WITH c AS (SELECT NAME_INCOME_TYPE AS CATEGORY, count(SK_ID_CURR) FILTER (WHERE TARGET = 1) AS SIM,
+                  count(SK_ID_CURR) FILTER (WHERE TARGET IS DISTINCT FROM 1) AS NAO
+           FROM application_train WHERE NAME_INCOME_TYPE IS NOT NULL GROUP BY 1),
+p AS (SELECT *, round(CAST(100.0 * SIM / sum(SIM) OVER () AS DECIMAL(38, 9)), 2)::DOUBLE AS PCT_SIM,
+             round(CAST(100.0 * NAO / sum(NAO) OVER () AS DECIMAL(38, 9)), 2)::DOUBLE AS PCT_NAO,
+             round(CAST(100.0 * SIM / (SIM + NAO) AS DECIMAL(38, 9)), 2)::DOUBLE AS PCT_FREQ_LINHA FROM c),
+r AS (SELECT *, CASE WHEN PCT_NAO = 0 THEN NULL ELSE PCT_SIM / PCT_NAO END AS RATIO FROM p),
+w AS (SELECT *, CASE WHEN RATIO IS NULL OR RATIO = 0 THEN NULL ELSE ln(RATIO) END AS WOE FROM r)
+SELECT CATEGORY, SIM, NAO, PCT_SIM, PCT_NAO, PCT_FREQ_LINHA, RATIO, WOE,
+       coalesce((PCT_SIM / 100 - PCT_NAO / 100) * WOE, 0) AS IV FROM w"""

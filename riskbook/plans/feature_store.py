@@ -185,3 +185,79 @@ def credit_card_status_book(spark: SparkSession, source_dir: str) -> DataFrame:
 def previous_application_book(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long form (SK_ID_CURR, FEATURE, VALUE) of the full previous-application book."""
     return book_long(build_previous_application_book(spark, source_dir), "SK_ID_CURR")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# Written out independently of the book specs: each constant states what the job returns.
+
+def _round2(expr: str) -> str:
+    return f"round(CAST({expr} AS DECIMAL(38, 9)), 2)::DOUBLE"
+
+
+def _windowed(measures, windows, offset, aggs, suffix, types=None):
+    cols = []
+    for m, tags in measures:
+        for label, h in windows:
+            for tag, agg in tags:
+                value = f"{agg}(CASE WHEN {offset} >= {-h} THEN {m} END)"
+                rounded = f"round({value})" if (types or {}).get(m) == "int" and agg == "sum" else _round2(value)
+                cols.append(f"{rounded} AS {tag}_{m}_{label}_{suffix}")
+    return ", ".join(cols)
+
+
+_M3 = [("U3M", 3), ("U6M", 6), ("U12M", 12)]
+_D3 = [("U3M", 90), ("U6M", 180), ("U12M", 360)]
+
+POS_CASH_BOOK_SQL = "SELECT SK_ID_PREV, " + _windowed(
+    [("CNT_INSTALMENT", [("VL_MED", "avg")]), ("CNT_INSTALMENT_FUTURE", [("VL_MED", "avg")]),
+     ("SK_DPD", [("QT_TOT", "sum"), ("QT_MED", "avg")]), ("SK_DPD_DEF", [("QT_TOT", "sum"), ("QT_MED", "avg")])],
+    _M3, "MONTHS_BALANCE", None, "POS_CASH", {"SK_DPD": "int", "SK_DPD_DEF": "int"}) + \
+    " FROM pos_cash_balance GROUP BY SK_ID_PREV"
+
+CREDIT_CARD_BOOK_SQL = "SELECT SK_ID_PREV, " + _windowed(
+    [(m, [(("QT" if "DPD" in m else "VL") + "_TOT", "sum"), (("QT" if "DPD" in m else "VL") + "_MED", "avg")])
+     for m in ["AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "AMT_DRAWINGS_CURRENT", "AMT_DRAWINGS_ATM_CURRENT",
+               "AMT_PAYMENT_CURRENT", "AMT_TOTAL_RECEIVABLE", "CNT_DRAWINGS_CURRENT", "SK_DPD", "SK_DPD_DEF"]],
+    _M3, "MONTHS_BALANCE", None, "CRED_CARD",
+    {"AMT_CREDIT_LIMIT_ACTUAL": "int", "CNT_DRAWINGS_CURRENT": "int", "SK_DPD": "int", "SK_DPD_DEF": "int"}) + \
+    " FROM credit_card_balance GROUP BY SK_ID_PREV"
+
+INSTALLMENTS_BOOK_SQL = "SELECT SK_ID_PREV, " + _windowed(
+    [("DAYS_INSTALMENT", [("QT_MAX", "max"), ("QT_MIN", "min")]), ("DAYS_ENTRY_PAYMENT", [("QT_MAX", "max"), ("QT_MIN", "min")]),
+     ("AMT_INSTALMENT", [("VL_TOT", "sum"), ("VL_MED", "avg")]), ("AMT_PAYMENT", [("VL_TOT", "sum"), ("VL_MED", "avg")])],
+    _D3, "DAYS_INSTALMENT", None, "INSTALLMENTS") + " FROM installments_payments GROUP BY SK_ID_PREV"
+
+def _long_sql(key: str, table: str, features: list[tuple[str, str]]) -> str:
+    """Long form (key, FEATURE, VALUE DOUBLE) of a grouped aggregate, every pair present."""
+    cols = ", ".join(f"CAST({expr} AS DOUBLE) AS {name}" for name, expr in features)
+    names = ", ".join(name for name, _ in features)
+    return (f"WITH w AS (SELECT {key}, {cols} FROM {table} GROUP BY {key}) "
+            f"SELECT {key}, FEATURE, VALUE FROM w UNPIVOT INCLUDE NULLS (VALUE FOR FEATURE IN ({names}))")
+
+
+BUREAU_BALANCE_BOOK_SQL = _long_sql("SK_ID_BUREAU", "bureau_balance", [
+    item
+    for st in ["C", "0", "X", "1"] for lb, h in [("U3M", 3), ("U6M", 6), ("U9M", 9), ("U12M", 12)]
+    for item in [
+        (f"QT_TT_STATUS_{st}_{lb}_BUREAU_BL", f"count(CASE WHEN MONTHS_BALANCE >= {-h} THEN 1 END)"),
+        (f"QT_MED_STATUS_{st}_{lb}_BUREAU_BL",
+         _round2(f"avg(CASE WHEN MONTHS_BALANCE >= {-h} THEN CASE WHEN STATUS = '{st}' THEN 1 ELSE 0 END END)")),
+        (f"QT_MAX_STATUS_{st}_{lb}_BUREAU_BL",
+         f"max(CASE WHEN MONTHS_BALANCE >= {-h} THEN CASE WHEN STATUS = '{st}' THEN 1 ELSE 0 END END)"),
+        (f"QT_MIN_STATUS_{st}_{lb}_BUREAU_BL",
+         f"min(CASE WHEN MONTHS_BALANCE >= {-h} THEN CASE WHEN STATUS = '{st}' THEN 1 ELSE 0 END END)"),
+    ]])
+
+BUREAU_BOOK_SQL = _long_sql("SK_ID_CURR", "bureau", [
+    item
+    for m in ["CREDIT_DAY_OVERDUE", "DAYS_CREDIT_ENDDATE", "DAYS_ENDDATE_FACT", "AMT_CREDIT_MAX_OVERDUE",
+              "CNT_CREDIT_PROLONG", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_SUM_LIMIT",
+              "AMT_CREDIT_SUM_OVERDUE", "DAYS_CREDIT_UPDATE", "AMT_ANNUITY"]
+    for lb, cond in [("U3M", "DAYS_CREDIT >= -90"), ("U6M", "DAYS_CREDIT >= -180"), ("U9M", "DAYS_CREDIT >= -270"),
+                     ("U12M", "DAYS_CREDIT >= -360"), ("CRED_ACT_CLD", "upper(CREDIT_ACTIVE) = 'CLOSED'"),
+                     ("CRED_ACT_ACT", "upper(CREDIT_ACTIVE) = 'ACTIVE'"),
+                     ("CRED_CURR_1", "upper(CREDIT_CURRENCY) = 'CURRENCY 1'")]
+    for item in ([(f"QT_MAX_{m}_{lb}_BUREAU", _round2(f"max(CASE WHEN {cond} THEN {m} END)")),
+                  (f"QT_MIN_{m}_{lb}_BUREAU", _round2(f"min(CASE WHEN {cond} THEN {m} END)"))] if "DAY" in m else
+                 [(f"VL_TOT_{m}_{lb}_BUREAU", _round2(f"sum(CASE WHEN {cond} THEN {m} END)")),
+                  (f"VL_MED_{m}_{lb}_BUREAU", _round2(f"avg(CASE WHEN {cond} THEN {m} END)"))])])

@@ -397,3 +397,12 @@ def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, bi
             {"train": "AUC_TRAIN", "test": "AUC_TEST"}).withColumn("_one", F.lit(1)), "_one").drop("_one").orderBy(
         F.desc("WALD"), "FEATURE")
 
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+LOGIT_SCORING_SQL = """
+SELECT SK_ID_CURR, TARGET,
+       round(CAST(1 / (1 + exp(-(-0.5 - 3.0 * EXT_SOURCE_2 - 2.0 * EXT_SOURCE_3))) AS DECIMAL(38, 12)), 4)::DOUBLE AS Score_1,
+       1 - round(CAST(1 / (1 + exp(-(-0.5 - 3.0 * EXT_SOURCE_2 - 2.0 * EXT_SOURCE_3))) AS DECIMAL(38, 12)), 4)::DOUBLE AS Score_0
+FROM application_train WHERE EXT_SOURCE_2 IS NOT NULL AND EXT_SOURCE_3 IS NOT NULL"""

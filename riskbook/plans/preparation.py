@@ -223,3 +223,45 @@ def column_preprocessing(spark: SparkSession, source_dir: str) -> DataFrame:
     save_fitted(prepared.model, spark, source_dir, "column_preparation")
     return spark.createDataFrame(prepared.routes, "FEATURE string, ROUTE string, OUTPUTS string")
 
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+_NUMERIC = ["SAFRA", "CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE", "DAYS_BIRTH",
+            "DAYS_EMPLOYED", "DAYS_REGISTRATION", "DAYS_LAST_PHONE_CHANGE", "EXT_SOURCE_2", "EXT_SOURCE_3",
+            "YEARS_BEGINEXPLUATATION_MEDI", "OWN_CAR_AGE", "REGION_RATING_CLIENT"]
+_BUREAU_COLUMNS = ["SK_ID_CURR", "SK_ID_BUREAU", "CREDIT_ACTIVE", "CREDIT_CURRENCY", "DAYS_CREDIT", "CREDIT_DAY_OVERDUE",
+                   "DAYS_CREDIT_ENDDATE", "DAYS_ENDDATE_FACT", "AMT_CREDIT_MAX_OVERDUE", "CNT_CREDIT_PROLONG",
+                   "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_SUM_LIMIT", "AMT_CREDIT_SUM_OVERDUE",
+                   "CREDIT_TYPE", "DAYS_CREDIT_UPDATE", "AMT_ANNUITY"]
+
+NULL_RATE_FILTER_SQL = "WITH p AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS FEATURE, round(CAST(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS DECIMAL(38, 9)), 2)::DOUBLE"
+    f" AS PC_NULOS FROM bureau" for c in _BUREAU_COLUMNS) + ") SELECT FEATURE, PC_NULOS, PC_NULOS > 70 AS DROPPED FROM p"
+
+VARIANCE_FILTER_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS FEATURE, var_samp({c}) AS VARIANCE, NOT coalesce(var_samp({c}) < 0.1, false) AS KEPT "
+    f"FROM application_train" for c in _NUMERIC)
+
+MEAN_IMPUTATION_SQL = "SELECT SK_ID_CURR, " + ", ".join(
+    (f"coalesce(CASE WHEN {c} = 365243 THEN NULL ELSE {c} END::DOUBLE, "
+     f"(SELECT avg(CASE WHEN {c} = 365243 THEN NULL ELSE {c} END) FROM application_train)) AS {c}")
+    if c == "DAYS_EMPLOYED" else f"coalesce({c}::DOUBLE, (SELECT avg({c}) FROM application_train)) AS {c}"
+    for c in _NUMERIC) + " FROM application_test"
+
+MEDIAN_IMPUTATION_SQL = "SELECT SK_ID_CURR, " + ", ".join(
+    f"coalesce({c}::DOUBLE, (SELECT quantile_cont({c}, 0.5) FROM application_train)) AS {c}" for c in _NUMERIC
+) + " FROM application_test"
+
+STANDARD_SCALING_SQL = "SELECT SK_ID_CURR, " + ", ".join(
+    f"({c} - (SELECT avg({c}) FROM application_train)) / (SELECT CASE WHEN coalesce(stddev_pop({c}), 0) = 0 THEN 1 "
+    f"ELSE stddev_pop({c}) END FROM application_train) AS {c}" for c in _NUMERIC) + " FROM application_test"
+
+TARGET_ENCODING_SMOOTHED_SQL = """
+WITH p AS (SELECT avg(TARGET) AS p FROM application_train),
+l AS (SELECT ORGANIZATION_TYPE, count(*) AS n, avg(TARGET) AS m FROM application_train
+      WHERE ORGANIZATION_TYPE IS NOT NULL GROUP BY 1),
+e AS (SELECT ORGANIZATION_TYPE, (1 / (1 + exp(-(n - 20) / 10))) * m + (1 - 1 / (1 + exp(-(n - 20) / 10))) * p AS te
+      FROM l, p)
+SELECT t.SK_ID_CURR, coalesce(e.te, (SELECT p FROM p)) AS ORGANIZATION_TYPE_TE
+FROM application_test t LEFT JOIN e USING (ORGANIZATION_TYPE)"""
