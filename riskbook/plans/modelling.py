@@ -267,11 +267,27 @@ def tree_model_training(spark: SparkSession, source_dir: str, trials: int = 20,
         train_f.unpersist()
 
 
+def train_default_model(spark: SparkSession, source_dir: str) -> int:
+    """Fit the preparation and class-weighted boosted trees with default settings and register
+    them: the model scoring jobs use when none has been trained yet."""
+    prepared, train_f, test_f, kept = _prepared_splits(spark, source_dir)
+    try:
+        final, scored = _fit_and_score(prepared, train_f, test_f, prepared.features, "gradient_boosting", balanced=True)
+        test_auc = split_metrics(scored.where(F.col("SPLIT") == "test"), "gradient_boosting").select("AUC").collect()[0][0]
+        pipeline = PipelineModel(stages=[prepared.model,
+                                         VectorAssembler(inputCols=prepared.features, outputCol=models.FEATURES,
+                                                         handleInvalid="keep"),
+                                         final])
+        return register_model(spark, source_dir, pipeline, prepared.features, kept, test_auc=test_auc)
+    finally:
+        train_f.unpersist()
+
+
 def ensure_model(spark: SparkSession, source_dir: str):
-    """The latest registered model, training a quick boosted-tree pipeline when none exists."""
+    """The latest registered model, training the default one when none exists."""
     found = latest_model(spark, source_dir)
     if found is None:
-        tree_model_training(spark, source_dir, trials=2, time_budget=30.0, patience=1)
+        train_default_model(spark, source_dir)
         found = latest_model(spark, source_dir)
     return found
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -69,13 +70,20 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
 
 
 def store_dir(spark: SparkSession) -> str:
-    """Root folder for books, models, scores and stream state."""
+    """Root folder for books, models, scores and stream state.
+
+    ``riskbook.store.dir`` when set, else a ``riskbook`` folder in ``spark.checkpoint.dir``.  A
+    local-mode session without either gets its own temporary checkpoint folder; a cluster
+    session must name shared storage.
+    """
     explicit = spark.conf.get(STORE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(f"set {STORE_CONF} or {CHECKPOINT_CONF} before writing books or models")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {STORE_CONF} or {CHECKPOINT_CONF} to shared storage before writing books or models")
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="riskbook-"))
     return base.rstrip("/") + "/riskbook"
 
 
