@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskbook.operators.order_stats import exact_quantiles, inner_edges, running_sums
+from riskbook.operators.order_stats import exact_quantiles, inner_edges, running_sums, with_group_totals
 
 
 def _join(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -138,10 +138,9 @@ def gains(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bands:
         (F.min("_g") * 1000).alias("SCORE_MIN"), (F.max("_g") * 1000).alias("SCORE_MAX"),
         F.avg(F.col("_y").cast("double")).alias("EVENT_RATE"), F.count(F.lit(1)).alias("VOLUME"),
         F.count(F.when(F.col("_y") == 1, 1)).alias("BADS"))
-    from pyspark.sql import Window
-    total_bads = F.sum("BADS").over(Window.partitionBy(*by)) if by else F.sum("BADS").over(Window.partitionBy())
+    t = with_group_totals(t, by, F.sum("BADS").alias("_total_bads"))
     return t.select(*by, "BAND", "SCORE_MIN", "SCORE_MAX", "EVENT_RATE", "VOLUME", "BADS",
-                    F.try_divide(F.col("BADS").cast("double"), total_bads).alias("BAD_SHARE"))
+                    F.try_divide(F.col("BADS").cast("double"), F.col("_total_bads")).alias("BAD_SHARE"))
 
 
 def normalized_gini(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:

@@ -30,6 +30,26 @@ def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], var: str = "F
         list(ids), list(values), var, value)
 
 
+def with_group_totals(df: DataFrame, by: Sequence[str], *aggs: Column) -> DataFrame:
+    """Attach per-group aggregates to every row: a grouped aggregate joined back on ``by``.
+
+    Unlike a window partitioned by ``by``, the work spreads over tasks however large one group
+    is; the aggregate side is one row per group and is broadcast when small.
+    """
+    by = list(by)
+    if not by:
+        totals = df.agg(*aggs).withColumn(_ALL, F.lit(0))
+        return df.withColumn(_ALL, F.lit(0)).join(totals, _ALL).drop(_ALL)
+    return df.join(df.groupBy(*by).agg(*aggs), by)
+
+
+def string_order_key(c: Column, width: int = 6) -> Column:
+    """A number that never decreases along the binary (code-point) order of strings: the first
+    ``width`` UTF-8 bytes, zero-padded, read as an integer.  Used to range-bucket strings."""
+    hexed = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, width)), 2 * width, "0")
+    return F.conv(hexed, 16, 10).cast("double")
+
+
 def running_sums(df: DataFrame, by: Sequence[str], order_cols: Sequence[str], sum_cols: Sequence[str],
                  n_buckets: int = 64, accuracy: int = 10000, prefix: str = "cum_") -> DataFrame:
     """Add inclusive running sums ``prefix + c`` of ``sum_cols`` in ``order_cols`` order within ``by``.

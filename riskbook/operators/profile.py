@@ -11,12 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbook.functions.columns import round_half_up
-from riskbook.operators.order_stats import exact_quantiles, melt
+from riskbook.operators.order_stats import exact_quantiles, melt, with_group_totals
 from riskbook.operators.selection import numeric_columns, string_columns
 from riskbook.sources.tables import ID_COLUMNS, TARGET
 
@@ -60,40 +60,62 @@ def column_metadata(tables: dict[str, DataFrame], approximate: bool = False,
                     exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
     """Per table and column: role, NULL count and share, distinct non-NULL count and type.
 
-    With ``approximate`` the distinct counts come from HyperLogLog++ in the same pass as the
-    null counts; columns whose estimate is near or below ``exact_below`` are then counted
-    exactly in a second pass over those columns only.
+    Exact profiles unpivot every column of every table into (TABLE, FEATURE, VALUE) and count
+    per distinct value in one job; NULL counts and distinct counts both come from that table.
+    With ``approximate`` the distinct counts come from HyperLogLog++ in one pass per table,
+    and only columns whose estimate is near or below ``exact_below`` are counted exactly.
     """
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
-        cols = df.columns
-        n = F.count(F.lit(1))
-        if approximate:
-            card = [F.approx_count_distinct(F.col(c), rsd).alias(f"d_{i}") for i, c in enumerate(cols)]
-        else:
-            card = [F.count_distinct(F.col(c)).alias(f"d_{i}") for i, c in enumerate(cols)]
-        stats = df.agg(n.alias("n"), *[(n - F.count(F.col(c))).alias(f"z_{i}") for i, c in enumerate(cols)],
-                       *card).collect()[0]
-        distinct = {c: stats[f"d_{i}"] for i, c in enumerate(cols)}
-        if approximate:
-            small = [c for c in cols if distinct[c] < exact_below * 1.5]
-            if small:
-                exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"e_{i}") for i, c in enumerate(small)]).collect()[0]
-                distinct.update({c: exact[f"e_{i}"] for i, c in enumerate(small)})
-        total = stats["n"]
-        types = {f.name: _type_name(f.dataType) for f in df.schema.fields}
-        for i, c in enumerate(cols):
-            rows.append((name, c, column_role(c), stats[f"z_{i}"], total and 100.0 * stats[f"z_{i}"] / total,
-                         distinct[c], types[c]))
-    schema = ("TABLE_NAME string, FEATURE string, USO_FEATURE string, QT_NULOS long, PC_RAW double, "
-              "CARDINALIDADE long, TIPO_FEATURE string")
-    out = spark.createDataFrame(rows, schema)
-    return out.select("TABLE_NAME", "FEATURE", "USO_FEATURE", "QT_NULOS",
-                      round_half_up("PC_RAW", 2).alias("PC_NULOS"), "CARDINALIDADE", "TIPO_FEATURE").orderBy(
+    types = {(t, f.name): _type_name(f.dataType) for t, df in tables.items() for f in df.schema.fields}
+    if approximate:
+        stats = {}
+        small = []
+        for name, df in tables.items():
+            n = F.count(F.lit(1))
+            row = df.agg(n.alias("n"), *[(n - F.count(F.col(c))).alias(f"z_{i}") for i, c in enumerate(df.columns)],
+                         *[F.approx_count_distinct(F.col(c), rsd).alias(f"d_{i}") for i, c in enumerate(df.columns)]
+                         ).collect()[0]
+            for i, c in enumerate(df.columns):
+                stats[(name, c)] = (row["n"], row[f"z_{i}"], row[f"d_{i}"])
+                if row[f"d_{i}"] < exact_below * 1.5:
+                    small.append((name, c))
+        if small:
+            exact = _exact_profile({t: tables[t].select(*[c for tt, c in small if tt == t])
+                                    for t in {t for t, _ in small}})
+            for r in exact.collect():
+                rows_, nulls, _ = stats[(r["TABLE_NAME"], r["FEATURE"])]
+                stats[(r["TABLE_NAME"], r["FEATURE"])] = (rows_, nulls, r["CARDINALIDADE"])
+        data = [(t, c, rows_, nulls, card) for (t, c), (rows_, nulls, card) in stats.items()]
+        prof = spark.createDataFrame(data, "TABLE_NAME string, FEATURE string, _rows long, QT_NULOS long, CARDINALIDADE long")
+    else:
+        prof = _exact_profile(tables)
+    type_df = spark.createDataFrame([(t, c, v) for (t, c), v in types.items()],
+                                    "TABLE_NAME string, FEATURE string, TIPO_FEATURE string")
+    role = (F.when(F.col("FEATURE").isin(*ID_COLUMNS), F.lit("ID"))
+            .when(F.col("FEATURE") == TARGET, F.lit("Target")).otherwise(F.lit("Explicativa")))
+    return prof.join(type_df, ["TABLE_NAME", "FEATURE"]).select(
+        "TABLE_NAME", "FEATURE", role.alias("USO_FEATURE"), F.col("QT_NULOS").cast("long").alias("QT_NULOS"),
+        round_half_up(F.lit(100.0) * F.col("QT_NULOS") / F.col("_rows"), 2).alias("PC_NULOS"),
+        F.col("CARDINALIDADE").cast("long").alias("CARDINALIDADE"), "TIPO_FEATURE").orderBy(
         F.desc("PC_NULOS"), "TABLE_NAME", "FEATURE")
 
 
+def _exact_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """(TABLE_NAME, FEATURE, _rows, QT_NULOS, CARDINALIDADE) of every column, in one job."""
+    long = None
+    for name, df in tables.items():
+        # Adding 0.0 turns -0.0 into 0.0, so both count as one distinct value.
+        df = df.select(*[(F.col(f.name) + F.lit(0.0)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType))
+                         else F.col(f.name) for f in df.schema.fields])
+        part = melt(df, [], df.columns, "FEATURE", "VALUE", cast="string").select(
+            F.lit(name).alias("TABLE_NAME"), "FEATURE", "VALUE")
+        long = part if long is None else long.unionByName(part)
+    counts = long.groupBy("TABLE_NAME", "FEATURE", "VALUE").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("TABLE_NAME", "FEATURE").agg(
+        F.sum("n").alias("_rows"), F.coalesce(F.sum(F.when(F.col("VALUE").isNull(), F.col("n"))), F.lit(0)).alias("QT_NULOS"),
+        F.count("VALUE").alias("CARDINALIDADE"))
+
+
 def type_narrowing(tables: dict[str, DataFrame]) -> DataFrame:
     """Narrowest integer type whose range strictly contains each integer column's min and max."""
     spark = next(iter(tables.values())).sparkSession
@@ -128,9 +150,9 @@ def narrow_types(df: DataFrame, plan: DataFrame, table_name: str) -> DataFrame:
 def volume_share(df: DataFrame, column: str, table_name: str) -> DataFrame:
     """Rows and rounded share per raw value of ``column``; NULL is its own group."""
     counts = df.groupBy(F.col(column).alias("VALUE")).agg(F.count(F.lit(1)).alias("VOLUME"))
-    total = F.sum("VOLUME").over(Window.partitionBy())
+    counts = with_group_totals(counts, [], F.sum("VOLUME").alias("_total"))
     return counts.select(F.lit(table_name).alias("TABLE_NAME"), F.lit(column).alias("COLUMN_NAME"), "VALUE",
-                         "VOLUME", round_half_up(F.lit(100.0) * F.col("VOLUME") / total, 2).alias("VOL_PERCENT"))
+                         "VOLUME", round_half_up(F.lit(100.0) * F.col("VOLUME") / F.col("_total"), 2).alias("VOL_PERCENT"))
 
 
 def category_combination_counts(df: DataFrame, a: str, b: str, total_label: str = "Total") -> DataFrame:
@@ -139,7 +161,8 @@ def category_combination_counts(df: DataFrame, a: str, b: str, total_label: str
     sets = base.groupingSets([[a, b], []], a, b).agg(F.count(F.lit(1)).alias("Count"),
                                                       F.grouping_id().alias("_gid"))
     is_total = F.col("_gid") > 0
-    grand = F.max(F.when(is_total, F.col("Count"))).over(Window.partitionBy())
+    sets = with_group_totals(sets, [], F.max(F.when(F.col("_gid") > 0, F.col("Count"))).alias("_grand"))
+    grand = F.col("_grand")
     return sets.select(
         F.when(is_total, F.lit(total_label)).otherwise(F.col(a)).alias(a),
         F.when(is_total, F.lit(None).cast("string")).otherwise(F.col(b)).alias(b),
@@ -152,8 +175,7 @@ def categorical_frequencies(df: DataFrame, columns: Sequence[str] | None = None,
     columns = list(columns or string_columns(df))
     long = melt(df, [], columns, "FEATURE", "VALUE", cast="string").where(F.col("VALUE").isNotNull())
     counts = long.groupBy("FEATURE", "VALUE").agg(F.count(F.lit(1)).alias("COUNT"))
-    w = Window.partitionBy("FEATURE")
-    return (counts.select("*", F.count(F.lit(1)).over(w).alias("_levels"), F.sum("COUNT").over(w).alias("_rows"))
+    return (with_group_totals(counts, ["FEATURE"], F.count(F.lit(1)).alias("_levels"), F.sum("COUNT").alias("_rows"))
             .where(F.col("_levels") <= max_levels)
             .select("FEATURE", "VALUE", "COUNT", round_half_up(F.lit(100.0) * F.col("COUNT") / F.col("_rows"), 2).alias("PERCENT")))
 
@@ -163,9 +185,9 @@ def category_target_shares(df: DataFrame, target: str = TARGET, columns: Sequenc
     columns = list(columns or string_columns(df))
     long = melt(df, [target], columns, "FEATURE", "VALUE", cast="string").where(F.col("VALUE").isNotNull())
     counts = long.groupBy("FEATURE", "VALUE", target).agg(F.count(F.lit(1)).alias("COUNT"))
-    per_value = F.sum("COUNT").over(Window.partitionBy("FEATURE", "VALUE"))
+    counts = with_group_totals(counts, ["FEATURE", "VALUE"], F.sum("COUNT").alias("_per_value"))
     return counts.select("FEATURE", "VALUE", F.col(target).alias("TARGET"), "COUNT",
-                         round_half_up(F.lit(100.0) * F.col("COUNT") / per_value, 2).alias("SHARE"))
+                         round_half_up(F.lit(100.0) * F.col("COUNT") / F.col("_per_value"), 2).alias("SHARE"))
 
 
 def event_rate_by_value(df: DataFrame, target: str = TARGET, max_levels: int = 20,
@@ -174,8 +196,7 @@ def event_rate_by_value(df: DataFrame, target: str = TARGET, max_levels: int = 2
     columns = list(columns or string_columns(df))
     long = melt(df, [target], columns, "FEATURE", "VALUE", cast="string").where(F.col("VALUE").isNotNull())
     stats = long.groupBy("FEATURE", "VALUE").agg(F.avg(target).alias("_rate"), F.count(F.lit(1)).alias("VOLUME"))
-    levels = F.count(F.lit(1)).over(Window.partitionBy("FEATURE"))
-    return (stats.select("*", levels.alias("_levels")).where(F.col("_levels") <= max_levels)
+    return (with_group_totals(stats, ["FEATURE"], F.count(F.lit(1)).alias("_levels")).where(F.col("_levels") <= max_levels)
             .select("FEATURE", "VALUE", round_half_up("_rate", 4).alias("EVENT_RATE"), "VOLUME")
             .orderBy("FEATURE", F.desc("EVENT_RATE"), "VALUE"))
 
@@ -190,9 +211,9 @@ def event_rate_by_vintage_category(df: DataFrame, category: str, vintage: str =
     """Event rate and volume per vintage and category, with the category's share of its vintage."""
     stats = df.groupBy(F.col(vintage).cast("string").alias(vintage), F.col(category).alias(category_alias)).agg(
         F.avg(target).alias("EVENT_RATE"), F.count(F.lit(1)).alias("VOLUME"))
-    vintage_volume = F.sum("VOLUME").over(Window.partitionBy(vintage))
-    return stats.select(vintage, category_alias, "EVENT_RATE", "VOLUME", vintage_volume.alias("VINTAGE_VOLUME"),
-                        (F.col("VOLUME") / vintage_volume).alias("VOLUME_SHARE")).orderBy(vintage, category_alias)
+    stats = with_group_totals(stats, [vintage], F.sum("VOLUME").alias("VINTAGE_VOLUME"))
+    return stats.select(vintage, category_alias, "EVENT_RATE", "VOLUME", "VINTAGE_VOLUME",
+                        (F.col("VOLUME") / F.col("VINTAGE_VOLUME")).alias("VOLUME_SHARE")).orderBy(vintage, category_alias)
 
 
 # ---- numeric profiles ---------------------------------------------------------------------

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.functions.columns import round_half_up
 from riskbook.operators.binning import bin_sql, inner_of, quantile_edges
 from riskbook.operators.books import quote_ident, sql_literal
-from riskbook.operators.order_stats import melt
+from riskbook.operators.order_stats import melt, running_sums, string_order_key, with_group_totals
 
 EPS = 1e-6
 
@@ -38,8 +38,7 @@ def bin_counts(long: DataFrame) -> DataFrame:
     counts = long.groupBy("FEATURE", "BIN").agg(
         F.sum(F.col("_y").cast("long")).alias("EVENTS"),
         (F.count(F.lit(1)) - F.sum(F.col("_y").cast("long"))).alias("NON_EVENTS"))
-    w = Window.partitionBy("FEATURE")
-    return counts.select("*", F.sum("EVENTS").over(w).alias("_t1"), F.sum("NON_EVENTS").over(w).alias("_t0"))
+    return with_group_totals(counts, ["FEATURE"], F.sum("EVENTS").alias("_t1"), F.sum("NON_EVENTS").alias("_t0"))
 
 
 def woe_table(df: DataFrame, target: str, numeric: Sequence[str], strings: Sequence[str], bins: int = 10) -> DataFrame:
@@ -71,7 +70,7 @@ def iv_bivariate_report(df: DataFrame, target: str, numeric: Sequence[str], stri
     c = bin_counts(binned_long(df, target, numeric, strings, bins))
     r = round_half_up
     total = F.col("T1") + F.col("T0")
-    rows = F.sum(total).over(Window.partitionBy("FEATURE"))
+    rows = F.col("_t1") + F.col("_t0")
     t = c.select("FEATURE", "BIN", F.col("EVENTS").cast("long").alias("T1"), F.col("NON_EVENTS").cast("long").alias("T0"),
                  "_t1", "_t0")
     t = t.select("*", total.alias("TOTAL"), r(F.lit(100.0) * total / rows, 2).alias("PCT_FREQ"),
@@ -96,8 +95,7 @@ def iv_by_label(df: DataFrame, category: str, target: str, count_col: str,
     base = df.where(F.col(category).isNotNull()).groupBy(F.col(category).alias("CATEGORY")).agg(
         F.count(F.when((label == yes) & counted, 1)).alias("SIM"),
         F.count(F.when((label == no) & counted, 1)).alias("NAO"))
-    w = Window.partitionBy()
-    t = base.select("*", F.sum("SIM").over(w).alias("_ts"), F.sum("NAO").over(w).alias("_tn"))
+    t = with_group_totals(base, [], F.sum("SIM").alias("_ts"), F.sum("NAO").alias("_tn"))
     t = t.select("CATEGORY", "SIM", "NAO",
                  round_half_up(F.coalesce(F.try_divide(F.lit(100.0) * F.col("SIM"), F.col("_ts")), F.lit(0.0)), 2).alias("PCT_SIM"),
                  round_half_up(F.coalesce(F.try_divide(F.lit(100.0) * F.col("NAO"), F.col("_tn")), F.lit(0.0)), 2).alias("PCT_NAO"),
@@ -122,8 +120,11 @@ def _value_counts(df: DataFrame, target: str, numeric: Sequence[str], strings: S
     if strings:
         sl = melt(df, [target], strings, "FEATURE", "S", cast="string").where(F.col("S").isNotNull())
         sc = sl.groupBy("FEATURE", "S").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(target).cast("long")).alias("ev"))
-        rank = F.dense_rank().over(Window.partitionBy("FEATURE").orderBy("S")).cast("double")
-        parts.append(sc.select("FEATURE", rank.alias("X"), "n", "ev"))
+        # Code-point rank of each distinct value: exact running counts over range buckets of a
+        # monotone numeric prefix key, so one feature's values never gather in one task.
+        keyed = sc.withColumn("_k", string_order_key(F.col("S"))).withColumn("_one", F.lit(1))
+        ranked = running_sums(keyed, ["FEATURE"], ["_k", "S"], ["_one"])
+        parts.append(ranked.select("FEATURE", F.col("cum__one").cast("double").alias("X"), "n", "ev"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -138,9 +139,8 @@ def logodds_linearity(df: DataFrame, target: str, numeric: Sequence[str], string
     [1e-6, 1 - 1e-6] and skips columns with fewer than 2 non-empty bins.
     """
     vc = _value_counts(df, target, numeric, strings)
-    w = Window.partitionBy("FEATURE")
-    vc = vc.select("*", F.min("X").over(w).alias("_lo"), F.max("X").over(w).alias("_hi"),
-                   F.count(F.lit(1)).over(w).alias("_distinct"))
+    vc = with_group_totals(vc, ["FEATURE"], F.min("X").alias("_lo"), F.max("X").alias("_hi"),
+                           F.count(F.lit(1)).alias("_distinct"))
     nb = F.least(F.col("_distinct"), F.lit(max_bins))
     step = (F.col("_hi") - F.col("_lo")) / nb.cast("double")
     edges = F.transform(F.sequence(F.lit(1), F.greatest(nb - 1, F.lit(1))), lambda i: F.col("_lo") + i.cast("double") * step)

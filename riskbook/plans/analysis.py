@@ -459,3 +459,62 @@ r AS (SELECT *, CASE WHEN PCT_NAO = 0 THEN NULL ELSE PCT_SIM / PCT_NAO END AS RA
 w AS (SELECT *, CASE WHEN RATIO IS NULL OR RATIO = 0 THEN NULL ELSE ln(RATIO) END AS WOE FROM r)
 SELECT CATEGORY, SIM, NAO, PCT_SIM, PCT_NAO, PCT_FREQ_LINHA, RATIO, WOE,
        coalesce((PCT_SIM / 100 - PCT_NAO / 100) * WOE, 0) AS IV FROM w"""
+
+_NUMERIC_APPLICANT = ["SAFRA", "CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE",
+                      "DAYS_BIRTH", "DAYS_EMPLOYED", "DAYS_REGISTRATION", "DAYS_LAST_PHONE_CHANGE", "EXT_SOURCE_2",
+                      "EXT_SOURCE_3", "YEARS_BEGINEXPLUATATION_MEDI", "OWN_CAR_AGE", "REGION_RATING_CLIENT"]
+_NUMERIC_LONG = (
+    "(SELECT SK_ID_CURR, TARGET, " + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERIC_APPLICANT)
+    + " FROM application_train) UNPIVOT (VALUE FOR FEATURE IN (" + ", ".join(_NUMERIC_APPLICANT) + "))")
+_DECILES = "[0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]"
+
+
+def _wide_bins(edges_cte: str) -> str:
+    return (f"WITH l AS (SELECT SK_ID_CURR, FEATURE, VALUE FROM {_NUMERIC_LONG}), {edges_cte}, "
+            "b AS (SELECT SK_ID_CURR, FEATURE, len(list_filter(inner_edges, lambda x: x < VALUE))::INTEGER AS BIN "
+            "FROM l JOIN e USING (FEATURE)) "
+            "SELECT a.SK_ID_CURR, " + ", ".join(f"max(CASE WHEN FEATURE = '{c}' THEN BIN END) AS BIN_{c}"
+                                                for c in _NUMERIC_APPLICANT)
+            + " FROM application_train a LEFT JOIN b USING (SK_ID_CURR) GROUP BY a.SK_ID_CURR")
+
+
+QUANTILE_BINNING_SQL = _wide_bins(
+    f"q AS (SELECT FEATURE, list_sort(list_distinct(quantile_cont(VALUE, {_DECILES}))) AS d FROM l GROUP BY FEATURE), "
+    "e AS (SELECT FEATURE, CASE WHEN len(d) <= 2 THEN []::DOUBLE[] ELSE list_slice(d, 2, len(d) - 1) END AS inner_edges FROM q)")
+
+EQUAL_WIDTH_BINNING_SQL = _wide_bins(
+    "q AS (SELECT FEATURE, min(VALUE) AS lo, max(VALUE) AS hi FROM l GROUP BY FEATURE), "
+    "e AS (SELECT FEATURE, [lo + i * ((hi - lo) / 10.0) FOR i IN range(1, 10)] AS inner_edges FROM q)")
+
+_BINNED_FEATURES_SQL = (
+    f"WITH l AS (SELECT SK_ID_CURR, TARGET, FEATURE, VALUE FROM {_NUMERIC_LONG}), "
+    f"q AS (SELECT FEATURE, list_sort(list_distinct(quantile_cont(VALUE, {_DECILES}))) AS d FROM l GROUP BY FEATURE), "
+    "e AS (SELECT FEATURE, CASE WHEN len(d) <= 2 THEN []::DOUBLE[] ELSE list_slice(d, 2, len(d) - 1) END AS inner_edges FROM q), "
+    "nb AS (SELECT FEATURE, CAST(len(list_filter(inner_edges, lambda x: x < VALUE)) AS VARCHAR) AS BIN, TARGET "
+    "FROM l JOIN e USING (FEATURE)), "
+    "sb AS (" + " UNION ALL ".join(f"SELECT '{c}' AS FEATURE, {c} AS BIN, TARGET FROM application_train WHERE {c} IS NOT NULL"
+                                   for c in _APPLICANT_STRINGS) + "), "
+    "c AS (SELECT FEATURE, BIN, sum(TARGET) AS EVENTS, count(*) - sum(TARGET) AS NON_EVENTS "
+    "FROM (SELECT * FROM nb UNION ALL SELECT * FROM sb) GROUP BY FEATURE, BIN), "
+    "p AS (SELECT *, CASE WHEN EVENTS = 0 THEN 1e-6 ELSE EVENTS / sum(EVENTS) OVER (PARTITION BY FEATURE) END AS p1, "
+    "CASE WHEN NON_EVENTS = 0 THEN 1e-6 ELSE NON_EVENTS / sum(NON_EVENTS) OVER (PARTITION BY FEATURE) END AS p0 FROM c)")
+
+WOE_IV_PER_FEATURE_SQL = _BINNED_FEATURES_SQL + """
+SELECT FEATURE, BIN, EVENTS::BIGINT AS EVENTS, NON_EVENTS::BIGINT AS NON_EVENTS, ln(p1 / p0) AS WOE,
+       (p1 - p0) * ln(p1 / p0) AS IV_PART FROM p"""
+
+IV_RANKING_SQL = _BINNED_FEATURES_SQL + """
+SELECT FEATURE, sum((p1 - p0) * ln(p1 / p0)) AS IV,
+       CASE WHEN sum((p1 - p0) * ln(p1 / p0)) < 0.02 THEN 'useless' WHEN sum((p1 - p0) * ln(p1 / p0)) < 0.1 THEN 'weak'
+            WHEN sum((p1 - p0) * ln(p1 / p0)) < 0.3 THEN 'moderate' ELSE 'strong' END AS POWER
+FROM p GROUP BY FEATURE ORDER BY IV DESC, FEATURE"""
+
+NUMERIC_BOX_STATS_SQL = f"""
+WITH l AS (SELECT TARGET, FEATURE, VALUE FROM {_NUMERIC_LONG}),
+q AS (SELECT FEATURE, TARGET, count(*) AS N, quantile_cont(VALUE, 0.25) AS Q1, quantile_cont(VALUE, 0.5) AS MEDIAN,
+             quantile_cont(VALUE, 0.75) AS Q3 FROM l GROUP BY FEATURE, TARGET),
+f AS (SELECT *, Q3 - Q1 AS IQR, Q1 - 1.5 * (Q3 - Q1) AS lo, Q3 + 1.5 * (Q3 - Q1) AS hi FROM q)
+SELECT f.FEATURE, f.TARGET, f.N, Q1, MEDIAN, Q3, IQR, min(VALUE) FILTER (WHERE VALUE >= lo) AS WHISKER_LOW,
+       max(VALUE) FILTER (WHERE VALUE <= hi) AS WHISKER_HIGH, count(*) FILTER (WHERE VALUE < lo OR VALUE > hi) AS N_OUTLIERS
+FROM f JOIN l USING (FEATURE, TARGET)
+GROUP BY f.FEATURE, f.TARGET, f.N, Q1, MEDIAN, Q3, IQR"""

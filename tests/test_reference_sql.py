@@ -24,6 +24,11 @@ CASES = {
     "regression_metrics": (analysis.regression_metrics, analysis.REGRESSION_METRICS_SQL),
     "gains_table": (analysis.gains_table, analysis.GAINS_TABLE_SQL),
     "iv_by_label": (analysis.iv_by_label, analysis.IV_BY_LABEL_SQL),
+    "quantile_binning": (analysis.quantile_binning, analysis.QUANTILE_BINNING_SQL),
+    "equal_width_binning": (analysis.equal_width_binning, analysis.EQUAL_WIDTH_BINNING_SQL),
+    "woe_iv_per_feature": (analysis.woe_iv_per_feature, analysis.WOE_IV_PER_FEATURE_SQL),
+    "iv_ranking": (analysis.iv_ranking, analysis.IV_RANKING_SQL),
+    "numeric_box_stats": (analysis.numeric_box_stats, analysis.NUMERIC_BOX_STATS_SQL),
     "pos_cash_book": (feature_store.pos_cash_book, feature_store.POS_CASH_BOOK_SQL),
     "credit_card_book": (feature_store.credit_card_book, feature_store.CREDIT_CARD_BOOK_SQL),
     "installments_book": (feature_store.installments_book, feature_store.INSTALLMENTS_BOOK_SQL),
