@@ -199,7 +199,7 @@ def permutation_importance(model, df: DataFrame, key: str, label: str, features:
     (exact ranks, computed in parallel).  All (feature, repeat) variants are scored in one pass
     and their average precisions come from one grouped aggregate.
     """
-    base = hash_rank(df.select(key, label, *features), key, seed=0).withColumnRenamed("_rank", "_r")
+    base = hash_rank(df.select(key, label, *features), key, seed=0).withColumnRenamed("_rank", "_r").checkpoint()
     idx = F.col("_idx")
     variants = None
     for rep in range(repeats):
@@ -211,7 +211,8 @@ def permutation_importance(model, df: DataFrame, key: str, label: str, features:
                              *[F.when(idx == j, F.col(f"_p_{j}")).otherwise(F.col(c)).alias(c)
                                for j, c in enumerate(features)])
         variants = part if variants is None else variants.unionByName(part)
-    scored = score_with(model, variants, features)
+    # The variants feed several grouped measures: write them once to the checkpoint folder.
+    scored = score_with(model, variants, features).select(key, label, "FEATURE", "REPEAT", "P_EVENT").checkpoint()
     ap = metrics.probability_report(scored, label, "P_EVENT", ["FEATURE", "REPEAT"]).select("FEATURE", "REPEAT", "AVG_PRECISION")
     baseline = metrics.probability_report(score_with(model, df, features), label, "P_EVENT").collect()[0]["AVG_PRECISION"]
     out = ap.groupBy("FEATURE").agg(F.avg(F.lit(baseline) - F.col("AVG_PRECISION")).alias("MEAN_DROP"),

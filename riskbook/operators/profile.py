@@ -56,14 +56,24 @@ def _type_name(dt: T.DataType) -> str:
     return dt.simpleString().lower()
 
 
+def _distinct_key(df: DataFrame, column: str):
+    """The value as text for distinct counting; -0.0 and 0.0 count as one."""
+    field = df.schema[column]
+    c = F.col(column)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        c = c + F.lit(0.0)
+    return c.cast("string")
+
+
 def column_metadata(tables: dict[str, DataFrame], approximate: bool = False,
-                    exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+                    exact_below: int = 1000, lg_k: int = 14) -> DataFrame:
     """Per table and column: role, NULL count and share, distinct non-NULL count and type.
 
     Exact profiles unpivot every column of every table into (TABLE, FEATURE, VALUE) and count
     per distinct value in one job; NULL counts and distinct counts both come from that table.
-    With ``approximate`` the distinct counts come from HyperLogLog++ in one pass per table,
-    and only columns whose estimate is near or below ``exact_below`` are counted exactly.
+    With ``approximate`` the distinct counts come from mergeable HLL sketches (2^lg_k buckets,
+    about 0.8% relative error at 14) in one pass per table, so no value is shuffled; columns
+    whose estimate is near or below ``exact_below`` are then counted exactly.
     """
     spark = next(iter(tables.values())).sparkSession
     types = {(t, f.name): _type_name(f.dataType) for t, df in tables.items() for f in df.schema.fields}
@@ -73,8 +83,8 @@ def column_metadata(tables: dict[str, DataFrame], approximate: bool = False,
         for name, df in tables.items():
             n = F.count(F.lit(1))
             row = df.agg(n.alias("n"), *[(n - F.count(F.col(c))).alias(f"z_{i}") for i, c in enumerate(df.columns)],
-                         *[F.approx_count_distinct(F.col(c), rsd).alias(f"d_{i}") for i, c in enumerate(df.columns)]
-                         ).collect()[0]
+                         *[F.hll_sketch_estimate(F.hll_sketch_agg(_distinct_key(df, c), lg_k)).alias(f"d_{i}")
+                           for i, c in enumerate(df.columns)]).collect()[0]
             for i, c in enumerate(df.columns):
                 stats[(name, c)] = (row["n"], row[f"z_{i}"], row[f"d_{i}"])
                 if row[f"d_{i}"] < exact_below * 1.5:
@@ -320,3 +330,18 @@ def applicant_numeric_columns(df: DataFrame) -> list[str]:
 def tables_in(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     from riskbook.sources.tables import read_table
     return {n: read_table(spark, source_dir, n) for n in names}
+
+
+def apply_grouping(df: DataFrame, mapping: DataFrame, column: str, prefix: str = "TFB_",
+                   max_broadcast_rows: int = 100_000) -> DataFrame:
+    """Replace ``column`` by its merged category from a saved (original, grouped) mapping.
+
+    Values absent from the mapping keep their original value.  The mapping is one row per
+    category; it is broadcast only when its row count is within ``max_broadcast_rows``.
+    """
+    grouped = f"{prefix}{column}"
+    m = mapping.select(F.col(column).alias("_orig"), F.col(grouped).alias("_grp")).dropDuplicates(["_orig"])
+    if m.count() <= max_broadcast_rows:
+        m = F.broadcast(m)
+    joined = df.join(m, df[column] == m["_orig"], "left")
+    return joined.withColumn(grouped, F.coalesce(F.col("_grp"), F.col(column))).drop("_orig", "_grp", column)

@@ -83,7 +83,8 @@ def store_dir(spark: SparkSession) -> str:
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {STORE_CONF} or {CHECKPOINT_CONF} to shared storage before writing books or models")
-        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="riskbook-"))
+        base = tempfile.mkdtemp(prefix="riskbook-")
+    base = ensure_checkpoint_dir(spark, base)
     return base.rstrip("/") + "/riskbook"
 
 

@@ -32,3 +32,11 @@ def test_linearity_of_a_logistic_relation(spark):
     df = spark.createDataFrame(rows, "x double, TARGET int")
     r = logodds_linearity(df, "TARGET", ["x"], clip=False).collect()[0]
     assert r["DECISION"] == "continuous" and r["R2"] > 0.85
+
+
+def test_apply_grouping_keeps_unmapped_values(spark):
+    from riskbook.operators.profile import apply_grouping
+    mapping = spark.createDataFrame([("Student", "Other"), ("Unemployed", "Other")], "INC string, TFB_INC string")
+    df = spark.createDataFrame([(1, "Student"), (2, "Working"), (3, None)], "id long, INC string")
+    out = {r["id"]: r["TFB_INC"] for r in apply_grouping(df, mapping, "INC").collect()}
+    assert out == {1: "Other", 2: "Working", 3: None}
