@@ -165,3 +165,16 @@ def apply_tree_bins(df: DataFrame, x: str, bin_table: DataFrame, key: str, prefi
     bounds = sorted(r["UPPER_BOUND"] for r in bin_table.select("UPPER_BOUND").collect()
                     if r["UPPER_BOUND"] is not None and math.isfinite(r["UPPER_BOUND"]))
     return df.select(key, bin_column(x, bounds).alias(prefix + x))
+
+
+def approx_quantile_edges(df: DataFrame, columns: Sequence[str], bins: int = 10, accuracy: int = 10000) -> DataFrame:
+    """(FEATURE, Q, EDGE): approximate 1/bins ... (bins-1)/bins quantiles of every column.
+
+    One pass of mergeable Greenwald-Khanna summaries per column; each edge is a value of the
+    column whose rank is within ``n / accuracy`` of the exact rank, with no sort of the data.
+    """
+    long = melt(df, [], columns).where(F.col("VALUE").isNotNull())
+    probs = [q / bins for q in range(1, bins)]
+    edges = long.groupBy("FEATURE").agg(F.percentile_approx("VALUE", probs, accuracy).alias("_e"))
+    return edges.select("FEATURE", F.posexplode("_e").alias("_i", "EDGE")).select(
+        "FEATURE", (F.col("_i") + 1).cast("int").alias("Q"), "EDGE")

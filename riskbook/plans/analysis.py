@@ -154,6 +154,13 @@ def equal_width_binning(spark: SparkSession, source_dir: str) -> DataFrame:
     return binning.equal_width_binning(app, KEY, applicant_numeric(app), bins=10)[0]
 
 
+def approx_quantile_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate decile edges of every numeric instalment column, without exact sorts."""
+    inst = read_table(spark, source_dir, "installments_payments")
+    columns = numeric_columns(inst, exclude=("SK_ID_PREV", "SK_ID_CURR"))
+    return binning.approx_quantile_edges(inst, columns, bins=10).orderBy("FEATURE", "Q")
+
+
 def tree_bin_path(spark: SparkSession, source_dir: str, column: str) -> str:
     return f"{dataset_store(spark, source_dir)}/fitted/tree_bins_{column}"
 

@@ -64,3 +64,20 @@ def test_tree_bins_match_brute_force_best_first(spark):
         leaves[li:li + 1] = [[p for p in leaf if p[0] <= cut], [p for p in leaf if p[0] > cut]]
     want = [(leaf[0][0], leaf[-1][0], len(leaf)) for leaf in leaves]
     assert got == want
+
+
+def test_approximate_edges_are_values_within_the_rank_bound(spark):
+    import random
+    from riskbook.operators.binning import approx_quantile_edges
+    rnd = random.Random(8)
+    # Made-up payment amounts with repeats.
+    values = [float(rnd.randint(0, 500)) for _ in range(5000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    ordered = sorted(values)
+    n = len(values)
+    for r in approx_quantile_edges(df, ["x"]).collect():
+        assert r["EDGE"] in set(values)
+        target = math.ceil(r["Q"] / 10 * n)
+        lo = ordered.index(r["EDGE"]) + 1
+        hi = n - ordered[::-1].index(r["EDGE"])
+        assert lo - math.ceil(0.001 * n) <= target <= hi + math.ceil(0.001 * n)
