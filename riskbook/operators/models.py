@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from riskbook.functions.columns import round_half_up
 from riskbook.operators import metrics
 from riskbook.operators.sampling import hash_rank
+from riskbook.session import store_dir
 
 FEATURES = "_features"
 
@@ -199,6 +200,7 @@ def permutation_importance(model, df: DataFrame, key: str, label: str, features:
     (exact ranks, computed in parallel).  All (feature, repeat) variants are scored in one pass
     and their average precisions come from one grouped aggregate.
     """
+    store_dir(df.sparkSession)  # checkpoints below go to the shared checkpoint folder
     base = hash_rank(df.select(key, label, *features), key, seed=0).withColumnRenamed("_rank", "_r").checkpoint()
     idx = F.col("_idx")
     variants = None

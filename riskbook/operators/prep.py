@@ -205,6 +205,23 @@ def fit_smoothed_target_encoder(df: DataFrame, column: str, target: str, min_sam
     return steps_model([{"op": "lookup", "col": column, "table": table, "default": prior, "out": out or column}])
 
 
+def fit_smoothed_target_encoders(df: DataFrame, columns: Sequence[str], target: str, min_samples: int = 20,
+                                 smoothing: float = 10.0, suffix: str = "") -> ColumnTransformModel:
+    """:func:`fit_smoothed_target_encoder` for many columns from one long-form aggregate."""
+    columns = list(columns)
+    if not columns:
+        return steps_model([])
+    prior = df.agg(F.avg(F.col(target).cast("double"))).collect()[0][0]
+    long = melt(df, [target], columns, cast="string").where(F.col("VALUE").isNotNull())
+    stats = long.groupBy("FEATURE", "VALUE").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(target).cast("double")).alias("m"))
+    w = 1 / (1 + F.exp(-(F.col("n") - min_samples) / F.lit(float(smoothing))))
+    tables: dict[str, dict] = {c: {} for c in columns}
+    for r in stats.select("FEATURE", "VALUE", (w * F.col("m") + (1 - w) * F.lit(prior)).alias("e")).collect():
+        tables[r["FEATURE"]][r["VALUE"]] = r["e"]
+    return steps_model([{"op": "lookup", "col": c, "table": tables[c], "default": prior, "out": c + suffix}
+                        for c in columns])
+
+
 def crossfit_target_encoding(df: DataFrame, column: str, target: str, fold_col: str, out: str) -> DataFrame:
     """Out-of-fold target encoding: a row in fold f is encoded from the other folds only.
 

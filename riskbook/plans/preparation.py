@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbook.functions.columns import round_half_up
 from riskbook.operators import prep, sampling, selection
 from riskbook.operators.books import quote_ident, sql_literal
 from riskbook.plans.analysis import KEY, applicant_features, applicant_numeric, applicants
-from riskbook.session import dataset_store
+from riskbook.session import dataset_store, store_dir
 from riskbook.sources.store import write_book
 from riskbook.sources.tables import TARGET, read_table
 
@@ -61,19 +62,21 @@ def screen_features(df: DataFrame, target: str = TARGET, key: str = KEY, cutoff:
     filter and the correlation walk.  Columns are walked numbers first, then strings, each by
     null share descending and name; a column correlated above ``threshold`` with any earlier one,
     kept or dropped, is dropped.  Returns the kept names in walk order."""
+    store_dir(df.sparkSession)  # the checkpoint below needs the shared checkpoint folder
     features = [c for c in df.columns if c not in (key, target)]
     n = F.count(F.lit(1))
-    row = df.agg(n.alias("n"), *[(n - F.count(F.col(c))).alias(f"z_{i}") for i, c in enumerate(features)]).collect()[0]
+    row = df.agg(n.alias("n"), *[(n - F.count(F.col(c))).alias(f"z_{i}") for i, c in enumerate(features)],
+                 *[round_half_up(F.lit(100.0) * (n - F.count(F.col(c))) / n, 2).alias(f"pc_{i}")
+                   for i, c in enumerate(features)]).collect()[0]
     rows = row["n"]
     nulls = {c: row[f"z_{i}"] for i, c in enumerate(features)}
-    rounded = selection.null_shares(df, features)
+    rounded = {c: row[f"pc_{i}"] for i, c in enumerate(features)}
     kept = [c for c in features if rounded[c] is None or rounded[c] <= cutoff]
     numeric = [c for c in selection.numeric_columns(df) if c in kept]
     strings = [c for c in selection.string_columns(df) if c in kept]
     model = prep.fit_mean_imputer(df, numeric).then(prep.fit_mode_imputer(df, strings))
-    filled = model.transform(df.select(target, *numeric, *strings))
-    for c in strings:
-        filled = prep.fit_smoothed_target_encoder(filled, c, target).transform(filled)
+    filled = model.transform(df.select(target, *numeric, *strings)).checkpoint()
+    filled = prep.fit_smoothed_target_encoders(filled, strings, target).transform(filled)
     order = (sorted(numeric, key=lambda c: (-nulls[c] / max(rows, 1), c))
              + sorted(strings, key=lambda c: (-nulls[c] / max(rows, 1), c)))
     if min_variance is not None and order:

@@ -68,3 +68,13 @@ def test_crossfit_encoding_never_uses_the_rows_own_fold(spark):
         w = n * v / (n * v + s)
         assert math.isclose(out[i], w * m + (1 - w) * p, rel_tol=1e-9)
     assert F is not None
+
+
+def test_many_column_target_encoding_matches_one_column(spark):
+    rows = [(("abc"[i % 3]), ("xy"[i % 2]), int(i % 4 == 0)) for i in range(120)]
+    df = spark.createDataFrame(rows, "a string, b string, y int")
+    many = prep.fit_smoothed_target_encoders(df, ["a", "b"], "y").get_steps()
+    for step in many:
+        one = prep.fit_smoothed_target_encoder(df, step["col"], "y").get_steps()[0]
+        assert step["default"] == one["default"]
+        assert {k: round(v, 12) for k, v in step["table"].items()} == {k: round(v, 12) for k, v in one["table"].items()}
