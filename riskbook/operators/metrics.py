@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.operators.order_stats import exact_quantiles, inner_edges, running_sums, with_group_totals
+from riskbook.session import store_dir
 
 
 def _join(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -46,6 +47,9 @@ def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
     by = list(by)
     counts = df.where(F.col(score).isNotNull()).groupBy(*by, F.col(score).cast("double").alias("s")).agg(
         F.count(F.when(F.col(label) == 1, 1)).alias("pos"), F.count(F.when(F.col(label) != 1, 1)).alias("neg"))
+    # The input is read once: later steps reuse the distinct-score counts from the checkpoint folder.
+    store_dir(df.sparkSession)
+    counts = counts.checkpoint()
     cum = running_sums(counts, by, ["s"], ["pos", "neg"])
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")) if by else \
         counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))

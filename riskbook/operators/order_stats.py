@@ -99,6 +99,10 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value_col: str, probs: Seq
     fracs = [_as_fraction(p) for p in probs]
     counts = (df.where(F.col(value_col).isNotNull())
               .groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_n")))
+    # The input is read once: later steps reuse the distinct-value counts from the checkpoint folder.
+    from riskbook.session import store_dir
+    store_dir(df.sparkSession)
+    counts = counts.checkpoint()
     ranked = running_sums(counts, by, [value_col], ["_n"], n_buckets=n_buckets)
     if by:
         totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
