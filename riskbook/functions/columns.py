@@ -3,8 +3,6 @@ inside whole-stage code generation."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,49 +19,12 @@ def normalize_label(c) -> Column:
     return F.upper(F.regexp_replace(col(c), _UNICODE_SPACE, "_"))
 
 
-def look_back(offset, horizon: int) -> Column:
-    """Window flag: offset >= -horizon, no upper bound; NULL offsets are outside every window."""
-    return F.coalesce(col(offset) >= F.lit(-horizon), F.lit(False))
-
-
-def equals_flag(c, value) -> Column:
-    """Category flag: the value matches exactly; NULL never matches."""
-    return F.coalesce(col(c) == F.lit(value), F.lit(False))
-
-
 def round_half_up(c, digits: int = 2) -> Column:
     """Round half away from zero on the decimal value, after snapping the double to 9 decimals,
     so that exact half cents round up whatever floating error the input carries."""
     return F.round(col(c).cast("decimal(38, 9)"), digits).cast("double")
 
 
-def safe_div(num, den) -> Column:
-    """``num / den`` with NULL instead of an error when ``den`` is zero."""
-    return F.try_divide(col(num), col(den))
-
-
-def div_or_zero(num, den) -> Column:
-    return F.coalesce(F.try_divide(col(num).cast("double"), col(den).cast("double")), F.lit(0.0))
-
-
-def count_edges_below(x, inner_edges) -> Column:
-    """Bin of ``x`` given sorted inner edges: the number of edges strictly below ``x``.
-
-    Bins are right-closed and the minimum is in bin 0; NULL stays NULL.
-    """
-    xc = col(x)
-    return F.when(xc.isNull(), F.lit(None).cast("int")).otherwise(
-        F.size(F.filter(inner_edges, lambda e: e < xc)).cast("int"))
-
-
-def literal_array(values: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values]) if values else F.array().cast("array<double>")
-
-
-def nan_to_null(c) -> Column:
-    return F.nanvl(col(c).cast("double"), F.lit(None).cast("double"))
-
-
 def stable_hash(seed: int, *cols) -> Column:
     """64-bit hash of a seed and some columns; the same on every partitioning and row order."""
     return F.xxhash64(F.lit(int(seed)), *[col(c) for c in cols])

@@ -136,24 +136,8 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value_col: str, probs: Seq
     return grouped.select(*by, "Q_INDEX", q.alias("QUANTILE"), "N")
 
 
-def exact_quantile_arrays(df: DataFrame, by: Sequence[str], value_col: str, probs: Sequence) -> DataFrame:
-    """As :func:`exact_quantiles`, one row per group with the quantiles as a sorted array."""
-    q = exact_quantiles(df, by, value_col, probs)
-    by = list(by)
-    agg = F.transform(F.array_sort(F.collect_list(F.struct("Q_INDEX", "QUANTILE"))), lambda s: s["QUANTILE"])
-    if by:
-        return q.groupBy(*by).agg(agg.alias("QUANTILES"), F.max("N").alias("N"))
-    return q.agg(agg.alias("QUANTILES"), F.max("N").alias("N"))
-
-
 def inner_edges(edges: Column) -> Column:
     """Distinct edges without the outer two: the cut points of a binning."""
     d = F.array_distinct(edges)
     return F.when(F.size(d) <= 2, F.array().cast("array<double>")).otherwise(
         F.slice(d, 2, F.size(d) - 2))
-
-
-def equal_width_inner_edges(lo: Column, hi: Column, bins: int) -> Column:
-    """Inner edges ``lo + i * step`` of ``bins`` equal parts of [lo, hi]."""
-    step = (hi - lo) / F.lit(float(bins))
-    return F.array(*[lo + F.lit(float(i)) * step for i in range(1, bins)])

@@ -52,7 +52,7 @@ class ColumnTransformModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         cols: dict[str, Column] = {c: F.col(c) for c in dataset.columns}
         order = list(dataset.columns)
         for step in self.get_steps():
-            new = _apply_step(step, cols, set(dataset.columns))
+            new = _apply_step(step, cols)
             for name, expr in new:
                 if name not in cols:
                     order.append(name)
@@ -70,7 +70,7 @@ def _lit_double(v):
     return F.lit(float(v))
 
 
-def _apply_step(step: dict, cols: dict[str, Column], available: set[str]) -> list[tuple[str, Column]]:
+def _apply_step(step: dict, cols: dict[str, Column]) -> list[tuple[str, Column]]:
     c = step["col"]
     if c not in cols:
         raise ValueError(f"input column {c} is missing")
@@ -292,7 +292,3 @@ def fit_robust_scaler(df: DataFrame, columns: Sequence[str]) -> ColumnTransformM
         iqr = None if q1 is None else q3 - q1
         steps.append({"op": "scale", "col": c, "center": med, "scale": 1.0 if not iqr else iqr})
     return filler.then(steps_model(steps))
-
-
-def cast_steps(columns: Sequence[str], to: str = "double") -> ColumnTransformModel:
-    return steps_model([{"op": "cast", "col": c, "type": to} for c in columns])

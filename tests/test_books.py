@@ -72,3 +72,16 @@ def test_long_form_keeps_every_key_feature_pair(spark):
     assert long.count() == 2 * 9
     nulls = long.where(F.col("VALUE").isNull()).count()
     assert nulls == 6 + 0 and not math.isnan(nulls)
+
+
+def test_csv_export_reads_with_the_declared_schema_and_narrowing(spark, tmp_path):
+    from riskbook.operators.profile import narrow_types, type_narrowing
+    from riskbook.sources.tables import read_csv_table
+    path = tmp_path / "bb.csv"
+    # Made-up monthly statuses of two bureau credits.
+    path.write_text("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n5,-1,C\n6,-40,0\n")
+    df = read_csv_table(spark, str(path), "bureau_balance")
+    assert df.dtypes == [("SK_ID_BUREAU", "bigint"), ("MONTHS_BALANCE", "int"), ("STATUS", "string")]
+    plan = type_narrowing({"bureau_balance": df})
+    assert {r["FEATURE"]: r["NARROW_TYPE"] for r in plan.collect()} == {"SK_ID_BUREAU": "tinyint", "MONTHS_BALANCE": "tinyint"}
+    assert narrow_types(df, plan, "bureau_balance").dtypes[0] == ("SK_ID_BUREAU", "tinyint")
