@@ -133,14 +133,27 @@ def split_metrics(scored: DataFrame, model_name: str, by: str = "SPLIT") -> Data
 def _prepared_splits(spark: SparkSession, source_dir: str):
     """Screen, fit the preparation on the training split, and write the prepared training
     (with folds and cross-fitted encodings) and test features to the store: every later fit
-    starts from a plain scan instead of re-planning the whole preparation lineage."""
+    starts from a plain scan instead of re-planning the whole preparation lineage.
+
+    The result depends only on the input tables, so a later job on the same store reuses it;
+    the feature list is written last and marks a complete set.
+    """
+    base = f"{dataset_store(spark, source_dir)}/prepared"
+    if exists(spark, f"{base}/features"):
+        meta = spark.read.parquet(f"{base}/features").collect()[0]
+        model = prep.ColumnTransformModel.load(f"{base}/model")
+        features, kept = json.loads(meta["FEATURES"]), json.loads(meta["INPUTS"])
+        train_f = spark.read.parquet(f"{base}/train").persist()
+        return Prepared(model, train_f, features, []), train_f, spark.read.parquet(f"{base}/test"), kept
     train, test = training_frame(spark, source_dir)
     kept = screen_features(train)
     prepared = fit_preparation(train.select(KEY, TARGET, *kept))
-    base = f"{dataset_store(spark, source_dir)}/prepared"
+    prepared.model.write().overwrite().save(f"{base}/model")
     prepared.train_features.select(KEY, TARGET, "FOLD", *prepared.features).write.mode("overwrite").parquet(f"{base}/train")
     (prepared.model.transform(test.select(KEY, TARGET, *kept)).select(KEY, TARGET, *prepared.features)
      .write.mode("overwrite").parquet(f"{base}/test"))
+    spark.createDataFrame([(json.dumps(prepared.features), json.dumps(kept))], "FEATURES string, INPUTS string") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{base}/features")
     train_f = spark.read.parquet(f"{base}/train").persist()
     return prepared, train_f, spark.read.parquet(f"{base}/test"), kept
 
