@@ -525,3 +525,37 @@ SELECT f.FEATURE, f.TARGET, f.N, Q1, MEDIAN, Q3, IQR, min(VALUE) FILTER (WHERE V
        max(VALUE) FILTER (WHERE VALUE <= hi) AS WHISKER_HIGH, count(*) FILTER (WHERE VALUE < lo OR VALUE > hi) AS N_OUTLIERS
 FROM f JOIN l USING (FEATURE, TARGET)
 GROUP BY f.FEATURE, f.TARGET, f.N, Q1, MEDIAN, Q3, IQR"""
+
+# Integer columns of the eight tables with their stored types, for the narrowing reference.
+_INTEGER_COLUMNS = [
+    ("application_train", "SK_ID_CURR", "bigint"), ("application_train", "TARGET", "int"),
+    ("application_train", "SAFRA", "int"), ("application_train", "CNT_CHILDREN", "int"),
+    ("application_train", "DAYS_BIRTH", "int"), ("application_train", "DAYS_EMPLOYED", "int"),
+    ("application_train", "REGION_RATING_CLIENT", "int"),
+    ("application_test", "SK_ID_CURR", "bigint"), ("application_test", "SAFRA", "int"),
+    ("application_test", "CNT_CHILDREN", "int"), ("application_test", "DAYS_BIRTH", "int"),
+    ("application_test", "DAYS_EMPLOYED", "int"), ("application_test", "REGION_RATING_CLIENT", "int"),
+    ("bureau", "SK_ID_CURR", "bigint"), ("bureau", "SK_ID_BUREAU", "bigint"), ("bureau", "DAYS_CREDIT", "int"),
+    ("bureau", "CREDIT_DAY_OVERDUE", "int"), ("bureau", "CNT_CREDIT_PROLONG", "int"),
+    ("bureau", "DAYS_CREDIT_UPDATE", "int"),
+    ("bureau_balance", "SK_ID_BUREAU", "bigint"), ("bureau_balance", "MONTHS_BALANCE", "int"),
+    ("previous_application", "SK_ID_PREV", "bigint"), ("previous_application", "SK_ID_CURR", "bigint"),
+    ("previous_application", "DAYS_DECISION", "int"), ("previous_application", "SELLERPLACE_AREA", "int"),
+    ("pos_cash_balance", "SK_ID_PREV", "bigint"), ("pos_cash_balance", "SK_ID_CURR", "bigint"),
+    ("pos_cash_balance", "MONTHS_BALANCE", "int"), ("pos_cash_balance", "SK_DPD", "int"),
+    ("pos_cash_balance", "SK_DPD_DEF", "int"),
+    ("credit_card_balance", "SK_ID_PREV", "bigint"), ("credit_card_balance", "SK_ID_CURR", "bigint"),
+    ("credit_card_balance", "MONTHS_BALANCE", "int"), ("credit_card_balance", "AMT_CREDIT_LIMIT_ACTUAL", "int"),
+    ("credit_card_balance", "CNT_DRAWINGS_CURRENT", "int"), ("credit_card_balance", "SK_DPD", "int"),
+    ("credit_card_balance", "SK_DPD_DEF", "int"),
+    ("installments_payments", "SK_ID_PREV", "bigint"), ("installments_payments", "SK_ID_CURR", "bigint"),
+    ("installments_payments", "NUM_INSTALMENT_VERSION", "int"), ("installments_payments", "NUM_INSTALMENT_NUMBER", "int"),
+]
+
+TYPE_NARROWING_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS TABLE_NAME, '{c}' AS FEATURE, '{k}' AS SOURCE_TYPE, "
+    f"CASE WHEN min({c}) IS NULL THEN '{k}' WHEN min({c}) > -128 AND max({c}) < 127 THEN 'tinyint' "
+    f"WHEN min({c}) > -32768 AND max({c}) < 32767 THEN 'smallint' "
+    f"WHEN min({c}) > -2147483648 AND max({c}) < 2147483647 THEN 'int' ELSE 'bigint' END AS NARROW_TYPE, "
+    f"CAST(min({c}) AS BIGINT) AS MIN_VALUE, CAST(max({c}) AS BIGINT) AS MAX_VALUE FROM {t}"
+    for t, c, k in _INTEGER_COLUMNS)
