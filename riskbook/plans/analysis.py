@@ -559,3 +559,13 @@ TYPE_NARROWING_SQL = " UNION ALL ".join(
     f"WHEN min({c}) > -2147483648 AND max({c}) < 2147483647 THEN 'int' ELSE 'bigint' END AS NARROW_TYPE, "
     f"CAST(min({c}) AS BIGINT) AS MIN_VALUE, CAST(max({c}) AS BIGINT) AS MAX_VALUE FROM {t}"
     for t, c, k in _INTEGER_COLUMNS)
+
+# Unicode white space: tab to carriage return, space, next line, no-break space, ogham space mark,
+# en quad to hair space, line and paragraph separators, narrow no-break, medium math and ideographic space.
+_WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CATEGORY_DOMAIN_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS TABLE_NAME, upper(regexp_replace(NAME_CONTRACT_STATUS, '{_WHITE_SPACE_CLASS}', '_', 'g')) AS STATUS_NORM, "
+    f"count(DISTINCT NAME_CONTRACT_STATUS)::INTEGER AS N_RAW, count(*) AS N_ROWS FROM {t} "
+    f"WHERE NAME_CONTRACT_STATUS IS NOT NULL GROUP BY 2"
+    for t in ("pos_cash_balance", "credit_card_balance"))

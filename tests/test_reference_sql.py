@@ -8,6 +8,7 @@ from riskbook.plans import analysis, feature_store, modelling, preparation
 CASES = {
     "table_shape": (analysis.table_shape, analysis.TABLE_SHAPE_SQL),
     "type_narrowing": (analysis.type_narrowing, analysis.TYPE_NARROWING_SQL),
+    "category_domain": (analysis.category_domain, analysis.CATEGORY_DOMAIN_SQL),
     "event_rate_by_vintage": (analysis.event_rate_by_vintage, analysis.EVENT_RATE_BY_VINTAGE_SQL),
     "event_rate_by_vintage_category": (analysis.event_rate_by_vintage_category, analysis.EVENT_RATE_BY_VINTAGE_CATEGORY_SQL),
     "category_volume_share": (analysis.category_volume_share, analysis.CATEGORY_VOLUME_SHARE_SQL),
