@@ -131,7 +131,7 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     taken = copies(docs, **options).where("copies > 0").select(
         F.col("source").alias("of"), F.col("doc_id").alias("taken_id"), "copies")
     same = docs["doc_id"].cast("long").eqNullSafe(taken["taken_id"]) & docs["source"].eqNullSafe(taken["of"])
-    return docs.join(taken, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return docs.join(taken.hint("merge"), same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         *(docs[c] for c in docs.columns))
 
 

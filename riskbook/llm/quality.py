@@ -125,18 +125,20 @@ def fit_on(docs: DataFrame, labels: DataFrame) -> Network | float:
     return fit(rows["text"].tolist(), rows["quality"].tolist())
 
 
-def scored(docs: DataFrame, net: Network | float) -> DataFrame:
-    """The rows of ``doc_id, text`` as ``doc_id, score``: the probability that the whole text is good."""
+def score_of(text: Column, net: Network | float) -> Column:
+    """The probability that the whole text is good; a null text counts as empty."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, "text", 1 << 20):
-            if isinstance(net, float):
-                score = np.full(rows.num_rows, net)
-            else:
-                score = probability(net, pooled(net, *blocks(*utf8(rows["text"]))))
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(score)], ["doc_id", "score"])
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in parts:
+            scores = [np.zeros(0)]
+            for rows in text_slices(iter([pa.RecordBatch.from_arrays([part], ["text"])]), "text", 1 << 20):
+                if isinstance(net, float):
+                    scores.append(np.full(rows.num_rows, net))
+                else:
+                    scores.append(probability(net, pooled(net, *blocks(*utf8(rows["text"])))))
+            yield pa.array(np.concatenate(scores))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
+    return F.arrow_udf(run, "double")(text.cast("string"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -145,18 +147,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least KEEP, with all their columns.
-
-    Null texts count as empty and are scored too.  Rows without a doc_id can't be told apart and stay.
-    """
+    """The rows of ``docs`` whose text scores at least KEEP, with all their columns."""
     net = fit_on(docs, labels.where(~held_out(F.col("doc_id"))))
-    bad = scored(docs, net).where(f"doc_id IS NOT NULL AND score < {KEEP}").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return docs.where(score_of(F.col("text"), net) >= KEEP)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels outside the held-out quarter."""
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    rows = scored(docs, fit_on(docs, labels.where(~held_out(F.col("doc_id")))))
-    return rows.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                       F.expr(f"CAST(score >= {KEEP} AS INT)").alias("predicted"))
+    net = fit_on(docs, labels.where(~held_out(F.col("doc_id"))))
+    rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score_of(F.col("text"), net).alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= KEEP).cast("int"))

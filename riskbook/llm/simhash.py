@@ -105,7 +105,7 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = M
     Of repeated rows one stays.  Rows without a doc_id can't be told apart by it and all stay.
     """
     kept = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    chosen = docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
     return chosen.unionAll(docs.where("doc_id IS NULL"))
 
 
