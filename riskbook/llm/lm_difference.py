@@ -119,9 +119,12 @@ def cross_entropy_difference(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def mark_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, is_target`` of all documents; the target are those labelled good and not toxic."""
+    """``text, is_target`` of all documents; the target are those labelled good and not toxic.
+
+    Labels grow with the corpus, so they are merged with it and never broadcast.
+    """
     good = labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    return docs.select("doc_id", "text").join(good, "doc_id", "left").select("text", "is_target")
+    return docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").select("text", "is_target")
 
 
 def likeness_to_good_text(spark: SparkSession, sf_dir: str) -> DataFrame:
