@@ -129,10 +129,9 @@ def copies(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3,
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with all their columns."""
     taken = copies(docs, **options).where("copies > 0").select(
-        F.col("source").alias("of"), F.col("doc_id").alias("taken_id"), "copies")
+        F.col("source").alias("of"), F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     same = docs["doc_id"].cast("long").eqNullSafe(taken["taken_id"]) & docs["source"].eqNullSafe(taken["of"])
-    return docs.join(taken.hint("merge"), same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *(docs[c] for c in docs.columns))
+    return docs.join(taken.hint("merge"), same).select(*(docs[c] for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
