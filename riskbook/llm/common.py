@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.session import ensure_checkpoint_dir
+from riskbook.session import ensure_checkpoint_dir, store_dir
 
 SLICE_BYTES = 4 << 20
 BATCH_ROWS = 1000
@@ -39,12 +39,12 @@ def batch_rows(spark: SparkSession, rows: int) -> Iterator[None]:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """Path of a folder of its own inside the shared checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    """Path of a folder of its own inside the shared store."""
+    return f"{store_dir(spark)}/tables/{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back, which cuts its lineage.
+    """Write a table to the shared store and read it back, which cuts its lineage.
 
     Unlike ``checkpoint()`` this computes the rows once, and later steps read only the columns they need.
     """
@@ -88,7 +88,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the largest component.  A star's centre can have very many links, so each step
     aggregates the smallest neighbour before the shuffle and joins it back instead of using a window.
     """
-    ensure_checkpoint_dir(links.sparkSession)
+    ensure_checkpoint_dir(links.sparkSession, f"{store_dir(links.sparkSession)}/checkpoints")
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     before = None
     while True:
