@@ -19,10 +19,10 @@ def normalize_label(c) -> Column:
     return F.upper(F.regexp_replace(col(c), _UNICODE_SPACE, "_"))
 
 
-def round_half_up(c, digits: int = 2) -> Column:
-    """Round half away from zero on the decimal value, after snapping the double to 9 decimals,
+def round_half_up(c, digits: int = 2, snap: int = 9) -> Column:
+    """Round half away from zero on the decimal value, after snapping the double to ``snap`` decimals,
     so that exact half cents round up whatever floating error the input carries."""
-    return F.round(col(c).cast("decimal(38, 9)"), digits).cast("double")
+    return F.round(col(c).cast(f"decimal(38, {snap})"), digits).cast("double")
 
 
 def stable_hash(seed: int, *cols) -> Column:

@@ -13,6 +13,8 @@ import random
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
@@ -39,39 +41,28 @@ def event_probability(predictions: DataFrame, out: str = "P_EVENT") -> DataFrame
 
 # ---- logistic regression -------------------------------------------------------------------
 
-def independent_columns(df: DataFrame, columns: Sequence[str], tol: float = 1e-9) -> list[str]:
+def independent_columns(df: DataFrame, columns: Sequence[str], tol: float = 1e-8) -> list[str]:
     """Columns in order, skipping any that is constant or a linear combination of earlier ones
-    (with the intercept).  The centred Gram matrix comes from one aggregate of pairwise sums;
-    the rank test runs on the driver on that columns x columns matrix."""
+    (with the intercept).  Variances and correlations come from two MLlib passes; the rank test runs
+    on the driver on that columns x columns matrix."""
     import numpy as np
+    from pyspark.ml.stat import Summarizer
 
-    from riskbook.operators.books import quote_ident
+    from riskbook.operators.selection import dense_correlations
     columns = list(columns)
-    k = len(columns)
-    if k == 0:
+    if not columns:
         return []
-    q = [quote_ident(c) for c in columns]
-    exprs = [F.expr(f"sum(CAST({q[i]} AS DOUBLE))").alias(f"s_{i}") for i in range(k)]
-    exprs += [F.expr(f"sum(CAST({q[i]} AS DOUBLE) * CAST({q[j]} AS DOUBLE))").alias(f"p_{i}_{j}")
-              for i in range(k) for j in range(i + 1)]
-    row = df.agg(F.count(F.lit(1)).alias("n"), *exprs).collect()[0]
-    n = row["n"] or 1
-    s = np.array([row[f"s_{i}"] or 0.0 for i in range(k)])
-    g = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i + 1):
-            g[i, j] = g[j, i] = (row[f"p_{i}_{j}"] or 0.0) - s[i] * s[j] / n
+    facts = assemble(df, columns).select(Summarizer.metrics("mean", "variance").summary(F.col(FEATURES)).alias("s")).first()["s"]
+    varies = facts["variance"].toArray() > 1e-18 * facts["mean"].toArray() ** 2
+    corr = dense_correlations(df, columns) if len(columns) > 1 else np.eye(1)
     kept: list[int] = []
-    for i in range(k):
-        if g[i, i] <= tol * max(1.0, abs(g[i, i])):
-            continue
+    for i in np.flatnonzero(varies):
         if kept:
-            sub = g[np.ix_(kept, kept)]
-            coef = np.linalg.lstsq(sub, g[kept, i], rcond=None)[0]
-            resid = g[i, i] - g[i, kept] @ coef
-            if resid <= 1e-8 * g[i, i]:
+            own = corr[kept, i]
+            coef = np.linalg.lstsq(corr[np.ix_(kept, kept)], own, rcond=None)[0]
+            if 1 - own @ coef <= tol:
                 continue
-        kept.append(i)
+        kept.append(int(i))
     return [columns[i] for i in kept]
 
 
@@ -119,7 +110,7 @@ def logit_score(df: DataFrame, intercept: float, coefficients: dict[str, float],
     z = F.lit(float(intercept))
     for c, b in coefficients.items():
         z = z + F.lit(float(b)) * F.col(c)
-    s1 = round_half_up(1 / (1 + F.exp(-z)), digits)
+    s1 = round_half_up(1 / (1 + F.exp(-z)), digits, snap=12)
     return df.withColumn("Score_1", s1).withColumn("Score_0", 1 - F.col("Score_1"))
 
 
@@ -198,28 +189,35 @@ def permutation_importance(model, df: DataFrame, key: str, label: str, features:
 
     A permutation pairs the i-th row in key order with the i-th row in seeded-hash order
     (exact ranks, computed in parallel).  All (feature, repeat) variants are scored in one pass
-    and their average precisions come from one grouped aggregate.
+    and their average precisions come from one grouped aggregate.  A feature that no tree uses can't
+    change a score: its drop is 0 and its variants are not made.
     """
+    moving = {f for f, v in importances(model, features) if v > 0}
+    used = [j for j, f in enumerate(features) if f in moving]
+    baseline = metrics.probability_report(score_with(model, df, features), label, "P_EVENT").collect()[0]["AVG_PRECISION"]
+    idle = df.sparkSession.createDataFrame([(f, 0.0, 0.0, baseline) for f in features if f not in moving],
+                                           "FEATURE string, MEAN_DROP double, STD_DROP double, BASELINE_AVG_PRECISION double")
+    if not used:
+        return idle
     store_dir(df.sparkSession)  # checkpoints below go to the shared checkpoint folder
     base = hash_rank(df.select(key, label, *features), key, seed=0).withColumnRenamed("_rank", "_r").checkpoint()
     idx = F.col("_idx")
     variants = None
     for rep in range(repeats):
-        perm = hash_rank(df.select(key, *features), key, seed=seed + rep + 1).withColumnRenamed("_rank", "_r")
-        perm = perm.select("_r", *[F.col(c).alias(f"_p_{i}") for i, c in enumerate(features)])
-        joined = base.join(perm, "_r").select("*", F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1))).alias("_idx"))
+        perm = hash_rank(df.select(key, *[features[j] for j in used]), key, seed=seed + rep + 1).withColumnRenamed("_rank", "_r")
+        perm = perm.select("_r", *[F.col(features[j]).alias(f"_p_{j}") for j in used])
+        joined = base.join(perm, "_r").select("*", F.explode(F.array(*map(F.lit, used))).alias("_idx"))
         names = F.array(*[F.lit(f) for f in features])
         part = joined.select(key, label, F.element_at(names, idx + 1).alias("FEATURE"), F.lit(rep).alias("REPEAT"),
-                             *[F.when(idx == j, F.col(f"_p_{j}")).otherwise(F.col(c)).alias(c)
+                             *[F.when(idx == j, F.col(f"_p_{j}")).otherwise(F.col(c)).alias(c) if j in used else c
                                for j, c in enumerate(features)])
         variants = part if variants is None else variants.unionByName(part)
     # The variants feed several grouped measures: write them once to the checkpoint folder.
     scored = score_with(model, variants, features).select(key, label, "FEATURE", "REPEAT", "P_EVENT").checkpoint()
     ap = metrics.probability_report(scored, label, "P_EVENT", ["FEATURE", "REPEAT"]).select("FEATURE", "REPEAT", "AVG_PRECISION")
-    baseline = metrics.probability_report(score_with(model, df, features), label, "P_EVENT").collect()[0]["AVG_PRECISION"]
     out = ap.groupBy("FEATURE").agg(F.avg(F.lit(baseline) - F.col("AVG_PRECISION")).alias("MEAN_DROP"),
                                     F.stddev_pop(F.lit(baseline) - F.col("AVG_PRECISION")).alias("STD_DROP"))
-    return out.withColumn("BASELINE_AVG_PRECISION", F.lit(baseline)).orderBy(F.desc("MEAN_DROP"), "FEATURE")
+    return out.withColumn("BASELINE_AVG_PRECISION", F.lit(baseline)).unionByName(idle).orderBy(F.desc("MEAN_DROP"), "FEATURE")
 
 
 # ---- parameter search ------------------------------------------------------------------------
@@ -261,12 +259,14 @@ def cv_auc(df: DataFrame, label: str, features: Sequence[str], fold_col: str, pa
     params = dict(params)
     weight = params.pop("positive_weight", None)
     folds = sorted(r[0] for r in df.select(fold_col).distinct().collect())
-    scored = None
-    for f in folds:
+
+    def held_out_scores(f) -> DataFrame:
         model = fit_classifier(df.where(F.col(fold_col) != f), label, features, "gradient_boosting",
                                positive_weight=weight, **params)
-        part = score_with(model, df.where(F.col(fold_col) == f), features)
-        scored = part if scored is None else scored.unionByName(part)
+        return score_with(model, df.where(F.col(fold_col) == f), features)
+
+    with ThreadPool(max(1, len(folds))) as pool:  # the folds' fits are independent Spark jobs
+        scored = reduce(DataFrame.unionByName, pool.map(held_out_scores, folds))
     aucs = metrics.auc_ks(scored, label, "P_EVENT", [fold_col]).select("AUC").collect()
     vals = [r["AUC"] for r in aucs if r["AUC"] is not None]
     return sum(vals) / len(vals) if vals else float("nan")

@@ -20,7 +20,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ALL = "__all"
+#: Rows that a task should sort at most.
+BUCKET_ROWS = 1_000_000
 
 
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], var: str = "FEATURE",
@@ -38,8 +39,9 @@ def with_group_totals(df: DataFrame, by: Sequence[str], *aggs: Column) -> DataFr
     """
     by = list(by)
     if not by:
-        totals = df.agg(*aggs).withColumn(_ALL, F.lit(0))
-        return df.withColumn(_ALL, F.lit(0)).join(totals, _ALL).drop(_ALL)
+        totals = df.agg(*aggs)
+        row = totals.first()
+        return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in totals.schema})
     return df.join(df.groupBy(*by).agg(*aggs), by)
 
 
@@ -51,34 +53,35 @@ def string_order_key(c: Column, width: int = 6) -> Column:
 
 
 def running_sums(df: DataFrame, by: Sequence[str], order_cols: Sequence[str], sum_cols: Sequence[str],
-                 n_buckets: int = 64, accuracy: int = 10000, prefix: str = "cum_") -> DataFrame:
+                 n_buckets: int = 64, accuracy: int = 10000, prefix: str = "cum_", bucket: Column | None = None) -> DataFrame:
     """Add inclusive running sums ``prefix + c`` of ``sum_cols`` in ``order_cols`` order within ``by``.
 
-    The first ordering column must be numeric; it drives the range buckets.  Ties in the
-    full ordering are summed in an arbitrary order, so callers aggregate to distinct keys first.
+    The first ordering column must be numeric; it drives the range buckets, unless ``bucket`` gives
+    a number that never decreases along the order.  Ties in the full ordering are summed in an
+    arbitrary order, so callers aggregate to distinct keys first.  Groups are classes, splits or
+    features: their bounds and bucket totals are few rows, which go to every task.
     """
     by = list(by)
-    if not by:
-        df = df.withColumn(_ALL, F.lit(0))
-        by_eff = [_ALL]
+    if bucket is None:
+        key = F.col(order_cols[0]).cast("double")
+        bounds = F.percentile_approx(key, [i / n_buckets for i in range(1, n_buckets)], accuracy).alias("_bounds")
+        if by:
+            df_bounds = df.join(F.broadcast(df.groupBy(*by).agg(bounds)), by)
+        else:
+            edges = df.agg(bounds).first()[0] or []
+            df_bounds = df.withColumn("_bounds", F.array(*map(F.lit, edges)).cast("array<double>"))
+        keyed = df_bounds.withColumn("_bucket", F.size(F.filter("_bounds", lambda e: e < key))).drop("_bounds")
     else:
-        by_eff = by
-    key = order_cols[0]
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*by_eff).agg(
-        F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("_bounds"))
-    keyed = df.join(bounds, by_eff).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda e: e < F.col(key).cast("double")))).drop("_bounds")
-    w = (Window.partitionBy(*by_eff, "_bucket").orderBy(*order_cols)
+        keyed = df.withColumn("_bucket", bucket)
+    w = (Window.partitionBy(*by, "_bucket").orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = keyed.select("*", *[F.sum(c).over(w).alias(f"_w_{c}") for c in sum_cols])
-    totals = within.groupBy(*by_eff, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    wo = Window.partitionBy(*by_eff).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by_eff, "_bucket", *[
+    totals = keyed.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    wo = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_bucket", *[
         F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
-    out_cols = [c for c in df.columns if c != _ALL]
-    return within.join(offsets, by_eff + ["_bucket"]).select(
-        *out_cols, *[(F.col(f"_w_{c}") + F.col(f"_o_{c}")).alias(prefix + c) for c in sum_cols])
+    return within.join(F.broadcast(offsets), by + ["_bucket"]).select(
+        *df.columns, *[(F.col(f"_w_{c}") + F.col(f"_o_{c}")).alias(prefix + c) for c in sum_cols])
 
 
 def _as_fraction(p) -> Fraction:
@@ -88,7 +91,7 @@ def _as_fraction(p) -> Fraction:
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value_col: str, probs: Sequence,
-                    n_buckets: int = 64) -> DataFrame:
+                    n_buckets: int | None = None) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, linearly interpolated between order statistics.
 
     ``probs`` are floats or ``(numerator, denominator)`` pairs; ranks are computed with integer
@@ -103,14 +106,12 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value_col: str, probs: Seq
     from riskbook.session import store_dir
     store_dir(df.sparkSession)
     counts = counts.checkpoint()
+    n_buckets = n_buckets or max(64, counts.count() // BUCKET_ROWS)
     ranked = running_sums(counts, by, [value_col], ["_n"], n_buckets=n_buckets)
     if by:
-        totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
-        join_keys = by
+        ranked = ranked.join(F.broadcast(counts.groupBy(*by).agg(F.sum("_n").alias("_total"))), by)
     else:
-        totals = counts.agg(F.sum("_n").alias("_total")).withColumn(_ALL, F.lit(0))
-        ranked = ranked.withColumn(_ALL, F.lit(0))
-        join_keys = [_ALL]
+        ranked = ranked.withColumn("_total", F.lit(counts.agg(F.sum("_n")).first()[0]).cast("long"))
     n1 = F.col("_total") - F.lit(1)
     requests = []
     for j, fr in enumerate(fracs):
@@ -122,12 +123,11 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value_col: str, probs: Seq
         hi = lo + F.when(rem > 0, F.lit(1)).otherwise(F.lit(0))
         requests.append(F.struct(F.lit(j).alias("j"), F.lit(0).alias("k"), (lo + 1).alias("r"), frac.alias("f")))
         requests.append(F.struct(F.lit(j).alias("j"), F.lit(1).alias("k"), (hi + 1).alias("r"), frac.alias("f")))
-    totals = totals.select(*join_keys, "_total", F.array(*requests).alias("_req"))
-    hits = ranked.join(totals, join_keys).select(
-        *join_keys, "_total", value_col,
+    hits = ranked.withColumn("_req", F.array(*requests)).select(
+        *by, "_total", value_col,
         F.explode(F.filter("_req", lambda x: (x["r"] > F.col("cum__n") - F.col("_n")) & (x["r"] <= F.col("cum__n"))))
         .alias("_hit"))
-    grouped = hits.groupBy(*join_keys, F.col("_hit.j").alias("Q_INDEX")).agg(
+    grouped = hits.groupBy(*by, F.col("_hit.j").alias("Q_INDEX")).agg(
         F.max(F.when(F.col("_hit.k") == 0, F.col(value_col))).alias("_lo"),
         F.max(F.when(F.col("_hit.k") == 1, F.col(value_col))).alias("_hi"),
         F.max("_hit.f").alias("_f"), F.max("_total").alias("N"))

@@ -162,13 +162,10 @@ def fit_mode_imputer(df: DataFrame, columns: Sequence[str], missing: str = MISSI
 
 # ---- encoding -------------------------------------------------------------------------------
 
-def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 1000) -> dict[str, list[str]]:
-    """Distinct non-NULL values of each column in code-point order; too many levels is an error."""
+def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Distinct non-NULL values of each column in code-point order; they become column names."""
     long = melt(df, [], columns, cast="string").where(F.col("VALUE").isNotNull())
     distinct = long.select("FEATURE", "VALUE").distinct()
-    too_many = distinct.groupBy("FEATURE").count().where(F.col("count") > max_levels).collect()
-    if too_many:
-        raise ValueError(f"too many levels to one-hot encode: {[r['FEATURE'] for r in too_many]}")
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in distinct.collect():
         out[r["FEATURE"]].append(r["VALUE"])

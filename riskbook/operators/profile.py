@@ -332,16 +332,12 @@ def tables_in(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dic
     return {n: read_table(spark, source_dir, n) for n in names}
 
 
-def apply_grouping(df: DataFrame, mapping: DataFrame, column: str, prefix: str = "TFB_",
-                   max_broadcast_rows: int = 100_000) -> DataFrame:
+def apply_grouping(df: DataFrame, mapping: DataFrame, column: str, prefix: str = "TFB_") -> DataFrame:
     """Replace ``column`` by its merged category from a saved (original, grouped) mapping.
 
-    Values absent from the mapping keep their original value.  The mapping is one row per
-    category; it is broadcast only when its row count is within ``max_broadcast_rows``.
+    Values absent from the mapping keep their original value.
     """
     grouped = f"{prefix}{column}"
     m = mapping.select(F.col(column).alias("_orig"), F.col(grouped).alias("_grp")).dropDuplicates(["_orig"])
-    if m.count() <= max_broadcast_rows:
-        m = F.broadcast(m)
     joined = df.join(m, df[column] == m["_orig"], "left")
     return joined.withColumn(grouped, F.coalesce(F.col("_grp"), F.col(column))).drop("_orig", "_grp", column)

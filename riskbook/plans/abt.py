@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from riskbook.operators.books import quote_ident, sql_literal
 from riskbook.plans.feature_store import book_path, load_book
-from riskbook.session import dataset_store
+from riskbook.session import derived_store
 from riskbook.sources.store import write_book
 from riskbook.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def check_unique_key(df: DataFrame, key: str, what: str) -> None:
 
 
 def abt_path(spark: SparkSession, source_dir: str, which: str) -> str:
-    return f"{dataset_store(spark, source_dir)}/abt/application_{which}"
+    return f"{derived_store(spark, source_dir)}/abt/application_{which}"
 
 
 def build_abt(spark: SparkSession, source_dir: str, which: str = "train") -> DataFrame:
@@ -55,6 +55,17 @@ def load_abt(spark: SparkSession, source_dir: str, which: str = "train") -> Data
     return spark.read.parquet(path)
 
 
+def with_columns(spark: SparkSession, source_dir: str, table: DataFrame, columns: list[str]) -> DataFrame:
+    """``table`` with those of ``columns`` that screening has since dropped, from the full previous-application book.
+
+    A saved model keeps its columns; which ones pass the screening can change with the data.
+    """
+    if all(c in table.columns for c in columns):
+        return table
+    full = load_book(spark, source_dir, "previous_application_book")
+    return table.join(full.select(KEY, *[c for c in columns if c in full.columns and c not in table.columns]), KEY, "left")
+
+
 def abt_long(abt: DataFrame, key: str = KEY) -> DataFrame:
     """(key, FEATURE, NUM_VALUE, TEXT_VALUE): numbers in NUM_VALUE, text in TEXT_VALUE."""
     parts = []

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.functions.columns import normalize_label
-from riskbook.operators.books import attach_books, book_long, build_book, normalize_label_sql, sql_literal
+from riskbook.operators.books import attach_books, book_long, build_book, sql_literal
 from riskbook.operators.selection import null_shares
 from riskbook.plans import book_specs as specs
-from riskbook.session import dataset_store
+from riskbook.session import derived_store
 from riskbook.sources.store import exists, write_book
 from riskbook.sources.tables import read_table
 
@@ -23,7 +23,7 @@ NULL_CUTOFF = 70.0
 
 
 def book_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    return f"{dataset_store(spark, source_dir)}/books/{name}"
+    return f"{derived_store(spark, source_dir)}/books/{name}"
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -84,23 +84,16 @@ def build_installments_book(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- per-status books -------------------------------------------------------------------
 
-STATUS_DOMAIN_CAP = 200
-
-
-def status_domain(df: DataFrame, column: str = "NAME_CONTRACT_STATUS", cap: int = STATUS_DOMAIN_CAP) -> list[str]:
+def status_domain(df: DataFrame, column: str = "NAME_CONTRACT_STATUS") -> list[str]:
     """Distinct normalised status values, sorted; the list names per-status columns."""
-    values = (df.select(normalize_label(column).alias("s")).where(F.col("s").isNotNull())
-              .distinct().orderBy("s").limit(cap + 1).collect())
-    if len(values) > cap:
-        raise ValueError(f"{column} has more than {cap} normalised values; too many per-status column sets")
-    return [r["s"] for r in values]
+    values = df.select(normalize_label(column).alias("s")).where(F.col("s").isNotNull()).distinct().collect()
+    return sorted(r["s"] for r in values)
 
 
 def build_status_book(df: DataFrame, spec, column: str = "NAME_CONTRACT_STATUS") -> DataFrame:
     """Base features plus the same features within each normalised status, from one aggregate."""
-    norm = normalize_label_sql(column)
-    segments = [(v, f"{norm} = {sql_literal(v)}") for v in status_domain(df, column)]
-    return build_book(df, spec, segments=segments)
+    segments = [(v, f"_status = {sql_literal(v)}") for v in status_domain(df, column)]
+    return build_book(df.withColumn("_status", normalize_label(column)), spec, segments=segments)
 
 
 def build_pos_cash_status_book(spark: SparkSession, source_dir: str) -> DataFrame:

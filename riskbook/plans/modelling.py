@@ -9,6 +9,7 @@ jobs pick the latest one.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from riskbook.operators.binning import tree_bins
 from riskbook.operators.selection import numeric_columns, string_columns
 from riskbook.plans.analysis import KEY, applicants
 from riskbook.plans.preparation import SEED, screen_features
-from riskbook.session import dataset_store
+from riskbook.session import dataset_store, derived_store
 from riskbook.sources.store import exists
 from riskbook.sources.tables import TARGET
 
@@ -138,7 +139,7 @@ def _prepared_splits(spark: SparkSession, source_dir: str):
     The result depends only on the input tables, so a later job on the same store reuses it;
     the feature list is written last and marks a complete set.
     """
-    base = f"{dataset_store(spark, source_dir)}/prepared"
+    base = f"{derived_store(spark, source_dir)}/prepared"
     if exists(spark, f"{base}/features"):
         meta = spark.read.parquet(f"{base}/features").collect()[0]
         model = prep.ColumnTransformModel.load(f"{base}/model")
@@ -204,34 +205,45 @@ def balanced_forest_top_k(spark: SparkSession, source_dir: str, k: int = 30) ->
     return spark.createDataFrame(rows, "FEATURE string, IMPORTANCE double, RANK int, KEPT boolean")
 
 
-def hyperparameter_search(spark: SparkSession, source_dir: str, trials: int = 50, time_budget: float = 120.0,
-                          patience: int = 10) -> DataFrame:
-    """Seeded random search of boosted-tree parameters by mean 5-fold AUC on the training split."""
+def searched_parameters(spark: SparkSession, source_dir: str, train_f: DataFrame, features: list[str], trials: int = 50,
+                        time_budget: float = 800.0, patience: int = 10) -> DataFrame:
+    """The trials of a seeded random search of boosted-tree parameters by mean 5-fold AUC on the training split.
+
+    A search that has been made with the same data, features and limits is read from the store.
+    """
+    name = hashlib.sha1(json.dumps([features, trials, time_budget, patience]).encode()).hexdigest()[:12]
+    path = f"{derived_store(spark, source_dir)}/searches/{name}"
+    if not exists(spark, path):
+        res = models.random_search(train_f, TARGET, features, "FOLD", trials, time_budget, patience, SEED)
+        rows = [(t, auc, json.dumps(p, sort_keys=True), p == res.best) for t, auc, p in res.trials]
+        spark.createDataFrame(rows, "TRIAL int, MEAN_CV_AUC double, PARAMS string, BEST boolean").coalesce(1).write.mode(
+            "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def best_parameters(searched: DataFrame) -> dict:
+    """Parameters of the best trial, ready for a fit; defaults when no trial has a result."""
+    best = searched.where("BEST").orderBy("TRIAL").first()
+    return json.loads(best["PARAMS"]) if best else {}
+
+
+def hyperparameter_search(spark: SparkSession, source_dir: str, **limits) -> DataFrame:
+    """The trials of the boosted-tree search over all prepared features; ``limits`` as in searched_parameters."""
     prepared, train_f, _, _ = _prepared_splits(spark, source_dir)
     try:
-        res = models.random_search(train_f, TARGET, prepared.features, "FOLD", trials, time_budget, patience, SEED)
+        return searched_parameters(spark, source_dir, train_f, prepared.features, **limits)
     finally:
         train_f.unpersist()
-    rows = [(t, auc, json.dumps(p, sort_keys=True), p == res.best) for t, auc, p in res.trials]
-    return spark.createDataFrame(rows, "TRIAL int, MEAN_CV_AUC double, PARAMS string, BEST boolean")
 
 
-def _tuned_boosting(spark, source_dir, trials, time_budget, patience):
-    prepared, train_f, test_f, kept = _prepared_splits(spark, source_dir)
-    res = models.random_search(train_f, TARGET, prepared.features, "FOLD", trials, time_budget, patience, SEED)
-    params = dict(res.best or {})
-    weight = params.pop("positive_weight", None)
-    model, scored = _fit_and_score(prepared, train_f, test_f, prepared.features, "gradient_boosting",
-                                   positive_weight=weight, **params)
-    return prepared, train_f, test_f, kept, model, scored, res
-
-
-def boosted_tree_model(spark: SparkSession, source_dir: str, trials: int = 20, time_budget: float = 90.0,
-                       patience: int = 6) -> DataFrame:
-    """Boosted trees with a class weight, refitted with the searched parameters; metrics per split."""
-    *_, train_f, _, _, _, scored, _ = _tuned_boosting(spark, source_dir, trials, time_budget, patience)
+def boosted_tree_model(spark: SparkSession, source_dir: str, **limits) -> DataFrame:
+    """Boosted trees of depth 7 with a class weight, and their refit with the searched parameters; metrics per split."""
+    prepared, train_f, test_f, _ = _prepared_splits(spark, source_dir)
     try:
-        return split_metrics(scored, "gradient_boosting").orderBy("SPLIT")
+        _, first = _fit_and_score(prepared, train_f, test_f, prepared.features, "gradient_boosting", balanced=True, maxDepth=7)
+        best = best_parameters(searched_parameters(spark, source_dir, train_f, prepared.features, **limits))
+        _, tuned = _fit_and_score(prepared, train_f, test_f, prepared.features, "gradient_boosting", **best)
+        return split_metrics(first, "gradient_boosting").unionByName(split_metrics(tuned, "tuned_boosting")).orderBy("MODEL", "SPLIT")
     finally:
         train_f.unpersist()
 
@@ -246,8 +258,7 @@ def permutation_importance(spark: SparkSession, source_dir: str, repeats: int =
         train_f.unpersist()
 
 
-def tree_model_training(spark: SparkSession, source_dir: str, trials: int = 20, time_budget: float = 90.0,
-                        patience: int = 6, ratio: float = 0.06) -> DataFrame:
+def tree_model_training(spark: SparkSession, source_dir: str, ratio: float = 0.06, **limits) -> DataFrame:
     """Hold-out split, column preparation, forest selection, four candidate models, tuned boosted
     trees, split metrics, and a saved, versioned pipeline.  Returns the candidates' test metrics
     and the final model's metrics per split."""
@@ -261,11 +272,8 @@ def tree_model_training(spark: SparkSession, source_dir: str, trials: int = 20,
             _, scored = _fit_and_score(prepared, train_f, test_f, chosen, kind, **extra)
             m = split_metrics(scored.where(F.col("SPLIT") == "test"), kind)
             board = m if board is None else board.unionByName(m)
-        res = models.random_search(train_f, TARGET, chosen, "FOLD", trials, time_budget, patience, SEED)
-        params = dict(res.best or {})
-        weight = params.pop("positive_weight", None)
-        final, scored = _fit_and_score(prepared, train_f, test_f, chosen, "gradient_boosting",
-                                       positive_weight=weight, **params)
+        best = best_parameters(searched_parameters(spark, source_dir, train_f, chosen, **limits))
+        final, scored = _fit_and_score(prepared, train_f, test_f, chosen, "gradient_boosting", **best)
         final_metrics = split_metrics(scored, "tuned_boosting")
         test_auc = final_metrics.where(F.col("SPLIT") == "test").select("AUC").collect()[0][0]
         pipeline = PipelineModel(stages=[prepared.model,
@@ -368,22 +376,21 @@ def model_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, bin_columns: int = 15,
-                       p_max: float = 0.05, k: int = 23) -> DataFrame:
+def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, p_max: float = 0.05, k: int = 23) -> DataFrame:
     """Select (balanced forest), impute, test log-odds linearity, tree-bin the columns that fail
     it, one-hot encode dropping the first level, fit, prune by significance, refit, evaluate and
     save the whole pipeline.  Returns the final terms with the split metrics of the scorecard."""
     train, test = training_frame(spark, source_dir)
     kept = set(screen_features(train))
     numeric = [c for c in numeric_columns(train) if c not in NOT_FEATURES and c in kept]
-    strings = [c for c in string_columns(train) if c not in NOT_FEATURES]
+    strings = [c for c in string_columns(train) if c not in NOT_FEATURES and c in kept]
     fill = prep.fit_mean_imputer(train, numeric).then(prep.fit_mode_imputer(train, strings))
     filled = fill.transform(train).persist()
     try:
         ranked = models.balanced_forest_top_k(filled, TARGET, numeric, k=top_k)
         chosen = [f for f, _, _, keep in ranked if keep]
         lin = {r["FEATURE"]: r["DECISION"] for r in woe.logodds_linearity(filled, TARGET, chosen, clip=True).collect()}
-        to_bin = [c for c in chosen if lin.get(c) == "bin"][:bin_columns]
+        to_bin = [c for c in chosen if lin.get(c) == "bin"]
         steps = []
         for c in to_bin:
             table = tree_bins(filled, c, TARGET, n_leaves=4)
@@ -391,9 +398,7 @@ def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, bi
             steps.append({"op": "bins", "col": c, "inner": bounds, "out": f"TFT_{c}"})
         binner = prep.steps_model(steps)
         binned = binner.transform(filled)
-        cats = [f"TFT_{c}" for c in to_bin] + [c for c in strings if c in ("NAME_CONTRACT_TYPE", "CODE_GENDER",
-                                                                          "FLAG_OWN_CAR", "NAME_INCOME_TYPE",
-                                                                          "NAME_EDUCATION_TYPE")]
+        cats = [f"TFT_{c}" for c in to_bin] + strings
         binned = binned.select("*", *[F.col(c).cast("string").alias(f"{c}__s") for c in cats])
         onehot = prep.fit_one_hot(binned, [f"{c}__s" for c in cats], drop_first=True)
         encoded = onehot.transform(binned)

@@ -17,7 +17,7 @@ from riskbook.operators.books import quote_ident, sql_literal
 from riskbook.plans.analysis import KEY, applicant_features, applicant_numeric, applicants
 from riskbook.session import dataset_store, store_dir
 from riskbook.sources.store import write_book
-from riskbook.sources.tables import TARGET, read_table
+from riskbook.sources.tables import TARGET, read_table, table_path
 
 SEED = 42
 NULL_CUTOFF = 70.0
@@ -136,8 +136,18 @@ def rename_features(df: DataFrame, keep: Sequence[str] = (TARGET,), prefix: str
     return renamed, table
 
 
+def renamed_path(spark: SparkSession, source_dir: str) -> str:
+    return f"{dataset_store(spark, source_dir)}/renamed/application_train"
+
+
 def feature_renaming(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rename_features(applicants(spark, source_dir))[1]
+    """Write the training applicants with short column names and return the name table.
+
+    The columns are those that the stored table has, whatever this library declares.
+    """
+    renamed, names = rename_features(spark.read.parquet(table_path(source_dir, "application_train")))
+    write_book(renamed, renamed_path(spark, source_dir))
+    return names
 
 
 # ---- fitted transforms ------------------------------------------------------------------------
@@ -182,8 +192,10 @@ def _one_hot_long(spark: SparkSession, source_dir: str, drop_first: bool, name:
     pairs = [(s["col"], lv) for s in model.get_steps() for lv in s["levels"]]
     if not pairs:
         return spark.createDataFrame([], "SK_ID_CURR long, FEATURE string, LEVEL string, VALUE int")
-    stacked = ", ".join(f"{sql_literal(c)}, {sql_literal(lv)}, {quote_ident(c + '_' + lv)}" for c, lv in pairs)
-    return model.transform(test).select(F.col(KEY), F.expr(f"stack({len(pairs)}, {stacked}) AS (FEATURE, LEVEL, VALUE)"))
+    # Levels are compared here, not read from the wide columns, whose names clash when levels differ only in case.
+    stacked = ", ".join(f"{sql_literal(c)}, {sql_literal(lv)}, CAST(coalesce({quote_ident(c)} = {sql_literal(lv)}, false) AS INT)"
+                        for c, lv in pairs)
+    return test.select(F.col(KEY), F.expr(f"stack({len(pairs)}, {stacked}) AS (FEATURE, LEVEL, VALUE)"))
 
 
 def one_hot_encoding(spark: SparkSession, source_dir: str) -> DataFrame:

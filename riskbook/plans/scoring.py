@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.plans.abt import load_abt
+from riskbook.plans.abt import load_abt, with_columns
 from riskbook.plans.modelling import ensure_model
 from riskbook.session import dataset_store
 from riskbook.sources.store import as_date, write_scores
@@ -39,7 +39,7 @@ def batch_scoring(spark: SparkSession, source_dir: str, run_date=None) -> DataFr
     same date replaces only that date's partition."""
     run_date = as_date(run_date)
     _, pipeline, inputs = ensure_model(spark, source_dir)
-    abt = load_abt(spark, source_dir, "test")
+    abt = with_columns(spark, source_dir, load_abt(spark, source_dir, "test"), inputs)
     out = scores_path(spark, source_dir)
     write_scores(score_frame(pipeline, inputs, abt, run_date), out)
     return spark.read.parquet(out).where(F.col("DATA_SCORE") == F.lit(run_date)).select(KEY, "SCORE", "DATA_SCORE")

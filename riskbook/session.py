@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -90,6 +91,22 @@ def store_dir(spark: SparkSession) -> str:
 
 def dataset_store(spark: SparkSession, source_dir: str) -> str:
     """Store folder of one input dataset, so books of different inputs never mix."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    address = source_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source_dir) else os.path.abspath(source_dir)
+    tag = hashlib.sha1(address.encode()).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(source_dir)) or "data"
     return f"{store_dir(spark)}/{name}-{tag}"
+
+
+def derived_store(spark: SparkSession, source_dir: str) -> str:
+    """Store folder of what follows from the input tables alone: books, base tables and prepared features.
+
+    Its name holds the tables' names, sizes and times of change, so new data gets a new folder and
+    nothing derived from older data is reused.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    facts = []
+    for table in files.listStatus(folder):
+        content = files.getContentSummary(table.getPath())
+        facts.append((table.getPath().getName(), table.getModificationTime(), content.getLength(), content.getFileCount()))
+    return f"{dataset_store(spark, source_dir)}/data-{hashlib.sha1(repr(sorted(facts)).encode()).hexdigest()[:12]}"

@@ -47,3 +47,8 @@ def test_boosted_trees_recover_planted_signal(spark):
     assert metrics.auc_ks(scored, "y", "P_EVENT").collect()[0]["AUC"] > 0.75
     imp = dict(models.importances(model, ["a", "b", "noise"]))
     assert imp["a"] > imp["noise"] and imp["b"] > imp["noise"]
+
+
+def test_a_constant_column_is_dropped_whatever_its_size(spark):
+    df = spark.range(1000).selectExpr("123456.789 AS c", "1e6D + rand(1) AS x", "CAST(id % 7 AS DOUBLE) AS y", "3 * (1e6D + rand(1)) - 2 AS z")
+    assert models.independent_columns(df, ["c", "x", "y", "z"]) == ["x", "y"]

@@ -78,3 +78,21 @@ def test_many_column_target_encoding_matches_one_column(spark):
         one = prep.fit_smoothed_target_encoder(df, step["col"], "y").get_steps()[0]
         assert step["default"] == one["default"]
         assert {k: round(v, 12) for k, v in step["table"].items()} == {k: round(v, 12) for k, v in one["table"].items()}
+
+
+def test_one_hot_long_form_keeps_levels_that_differ_only_in_case(spark, sf001, tmp_path):
+    from riskbook.plans import preparation
+    for which in ("train", "test"):
+        table = spark.read.parquet(f"{sf001}/application_{which}.parquet")
+        table.selectExpr("* EXCEPT (CODE_GENDER)", "if(SK_ID_CURR % 2 = 0, 'f', 'F') AS CODE_GENDER").write.parquet(
+            str(tmp_path / f"application_{which}.parquet"))
+    rows = preparation.one_hot_encoding(spark, str(tmp_path)).where("FEATURE = 'CODE_GENDER'").collect()
+    assert {(r.LEVEL, r.VALUE, r.SK_ID_CURR % 2) for r in rows} == {("f", 1, 0), ("F", 0, 0), ("f", 0, 1), ("F", 1, 1)}
+
+
+def test_renamed_table_is_written_beside_its_names(spark, sf001):
+    from riskbook.plans import preparation
+    names = {r.NEW_NAME: r.ORIGINAL_NAME for r in preparation.feature_renaming(spark, sf001).collect()}
+    renamed = spark.read.parquet(preparation.renamed_path(spark, sf001))
+    source = spark.read.parquet(f"{sf001}/application_train.parquet")
+    assert [names.get(c, c) for c in renamed.columns] == source.columns and renamed.count() == source.count()

@@ -34,3 +34,20 @@ def test_row_sample_size_and_stability(spark):
     b = sampling.row_sample(_people(spark, parts=4), "id", 85, seed=3).collect()
     assert len(a) == 85 and len({r["id"] for r in a}) == 85 and sorted(a) == sorted(b)
     assert sampling.row_sample(_people(spark, 50), "id", 85, seed=3).count() == 50
+
+
+def test_ranks_and_samples_need_no_cross_join_and_no_single_task(spark):
+    df = spark.range(5000).withColumnRenamed("id", "k")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = sampling.hash_rank(df, "k", 1)
+        sample = sampling.row_sample(df, "k", 1234, 1)
+        for plan in (ranked, sample):
+            text = plan._jdf.queryExecution().executedPlan().toString()
+            assert "CartesianProduct" not in text and "TakeOrdered" not in text and "NestedLoop" not in text
+        ranks = {r["k"]: r["_rank"] for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(ranks.values()) == list(range(1, 5001))
+    assert {r["k"] for r in sample.collect()} == {k for k, rank in ranks.items() if rank <= 1234}
