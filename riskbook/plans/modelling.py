@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskbook.operators import metrics, models, prep, sampling, woe
 from riskbook.operators.binning import tree_bins
+from riskbook.operators.books import quote_ident
 from riskbook.operators.selection import numeric_columns, string_columns
 from riskbook.plans.analysis import KEY, applicants
 from riskbook.plans.preparation import SEED, screen_features
@@ -402,7 +403,11 @@ def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, p_
         binned = binned.select("*", *[F.col(c).cast("string").alias(f"{c}__s") for c in cats])
         onehot = prep.fit_one_hot(binned, [f"{c}__s" for c in cats], drop_first=True)
         encoded = onehot.transform(binned)
-        dummies = [f"{s['col']}_{lv}" for s in onehot.get_steps() for lv in s["levels"]]
+        # Levels can hold any characters, so their columns get plain names for the fit.
+        level_of = {f"_level_{i}": name for i, name in enumerate(
+            f"{s['col']}_{lv}" for s in onehot.get_steps() for lv in s["levels"])}
+        encoded = encoded.select("*", *[F.col(quote_ident(name)).alias(d) for d, name in level_of.items()])
+        dummies = list(level_of)
         # A level holding only one class separates the data and leaves the fit without standard errors.
         rates = encoded.agg(*[F.avg(F.when(F.col(d) == 1, F.col(TARGET).cast("double"))).alias(f"r_{i}")
                               for i, d in enumerate(dummies)]).collect()[0] if dummies else {}
@@ -411,15 +416,16 @@ def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, p_
         terms = models.significance_refit(encoded, TARGET, continuous + dummies, p_max=p_max, k=k).collect()
     finally:
         filled.unpersist()
-    beta = {r["FEATURE"]: r["BETA"] for r in terms}
+    terms = [(level_of.get(r["FEATURE"], r["FEATURE"]), r["BETA"], r["P_VALUE"], r["WALD"]) for r in terms]
+    beta = {name: value for name, value, _, _ in terms}
     casts = prep.steps_model([{"op": "cast", "col": c, "type": "string", "out": f"{c}__s"} for c in cats])
     full = fill.then(binner).then(casts).then(onehot)
     parts = [full.transform(train).withColumn("SPLIT", F.lit("train")),
              full.transform(test).withColumn("SPLIT", F.lit("test"))]
     scored = models.logit_score(parts[0].unionByName(parts[1]), beta.get("const", 0.0),
-                                {f: b for f, b in beta.items() if f != "const"}, digits=4)
+                                {quote_ident(f): b for f, b in beta.items() if f != "const"}, digits=4)
     sm = split_metrics(scored.withColumnRenamed("Score_1", "P_EVENT"), "scorecard")
-    spark_terms = spark.createDataFrame([(r["FEATURE"], r["BETA"], r["P_VALUE"], r["WALD"]) for r in terms],
+    spark_terms = spark.createDataFrame(terms,
                                         "FEATURE string, BETA double, P_VALUE double, WALD double")
     path = f"{dataset_store(spark, source_dir)}/models/scorecard"
     full.write().overwrite().save(f"{path}/preparation")
