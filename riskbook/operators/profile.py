@@ -296,8 +296,8 @@ def kernel_density(df: DataFrame, columns: Sequence[str], target: str = TARGET,
     """Gaussian kernel density per column and class on a grid of ``points`` points.
 
     Bandwidth ``s * n^(-1/5)`` (Scott); the grid spans min - 3h to max + 3h.  Values are first
-    counted per distinct value, then every distinct value adds its weighted kernel to each
-    grid point; partial aggregation keeps the shuffle at groups x points rows.
+    counted per distinct value; one aggregate then sums the kernels at all grid points, so no rows
+    are added and a task sends on one row per group.
     """
     long = melt(df, [target], columns).where(F.col("VALUE").isNotNull()).withColumnRenamed(target, "TARGET")
     by = ["FEATURE", "TARGET"]
@@ -311,14 +311,11 @@ def kernel_density(df: DataFrame, columns: Sequence[str], target: str = TARGET,
         return F.col("_start") + p.cast("double") * ((F.col("_stop") - F.col("_start")) / F.lit(float(points - 1)))
 
     values = long.groupBy(*by, "VALUE").agg(F.count(F.lit(1)).alias("_w"))
-    expanded = values.join(params, by).select(*by, "_w", "VALUE", "_h", "_n", "_start", "_stop",
-                                              F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("POINT"))
-    x = grid_x(F.col("POINT"))
-    u = (x - F.col("VALUE")) / F.col("_h")
-    kernel = F.col("_w") * F.exp(-0.5 * u * u) / F.lit(math.sqrt(2 * math.pi))
-    dens = expanded.groupBy(*by, "POINT").agg(
-        F.sum(kernel).alias("_k"), F.first("_h").alias("_h"), F.first("_n").alias("_n"),
-        F.first("_start").alias("_start"), F.first("_stop").alias("_stop"))
+    facts = ["_h", "_n", "_start", "_stop"]
+    u = [(grid_x(F.lit(p)) - F.col("VALUE")) / F.col("_h") for p in range(points)]
+    sums = F.array(*[F.sum(F.col("_w") * F.exp(-0.5 * x * x)) / F.lit(math.sqrt(2 * math.pi)) for x in u])
+    dens = values.join(params, by).groupBy(*by, *facts).agg(sums.alias("_sums")).select(
+        *by, *facts, F.posexplode("_sums").alias("POINT", "_k"))
     return dens.select("FEATURE", F.col("TARGET").cast("int").alias("TARGET"), F.col("POINT").cast("int").alias("POINT"),
                        grid_x(F.col("POINT")).alias("X"), (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("DENSITY"))
 
