@@ -1,37 +1,62 @@
 """Fit-on-train, apply-anywhere column preparation: imputation, encoding and scaling.
 
 Fitting runs Spark aggregates over the training rows and keeps only small per-column state
-(a mean, a median, a level list, a per-level encoding table).  That state lives in a
-:class:`ColumnTransformModel`, an MLlib ``Model`` that applies every step as plain column
-expressions in one projection, so applying it never shuffles, works on streaming
-DataFrames, and saves and loads inside a ``PipelineModel``.
+(a mean, a median, a level list).  That state lives in a :class:`ColumnTransformModel`, an MLlib
+``Model`` that applies its steps as plain column expressions, works on streaming DataFrames, and
+saves and loads inside a ``PipelineModel``.
+
+Target encodings have a row per level, and a column can have millions of levels.  They stay in a
+Parquet table that is joined to the rows, and never pass through the driver.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import keyword_only
 from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskbook.operators.books import quote_ident
 from riskbook.operators.order_stats import exact_quantiles, melt
+from riskbook.session import store_dir
 
 MISSING_CATEGORY = "VERIFICAR"
 
 
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.encodings is not None:
+            self.instance.encodings.write.parquet(f"{path}/encodings")
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> ColumnTransformModel:
+        model = super().load(path)
+        if any(step["op"] == "lookup" for step in model.get_steps()):
+            model.encodings = self.sparkSession.read.parquet(f"{path}/encodings")
+        return model
+
+
 class ColumnTransformModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Applies a list of fitted column steps, each a small JSON object.
 
     Steps: ``fill`` (sentinel to NULL, then a fill value), ``scale`` ((x - center) / scale),
-    ``onehot`` (0/1 column per level), ``lookup`` (value to number via a table, with a
-    default), ``ordinal`` (position in a given order; unknown values fail the job),
-    ``bins`` (number of inner edges below x) and ``cast``.
+    ``onehot`` (0/1 column per level), ``lookup`` (value to number by a join with ``encodings``,
+    with a default), ``ordinal`` (position in a given order; unknown values fail the job),
+    ``bins`` (number of inner edges below x), ``cast`` and ``logit`` (the class probabilities of
+    a logistic model, as a vector).
+
+    ``encodings`` has the columns ENCODER, FEATURE, VALUE and ENCODED.
     """
 
     steps = Param(Params._dummy(), "steps", "JSON list of fitted column steps", typeConverter=TypeConverters.toString)
@@ -39,29 +64,50 @@ class ColumnTransformModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
     def __init__(self, steps: str = "[]"):
         super().__init__()
+        self.encodings: DataFrame | None = None
         self._setDefault(steps="[]")
         self._set(**self._input_kwargs)
 
+    def write(self) -> _Writer:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> _Reader:
+        return _Reader(cls)
+
     def get_steps(self) -> list[dict]:
         return json.loads(self.getOrDefault(self.steps))
 
     def then(self, other: ColumnTransformModel) -> ColumnTransformModel:
-        return ColumnTransformModel(steps=json.dumps(self.get_steps() + other.get_steps()))
+        tables = [m.encodings for m in (self, other) if m.encodings is not None]
+        return steps_model(self.get_steps() + other.get_steps(), reduce(DataFrame.unionByName, tables) if tables else None)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        cols: dict[str, Column] = {c: F.col(c) for c in dataset.columns}
-        order = list(dataset.columns)
+        cols = _columns(dataset)
         for step in self.get_steps():
-            new = _apply_step(step, cols)
-            for name, expr in new:
-                if name not in cols:
-                    order.append(name)
-                cols[name] = expr
+            if step["op"] == "lookup":
+                dataset = self._look_up(dataset.select(*[x.alias(c) for c, x in cols.items()]), step)
+                cols = _columns(dataset)
+            else:
+                cols.update(_apply_step(step, cols))
             for name in step.get("drop", []):
-                if name in cols:
-                    del cols[name]
-                    order.remove(name)
-        return dataset.select(*[cols[c].alias(c) for c in order])
+                cols.pop(name, None)
+        return dataset.select(*[x.alias(c) for c, x in cols.items()])
+
+    def _look_up(self, dataset: DataFrame, step: dict) -> DataFrame:
+        """Join the encodings of one column; Spark broadcasts them when the table is small."""
+        cols = _columns(dataset)
+        if step["col"] not in cols:
+            raise ValueError(f"input column {step['col']} is missing")
+        table = self.encodings.where((F.col("ENCODER") == step["encoder"]) & (F.col("FEATURE") == step["col"])).select(
+            F.col("VALUE").alias("_level"), F.col("ENCODED").alias("_encoded"))
+        joined = dataset.join(table, cols[step["col"]].cast("string") == F.col("_level"), "left")
+        cols[step["out"]] = F.coalesce("_encoded", _lit_double(step["default"]))
+        return joined.select(*[x.alias(c) for c, x in cols.items()])
+
+
+def _columns(dataset: DataFrame) -> dict[str, Column]:
+    return {c: F.col(quote_ident(c)) for c in dataset.columns}
 
 
 def _lit_double(v):
@@ -71,6 +117,10 @@ def _lit_double(v):
 
 
 def _apply_step(step: dict, cols: dict[str, Column]) -> list[tuple[str, Column]]:
+    if step["op"] == "logit":
+        z = sum((_lit_double(b) * cols[c] for c, b in step["weights"].items()), _lit_double(step["intercept"]))
+        p = 1 / (1 + F.exp(-z))
+        return [(step["out"], array_to_vector(F.array(1 - p, p)))]
     c = step["col"]
     if c not in cols:
         raise ValueError(f"input column {c} is missing")
@@ -91,13 +141,6 @@ def _apply_step(step: dict, cols: dict[str, Column]) -> list[tuple[str, Column]]
     if op == "onehot":
         prefix = step.get("prefix", c)
         return [(f"{prefix}_{lv}", F.coalesce((x == F.lit(lv)).cast("int"), F.lit(0))) for lv in step["levels"]]
-    if op == "lookup":
-        table = step["table"]
-        default = _lit_double(step["default"])
-        if not table:
-            return [(out, default)]
-        mapping = F.create_map(*[e for k, v in table.items() for e in (F.lit(k), _lit_double(v))])
-        return [(out, F.coalesce(mapping[x], default))]
     if op == "ordinal":
         order = F.array(*[F.lit(v) for v in step["order"]])
         pos = F.array_position(order, x).cast("int") - 1
@@ -111,8 +154,10 @@ def _apply_step(step: dict, cols: dict[str, Column]) -> list[tuple[str, Column]]
     raise ValueError(f"unknown step {op}")
 
 
-def steps_model(steps: list[dict]) -> ColumnTransformModel:
-    return ColumnTransformModel(steps=json.dumps(steps))
+def steps_model(steps: list[dict], encodings: DataFrame | None = None) -> ColumnTransformModel:
+    model = ColumnTransformModel(steps=json.dumps(steps))
+    model.encodings = encodings
+    return model
 
 
 def _clean(v):
@@ -191,32 +236,31 @@ def ordinal_encoder(column: str, order: Sequence[str], out: str | None = None) -
     return steps_model([{"op": "ordinal", "col": column, "order": list(order), "out": out or f"{column}_ORD"}])
 
 
-def fit_smoothed_target_encoder(df: DataFrame, column: str, target: str, min_samples: int = 20,
-                                smoothing: float = 10.0, out: str | None = None) -> ColumnTransformModel:
-    """Level mean shrunk to the prior: w*m + (1-w)*p, w = 1 / (1 + exp(-(n - min_samples) / smoothing))."""
-    prior = df.agg(F.avg(F.col(target).cast("double"))).collect()[0][0]
-    stats = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("v")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col(target).cast("double")).alias("m"))
-    w = 1 / (1 + F.exp(-(F.col("n") - min_samples) / F.lit(float(smoothing))))
-    table = {r["v"]: r["e"] for r in stats.select("v", (w * F.col("m") + (1 - w) * F.lit(prior)).alias("e")).collect()}
-    return steps_model([{"op": "lookup", "col": column, "table": table, "default": prior, "out": out or column}])
-
-
-def fit_smoothed_target_encoders(df: DataFrame, columns: Sequence[str], target: str, min_samples: int = 20,
-                                 smoothing: float = 10.0, suffix: str = "") -> ColumnTransformModel:
-    """:func:`fit_smoothed_target_encoder` for many columns from one long-form aggregate."""
-    columns = list(columns)
-    if not columns:
+def _level_encoder(df: DataFrame, outs: dict[str, str], target: str, encoded: Column) -> ColumnTransformModel:
+    """Encode every column of ``outs`` (column: output) by ``encoded``, a function of a level's rows ``n``, target mean
+    ``m`` and variance ``s`` and of the overall mean ``p`` and variance ``v``.  Other values get the overall mean."""
+    if not outs:
         return steps_model([])
-    prior = df.agg(F.avg(F.col(target).cast("double"))).collect()[0][0]
-    long = melt(df, [target], columns, cast="string").where(F.col("VALUE").isNotNull())
-    stats = long.groupBy("FEATURE", "VALUE").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(target).cast("double")).alias("m"))
+    y = F.col(target).cast("double")
+    overall = df.agg(F.avg(y).alias("p"), F.var_pop(y).alias("v")).collect()[0]
+    levels = melt(df, [target], list(outs), cast="string").where(F.col("VALUE").isNotNull()).groupBy("FEATURE", "VALUE").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(y).alias("m"), F.var_pop(y).alias("s"))
+    levels = levels.withColumns({"p": _lit_double(overall["p"]), "v": _lit_double(overall["v"])})
+    name = uuid.uuid4().hex
+    path = f"{store_dir(df.sparkSession)}/encodings/{name}"
+    levels.select(F.lit(name).alias("ENCODER"), "FEATURE", "VALUE", encoded.alias("ENCODED")).write.parquet(path)
+    return steps_model([{"op": "lookup", "col": c, "encoder": name, "default": overall["p"], "out": out}
+                        for c, out in outs.items()], df.sparkSession.read.parquet(path))
+
+
+def fit_smoothed_target_encoders(df: DataFrame, outs: dict[str, str], target: str, min_samples: int = 20,
+                                 smoothing: float = 10.0) -> ColumnTransformModel:
+    """Level mean shrunk to the prior: w*m + (1-w)*p, w = 1 / (1 + exp(-(n - min_samples) / smoothing)).
+
+    ``outs`` names the output of each column; all are fitted in one aggregate.
+    """
     w = 1 / (1 + F.exp(-(F.col("n") - min_samples) / F.lit(float(smoothing))))
-    tables: dict[str, dict] = {c: {} for c in columns}
-    for r in stats.select("FEATURE", "VALUE", (w * F.col("m") + (1 - w) * F.lit(prior)).alias("e")).collect():
-        tables[r["FEATURE"]][r["VALUE"]] = r["e"]
-    return steps_model([{"op": "lookup", "col": c, "table": tables[c], "default": prior, "out": c + suffix}
-                        for c in columns])
+    return _level_encoder(df, outs, target, w * F.col("m") + (1 - w) * F.col("p"))
 
 
 def crossfit_target_encoding(df: DataFrame, column: str, target: str, fold_col: str, out: str) -> DataFrame:
@@ -250,19 +294,11 @@ def crossfit_target_encoding(df: DataFrame, column: str, target: str, fold_col:
     return rows.select(*df.columns, enc.alias(out))
 
 
-def fit_crossfit_encoder_full(df: DataFrame, column: str, target: str, out: str) -> ColumnTransformModel:
-    """The same blend fitted on all training rows, for new data."""
-    y = F.col(target).cast("double")
-    a = df.agg(F.avg(y).alias("p"), F.var_pop(y).alias("v")).collect()[0]
-    p, v = a["p"], a["v"] or 0.0
-    stats = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("l")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(y).alias("m"), F.var_pop(y).alias("s")).collect()
-    table = {}
-    for r in stats:
-        den = r["n"] * v + r["s"]
-        w = 0.0 if den == 0 else r["n"] * v / den
-        table[r["l"]] = w * r["m"] + (1 - w) * p
-    return steps_model([{"op": "lookup", "col": column, "table": table, "default": p, "out": out}])
+def fit_blended_target_encoders(df: DataFrame, outs: dict[str, str], target: str) -> ColumnTransformModel:
+    """The blend of :func:`crossfit_target_encoding` fitted on all training rows, for new data."""
+    nv = F.col("n") * F.col("v")
+    w = F.coalesce(F.try_divide(nv, nv + F.col("s")), F.lit(0.0))
+    return _level_encoder(df, outs, target, w * F.col("m") + (1 - w) * F.col("p"))
 
 
 # ---- scaling ---------------------------------------------------------------------------------

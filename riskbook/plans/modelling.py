@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from riskbook.sources.store import exists
 from riskbook.sources.tables import TARGET
 
 MODEL_NAME = "credit_default"
+SCORECARD_NAME = "credit_scorecard"
 LOW_CARDINALITY = 20
 NOT_FEATURES = (KEY, TARGET, "SAFRA", "SPLIT", "FOLD")
 
@@ -70,10 +72,7 @@ def fit_preparation(train: DataFrame, key: str = KEY, target: str = TARGET, seed
     fill = prep.fit_robust_scaler(train, numeric).then(prep.fit_mode_imputer(train, strings))
     filled = fill.transform(train)
     onehot = prep.fit_one_hot(filled, low, keep_input=False)
-    model = fill
-    for c in high:
-        model = model.then(prep.fit_crossfit_encoder_full(filled, c, target, out=f"{c}_TE"))
-    model = model.then(onehot)
+    model = fill.then(prep.fit_blended_target_encoders(filled, {c: f"{c}_TE" for c in high}, target)).then(onehot)
     folds = sampling.stratified_folds(train, key, target, 5, seed)
     train_f = filled.join(folds, key)
     for c in high:
@@ -132,47 +131,41 @@ def split_metrics(scored: DataFrame, model_name: str, by: str = "SPLIT") -> Data
                                 "RECALL", "F1", "AUC", "GINI", "KS")
 
 
-def _prepared_splits(spark: SparkSession, source_dir: str):
-    """Screen, fit the preparation on the training split, and write the prepared training
-    (with folds and cross-fitted encodings) and test features to the store: every later fit
-    starts from a plain scan instead of re-planning the whole preparation lineage.
+def _prepared_splits(spark: SparkSession, source_dir: str) -> tuple[Prepared, DataFrame, DataFrame, list[str]]:
+    """The preparation fitted on the training split, and what it gives: the training rows to fit on (with folds and
+    cross-fitted encodings), the rows of both splits as the saved preparation gives them, and the input columns.
 
-    The result depends only on the input tables, so a later job on the same store reuses it;
-    the feature list is written last and marks a complete set.
+    Scores are taken from the second table, so scoring an applicant again later gives the same score.
+    Both are in the store: every later fit starts from a plain scan, and a later job on the same
+    input tables reuses them.  The feature list is written last and marks a complete set.
     """
     base = f"{derived_store(spark, source_dir)}/prepared"
-    if exists(spark, f"{base}/features"):
-        meta = spark.read.parquet(f"{base}/features").collect()[0]
-        model = prep.ColumnTransformModel.load(f"{base}/model")
-        features, kept = json.loads(meta["FEATURES"]), json.loads(meta["INPUTS"])
-        train_f = spark.read.parquet(f"{base}/train").persist()
-        return Prepared(model, train_f, features, []), train_f, spark.read.parquet(f"{base}/test"), kept
-    train, test = training_frame(spark, source_dir)
-    kept = screen_features(train)
-    prepared = fit_preparation(train.select(KEY, TARGET, *kept))
-    prepared.model.write().overwrite().save(f"{base}/model")
-    prepared.train_features.select(KEY, TARGET, "FOLD", *prepared.features).write.mode("overwrite").parquet(f"{base}/train")
-    (prepared.model.transform(test.select(KEY, TARGET, *kept)).select(KEY, TARGET, *prepared.features)
-     .write.mode("overwrite").parquet(f"{base}/test"))
-    spark.createDataFrame([(json.dumps(prepared.features), json.dumps(kept))], "FEATURES string, INPUTS string") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{base}/features")
+    if not exists(spark, f"{base}/features"):
+        train, test = training_frame(spark, source_dir)
+        kept = screen_features(train)
+        prepared = fit_preparation(train.select(KEY, TARGET, *kept))
+        prepared.model.write().overwrite().save(f"{base}/model")
+        prepared.train_features.select(KEY, TARGET, "FOLD", *prepared.features).write.mode("overwrite").parquet(f"{base}/train")
+        both = train.withColumn("SPLIT", F.lit("train")).unionByName(test.withColumn("SPLIT", F.lit("test")))
+        (prep.ColumnTransformModel.load(f"{base}/model").transform(both.select(KEY, TARGET, "SPLIT", *kept))
+         .select(KEY, TARGET, "SPLIT", *prepared.features).write.mode("overwrite").parquet(f"{base}/applied"))
+        spark.createDataFrame([(json.dumps(prepared.features), json.dumps(kept))], "FEATURES string, INPUTS string") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{base}/features")
+    meta = spark.read.parquet(f"{base}/features").collect()[0]
     train_f = spark.read.parquet(f"{base}/train").persist()
-    return prepared, train_f, spark.read.parquet(f"{base}/test"), kept
+    prepared = Prepared(prep.ColumnTransformModel.load(f"{base}/model"), train_f, json.loads(meta["FEATURES"]), [])
+    return prepared, train_f, spark.read.parquet(f"{base}/applied"), json.loads(meta["INPUTS"])
 
 
-def _fit_and_score(prepared, train_f, test_f, features, kind, **params):
+def _fit_and_score(train_f, applied, features, kind, **params):
     model = models.fit_classifier(train_f, TARGET, features, kind, **params)
-    scored = (models.score_with(model, train_f, features).withColumn("SPLIT", F.lit("train"))
-              .select(KEY, TARGET, "SPLIT", "P_EVENT")
-              .unionByName(models.score_with(model, test_f, features).withColumn("SPLIT", F.lit("test"))
-                           .select(KEY, TARGET, "SPLIT", "P_EVENT")))
-    return model, scored
+    return model, models.score_with(model, applied, features).select(KEY, TARGET, "SPLIT", "P_EVENT")
 
 
 def _single_model(spark: SparkSession, source_dir: str, kind: str, **params) -> DataFrame:
-    prepared, train_f, test_f, _ = _prepared_splits(spark, source_dir)
+    prepared, train_f, applied, _ = _prepared_splits(spark, source_dir)
     try:
-        _, scored = _fit_and_score(prepared, train_f, test_f, prepared.features, kind, **params)
+        _, scored = _fit_and_score(train_f, applied, prepared.features, kind, **params)
         return split_metrics(scored, kind).orderBy("SPLIT")
     finally:
         train_f.unpersist()
@@ -239,11 +232,11 @@ def hyperparameter_search(spark: SparkSession, source_dir: str, **limits) -> Dat
 
 def boosted_tree_model(spark: SparkSession, source_dir: str, **limits) -> DataFrame:
     """Boosted trees of depth 7 with a class weight, and their refit with the searched parameters; metrics per split."""
-    prepared, train_f, test_f, _ = _prepared_splits(spark, source_dir)
+    prepared, train_f, applied, _ = _prepared_splits(spark, source_dir)
     try:
-        _, first = _fit_and_score(prepared, train_f, test_f, prepared.features, "gradient_boosting", balanced=True, maxDepth=7)
+        _, first = _fit_and_score(train_f, applied, prepared.features, "gradient_boosting", balanced=True, maxDepth=7)
         best = best_parameters(searched_parameters(spark, source_dir, train_f, prepared.features, **limits))
-        _, tuned = _fit_and_score(prepared, train_f, test_f, prepared.features, "gradient_boosting", **best)
+        _, tuned = _fit_and_score(train_f, applied, prepared.features, "gradient_boosting", **best)
         return split_metrics(first, "gradient_boosting").unionByName(split_metrics(tuned, "tuned_boosting")).orderBy("MODEL", "SPLIT")
     finally:
         train_f.unpersist()
@@ -251,10 +244,10 @@ def boosted_tree_model(spark: SparkSession, source_dir: str, **limits) -> DataFr
 
 def permutation_importance(spark: SparkSession, source_dir: str, repeats: int = 5) -> DataFrame:
     """Mean drop of test average precision when each feature is shuffled, for a boosted-tree model."""
-    prepared, train_f, test_f, _ = _prepared_splits(spark, source_dir)
+    prepared, train_f, applied, _ = _prepared_splits(spark, source_dir)
     try:
         model = models.fit_classifier(train_f, TARGET, prepared.features, "gradient_boosting", balanced=True)
-        return models.permutation_importance(model, test_f, KEY, TARGET, prepared.features, repeats, SEED)
+        return models.permutation_importance(model, applied.where("SPLIT = 'test'"), KEY, TARGET, prepared.features, repeats, SEED)
     finally:
         train_f.unpersist()
 
@@ -263,18 +256,18 @@ def tree_model_training(spark: SparkSession, source_dir: str, ratio: float = 0.0
     """Hold-out split, column preparation, forest selection, four candidate models, tuned boosted
     trees, split metrics, and a saved, versioned pipeline.  Returns the candidates' test metrics
     and the final model's metrics per split."""
-    prepared, train_f, test_f, kept = _prepared_splits(spark, source_dir)
+    prepared, train_f, applied, kept = _prepared_splits(spark, source_dir)
     try:
         chosen = [f for f, _, keep in models.forest_importance_selection(train_f, TARGET, prepared.features, ratio)
                   if keep] or prepared.features
         board = None
         for kind, extra in (("decision_tree", {}), ("random_forest", {}), ("gradient_boosting", {"balanced": True}),
                             ("sampled_boosting", {"balanced": True})):
-            _, scored = _fit_and_score(prepared, train_f, test_f, chosen, kind, **extra)
+            _, scored = _fit_and_score(train_f, applied, chosen, kind, **extra)
             m = split_metrics(scored.where(F.col("SPLIT") == "test"), kind)
             board = m if board is None else board.unionByName(m)
         best = best_parameters(searched_parameters(spark, source_dir, train_f, chosen, **limits))
-        final, scored = _fit_and_score(prepared, train_f, test_f, chosen, "gradient_boosting", **best)
+        final, scored = _fit_and_score(train_f, applied, chosen, "gradient_boosting", **best)
         final_metrics = split_metrics(scored, "tuned_boosting")
         test_auc = final_metrics.where(F.col("SPLIT") == "test").select("AUC").collect()[0][0]
         pipeline = PipelineModel(stages=[prepared.model,
@@ -292,9 +285,9 @@ def tree_model_training(spark: SparkSession, source_dir: str, ratio: float = 0.0
 def train_default_model(spark: SparkSession, source_dir: str) -> int:
     """Fit the preparation and class-weighted boosted trees with default settings and register
     them: the model scoring jobs use when none has been trained yet."""
-    prepared, train_f, test_f, kept = _prepared_splits(spark, source_dir)
+    prepared, train_f, applied, kept = _prepared_splits(spark, source_dir)
     try:
-        final, scored = _fit_and_score(prepared, train_f, test_f, prepared.features, "gradient_boosting", balanced=True)
+        final, scored = _fit_and_score(train_f, applied, prepared.features, "gradient_boosting", balanced=True)
         test_auc = split_metrics(scored.where(F.col("SPLIT") == "test"), "gradient_boosting").select("AUC").collect()[0][0]
         pipeline = PipelineModel(stages=[prepared.model,
                                          VectorAssembler(inputCols=prepared.features, outputCol=models.FEATURES,
@@ -305,13 +298,11 @@ def train_default_model(spark: SparkSession, source_dir: str) -> int:
         train_f.unpersist()
 
 
-def ensure_model(spark: SparkSession, source_dir: str):
-    """The latest registered model, training the default one when none exists."""
-    found = latest_model(spark, source_dir)
-    if found is None:
-        train_default_model(spark, source_dir)
-        found = latest_model(spark, source_dir)
-    return found
+def ensure_model(spark: SparkSession, source_dir: str, name: str = MODEL_NAME):
+    """The latest registered model of that name, training one when none exists."""
+    if latest_model(spark, source_dir, name) is None:
+        (scorecard_training if name == SCORECARD_NAME else train_default_model)(spark, source_dir)
+    return latest_model(spark, source_dir, name)
 
 
 # ---- logistic scorecard ------------------------------------------------------------------------
@@ -377,14 +368,16 @@ def model_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, p_max: float = 0.05, k: int = 23) -> DataFrame:
-    """Select (balanced forest), impute, test log-odds linearity, tree-bin the columns that fail
-    it, one-hot encode dropping the first level, fit, prune by significance, refit, evaluate and
-    save the whole pipeline.  Returns the final terms with the split metrics of the scorecard."""
-    train, test = training_frame(spark, source_dir)
-    kept = set(screen_features(train))
-    numeric = [c for c in numeric_columns(train) if c not in NOT_FEATURES and c in kept]
-    strings = [c for c in string_columns(train) if c not in NOT_FEATURES and c in kept]
+def fit_scorecard(train: DataFrame, top_k: int = 30, p_max: float = 0.05, k: int = 23
+                  ) -> tuple[prep.ColumnTransformModel, list[tuple], list[str]]:
+    """Select numbers (balanced forest), impute, test log-odds linearity, tree-bin the columns that fail it,
+    one-hot encode dropping the first level, fit, prune by significance and refit.
+
+    Returns the whole scorecard as one model that adds ``probability``, its terms (name, coefficient,
+    p-value, Wald statistic) and its input columns.
+    """
+    numeric = [c for c in numeric_columns(train) if c not in NOT_FEATURES]
+    strings = [c for c in string_columns(train) if c not in NOT_FEATURES]
     fill = prep.fit_mean_imputer(train, numeric).then(prep.fit_mode_imputer(train, strings))
     filled = fill.transform(train).persist()
     try:
@@ -397,10 +390,10 @@ def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, p_
             table = tree_bins(filled, c, TARGET, n_leaves=4)
             bounds = sorted(r["UPPER_BOUND"] for r in table.collect() if r["UPPER_BOUND"] != float("inf"))
             steps.append({"op": "bins", "col": c, "inner": bounds, "out": f"TFT_{c}"})
+        cats = [f"TFT_{c}" for c in to_bin] + strings
+        steps += [{"op": "cast", "col": c, "type": "string", "out": f"{c}__s"} for c in cats]
         binner = prep.steps_model(steps)
         binned = binner.transform(filled)
-        cats = [f"TFT_{c}" for c in to_bin] + strings
-        binned = binned.select("*", *[F.col(c).cast("string").alias(f"{c}__s") for c in cats])
         onehot = prep.fit_one_hot(binned, [f"{c}__s" for c in cats], drop_first=True)
         encoded = onehot.transform(binned)
         # Levels can hold any characters, so their columns get plain names for the fit.
@@ -417,26 +410,33 @@ def scorecard_training(spark: SparkSession, source_dir: str, top_k: int = 30, p_
     finally:
         filled.unpersist()
     terms = [(level_of.get(r["FEATURE"], r["FEATURE"]), r["BETA"], r["P_VALUE"], r["WALD"]) for r in terms]
-    beta = {name: value for name, value, _, _ in terms}
-    casts = prep.steps_model([{"op": "cast", "col": c, "type": "string", "out": f"{c}__s"} for c in cats])
-    full = fill.then(binner).then(casts).then(onehot)
-    parts = [full.transform(train).withColumn("SPLIT", F.lit("train")),
-             full.transform(test).withColumn("SPLIT", F.lit("test"))]
-    scored = models.logit_score(parts[0].unionByName(parts[1]), beta.get("const", 0.0),
-                                {quote_ident(f): b for f, b in beta.items() if f != "const"}, digits=4)
-    sm = split_metrics(scored.withColumnRenamed("Score_1", "P_EVENT"), "scorecard")
-    spark_terms = spark.createDataFrame(terms,
-                                        "FEATURE string, BETA double, P_VALUE double, WALD double")
-    path = f"{dataset_store(spark, source_dir)}/models/scorecard"
-    full.write().overwrite().save(f"{path}/preparation")
-    spark_terms.coalesce(1).write.mode("overwrite").parquet(f"{path}/terms")
-    sm.coalesce(1).write.mode("overwrite").parquet(f"{path}/metrics")
-    m = sm.select("SPLIT", "AUC", "GINI", "KS")
-    return spark_terms.withColumn("_one", F.lit(1)).join(
-        m.groupBy().pivot("SPLIT", ["train", "test"]).agg(F.first("AUC")).withColumnsRenamed(
-            {"train": "AUC_TRAIN", "test": "AUC_TEST"}).withColumn("_one", F.lit(1)), "_one").drop("_one").orderBy(
-        F.desc("WALD"), "FEATURE")
+    weights = {name: beta for name, beta, _, _ in terms}
+    logit = prep.steps_model([{"op": "logit", "intercept": weights.pop("const", 0.0), "weights": weights, "out": "probability"}])
+    inputs = chosen + strings
+    fill = prep.steps_model([s for s in fill.get_steps() if s["col"] in inputs])
+    return fill.then(binner).then(onehot).then(logit), terms, inputs
+
+
+def scorecard_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the scorecard on the screened columns of the training split, measure it on both splits and register it.
 
+    Returns its terms with the AUC of each split.
+    """
+    train, test = training_frame(spark, source_dir)
+    kept = set(screen_features(train))
+    model, terms, inputs = fit_scorecard(train.select(KEY, TARGET, *[c for c in train.columns if c in kept]))
+    both = train.withColumn("SPLIT", F.lit("train")).unionByName(test.withColumn("SPLIT", F.lit("test")))
+    scored = model.transform(both.select(KEY, TARGET, "SPLIT", *inputs)).select(
+        KEY, TARGET, "SPLIT", vector_to_array("probability")[1].alias("P_EVENT"))
+    measured = split_metrics(scored, "scorecard")
+    auc = {r["SPLIT"]: r["AUC"] for r in measured.collect()}
+    version = register_model(spark, source_dir, PipelineModel(stages=[model]), [name for name, *_ in terms], inputs,
+                             SCORECARD_NAME, auc.get("test"))
+    path = f"{dataset_store(spark, source_dir)}/metrics/{SCORECARD_NAME}_v{version}"
+    rows = spark.createDataFrame(terms, "FEATURE string, BETA double, P_VALUE double, WALD double")
+    rows = rows.withColumns({f"AUC_{s.upper()}": F.lit(auc.get(s)).cast("double") for s in ("train", "test")})
+    rows.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).orderBy(F.desc("WALD"), "FEATURE")
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ------------------

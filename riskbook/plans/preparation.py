@@ -76,7 +76,7 @@ def screen_features(df: DataFrame, target: str = TARGET, key: str = KEY, cutoff:
     strings = [c for c in selection.string_columns(df) if c in kept]
     model = prep.fit_mean_imputer(df, numeric).then(prep.fit_mode_imputer(df, strings))
     filled = model.transform(df.select(target, *numeric, *strings)).checkpoint()
-    filled = prep.fit_smoothed_target_encoders(filled, strings, target).transform(filled)
+    filled = prep.fit_smoothed_target_encoders(filled, {c: c for c in strings}, target).transform(filled)
     order = (sorted(numeric, key=lambda c: (-nulls[c] / max(rows, 1), c))
              + sorted(strings, key=lambda c: (-nulls[c] / max(rows, 1), c)))
     if min_variance is not None and order:
@@ -218,7 +218,7 @@ def ordinal_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def target_encoding_smoothed(spark: SparkSession, source_dir: str) -> DataFrame:
     return _fit_apply(spark, source_dir, "organization_target_encoder",
-                      lambda t: prep.fit_smoothed_target_encoder(t, "ORGANIZATION_TYPE", TARGET, out="ORGANIZATION_TYPE_TE"),
+                      lambda t: prep.fit_smoothed_target_encoders(t, {"ORGANIZATION_TYPE": "ORGANIZATION_TYPE_TE"}, TARGET),
                       ["ORGANIZATION_TYPE_TE"])
 
 

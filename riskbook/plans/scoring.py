@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.plans.abt import load_abt, with_columns
-from riskbook.plans.modelling import ensure_model
+from riskbook.plans.modelling import MODEL_NAME, ensure_model
 from riskbook.session import dataset_store
 from riskbook.sources.store import as_date, write_scores
 
 KEY = "SK_ID_CURR"
 
 
-def scores_path(spark: SparkSession, source_dir: str) -> str:
-    return f"{dataset_store(spark, source_dir)}/scores"
+def scores_path(spark: SparkSession, source_dir: str, model_name: str = MODEL_NAME) -> str:
+    return f"{dataset_store(spark, source_dir)}/scores/{model_name}"
 
 
 def score_frame(pipeline, inputs: list[str], df: DataFrame, run_date: dt.date) -> DataFrame:
@@ -34,12 +34,12 @@ def score_frame(pipeline, inputs: list[str], df: DataFrame, run_date: dt.date) -
                          F.lit(run_date).cast("date").alias("DATA_SCORE"))
 
 
-def batch_scoring(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
-    """Score every applicant of the scoring ABT with the highest model version; a rerun for the
-    same date replaces only that date's partition."""
+def batch_scoring(spark: SparkSession, source_dir: str, run_date=None, model_name: str = MODEL_NAME) -> DataFrame:
+    """Score every applicant of the scoring ABT with the highest version of a model (the tree model or the
+    scorecard); a rerun for the same date replaces only that date's partition."""
     run_date = as_date(run_date)
-    _, pipeline, inputs = ensure_model(spark, source_dir)
+    _, pipeline, inputs = ensure_model(spark, source_dir, model_name)
     abt = with_columns(spark, source_dir, load_abt(spark, source_dir, "test"), inputs)
-    out = scores_path(spark, source_dir)
+    out = scores_path(spark, source_dir, model_name)
     write_scores(score_frame(pipeline, inputs, abt, run_date), out)
     return spark.read.parquet(out).where(F.col("DATA_SCORE") == F.lit(run_date)).select(KEY, "SCORE", "DATA_SCORE")

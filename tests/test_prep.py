@@ -70,14 +70,34 @@ def test_crossfit_encoding_never_uses_the_rows_own_fold(spark):
     assert F is not None
 
 
-def test_many_column_target_encoding_matches_one_column(spark):
-    rows = [(("abc"[i % 3]), ("xy"[i % 2]), int(i % 4 == 0)) for i in range(120)]
-    df = spark.createDataFrame(rows, "a string, b string, y int")
-    many = prep.fit_smoothed_target_encoders(df, ["a", "b"], "y").get_steps()
-    for step in many:
-        one = prep.fit_smoothed_target_encoder(df, step["col"], "y").get_steps()[0]
-        assert step["default"] == one["default"]
-        assert {k: round(v, 12) for k, v in step["table"].items()} == {k: round(v, 12) for k, v in one["table"].items()}
+def test_target_encodings_of_many_columns_survive_saving(spark, tmp_path):
+    rows = [("abc"[i % 3] if i % 5 else None, i % 40 // 20, int(i % 4 == 0)) for i in range(120)]
+    df = spark.createDataFrame(rows, "a string, b int, y int")
+    model = prep.fit_smoothed_target_encoders(df, {"a": "a", "b": "b_te"}, "y").then(
+        prep.fit_blended_target_encoders(df, {"b": "b_blend"}, "y"))
+    model.write().save(str(tmp_path / "model"))
+    new = spark.createDataFrame([("a", 0, 1), ("c", 1, 2), ("new", 7, 3), (None, None, 4)], "a string, b int, id int")
+    got = prep.ColumnTransformModel.load(str(tmp_path / "model")).transform(new)
+    assert got.columns == ["a", "b", "id", "b_te", "b_blend"]
+    p = sum(y for *_, y in rows) / len(rows)
+    v = p * (1 - p)
+
+    def smoothed(column, value):
+        ys = [r[2] for r in rows if r[column] == value and value is not None]
+        w = 1 / (1 + math.exp(-(len(ys) - 20) / 10))
+        return w * sum(ys) / len(ys) + (1 - w) * p if ys else p
+
+    def blended(value):
+        ys = [r[2] for r in rows if r[1] == value]
+        if not ys:
+            return p
+        m = sum(ys) / len(ys)
+        w = len(ys) * v / (len(ys) * v + m * (1 - m))
+        return w * m + (1 - w) * p
+
+    for r, (a, b, _) in zip(got.orderBy("id").collect(), new.orderBy("id").collect()):
+        for found, wanted in ((r.a, smoothed(0, a)), (r.b_te, smoothed(1, b)), (r.b_blend, blended(b))):
+            assert math.isclose(found, wanted, rel_tol=1e-12)
 
 
 def test_one_hot_long_form_keeps_levels_that_differ_only_in_case(spark, sf001, tmp_path):
