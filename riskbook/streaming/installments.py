@@ -2,14 +2,20 @@
 
 The book's own spec runs as a streaming aggregation in update mode: Spark's state store
 keeps every contract's running aggregates, and each micro-batch emits the complete current
-features of the contracts it touched.  ``foreachBatch`` merges those rows into the stored book
-by ``SK_ID_PREV`` and records the batch id; a batch id already recorded is skipped, and the
-checkpoint restores state and offsets, so a restart neither drops nor double-counts a row.
-Once the whole table has been read, the stored book equals the batch book.
+features of the contracts it touched.  ``foreachBatch`` writes only those rows and records the batch
+id; a batch id already recorded is skipped, and the checkpoint restores state and offsets, so a
+restart neither drops nor double-counts a row.
+
+The current book is each contract's row from the latest batch that touched it.  So that readers
+need not go through ever more batches, every ``WHOLE_EVERY``-th batch also writes the whole book,
+and reading starts from the last such copy.  Once the whole table has been read, the current book
+equals the batch book.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,37 +25,49 @@ from riskbook.session import dataset_store
 from riskbook.sources.store import exists
 from riskbook.sources.tables import read_table_stream
 
+WHOLE_EVERY = 32
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
     base = f"{dataset_store(spark, source_dir)}/stream/installments_book"
-    return {"checkpoint": f"{base}/_checkpoint", "versions": f"{base}/versions", "commits": f"{base}/commits"}
+    return {"checkpoint": f"{base}/_checkpoint", "changes": f"{base}/changes", "whole": f"{base}/whole",
+            "commits": f"{base}/commits"}
 
 
-def committed_batches(spark: SparkSession, commits: str) -> list[int]:
+def last_batch(spark: SparkSession, commits: str) -> int:
+    """Highest recorded batch id, -1 before the first; batches are recorded in order."""
     if not exists(spark, commits):
-        return []
-    return [r[0] for r in spark.read.parquet(commits).select("BATCH_ID").collect()]
+        return -1
+    return spark.read.parquet(commits).agg(F.max("BATCH_ID")).collect()[0][0]
 
 
-def current_book(spark: SparkSession, source_dir: str) -> DataFrame | None:
+def book_after(spark: SparkSession, source_dir: str, batch_id: int, key: str = "SK_ID_PREV") -> DataFrame:
+    """The book once ``batch_id`` has been written: every contract's latest row."""
     p = _paths(spark, source_dir)
-    done = committed_batches(spark, p["commits"])
-    if not done:
-        return None
-    return spark.read.parquet(f"{p['versions']}/batch={max(done)}")
+    start = batch_id // WHOLE_EVERY * WHOLE_EVERY  # the first batch after the last whole copy
+    parts = [f"{p['changes']}/batch={i}" for i in range(start, batch_id + 1)]
+    parts = [spark.read.parquet(path).withColumn("_batch", F.lit(i)) for i, path in enumerate(parts, start)]
+    if start:
+        parts.append(spark.read.parquet(f"{p['whole']}/batch={start - 1}").withColumn("_batch", F.lit(start - 1)))
+    rows = reduce(DataFrame.unionByName, parts)
+    latest = rows.groupBy(key).agg(F.max("_batch").alias("_batch"))
+    return rows.join(latest, [key, "_batch"], "left_semi").drop("_batch")
+
+
+def current_book(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    last = last_batch(spark, _paths(spark, source_dir)["commits"])
+    return None if last < 0 else book_after(spark, source_dir, last)
 
 
-def merge_into_book(spark: SparkSession, source_dir: str, changed: DataFrame, batch_id: int, key: str = "SK_ID_PREV") -> None:
-    """Replace the changed contracts' rows in the stored book; idempotent per batch id."""
+def add_to_book(spark: SparkSession, source_dir: str, changed: DataFrame, batch_id: int) -> None:
+    """Store the changed contracts' rows of a batch; a repeated batch id changes nothing."""
     p = _paths(spark, source_dir)
-    done = committed_batches(spark, p["commits"])
-    if batch_id in done:
+    if batch_id <= last_batch(spark, p["commits"]):
         return
-    previous = spark.read.parquet(f"{p['versions']}/batch={max(done)}") if done else None
-    merged = changed if previous is None else previous.join(changed.select(key), key, "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(f"{p['versions']}/batch={batch_id}")
+    changed.write.mode("overwrite").parquet(f"{p['changes']}/batch={batch_id}")
+    if (batch_id + 1) % WHOLE_EVERY == 0:
+        book_after(spark, source_dir, batch_id).write.mode("overwrite").parquet(f"{p['whole']}/batch={batch_id}")
     spark.createDataFrame([(batch_id,)], "BATCH_ID long").coalesce(1).write.mode("append").parquet(p["commits"])
 
 
@@ -62,7 +80,7 @@ def run_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     book = build_book(rows, INSTALLMENTS)
     query = (book.writeStream.outputMode("update")
              .option("checkpointLocation", p["checkpoint"])
-             .foreachBatch(lambda df, batch_id: merge_into_book(spark, source_dir, df, batch_id))
+             .foreachBatch(lambda df, batch_id: add_to_book(spark, source_dir, df, batch_id))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -27,3 +27,15 @@ def test_stream_with_restart_equals_batch(spark):
     assert got.count() == 3
     assert got.exceptAll(want.select(got.columns)).count() == 0
     assert want.select(got.columns).exceptAll(got).count() == 0
+
+
+def test_latest_rows_are_read_across_whole_copies_of_the_book(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(installments, "WHOLE_EVERY", 2)
+    source, want = str(tmp_path), {}
+    for batch in range(5):
+        changed = {batch: batch, 0: 10 * batch}  # a new contract, and one that changes in every batch
+        want |= changed
+        rows = spark.createDataFrame(list(changed.items()), "SK_ID_PREV long, QT long")
+        installments.add_to_book(spark, source, rows, batch)
+        installments.add_to_book(spark, source, rows.withColumn("QT", rows.QT + 1), batch)  # a repeat is ignored
+        assert sorted(map(tuple, installments.current_book(spark, source).collect())) == sorted(want.items())
