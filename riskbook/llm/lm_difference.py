@@ -1,12 +1,12 @@
 """Cross-entropy difference: how much more a text reads like a target corpus than like the background.
 
-Two n-gram models of equal form share one vocabulary of symbols: letters without case, digits, white
-space, punctuation and the bytes of other scripts.  One is counted on the target documents, the other
-on all others.  A text's score is the mean over its symbols of the target model's loss less the
-background model's, so the lowest scores are the texts most like the target.
+Two language models of equal form share one vocabulary, all words and marks of the corpus.  One is
+counted on the target documents, the other on all others; each foretells a word from the one before it.
+A text's score is the mean over its words of the target model's loss less the background model's, so
+the lowest scores are the texts most like the target.
 
-Counts cover every document.  Tasks add up what they read before the shuffle, and as the vocabulary is
-fixed the models have a fixed largest size, whatever the size of the corpus.
+The counts are a table that grows with the corpus and never leaves Spark.  Documents are scored in
+blocks: each block asks for every word and pair it holds once, and gets only these counts.
 """
 
 from __future__ import annotations
@@ -15,119 +15,205 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskbook.llm.common import read_table, text_slices, utf8
+from riskbook.llm.common import read_table, stored, text_slices
 
-ORDER = 4
-#: Weight of one more count from the next shorter context when an n-gram's share is estimated.
+#: Weight of a word's own share beside the counts of the pairs with the word before it.
 SMOOTHING = 8.0
-SYMBOLS = 48
-CELLS = SYMBOLS ** ORDER
-
-
-def _symbols() -> np.ndarray:
-    """The symbol of each byte: 0 a text's edge, 1 white space, 2 digits, 3 to 28 letters, then marks and other scripts."""
-    table = np.full(256, 46, np.int32)  # control characters
-    for byte in b" \t\n\r\v\f":
-        table[byte] = 1
-    table[ord("0"):ord("9") + 1] = 2
-    for first in b"aA":
-        table[first:first + 26] = np.arange(3, 29)
-    for symbol, marks in enumerate((b".", b",", b"!", b"?", b";:", b"'\"`", b"()[]{}<>", b"-_", b"/\\|", b"@#", b"$%&*", b"+=~^"), 29):
-        for byte in marks:
-            table[byte] = symbol
-    table[128:192] = 41 + np.arange(64) // 16  # later bytes of a character
-    table[192:] = 45
-    return table
-
-
-SYMBOL_OF = _symbols()
-
-
-def grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each byte, as a number; contexts before a text's start are edge symbols."""
-    symbol = SYMBOL_OF[data]
-    lengths = np.diff(offsets)
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
-    out = symbol.copy()
-    for back in range(1, ORDER):
-        before = np.zeros_like(symbol)
-        before[back:] = symbol[:-back]
-        before[place < back] = 0
-        out += before * SYMBOLS ** back
-    return out
+BLOCK_BYTES = 8 << 20
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Marks, and letters of scripts that put no space between words, are words of their own.
+ALONE = r"([^\pL\pM\pN\s]|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+#: An odd number, so that different pairs of word hashes give different sums as a rule.
+MIX = np.int64(0x1E3779B97F4A7C15)
 
+SCORES = pa.schema([("doc_id", pa.int64()), ("n_symbols", pa.int64()), ("target_loss", pa.float64()),
+                    ("background_loss", pa.float64()), ("difference", pa.float64())])
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """``gram, target, background``: how often each n-gram occurs in the rows with and without ``is_target``."""
+
+def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and of the pairs they end, the place of the word before each, and each text's number of words.
+
+    A text's end is a word too and comes before its first one.  A text without words has no end.
+    """
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("").cast(pa.large_string())), ALONE, r" \1 ")
+    spaced = pc.utf8_trim_whitespace(spaced)
+    filled = pc.binary_length(spaced).to_numpy() > 0
+    empty, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+    lists = pc.utf8_split_whitespace(pc.binary_join_element_wise(spaced, empty, space))  # the end is the empty word
+    codes = lists.flatten().dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, codes.dictionary.to_pylist()), np.uint64, len(codes.dictionary)).view(np.int64)
+    size = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    word = hashes[codes.indices.to_numpy(zero_copy_only=False)]
+    word, size = word[np.repeat(filled, size)], np.where(filled, size, 0)
+    ends = np.cumsum(size)[filled]
+    before = np.arange(-1, len(word) - 1)
+    before[ends - size[filled]] = ends - 1
+    return word, word[before] * MIX + word, before, size
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """``stored``, but Spark deletes the job's shuffle files at its end; they are larger than the table."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP_CONF)
+    conf.set(CLEANUP_CONF, "true")
+    try:
+        return stored(df)
+    finally:
+        conf.set(CLEANUP_CONF, before)
+
+
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, is_target`` of all rows, written to the store with the ``block`` of each.
+
+    ``is_target`` is null if ``docs`` has none.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, CELLS), np.int64)
+        block, size = TaskContext.get().partitionId() << 32, 0
         for rows in text_slices(batches, "text"):
-            data, offsets = utf8(rows["text"])
-            target = np.repeat(rows["is_target"].fill_null(False).to_numpy(zero_copy_only=False), np.diff(offsets))
-            found = grams(data, offsets)
-            for k in (0, 1):
-                np.add.at(counts[k], found[target == (k == 0)], 1)
-        some = np.flatnonzero(counts.any(0))
-        yield pa.RecordBatch.from_pydict({"gram": some, "target": counts[0, some], "background": counts[1, some]})
-
-    return docs.select("text", "is_target").mapInArrow(run, "gram long, target long, background long").groupBy("gram").agg(
+            yield rows.append_column("block", pa.repeat(pa.scalar(block), rows.num_rows))
+            size += rows["text"].nbytes
+            if size >= BLOCK_BYTES:
+                block, size = block + 1, 0
+
+    marks = F.coalesce("is_target", F.lit(False)) if "is_target" in docs.columns else F.lit(None).cast("boolean")
+    doc_id = F.col("doc_id").cast("long") if "doc_id" in docs.columns else F.lit(None).cast("long")
+    return kept(docs.select(doc_id.alias("doc_id"), F.col("text").cast("string"), marks.alias("is_target")).mapInArrow(
+        run, "doc_id long, text string, is_target boolean, block long"))
+
+
+def block_grams(blocks: DataFrame) -> DataFrame:
+    """``block, gram, is_word, target, background``: how often each word and pair occurs in a block's rows with and without ``is_target``."""
+
+    def counted(block: int, held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        word, pair, _, size = grams(pa.concat_arrays(rows["text"].chunks))
+        target = np.repeat(rows["is_target"].fill_null(False).to_numpy(), size)
+        for is_word, keys in ((True, word), (False, pair)):
+            gram, place = np.unique(keys, return_inverse=True)
+            total, own = np.bincount(place, minlength=len(gram)), np.bincount(place[target], minlength=len(gram))
+            for at in range(0, len(gram), 1 << 17):
+                part = slice(at, at + (1 << 17))
+                n = len(gram[part])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(block), n), pa.array(gram[part]), pa.repeat(pa.scalar(is_word), n),
+                     pa.array(own[part]), pa.array((total - own)[part])], ["block", "gram", "is_word", "target", "background"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, block = [], None
+        for batch in batches:
+            ids = batch["block"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
+            for start, stop in zip(cuts, cuts[1:]):
+                if start == stop:
+                    continue
+                if held and ids[start] != block:
+                    yield from counted(block, held)
+                    held = []
+                block = int(ids[start])
+                held.append(batch.slice(start, stop - start))
+        if held:
+            yield from counted(block, held)
+
+    return blocks.select("text", "is_target", "block").mapInArrow(
+        run, "block long, gram long, is_word boolean, target long, background long")
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
+    """``gram, is_word, target, background``: how often each word and pair occurs in the rows with and without ``is_target``."""
+    return block_grams(in_blocks(docs)).groupBy("gram", "is_word").agg(
         F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss of every n-gram: minus the logarithm of its last symbol's share after its context.
+def shared_counts(blocks: DataFrame) -> DataFrame:
+    """The corpus's counts of what each block holds, for blocks that are the whole corpus, with ``first`` on one row of each gram.
 
-    Shares of a context lean on those of the context one symbol shorter, down to an even share.
+    A pair that occurs once in all is left out: without its own text it occurs nowhere.
+    Every gram has one row a block, so even the most common ones make small groups.
     """
-    share = np.full(SYMBOLS, 1 / SYMBOLS)
-    for n in range(1, ORDER + 1):
-        own = counts.reshape(-1, SYMBOLS ** n).sum(0).reshape(-1, SYMBOLS).astype(np.float64)
-        shorter = np.tile(share.reshape(-1, SYMBOLS), (len(own) // max(1, len(share) // SYMBOLS), 1))
-        share = ((own + SMOOTHING * shorter) / (own.sum(1, keepdims=True) + SMOOTHING)).ravel()
-    return -np.log(share)
+    same = Window.partitionBy("gram", "is_word")
+    both = {side: F.sum(side).over(same) for side in ("target", "background")}
+    return block_grams(blocks).withColumns(both | {"first": F.row_number().over(same.orderBy("gram")) == 1}).where(
+        "is_word OR target + background > 1")
 
 
-def cross_entropy_difference(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """``doc_id, n_symbols, target_loss, background_loss, difference`` of every row of ``doc_id, text``.
+def block_scores(blocks: DataFrame, known: DataFrame, counts: DataFrame) -> DataFrame:
+    """Scores of all rows of ``blocks``, see ``cross_entropy_difference``.
 
-    Losses are means per symbol in nats.  A null or empty text has no symbol and a difference of 0.
-    If the target or the background has no text, its model gives every symbol an even share.
+    ``known`` has the ``counts`` of what each block holds.
     """
-    table = counts.toPandas()  # at most CELLS rows
-    model = np.zeros((2, CELLS), np.int64)
-    model[:, table["gram"]] = table[["target", "background"]].to_numpy().T
-    shared = docs.sparkSession.sparkContext.broadcast(np.stack([losses(c) for c in model], 1).astype(np.float32))
+    sums = counts.where("is_word").agg(F.sum("target"), F.sum("background"), F.count("*")).first()
+    words, vocabulary = np.array([sums[0] or 0, sums[1] or 0]), sums[2] + 1  # one more for words not in it
+
+    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
+        tables = []
+        for kind in (True, False):
+            own = known.filter(pc.equal(known["is_word"], kind))
+            gram, *both = (own[c].to_numpy() for c in ("gram", "target", "background"))
+            order = np.argsort(gram)
+            # A last row without counts is what unknown grams find.
+            tables.append((gram[order], np.stack([np.append(column[order], 0) for column in both])))
+        found = [scored(part, tables) for part in text_slices(rows.to_batches(), "text")]
+        return pa.Table.from_batches(found, SCORES)
+
+    def scored(rows: pa.RecordBatch, tables: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        word, pair, before, size = grams(rows["text"])
+        text = np.repeat(np.arange(len(size)), size)
+        own_side = rows["is_target"].cast(pa.int8()).fill_null(-1).to_numpy(zero_copy_only=False)
+
+        def elsewhere(keys: np.ndarray, gram: np.ndarray, both: np.ndarray) -> np.ndarray:
+            """Counts of each key in the target and the background, without those of its own text."""
+            distinct, place = np.unique(keys, return_inverse=True)
+            at = np.searchsorted(gram, distinct)
+            at[np.append(gram, 0)[at] != distinct] = len(gram)
+            _, again, times = np.unique(text * len(distinct) + place, return_inverse=True, return_counts=True)
+            own = times[again] * (own_side[text] == np.array([[1], [0]]))
+            return np.maximum(both[:, at[place]] - own, 0)
+
+        single, double = (elsewhere(keys, *table) for keys, table in zip((word, pair), tables))
+        mean = np.zeros((2, len(size)))
+        for k in (0, 1):
+            total = words[k] - size * (own_side == 1 - k)
+            share = (single[k] + 1) / (total[text] + vocabulary)
+            share = (double[k] + SMOOTHING * share) / (single[k][before] + SMOOTHING)
+            mean[k] = np.bincount(text, -np.log(share), len(size)) / np.maximum(size, 1)
+        return pa.RecordBatch.from_arrays([rows["doc_id"], *map(pa.array, (size, mean[0], mean[1], mean[0] - mean[1]))], schema=SCORES)
+
+    known = known.select("block", "gram", "is_word", "target", "background")
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        score, "doc_id long, n_symbols long, target_loss double, background_loss double, difference double")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loss = shared.value
-        for rows in text_slices(batches, "text"):
-            data, offsets = utf8(rows["text"])
-            total = np.zeros((len(data) + 1, 2))
-            np.cumsum(loss[grams(data, offsets)], axis=0, dtype=np.float64, out=total[1:])
-            size = np.diff(offsets)
-            mean = (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(size, 1)[:, None]
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], pa.array(size), *map(pa.array, mean.T.copy()), pa.array(mean[:, 0] - mean[:, 1])],
-                ["doc_id", "n_symbols", "target_loss", "background_loss", "difference"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_symbols long, target_loss double, background_loss double, difference double")
+def cross_entropy_difference(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``doc_id, n_symbols, target_loss, background_loss, difference`` of every row of ``doc_id, text``.
+
+    Losses are means per symbol in nats; symbols are words, marks and the text's end.  A null or empty text
+    has no symbol and a difference of 0.  If the target or the background has no text, its model gives every
+    word an even share.  With a column ``is_target``, rows count as part of ``counts``, and each is scored
+    by the counts of all others: else its own words would mark it as target or background.
+    """
+    blocks, counts = in_blocks(docs), kept(counts)
+    held = block_grams(blocks).select("block", "gram", "is_word")
+    return block_scores(blocks, held.join(counts.hint("merge"), ["gram", "is_word"]), counts)
 
 
 def mark_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, is_target`` of all documents; the target are those labelled good and not toxic.
+    """``doc_id, text, is_target`` of all documents; the target are those labelled good and not toxic.
 
     Labels grow with the corpus, so they are merged with it and never broadcast.
     """
     good = labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    return docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").select("text", "is_target")
+    return docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").select("doc_id", "text", "is_target")
 
 
 def likeness_to_good_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cross-entropy difference of every document between the labelled good ones and all others."""
-    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    return cross_entropy_difference(docs, count_grams(mark_target(docs, labels)))
+    blocks = in_blocks(mark_target(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
+    known = kept(shared_counts(blocks))
+    return block_scores(blocks, known, known.where("first"))

@@ -1,6 +1,7 @@
 """Text operators on small rows made up for the tests, with nulls, empty texts, repeated rows and clashing columns."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -137,6 +138,37 @@ def test_difference_prefers_texts_like_the_target(spark):
     assert max(scores[i] for i in range(20)) < min(scores[i] for i in range(20, 40))
 
 
+def test_difference_tells_words_of_equal_letter_patterns_and_other_scripts_apart(spark):
+    # Made-up texts: each pair of lists has the same letters or byte classes in other words.
+    for ours, others in ((["abcab cabca", "cabca abcab bcabc"], ["bcabc abcab", "abcab bcabc cabca"]), (["мир дом", "дом мир"], ["лес сон", "сон лес"]),
+                         (["天地人", "人天地"], ["山水火", "火山水"])):
+        docs = documents(spark, ours * 10 + others * 10)
+        marked = docs.withColumn("is_target", docs.doc_id < 20)
+        scores = {r.doc_id: r.difference for r in lm_difference.cross_entropy_difference(marked, lm_difference.count_grams(marked)).collect()}
+        assert max(scores[i] for i in range(20)) < -0.3 and min(scores[i] for i in range(20, 40)) > 0.3
+
+
+def test_losses_by_hand_leave_out_the_text_itself(spark):
+    # Vocabulary: a, b, the text's end, and one place for unknown words.
+    docs = documents(spark, ["a b", "a", "b"]).selectExpr("doc_id", "text", "doc_id < 2 AS is_target")
+    row = lm_difference.cross_entropy_difference(docs, lm_difference.count_grams(docs)).where("doc_id = 1").first()
+    # Without text 1 the target is "a b": a, b and the end once each, and the pairs end-a, a-b, b-end.
+    target = [(1 + 8 * 2 / 7) / 9, (0 + 8 * 2 / 7) / 9]
+    background = [(0 + 8 * 1 / 6) / 9, (0 + 8 * 2 / 6) / 8]
+    assert row.n_symbols == 2
+    assert row.target_loss == pytest.approx(-sum(map(math.log, target)) / 2)
+    assert row.background_loss == pytest.approx(-sum(map(math.log, background)) / 2)
+
+
+def test_difference_within_a_corpus_equals_that_by_its_counts(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    marked = lm_difference.mark_target(docs, labels)
+    expected = {r.doc_id: r for r in lm_difference.cross_entropy_difference(marked, lm_difference.count_grams(marked)).collect()}
+    found = lm_difference.likeness_to_good_text(spark, sf001).collect()
+    assert len(found) == len(expected) == docs.count()
+    assert all(tuple(r) == pytest.approx(tuple(expected[r.doc_id])) for r in found)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = documents(spark, ["w " * (1 + i % 7) for i in range(600)])
     first, again = (mixing.copies(docs).orderBy("doc_id").collect() for _ in range(2))
