@@ -41,15 +41,16 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (a signed 64-bit number) of every row."""
+    """``doc_id, fingerprint, text_hash`` (signed 64-bit numbers) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text"):
             found = np.fromiter((fingerprint(t.as_py(), shingle) for t in rows["text"]), np.uint64, rows.num_rows)
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(found.view(np.int64)), rows["text_hash"]],
+                                             ["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, "doc_id long, fingerprint long, text_hash long")
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -80,6 +81,14 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return near.unionAll(around.join(first, "entry").where("a <> b").select("a", "b")).distinct()
 
 
+def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``fingerprint, first_id, component``: the smallest doc_id of each fingerprint, and the group that links lead to."""
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(groups, "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every row: documents linked by fingerprints within ``max_bits`` bits.
 
@@ -89,24 +98,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS)
     component of its copies, null if it has none with an id.  Other columns are ignored.
     """
     prints = stored(fingerprints(docs, shingle))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = fingerprint_links(distinct.select("fingerprint"), max_bits)
-    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = distinct.join(groups, "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    members = fingerprint_groups(prints, max_bits)
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     members = members.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id; columns stay as they are.
+    """One row of each near-duplicate group, the one with the smallest doc_id; columns stay as they are.
 
-    Of repeated rows one stays.  Rows without a doc_id can't be told apart by it and all stay.
+    Rows without a doc_id come last.  Among different texts with the same doc_id the text's hash decides; of
+    repeated rows one stays.
     """
-    kept = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return chosen.unionAll(docs.where("doc_id IS NULL"))
+    prints = stored(fingerprints(docs, shingle))
+    rows = prints.join(fingerprint_groups(prints, max_bits), "fingerprint")
+    first = rows.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("row")).select(
+        F.col("row.doc_id").alias("first_id"), F.col("row.text_hash").alias("first_hash"))
+    same = docs["doc_id"].cast("long").eqNullSafe(first["first_id"]) & (F.xxhash64(docs["text"]) == first["first_hash"])
+    return docs.join(first.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

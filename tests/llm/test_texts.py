@@ -69,6 +69,14 @@ def test_near_copies_keep_the_smallest_id(spark, odd):
     assert {0, 3} <= kept and not {1, 2, 4} & kept
 
 
+def test_rows_are_told_apart_by_text_and_not_by_id_alone(spark):
+    # Made-up rows: one id with two texts, and copies without an id.
+    other = "Nothing in this sentence is like the first one, whichever way it is read."
+    rows = [(1, GOOD), (1, other), (None, GOOD), (None, "w x y z"), (None, "w x y z"), (2, other)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, GOOD), (1, other), (None, "w x y z")], key=str)
+
+
 def test_quality_learns_marks_it_has_not_seen_the_texts_of(spark):
     texts = [f"{w} {GOOD} {w}" if i % 2 else f"{w}!!! ### BUY {w}$$$ NOW!!! ###" for i, w in enumerate(f"w{i * 37}" for i in range(400))]
     docs = documents(spark, texts)
