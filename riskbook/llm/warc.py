@@ -65,7 +65,8 @@ def derived_records(responses: DataFrame) -> DataFrame:
 
     ``headers`` is the HTTP status line and headers, ``payload`` the page as text.  Nulls count as empty;
     a response without an id gives records that refer to nothing and are named for its address and
-    payload.  Repeated responses give repeated records with equal ids.  Other columns are ignored.
+    payload.  An optional column ``source_digest`` has the digests of the sources' payloads as archived, which
+    are kept as they are; where it is null, the digest is that of the payload's text in UTF-8.  Repeated responses give repeated records with equal ids.  Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +74,7 @@ def derived_records(responses: DataFrame) -> DataFrame:
             out = {name: [] for name in COLUMNS}
             for row in rows.to_pylist():
                 page, uri = row["payload"] or "", row["target_uri"] or ""
-                source = digest(page.encode("utf-8", "replace"))
+                source = row["source_digest"] or digest(page.encode("utf-8", "replace"))
                 for kind, content_type, block in (
                         ("metadata", "application/warc-fields", source_fields(row["headers"] or "", page, uri)),
                         ("conversion", "text/plain; charset=utf-8", plain_text(page))):
@@ -85,7 +86,8 @@ def derived_records(responses: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({name: pa.array(v, pa.string()) for name, v in out.items()})
 
     columns = ("record_id", "target_uri", "date", "headers", "payload")
-    return responses.select(*(F.col(c).cast("string") for c in columns)).mapInArrow(run, ", ".join(f"{c} string" for c in COLUMNS))
+    known = F.col("source_digest") if "source_digest" in responses.columns else F.lit(None)
+    return responses.select(*(F.col(c).cast("string") for c in columns), known.cast("string").alias("source_digest")).mapInArrow(run, ", ".join(f"{c} string" for c in COLUMNS))
 
 
 def write_warc(records: DataFrame, path: str) -> None:

@@ -103,3 +103,11 @@ def test_derived_records_refer_to_their_source(spark, tmp_path):
         assert head.startswith(b"WARC/1.1\r\n") and rest[size:size + 4] == b"\r\n\r\n"
         data, count = rest[size + 4:], count + 1
     assert count == 6
+
+
+def test_digests_of_the_source_are_kept(spark):
+    # Made-up responses: one with the digest of its payload in another charset, one without.
+    rows = [("<urn:a>", "http://a.example/", "é", "sha1:ARCHIVED"), ("<urn:b>", "http://a.example/", "é", None)]
+    pages = spark.createDataFrame(rows, "record_id string, target_uri string, payload string, source_digest string")
+    found = warc.derived_records(pages.selectExpr("*", "'' AS date", "'' AS headers")).collect()
+    assert {(r.refers_to, r.source_digest) for r in found} == {("<urn:a>", "sha1:ARCHIVED"), ("<urn:b>", warc.digest("é".encode()))}
