@@ -1,8 +1,9 @@
 """Personal data in texts, found by fixed rules and by weak supervision.
 
 Mail and IP addresses, card and phone numbers that meet their rules always count.  Other candidates,
-such as credentials, national ids and names after a title, are uncertain.  Three labelers vote on every
-candidate: its pattern, lists of telling words near it, and whether it stands alone in its context.
+such as credentials, national ids and names of persons and places, are uncertain.  Four labelers vote on every
+candidate: its pattern, telling words near it, whether it stands alone in its context, and a gazetteer, which
+also proposes the names it lists wherever they stand.
 Expectation-maximisation estimates from all candidates how far each labeler can be trusted, and the
 resulting probabilities train the classifier that decides on the uncertain ones.
 
@@ -21,9 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.llm.common import read_table, stored, text_slices
+from riskbook.llm.gazetteer import FIRST_NAMES, PLACES
 
 #: Kinds in the order in which spans with equal start are listed; the first four are decided by rules alone.
-KINDS = ("email", "ip", "card", "phone", "credential", "national_id", "local_phone", "number", "name")
+KINDS = ("email", "ip", "card", "phone", "credential", "national_id", "local_phone", "number", "name", "place")
 RULED = 4
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -43,6 +45,8 @@ TELLING = frozenset("""account akia birth born call card cell contact credit ema
     password passwd phone secret security server social ssn tel telephone token user visa write""".split())
 HARMLESS = frozenset("""article chapter edition equation figure invoice isbn issn issue item license line order page part
     product section serial table version volume""".split())
+#: Capitalised words in a row, among which listed names are looked for.
+CAPITALISED = re.compile(r"\b[A-Z][^\W\d_]+(?: [A-Z][^\W\d_]+)*\b")
 WORD = re.compile(r"[a-z]+")
 CONTEXT = 24
 
@@ -75,8 +79,26 @@ def ruled_spans(text: str) -> Iterator[tuple[int, int, int, bool]]:
         yield 3, *m.span(), 9 <= sum(c.isdigit() for c in m[0]) <= 15
 
 
-def vote(text: str, start: int, end: int, valid: bool) -> tuple[int, int]:
-    """The three labelers' votes (0 none, 1 against, 2 for, as digits to base 3) and the traits of a span (bits)."""
+def listed_names(text: str) -> Iterator[tuple[int, int, int]]:
+    """``start, kind, end`` of listed places, and of listed first names with the capitalised word after them."""
+    for m in CAPITALISED.finditer(text):
+        words, at, i = m[0].split(" "), m.start(), 0
+        while i < len(words):
+            pair = " ".join(words[i:i + 2])
+            if pair in PLACES or words[i] in FIRST_NAMES:
+                kind, found, n = "place" if pair in PLACES else "name", pair, 2
+            else:
+                kind, found, n = "place" if words[i] in PLACES else None, words[i], 1
+            if kind:
+                yield at, KINDS.index(kind), at + len(found)
+            at, i = at + len(found) + 1, i + n
+
+
+def vote(text: str, start: int, end: int, valid: bool | None) -> tuple[int, int]:
+    """The four labelers' votes (0 none, 1 against, 2 for, as digits to base 3) and the traits of a span (bits).
+
+    ``valid`` is None if no pattern found the span.
+    """
     near = set(WORD.findall(text[max(0, start - CONTEXT):start].lower()))
     listed = 2 if near & TELLING else 1 if near & HARMLESS else 0
     glued = text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum()
@@ -84,7 +106,9 @@ def vote(text: str, start: int, end: int, valid: bool) -> tuple[int, int]:
     digits = sum(c.isdigit() for c in span)
     traits = (digits > 0, 2 * digits > len(span), len(span) >= 12, len(span) >= 20, any(c.isalpha() for c in span),
               bool(near & TELLING), bool(near & HARMLESS), glued)
-    return (2 if valid else 1) + 3 * listed + 9 * (1 if glued else 2), sum(t << i for i, t in enumerate(traits))
+    known = 2 if span in PLACES or not FIRST_NAMES.isdisjoint(span.split(" ")) else 0
+    pattern = 0 if valid is None else 2 if valid else 1
+    return pattern + 3 * listed + 9 * (1 if glued else 2) + 27 * known, sum(t << i for i, t in enumerate(traits))
 
 
 def candidates(text: str) -> list[dict]:
@@ -97,6 +121,7 @@ def candidates(text: str) -> list[dict]:
             more.append((start, KINDS.index("number"), end, False))
     for kind, pattern in UNCERTAIN.items():
         more += [(m.start(m.lastindex), KINDS.index(kind), m.end(m.lastindex), True) for m in pattern.finditer(text)]
+    more += [(*name, None) for name in listed_names(text)]
     if more:
         taken = bytearray(len(text))
         for start, _, end, _ in found:
@@ -141,7 +166,7 @@ def span_classifier(found: DataFrame) -> list[int]:
     if table.empty:
         return []
     kind, traits, count = (table[c].to_numpy() for c in ("kind", "traits", "count"))
-    likely = trusted_votes(table["votes"].to_numpy()[:, None] // 3 ** np.arange(3) % 3, count)
+    likely = trusted_votes(table["votes"].to_numpy()[:, None] // 3 ** np.arange(4) % 3, count)
     x = features(kind, traits)
     weights = np.zeros(x.shape[1])
     for _ in range(25):

@@ -117,6 +117,16 @@ def test_labelers_that_agree_are_trusted_and_credentials_are_hidden(spark):
     assert hidden[0] == 'login with token = "<CREDENTIAL>" now, mail <EMAIL>' and hidden[-1] == "version 12"
 
 
+def test_listed_names_are_found_without_a_title(spark):
+    # Made-up persons.
+    texts = [f"Yesterday Maria Lopez met Peter in New York, {i} days late." for i in range(30)]
+    spans = personal_data.candidates(texts[0])
+    assert [(personal_data.KINDS[s["kind"]], texts[0][s["start"]:s["end"]]) for s in spans] == [
+        ("name", "Maria Lopez"), ("name", "Peter"), ("place", "New York")]
+    hidden = personal_data.without_personal_data(documents(spark, texts)).orderBy("doc_id").first().text
+    assert hidden == "Yesterday <NAME> met <NAME> in <PLACE>, 0 days late."
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd):
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
     texts = {r.doc_id: r.text or "" for r in odd.collect()}
