@@ -22,6 +22,8 @@ from riskbook.llm.chunks import ChunkIds, id_lists, texts_of, with_end
 from riskbook.llm.common import read_table
 
 SPACE = "▁"
+#: What an unknown piece decodes to.
+UNKNOWN = " ⁇ ".encode()
 #: Longer words would need very many rounds and are merged one pair at a time instead.
 LONG_WORD = 200
 NONE = np.iinfo(np.int32).max
@@ -60,7 +62,7 @@ class PieceModel:
         inner = [p for p in ids if "\n" in p or re.search(f"[^{SPACE}]{SPACE}", p)]
         self.chunk = re.compile(f"(?s:.+)" if inner else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
         self.text = [b"" if special[i] else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        self.text[sp.unk_id()] = " ⁇ ".encode()
+        self.text[sp.unk_id()] = UNKNOWN
         for byte, i in enumerate(self.byte_ids):
             self.text[i] = bytes([byte])
         self.chunk_ids = ChunkIds(self.encode_words)
