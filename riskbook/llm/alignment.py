@@ -96,14 +96,15 @@ class Aligner:
 
     def learn(self, parts: list[str]) -> None:
         """Encode and align new parts, all at once."""
-        n, (a, a_at) = len(parts), self.encoder.encode(parts)
+        n, (a, a_sizes) = len(parts), self.encoder.encode_chunks(parts)
+        a_at = np.concatenate([[0], np.cumsum(a_sizes)])
         b, b_sizes = self.model.encode_words([x.replace(" ", pieces.SPACE) for x in parts])
         b_at = np.concatenate([[0], np.cumsum(b_sizes)])
         spelled = [[b"".join(map(labels.__getitem__, ids[i:j])) for i, j in zip(at[:-1], at[1:])]
                    for labels, ids, at in ((self.labels[0], a.tolist(), a_at.tolist()), (self.labels[1], b.tolist(), b_at.tolist()))]
         exact = np.array([x.encode() == y == z for x, y, z in zip(parts, *spelled)], bool)
-        a, b = a[np.repeat(exact, np.diff(a_at))], b[np.repeat(exact, b_sizes)]
-        n_a, n_b = np.diff(a_at) * exact, b_sizes * exact
+        a, b = a[np.repeat(exact, a_sizes)], b[np.repeat(exact, b_sizes)]
+        n_a, n_b = a_sizes * exact, b_sizes * exact
         a_group, b_group = token_groups(self.sizes[0][a], self.sizes[1][b])
         groups = int(a_group[-1]) + 1 if len(a) else 0
         part_of = np.zeros(groups, np.int64)
