@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskbook.operators.books import quote_ident
@@ -89,75 +90,75 @@ def _impurity(n, n1):
     return F.when(n > 0, n - (n1 * n1 + n0 * n0) / n).otherwise(F.lit(0.0))
 
 
-def tree_bins(df: DataFrame, x: str, y: str, n_leaves: int = 4) -> DataFrame:
-    """Bins of ``x`` from a one-feature Gini tree grown best-first to ``n_leaves`` leaves.
+_TREE_SCHEMA = "FEATURE string, BIN int, MIN_VALUE double, MAX_VALUE double, UPPER_BOUND double, EVENT_RATE double, VOLUME long"
+
+
+@dataclass
+class _Leaf:
+    """Values above ``low`` up to ``high`` with ``n`` rows and ``n1`` events, after ``before`` rows and ``before1`` events."""
+
+    low: float
+    high: float
+    n: int
+    n1: int
+    before: int = 0
+    before1: int = 0
+
 
-    Counts per distinct value and their exact running totals stay distributed; each round
-    finds the best split of every leaf in one aggregate and brings only the winner (one
-    row) to the driver.  Gain ties go to the lower threshold; pure leaves are never split.
-    Returns (BIN, MIN_VALUE, MAX_VALUE, UPPER_BOUND, EVENT_RATE, VOLUME) in x order.
+def tree_bins_of(df: DataFrame, columns: Sequence[str], y: str, n_leaves: int = 4) -> DataFrame:
+    """Bins of every column from a one-feature Gini tree each, grown best-first to ``n_leaves`` leaves.
+
+    All trees grow together: counts per distinct value and their exact running totals are made once in long form, and
+    each round finds the next split of every tree in one aggregate.  Only the splits, a row per column, come
+    to the driver.  Gain ties go to the lower threshold; pure leaves are never split.
+    Returns (FEATURE, BIN, MIN_VALUE, MAX_VALUE, UPPER_BOUND, EVENT_RATE, VOLUME); a column without values has no bins.
     """
     spark = df.sparkSession
-    counts = (df.where(F.col(x).isNotNull())
-              .groupBy(F.col(x).cast("double").alias("x"))
-              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(y).cast("long")).alias("n1")))
-    cum = running_sums(counts, [], ["x"], ["n", "n1"]).persist()
+    counts = melt(df, [y], columns, value="x").where(F.col("x").isNotNull()).groupBy("FEATURE", "x").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col(y).cast("long")).alias("n1"))
+    cum = running_sums(counts, ["FEATURE"], ["x"], ["n", "n1"]).persist()
     try:
-        total = cum.agg(F.sum("n").alias("n"), F.sum("n1").alias("n1"), F.min("x").alias("lo"),
-                        F.max("x").alias("hi")).collect()[0]
-        if not total["n"]:
-            return spark.createDataFrame([], _TREE_SCHEMA)
-        leaves = [dict(lo=total["lo"], hi=total["hi"], n=total["n"], n1=total["n1"], bn=0, bn1=0)]
-        while len(leaves) < n_leaves:
-            best = _best_split(cum, leaves)
-            if best is None:
+        totals = cum.groupBy("FEATURE").agg(F.sum("n").alias("n"), F.sum("n1").alias("n1"), F.max("x").alias("high")).collect()
+        trees = {r["FEATURE"]: [_Leaf(-math.inf, r["high"], r["n"], r["n1"])] for r in totals}
+        for _ in range(n_leaves - 1):
+            splits = _best_splits(cum, trees)
+            for feature, s in splits.items():
+                leaf = trees[feature][s["leaf"]]
+                trees[feature][s["leaf"]:s["leaf"] + 1] = [
+                    _Leaf(leaf.low, s["x"], s["ln"], s["ln1"], leaf.before, leaf.before1),
+                    _Leaf(s["x"], leaf.high, leaf.n - s["ln"], leaf.n1 - s["ln1"], leaf.before + s["ln"], leaf.before1 + s["ln1"])]
+            if not splits:
                 break
-            i, at, left_n, left_n1 = best
-            leaf = leaves[i]
-            nxt = cum.where((F.col("x") > F.lit(at)) & (F.col("x") <= F.lit(leaf["hi"]))).agg(F.min("x")).collect()[0][0]
-            left = dict(lo=leaf["lo"], hi=at, n=left_n, n1=left_n1, bn=leaf["bn"], bn1=leaf["bn1"])
-            right = dict(lo=nxt, hi=leaf["hi"], n=leaf["n"] - left_n, n1=leaf["n1"] - left_n1,
-                         bn=leaf["bn"] + left_n, bn1=leaf["bn1"] + left_n1)
-            leaves[i:i + 1] = [left, right]
+        leaves = [(feature, i, leaf.low, leaf.high, leaf.n1 / leaf.n, leaf.n) for feature, tree in trees.items() for i, leaf in enumerate(tree)]
+        table = F.broadcast(spark.createDataFrame(leaves, "FEATURE string, BIN int, low double, high double, rate double, volume long"))
+        inside = (cum["FEATURE"] == table["FEATURE"]) & (F.col("x") > F.col("low")) & (F.col("x") <= F.col("high"))
+        lowest = cum.join(table, inside).groupBy(table["FEATURE"], "BIN").agg(F.min("x").alias("x")).collect()
     finally:
         cum.unpersist()
-    rows = []
-    for b, leaf in enumerate(leaves):
-        upper = math.inf if b == len(leaves) - 1 else leaf["hi"]
-        rows.append((b, leaf["lo"], leaf["hi"], upper, leaf["n1"] / leaf["n"], leaf["n"]))
-    return spark.createDataFrame(rows, _TREE_SCHEMA)
-
-
-_TREE_SCHEMA = "BIN int, MIN_VALUE double, MAX_VALUE double, UPPER_BOUND double, EVENT_RATE double, VOLUME long"
-
-
-def _best_split(cum: DataFrame, leaves: list[dict]):
-    """Best (leaf index, split value, left n, left n1) over all impure leaves, or None."""
-    candidates = [(i, lf) for i, lf in enumerate(leaves) if 0 < lf["n1"] < lf["n"] and lf["lo"] < lf["hi"]]
-    if not candidates:
-        return None
-    x = F.col("x")
-    leaf_id = F.lit(None).cast("int")
-    for i, lf in reversed(candidates):
-        leaf_id = F.when((x >= F.lit(lf["lo"])) & (x < F.lit(lf["hi"])), F.lit(i)).otherwise(leaf_id)
-
-    def pick(key):
-        expr = F.lit(None).cast("double")
-        for i, lf in candidates:
-            expr = F.when(F.col("leaf") == i, F.lit(float(lf[key]))).otherwise(expr)
-        return expr
-
-    scored = cum.select("x", "cum_n", "cum_n1", leaf_id.alias("leaf")).where(F.col("leaf").isNotNull())
-    left_n = F.col("cum_n") - pick("bn")
-    left_n1 = F.col("cum_n1") - pick("bn1")
-    parent_n, parent_n1 = pick("n"), pick("n1")
-    gain = _impurity(parent_n, parent_n1) - _impurity(left_n, left_n1) - _impurity(parent_n - left_n, parent_n1 - left_n1)
-    best = scored.select(F.struct(F.round(gain, 9).alias("g"), (-x).alias("neg_x"), F.col("leaf"), x.alias("x"),
-                                  left_n.cast("long").alias("ln"), left_n1.cast("long").alias("ln1")).alias("s")
-                         ).agg(F.max("s").alias("s")).collect()[0]["s"]
-    if best is None:
-        return None
-    return best["leaf"], best["x"], best["ln"], best["ln1"]
+    first = {(r["FEATURE"], r["BIN"]): r["x"] for r in lowest}
+    return spark.createDataFrame([(f, i, first[f, i], high, math.inf if i == len(trees[f]) - 1 else high, rate, n)
+                                  for f, i, _, high, rate, n in leaves], _TREE_SCHEMA)
+
+
+def _best_splits(cum: DataFrame, trees: dict[str, list[_Leaf]]) -> dict[str, Row]:
+    """The best split of each tree that has one: leaf, value, and the rows and events left of it."""
+    open_leaves = [(f, i, *astuple(leaf)) for f, tree in trees.items() for i, leaf in enumerate(tree) if 0 < leaf.n1 < leaf.n]
+    if not open_leaves:
+        return {}
+    leaves = F.broadcast(cum.sparkSession.createDataFrame(
+        open_leaves, "f string, leaf int, low double, high double, rows long, events long, before long, before1 long"))
+    inside = (F.col("FEATURE") == F.col("f")) & (F.col("x") > F.col("low")) & (F.col("x") < F.col("high"))
+    left_n, left_n1 = F.col("cum_n") - F.col("before"), F.col("cum_n1") - F.col("before1")
+    rows, events = F.col("rows"), F.col("events")
+    gain = _impurity(rows, events) - _impurity(left_n, left_n1) - _impurity(rows - left_n, events - left_n1)
+    best = F.max(F.struct(F.round(gain, 9).alias("g"), (-F.col("x")).alias("neg_x"), "leaf", "x", left_n.cast("long").alias("ln"),
+                          left_n1.cast("long").alias("ln1")))
+    return {r["FEATURE"]: r["s"] for r in cum.join(leaves, inside).groupBy("FEATURE").agg(best.alias("s")).collect()}
+
+
+def tree_bins(df: DataFrame, x: str, y: str, n_leaves: int = 4) -> DataFrame:
+    """The bins of one column; see :func:`tree_bins_of`."""
+    return tree_bins_of(df, [x], y, n_leaves).drop("FEATURE")
 
 
 def apply_tree_bins(df: DataFrame, x: str, bin_table: DataFrame, key: str, prefix: str = "TFT_") -> DataFrame:

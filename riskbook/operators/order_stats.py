@@ -2,12 +2,11 @@
 
 A window ordered over a whole table (or a whole feature) runs in a single task.  Instead:
 
-1. approximate range boundaries per group come from ``percentile_approx`` (bounded memory);
-2. every row gets the range bucket of its ordering key, so equal keys share a bucket;
-3. running sums are computed within each (group, bucket) partition in parallel;
-4. a small table of bucket totals, summed in bucket order, gives each bucket's offset.
+1. rows are partitioned by ranges of their group and ordering keys, as many as the data need;
+2. running sums are computed within each part of a group in parallel;
+3. a small table of the parts' totals, summed in order, gives each part's offset.
 
-The boundaries only balance the work: the result is exact whatever they are.  Exact
+The ranges only balance the work: the result is exact whatever they are.  Exact
 quantiles (linear interpolation between order statistics, position ``p * (n - 1)``) are
 then a lookup of two ranks in the running counts of the distinct values.
 """
@@ -45,32 +44,20 @@ def with_group_totals(df: DataFrame, by: Sequence[str], *aggs: Column) -> DataFr
     return df.join(df.groupBy(*by).agg(*aggs), by)
 
 
-def string_order_key(c: Column, width: int = 6) -> Column:
-    """A number that never decreases along the binary (code-point) order of strings: the first
-    ``width`` UTF-8 bytes, zero-padded, read as an integer.  Used to range-bucket strings."""
-    hexed = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, width)), 2 * width, "0")
-    return F.conv(hexed, 16, 10).cast("double")
-
-
 def running_sums(df: DataFrame, by: Sequence[str], order_cols: Sequence[str], sum_cols: Sequence[str],
-                 n_buckets: int = 64, accuracy: int = 10000, prefix: str = "cum_", bucket: Column | None = None) -> DataFrame:
+                 prefix: str = "cum_", bucket: Column | None = None) -> DataFrame:
     """Add inclusive running sums ``prefix + c`` of ``sum_cols`` in ``order_cols`` order within ``by``.
 
-    The first ordering column must be numeric; it drives the range buckets, unless ``bucket`` gives
-    a number that never decreases along the order.  Ties in the full ordering are summed in an
-    arbitrary order, so callers aggregate to distinct keys first.  Groups are classes, splits or
-    features: their bounds and bucket totals are few rows, which go to every task.
+    Ordering columns can have any type that sorts.  ``bucket`` can give a number that never decreases along the order
+    and cuts it into parts of a good size; otherwise Spark finds ranges.  Ties in the full ordering are summed in
+    an arbitrary order, so callers aggregate to distinct keys first.  Groups are classes, splits or features: their
+    parts' totals are few rows, which go to every task.
     """
     by = list(by)
     if bucket is None:
-        key = F.col(order_cols[0]).cast("double")
-        bounds = F.percentile_approx(key, [i / n_buckets for i in range(1, n_buckets)], accuracy).alias("_bounds")
-        if by:
-            df_bounds = df.join(F.broadcast(df.groupBy(*by).agg(bounds)), by)
-        else:
-            edges = df.agg(bounds).first()[0] or []
-            df_bounds = df.withColumn("_bounds", F.array(*map(F.lit, edges)).cast("array<double>"))
-        keyed = df_bounds.withColumn("_bucket", F.size(F.filter("_bounds", lambda e: e < key))).drop("_bounds")
+        from riskbook.session import store_dir
+        store_dir(df.sparkSession)  # the parts are written once, to the shared checkpoint folder
+        keyed = df.repartitionByRange(*by, *order_cols).withColumn("_bucket", F.spark_partition_id()).checkpoint()
     else:
         keyed = df.withColumn("_bucket", bucket)
     w = (Window.partitionBy(*by, "_bucket").orderBy(*order_cols)
@@ -90,8 +77,7 @@ def _as_fraction(p) -> Fraction:
     return Fraction(p).limit_denominator(10**6)
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value_col: str, probs: Sequence,
-                    n_buckets: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: Sequence[str], value_col: str, probs: Sequence) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, linearly interpolated between order statistics.
 
     ``probs`` are floats or ``(numerator, denominator)`` pairs; ranks are computed with integer
@@ -106,8 +92,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value_col: str, probs: Seq
     from riskbook.session import store_dir
     store_dir(df.sparkSession)
     counts = counts.checkpoint()
-    n_buckets = n_buckets or max(64, counts.count() // BUCKET_ROWS)
-    ranked = running_sums(counts, by, [value_col], ["_n"], n_buckets=n_buckets)
+    ranked = running_sums(counts, by, [value_col], ["_n"])
     if by:
         ranked = ranked.join(F.broadcast(counts.groupBy(*by).agg(F.sum("_n").alias("_total"))), by)
     else:

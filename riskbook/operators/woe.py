@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskbook.functions.columns import round_half_up
 from riskbook.operators.binning import bin_sql, inner_of, quantile_edges
 from riskbook.operators.books import quote_ident, sql_literal
-from riskbook.operators.order_stats import melt, running_sums, string_order_key, with_group_totals
+from riskbook.operators.order_stats import melt, running_sums, with_group_totals
 
 EPS = 1e-6
 
@@ -120,10 +120,8 @@ def _value_counts(df: DataFrame, target: str, numeric: Sequence[str], strings: S
     if strings:
         sl = melt(df, [target], strings, "FEATURE", "S", cast="string").where(F.col("S").isNotNull())
         sc = sl.groupBy("FEATURE", "S").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(target).cast("long")).alias("ev"))
-        # Code-point rank of each distinct value: exact running counts over range buckets of a
-        # monotone numeric prefix key, so one feature's values never gather in one task.
-        keyed = sc.withColumn("_k", string_order_key(F.col("S"))).withColumn("_one", F.lit(1))
-        ranked = running_sums(keyed, ["FEATURE"], ["_k", "S"], ["_one"])
+        # Code-point rank of each distinct value: a running count in the order of the strings.
+        ranked = running_sums(sc.withColumn("_one", F.lit(1)), ["FEATURE"], ["S"], ["_one"])
         parts.append(ranked.select("FEATURE", F.col("cum__one").cast("double").alias("X"), "n", "ev"))
     out = parts[0]
     for p in parts[1:]:

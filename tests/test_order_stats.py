@@ -27,7 +27,15 @@ def test_running_sums_are_exact_and_independent_of_partitioning(spark):
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 2000), "k": rng.permutation(2000).astype(float),
                         "x": rng.integers(0, 5, 2000)})
     for parts in (1, 9):
-        out = running_sums(spark.createDataFrame(pdf).repartition(parts), ["g"], ["k"], ["x"], n_buckets=8).toPandas()
+        out = running_sums(spark.createDataFrame(pdf).repartition(parts), ["g"], ["k"], ["x"]).toPandas()
         for g, grp in out.groupby("g"):
             grp = grp.sort_values("k")
             assert (grp.cum_x.values == np.cumsum(grp.x.values)).all()
+
+
+def test_running_sums_follow_the_order_of_strings(spark):
+    # Made-up names that share their first letters.
+    names = [f"XNA group {i:03d}" for i in range(300)]
+    df = spark.createDataFrame([(n, 1) for n in names], "k string, x int").repartition(7)
+    out = running_sums(df, [], ["k"], ["x"]).collect()
+    assert {r["k"]: r["cum_x"] for r in out} == {n: i + 1 for i, n in enumerate(names)}
