@@ -1,5 +1,5 @@
 """Model fitting on Spark MLlib: logistic regression with Wald statistics, tree models,
-importance-based selection, permutation importance and a seeded random parameter search.
+importance-based selection, permutation importance and a seeded parameter search.
 
 Features travel as named double columns together with the id and the label; a
 ``VectorAssembler`` packs them just before a fit.  Only model-sized results (coefficients,
@@ -12,7 +12,7 @@ import math
 import random
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
@@ -94,11 +94,15 @@ def logistic_terms(df: DataFrame, label: str, features: Sequence[str], intercept
 
 
 def significance_refit(df: DataFrame, label: str, features: Sequence[str], p_max: float = 0.05, k: int = 23,
-                       intercept_name: str = "const") -> DataFrame:
-    """Fit, keep terms with p <= p_max (intercept excluded), at most the k largest Wald, refit once."""
+                       intercept_name: str = "const", at_least: int = 0) -> DataFrame:
+    """Fit, keep terms with p <= p_max (intercept excluded), at most the k largest Wald, refit once.
+
+    ``at_least`` terms are kept, the strongest, even if they are not significant.
+    """
     first = logistic_terms(df, label, features, intercept_name).collect()
-    kept = [r for r in first if r["FEATURE"] != intercept_name and r["P_VALUE"] is not None and r["P_VALUE"] <= p_max]
-    kept = sorted(kept, key=lambda r: (-r["WALD"], r["FEATURE"]))[:k]
+    ranked = sorted((r for r in first if r["FEATURE"] != intercept_name and r["P_VALUE"] is not None),
+                    key=lambda r: (-r["WALD"], r["FEATURE"]))
+    kept = [r for i, r in enumerate(ranked) if r["P_VALUE"] <= p_max or i < at_least][:k]
     chosen = [c for c in features if c in {r["FEATURE"] for r in kept}]
     if not chosen:
         raise ValueError("no term is significant; nothing to refit")
@@ -248,53 +252,66 @@ class SearchSpace:
 
 
 @dataclass
-class SearchResult:
-    best: dict | None = None
-    best_auc: float = float("-inf")
-    trials: list = field(default_factory=list)
+class Trial:
+    """Parameters with their mean held-out AUC in the last round that they took part in."""
 
+    number: int
+    params: dict
+    round: int = 0
+    auc: float = float("-inf")
 
-def cv_auc(df: DataFrame, label: str, features: Sequence[str], fold_col: str, params: dict) -> float:
-    """Mean fold AUC: each fold is scored by a model fitted on the other folds."""
-    params = dict(params)
-    weight = params.pop("positive_weight", None)
-    folds = sorted(r[0] for r in df.select(fold_col).distinct().collect())
 
-    def held_out_scores(f) -> DataFrame:
-        model = fit_classifier(df.where(F.col(fold_col) != f), label, features, "gradient_boosting",
-                               positive_weight=weight, **params)
-        return score_with(model, df.where(F.col(fold_col) == f), features)
-
-    with ThreadPool(max(1, len(folds))) as pool:  # the folds' fits are independent Spark jobs
-        scored = reduce(DataFrame.unionByName, pool.map(held_out_scores, folds))
-    aucs = metrics.auc_ks(scored, label, "P_EVENT", [fold_col]).select("AUC").collect()
-    vals = [r["AUC"] for r in aucs if r["AUC"] is not None]
-    return sum(vals) / len(vals) if vals else float("nan")
-
-
-def random_search(df: DataFrame, label: str, features: Sequence[str], fold_col: str, trials: int = 50,
-                  time_budget: float = 800.0, patience: int = 10, seed: int = 42,
-                  space: SearchSpace | None = None) -> SearchResult:
-    """Seeded random search maximising mean fold AUC, within ``trials`` and ``time_budget``
-    seconds, stopping after ``patience`` trials without improvement (reset on improvement)."""
-    space = space or SearchSpace()
-    rng = random.Random(seed)
-    result = SearchResult()
-    start, stale = time.monotonic(), 0
-    df = df.persist()
-    try:
-        for t in range(trials):
-            if time.monotonic() - start > time_budget:
-                break
-            params = space.draw(rng)
-            auc = cv_auc(df, label, features, fold_col, params)
-            result.trials.append((t, auc, params))
-            if auc > result.best_auc:
-                result.best, result.best_auc, stale = params, auc, 0
-            else:
-                stale += 1
-                if stale >= patience:
-                    break
-    finally:
-        df.unpersist()
-    return result
+#: Share of a trial's trees, and number of folds held out in turn, in each round; None means all folds.
+ROUNDS = ((1 / 8, 1), (1 / 4, 2), (1.0, None))
+#: One in so many trials goes on to the next round.
+KEPT = 4
+#: Models that are fitted at the same time.
+TOGETHER = 8
+
+
+def held_out_aucs(df: DataFrame, label: str, features: Sequence[str], fold_col: str, folds: Sequence[int], trials: Sequence[Trial],
+                  trees: float) -> dict[int, float]:
+    """Mean AUC of each trial with a share of its trees: every given fold is scored by a model fitted on the other folds."""
+
+    def scores(job: tuple[Trial, int]) -> DataFrame:
+        trial, fold = job
+        params = trial.params | {"maxIter": max(2, round(trial.params["maxIter"] * trees))}
+        model = fit_classifier(df.where(F.col(fold_col) != fold), label, features, "gradient_boosting", **params)
+        held_out = score_with(model, df.where(F.col(fold_col) == fold), features)
+        return held_out.select(F.lit(trial.number).alias("TRIAL"), F.lit(fold).alias("FOLD"), label, "P_EVENT")
+
+    with ThreadPool(TOGETHER) as pool:  # the fits are independent Spark jobs
+        scored = reduce(DataFrame.unionByName, pool.map(scores, [(t, f) for t in trials for f in folds], chunksize=1))
+    aucs = metrics.auc_ks(scored, label, "P_EVENT", ["TRIAL", "FOLD"]).groupBy("TRIAL").agg(F.avg("AUC").alias("AUC"))
+    return {r["TRIAL"]: r["AUC"] for r in aucs.collect() if r["AUC"] is not None}
+
+
+def halving_search(df: DataFrame, label: str, features: Sequence[str], fold_col: str, trials: int = 50, time_budget: float = 800.0,
+                   patience: int = 10, seed: int = 42, space: SearchSpace | None = None) -> list[Trial]:
+    """Seeded random search of boosted-tree parameters for the best held-out AUC, best trial first.
+
+    All trials start with few trees and one held-out fold.  Only the best of each round go on to more trees and folds, and
+    the last round takes all of both.  No more trials are drawn after ``trials``, or after ``patience`` of them
+    without a better one; no round or draw starts after ``time_budget`` seconds.
+    """
+    rng, space, start = random.Random(seed), space or SearchSpace(), time.monotonic()
+    folds = sorted(r[0] for r in df.select(fold_col).distinct().collect())
+    drawn: list[Trial] = []
+    best, stale = float("-inf"), 0
+    while len(drawn) < trials and stale < patience and (not drawn or time.monotonic() - start < time_budget):
+        new = [Trial(len(drawn) + i, space.draw(rng)) for i in range(min(TOGETHER, trials - len(drawn)))]
+        aucs = held_out_aucs(df, label, features, fold_col, folds[:ROUNDS[0][1]], new, ROUNDS[0][0])
+        for trial in new:
+            trial.auc = aucs.get(trial.number, trial.auc)
+            best, stale = (trial.auc, 0) if trial.auc > best else (best, stale + 1)
+        drawn += new
+    order = sorted(drawn, key=lambda t: (-t.auc, t.number))
+    for number, (trees, held_out) in enumerate(ROUNDS[1:], 1):
+        if time.monotonic() - start > time_budget:
+            break
+        going = order[:math.ceil(len(drawn) / KEPT ** number)]
+        aucs = held_out_aucs(df, label, features, fold_col, folds[:held_out], going, trees)
+        for trial in going:
+            trial.round, trial.auc = number, aucs.get(trial.number, float("-inf"))
+        order = sorted(drawn, key=lambda t: (-t.round, -t.auc, t.number))
+    return order

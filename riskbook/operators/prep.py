@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -24,6 +25,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskbook.operators.books import quote_ident
 from riskbook.operators.order_stats import exact_quantiles, melt
@@ -53,7 +55,7 @@ class ColumnTransformModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     Steps: ``fill`` (sentinel to NULL, then a fill value), ``scale`` ((x - center) / scale),
     ``onehot`` (0/1 column per level), ``lookup`` (value to number by a join with ``encodings``,
     with a default), ``ordinal`` (position in a given order; unknown values fail the job),
-    ``bins`` (number of inner edges below x), ``cast`` and ``logit`` (the class probabilities of
+    ``bins`` (number of inner edges below x), ``cast``, ``drop`` and ``logit`` (the class probabilities of
     a logistic model, as a vector).
 
     ``encodings`` has the columns ENCODER, FEATURE, VALUE and ENCODED.
@@ -117,6 +119,8 @@ def _lit_double(v):
 
 
 def _apply_step(step: dict, cols: dict[str, Column]) -> list[tuple[str, Column]]:
+    if step["op"] == "drop":
+        return []
     if step["op"] == "logit":
         z = sum((_lit_double(b) * cols[c] for c, b in step["weights"].items()), _lit_double(step["intercept"]))
         p = 1 / (1 + F.exp(-z))
@@ -139,8 +143,7 @@ def _apply_step(step: dict, cols: dict[str, Column]) -> list[tuple[str, Column]]
     if op == "cast":
         return [(out, x.cast(step["type"]))]
     if op == "onehot":
-        prefix = step.get("prefix", c)
-        return [(f"{prefix}_{lv}", F.coalesce((x == F.lit(lv)).cast("int"), F.lit(0))) for lv in step["levels"]]
+        return [(name, F.coalesce((x == F.lit(lv)).cast("int"), F.lit(0))) for name, lv in zip(level_names(step), step["levels"])]
     if op == "ordinal":
         order = F.array(*[F.lit(v) for v in step["order"]])
         pos = F.array_position(order, x).cast("int") - 1
@@ -154,6 +157,11 @@ def _apply_step(step: dict, cols: dict[str, Column]) -> list[tuple[str, Column]]
     raise ValueError(f"unknown step {op}")
 
 
+def level_names(step: dict) -> list[str]:
+    """Output columns of a ``onehot`` step."""
+    return step.get("names") or [f"{step['col']}_{level}" for level in step["levels"]]
+
+
 def steps_model(steps: list[dict], encodings: DataFrame | None = None) -> ColumnTransformModel:
     model = ColumnTransformModel(steps=json.dumps(steps))
     model.encodings = encodings
@@ -166,6 +174,22 @@ def _clean(v):
     return v
 
 
+# ---- columns --------------------------------------------------------------------------------
+
+def drop_columns(names: Sequence[str]) -> ColumnTransformModel:
+    """Leaves out the named columns, and doesn't mind if one is missing."""
+    return steps_model([{"op": "drop", "drop": list(names)}])
+
+
+def normalise_types(df: DataFrame) -> DataFrame:
+    """Bring every integer column of up to 32 bits to ``int``; all other columns, and their order, stay.
+
+    Tables stored with different integer types can then be stacked, joined and scored alike.
+    """
+    return df.select(*[F.col(quote_ident(f.name)).cast("int").alias(f.name) if isinstance(f.dataType, (T.ByteType, T.ShortType))
+                       else F.col(quote_ident(f.name)) for f in df.schema.fields])
+
+
 # ---- imputation ------------------------------------------------------------------------------
 
 def fit_mean_imputer(df: DataFrame, columns: Sequence[str], sentinels: dict[str, Sequence[float]] | None = None
@@ -217,14 +241,22 @@ def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     return {c: sorted(v) for c, v in out.items()}
 
 
-def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = False, keep_input: bool = True
-                ) -> ColumnTransformModel:
-    """One 0/1 column ``{col}_{level}`` per training level; unseen values and NULL give zeros."""
+def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = False, keep_input: bool = True,
+                plain_names: bool = False) -> ColumnTransformModel:
+    """One 0/1 column ``{col}_{level}`` per training level; unseen values and NULL give zeros.
+
+    With ``plain_names`` other characters than letters, digits and ``_`` become ``_`` in the new names, and names that are then
+    equal but for their case get a number, so that MLlib can use them whatever the levels hold.
+    """
     levels = fit_levels(df, columns)
     steps = []
     for c in columns:
         lv = levels[c][1:] if drop_first else levels[c]
         step = {"op": "onehot", "col": c, "levels": lv}
+        if plain_names:
+            plain = [re.sub(r"\W", "_", f"{c}_{level}") for level in lv]
+            lower = [name.lower() for name in plain]
+            step["names"] = [name if lower.count(low) == 1 else f"{name}_{i}" for i, (name, low) in enumerate(zip(plain, lower))]
         if not keep_input:
             step["drop"] = [c]
         steps.append(step)

@@ -9,28 +9,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.functions.columns import round_half_up
-from riskbook.operators.binning import bin_sql, inner_of, quantile_edges
+from riskbook.operators.binning import bin_sql, equal_width_inner, inner_of, min_max, quantile_edges
 from riskbook.operators.books import quote_ident, sql_literal
 from riskbook.operators.order_stats import melt, running_sums, with_group_totals
+from riskbook.operators.selection import numeric_columns, string_columns
 
 EPS = 1e-6
 
 
+def feature_bins(df: DataFrame, edges: dict[str, Sequence[float]], strings: Sequence[str], *ids: Column) -> DataFrame:
+    """(ids, FEATURE, BIN STRING) for every feature value: numbers by their inner edges, strings as they are, NULL as NULL."""
+    parts = []
+    for c, inner in edges.items():
+        parts.append(f"{sql_literal(c)}, CAST({bin_sql('CAST(' + quote_ident(c) + ' AS DOUBLE)', inner)} AS STRING)")
+    for c in strings:
+        parts.append(f"{sql_literal(c)}, CAST({quote_ident(c)} AS STRING)")
+    return df.select(*ids, F.expr(f"stack({len(parts)}, {', '.join(parts)}) AS (FEATURE, BIN)"))
+
+
 def binned_long(df: DataFrame, target: str, numeric: Sequence[str], strings: Sequence[str],
                 bins: int = 10) -> DataFrame:
     """(FEATURE, BIN STRING, y) for every non-NULL feature value."""
     edges = {c: inner_of(e) for c, e in quantile_edges(df, numeric, bins).items()} if numeric else {}
-    parts = []
-    for c in numeric:
-        parts.append(f"{sql_literal(c)}, CAST({bin_sql('CAST(' + quote_ident(c) + ' AS DOUBLE)', edges[c])} AS STRING)")
-    for c in strings:
-        parts.append(f"{sql_literal(c)}, CAST({quote_ident(c)} AS STRING)")
-    stacked = df.select(F.col(target).alias("_y"), F.expr(f"stack({len(parts)}, {', '.join(parts)}) AS (FEATURE, BIN)"))
-    return stacked.where(F.col("BIN").isNotNull())
+    return feature_bins(df, edges, strings, F.col(target).alias("_y")).where(F.col("BIN").isNotNull())
 
 
 def bin_counts(long: DataFrame) -> DataFrame:
@@ -54,6 +59,25 @@ def woe_table(df: DataFrame, target: str, numeric: Sequence[str], strings: Seque
                     woe.alias("WOE"), ((p1 - p0) * woe).alias("IV_PART"))
 
 
+def distribution_shift(train: DataFrame, new: DataFrame, exclude: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """(FEATURE, PSI, NULL_SHARE_TRAIN, NULL_SHARE_TEST) of every feature that both tables have.
+
+    Numbers fall into quantile bins of the training table, strings and NULLs are bins of their own, so values that only one
+    table has count too.  PSI is 0 when all bins hold equal shares.
+    """
+    numeric = [c for c in numeric_columns(train, exclude) if c in numeric_columns(new)]
+    strings = [c for c in string_columns(train, exclude) if c in string_columns(new)]
+    edges = {c: inner_of(e) for c, e in quantile_edges(train, numeric, bins).items()}
+    both = [feature_bins(df, edges, strings, F.lit(side).alias("side")) for df, side in ((train, 0), (new, 1))]
+    counts = both[0].unionAll(both[1]).groupBy("FEATURE", "BIN").agg(*[F.count_if(F.col("side") == i).alias(f"n{i}") for i in (0, 1)])
+    counts = with_group_totals(counts, ["FEATURE"], F.sum("n0").alias("rows0"), F.sum("n1").alias("rows1"))
+    share = [F.coalesce(F.try_divide(F.col(f"n{i}").cast("double"), F.col(f"rows{i}")), F.lit(0.0)) for i in (0, 1)]
+    a, b = (F.when(x == 0, F.lit(EPS)).otherwise(x) for x in share)
+    missing = [F.coalesce(F.max(F.when(F.col("BIN").isNull(), x)), F.lit(0.0)) for x in share]
+    return counts.groupBy("FEATURE").agg(F.sum((b - a) * F.log(b / a)).alias("PSI"), missing[0].alias("NULL_SHARE_TRAIN"),
+                                         missing[1].alias("NULL_SHARE_TEST"))
+
+
 def iv_power(iv) -> F.Column:
     return (F.when(iv < 0.02, "useless").when(iv < 0.1, "weak").when(iv < 0.3, "moderate").otherwise("strong"))
 
@@ -95,8 +119,28 @@ def iv_by_label(df: DataFrame, category: str, target: str, count_col: str,
     base = df.where(F.col(category).isNotNull()).groupBy(F.col(category).alias("CATEGORY")).agg(
         F.count(F.when((label == yes) & counted, 1)).alias("SIM"),
         F.count(F.when((label == no) & counted, 1)).alias("NAO"))
-    t = with_group_totals(base, [], F.sum("SIM").alias("_ts"), F.sum("NAO").alias("_tn"))
-    t = t.select("CATEGORY", "SIM", "NAO",
+    return _label_pivot(base, ["CATEGORY"], [])
+
+
+def iv_by_label_binned(df: DataFrame, columns: Sequence[str], target: str, bins: int = 10) -> DataFrame:
+    """The pivot of :func:`iv_by_label` for numbers in equal-width bins, each column with its own totals.
+
+    ``LOWER`` and ``UPPER`` are a bin's edges; NULLs and empty bins are left out.
+    """
+    limits = {c: x for c, x in min_max(df, columns).items() if x[0] is not None}
+    edges = {c: equal_width_inner(*x, bins) for c, x in limits.items()}
+    counts = feature_bins(df, edges, [], F.col(target).alias("_y")).where(F.col("BIN").isNotNull()).groupBy(
+        "FEATURE", F.col("BIN").cast("int").alias("BIN")).agg(F.count_if(F.col("_y") == 1).alias("SIM"), F.count_if(~F.col("_y").eqNullSafe(1)).alias("NAO"))
+    spans = F.broadcast(df.sparkSession.createDataFrame([(c, float(lo), float(hi)) for c, (lo, hi) in limits.items()], "FEATURE string, lo double, hi double"))
+    edge = lambda k: F.col("lo") + k * (F.col("hi") - F.col("lo")) / bins
+    counts = counts.join(spans, "FEATURE").select("FEATURE", "BIN", edge(F.col("BIN")).alias("LOWER"), edge(F.col("BIN") + 1).alias("UPPER"), "SIM", "NAO")
+    return _label_pivot(counts, ["FEATURE", "BIN", "LOWER", "UPPER"], ["FEATURE"])
+
+
+def _label_pivot(counts: DataFrame, ids: list[str], by: list[str]) -> DataFrame:
+    """Shares, ratio, WoE and IV of rows with ``SIM`` and ``NAO`` counts, within each group of ``by``."""
+    t = with_group_totals(counts, by, F.sum("SIM").alias("_ts"), F.sum("NAO").alias("_tn"))
+    t = t.select(*ids, "SIM", "NAO",
                  round_half_up(F.coalesce(F.try_divide(F.lit(100.0) * F.col("SIM"), F.col("_ts")), F.lit(0.0)), 2).alias("PCT_SIM"),
                  round_half_up(F.coalesce(F.try_divide(F.lit(100.0) * F.col("NAO"), F.col("_tn")), F.lit(0.0)), 2).alias("PCT_NAO"),
                  round_half_up(F.try_divide(F.lit(100.0) * F.col("SIM"), F.col("SIM") + F.col("NAO")), 2).alias("PCT_FREQ_LINHA"))

@@ -7,6 +7,8 @@ previous-application book serves the training and the scoring table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,18 +68,18 @@ def with_columns(spark: SparkSession, source_dir: str, table: DataFrame, columns
     return table.join(full.select(KEY, *[c for c in columns if c in full.columns and c not in table.columns]), KEY, "left")
 
 
-def abt_long(abt: DataFrame, key: str = KEY) -> DataFrame:
-    """(key, FEATURE, NUM_VALUE, TEXT_VALUE): numbers in NUM_VALUE, text in TEXT_VALUE."""
+def abt_long(abt: DataFrame, ids: Sequence[str] = (KEY,)) -> DataFrame:
+    """(ids, FEATURE, NUM_VALUE, TEXT_VALUE): numbers in NUM_VALUE, text in TEXT_VALUE."""
     parts = []
     for f in abt.schema.fields:
-        if f.name == key:
+        if f.name in ids:
             continue
         ident = quote_ident(f.name)
         if isinstance(f.dataType, T.StringType):
             parts.append(f"{sql_literal(f.name)}, CAST(NULL AS DOUBLE), {ident}")
         else:
             parts.append(f"{sql_literal(f.name)}, CAST({ident} AS DOUBLE), CAST(NULL AS STRING)")
-    return abt.select(F.col(key), F.expr(f"stack({len(parts)}, {', '.join(parts)}) AS (FEATURE, NUM_VALUE, TEXT_VALUE)"))
+    return abt.select(*ids, F.expr(f"stack({len(parts)}, {', '.join(parts)}) AS (FEATURE, NUM_VALUE, TEXT_VALUE)"))
 
 
 def application_abt_train(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ decimals makes ties common, which is exactly what the rank measures must handle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.functions.columns import round_half_up
-from riskbook.operators import binning, metrics, profile, woe
+from riskbook.operators import binning, metrics, prep, profile, woe
+from riskbook.operators.books import quote_ident, sql_literal
 from riskbook.operators.selection import numeric_columns, string_columns
 from riskbook.session import dataset_store
 from riskbook.sources.store import write_book
@@ -57,6 +60,21 @@ def approx_column_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.column_metadata(profile.tables_in(spark, source_dir, CREDIT_TABLES), approximate=True)
 
 
+def normalised_types(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> DataFrame:
+    """Write tables with one integer type per kind, and return the types and non-NULL values of their columns."""
+    parts = []
+    for name, table in tables.items():
+        path = f"{store}/{name}"
+        write_book(prep.normalise_types(table), path)
+        written = spark.read.parquet(path)
+        counts = written.agg(*[F.count(F.col(quote_ident(c))).alias(f"c{i}") for i, c in enumerate(written.columns)])
+        before, after = dict(table.dtypes), dict(written.dtypes)
+        facts = ", ".join(f"{sql_literal(c)}, {sql_literal(before[c])}, {sql_literal(after[c])}, c{i}" for i, c in enumerate(written.columns))
+        parts.append(counts.select(F.lit(name.lower()).alias("TABLE_NAME"), F.expr(
+            f"stack({len(before)}, {facts}) AS (FEATURE, SOURCE_TYPE, STANDARD_TYPE, N_VALUES)")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def type_narrowing(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.type_narrowing(profile.tables_in(spark, source_dir, CREDIT_TABLES))
 
@@ -197,6 +215,21 @@ def iv_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     return woe.iv_by_label(applicants(spark, source_dir), "NAME_INCOME_TYPE", TARGET, KEY)
 
 
+def iv_by_label_binned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How defaulters spread over ten equal-width bins of every numeric applicant column."""
+    app = applicants(spark, source_dir)
+    return woe.iv_by_label_binned(app, applicant_numeric(app), TARGET).orderBy("FEATURE", "BIN")
+
+
+def feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which features of the applicants to be scored are distributed differently from the training applicants, most shifted first."""
+    from riskbook.plans.abt import load_abt
+    found = woe.distribution_shift(load_abt(spark, source_dir, "train"), load_abt(spark, source_dir, "test"), exclude=(KEY, TARGET))
+    path = f"{dataset_store(spark, source_dir)}/metrics/feature_drift"
+    write_book(found, path, single_file=True)
+    return spark.read.parquet(path).orderBy(F.desc("PSI"), "FEATURE")
+
+
 def logodds_linearity_r2(spark: SparkSession, source_dir: str) -> DataFrame:
     app = applicants(spark, source_dir)
     return woe.logodds_linearity(app, TARGET, applicant_numeric(app), clip=False)

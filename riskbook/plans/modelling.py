@@ -12,6 +12,8 @@ import datetime as dt
 import hashlib
 import json
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -20,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.operators import metrics, models, prep, sampling, woe
-from riskbook.operators.binning import tree_bins
+from riskbook.operators.binning import tree_bins_of
 from riskbook.operators.books import quote_ident
-from riskbook.operators.selection import numeric_columns, string_columns
+from riskbook.operators.selection import kept_list_frame, numeric_columns, string_columns
 from riskbook.plans.analysis import KEY, applicants
 from riskbook.plans.preparation import SEED, screen_features
 from riskbook.session import dataset_store, derived_store
@@ -32,18 +34,38 @@ from riskbook.sources.tables import TARGET
 MODEL_NAME = "credit_default"
 SCORECARD_NAME = "credit_scorecard"
 LOW_CARDINALITY = 20
+ROWS_PER_TASK = 100_000
+#: A level needs so many events and non-events for a coefficient of its own.
+LEVEL_ROWS = 5
 NOT_FEATURES = (KEY, TARGET, "SAFRA", "SPLIT", "FOLD")
 
 
 # ---- data ------------------------------------------------------------------------------------
 
 def training_frame(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Training ABT split 70/30 by a seeded hash of the applicant id."""
+    """Training ABT split 70/30 by a seeded hash of the applicant id; written once, as every fit reads it many times."""
     from riskbook.plans.abt import load_abt
-    abt = load_abt(spark, source_dir, "train")
-    split = sampling.holdout_split(abt.select(KEY), KEY, 0.3, SEED)
-    joined = abt.join(split, KEY)
-    return joined.where(F.col("SPLIT") == "train").drop("SPLIT"), joined.where(F.col("SPLIT") == "test").drop("SPLIT")
+    path = f"{derived_store(spark, source_dir)}/abt/split_train"
+    if not exists(spark, path):
+        abt = load_abt(spark, source_dir, "train")
+        split = sampling.holdout_split(abt.select(KEY), KEY, 0.3, SEED)
+        abt.join(split, KEY).write.mode("overwrite").partitionBy("SPLIT").parquet(path)
+    both = spark.read.parquet(path)
+    return both.where(F.col("SPLIT") == "train").drop("SPLIT"), both.where(F.col("SPLIT") == "test").drop("SPLIT")
+
+
+def training_features(spark: SparkSession, source_dir: str) -> list[str]:
+    """Columns of the training split that pass the screening, which the tree path and the scorecard start from."""
+    path = f"{derived_store(spark, source_dir)}/abt/split_train_features"
+    if not exists(spark, path):
+        kept = screen_features(training_frame(spark, source_dir)[0])
+        kept_list_frame(spark, kept).coalesce(1).write.mode("overwrite").parquet(path)
+    return [r["FEATURE"] for r in spark.read.parquet(path).orderBy("POSITION").collect()]
+
+
+def ordered_rows(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Rows in a fixed order and in few parts, so that a fit gives the same model again and small fits make few tasks."""
+    return df.repartition(1 + df.count() // ROWS_PER_TASK, key).sortWithinPartitions(key)
 
 
 @dataclass
@@ -71,19 +93,18 @@ def fit_preparation(train: DataFrame, key: str = KEY, target: str = TARGET, seed
     high = [c for c in strings if levels[c] >= LOW_CARDINALITY]
     fill = prep.fit_robust_scaler(train, numeric).then(prep.fit_mode_imputer(train, strings))
     filled = fill.transform(train)
-    onehot = prep.fit_one_hot(filled, low, keep_input=False)
+    onehot = prep.fit_one_hot(filled, low, keep_input=False, plain_names=True)
     model = fill.then(prep.fit_blended_target_encoders(filled, {c: f"{c}_TE" for c in high}, target)).then(onehot)
     folds = sampling.stratified_folds(train, key, target, 5, seed)
     train_f = filled.join(folds, key)
     for c in high:
         train_f = prep.crossfit_target_encoding(train_f, c, target, "FOLD", f"{c}_TE")
     train_f = onehot.transform(train_f)
-    onehot_cols = [f"{s['col']}_{lv}" for s in onehot.get_steps() for lv in s["levels"]]
-    features = numeric + [f"{c}_TE" for c in high] + onehot_cols
+    names = {s["col"]: prep.level_names(s) for s in onehot.get_steps()}
+    features = numeric + [f"{c}_TE" for c in high] + [name for c in low for name in names[c]]
     routes = ([(c, "median_fill+robust_scale", c) for c in numeric]
               + [(c, "mode_fill+target_encoding", f"{c}_TE") for c in high]
-              + [(c, "mode_fill+one_hot", ",".join(f"{c}_{lv}" for s in onehot.get_steps() if s["col"] == c
-                                                      for lv in s["levels"])) for c in low])
+              + [(c, "mode_fill+one_hot", ",".join(names[c])) for c in low])
     return Prepared(model, train_f, features, routes)
 
 
@@ -142,10 +163,11 @@ def _prepared_splits(spark: SparkSession, source_dir: str) -> tuple[Prepared, Da
     base = f"{derived_store(spark, source_dir)}/prepared"
     if not exists(spark, f"{base}/features"):
         train, test = training_frame(spark, source_dir)
-        kept = screen_features(train)
+        kept = training_features(spark, source_dir)
         prepared = fit_preparation(train.select(KEY, TARGET, *kept))
         prepared.model.write().overwrite().save(f"{base}/model")
-        prepared.train_features.select(KEY, TARGET, "FOLD", *prepared.features).write.mode("overwrite").parquet(f"{base}/train")
+        rows = prepared.train_features.select(KEY, TARGET, "FOLD", *prepared.features)
+        ordered_rows(rows).write.mode("overwrite").parquet(f"{base}/train")
         both = train.withColumn("SPLIT", F.lit("train")).unionByName(test.withColumn("SPLIT", F.lit("test")))
         (prep.ColumnTransformModel.load(f"{base}/model").transform(both.select(KEY, TARGET, "SPLIT", *kept))
          .select(KEY, TARGET, "SPLIT", *prepared.features).write.mode("overwrite").parquet(f"{base}/applied"))
@@ -181,13 +203,26 @@ def random_forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return _single_model(spark, source_dir, "random_forest")
 
 
+def _selection(spark: SparkSession, source_dir: str, train_f: DataFrame, features: list[str], ratio: float) -> DataFrame:
+    """The forest's importances of the prepared features, made once for the same data."""
+    path = f"{derived_store(spark, source_dir)}/selected/{ratio}"
+    if not exists(spark, path):
+        rows = models.forest_importance_selection(train_f, TARGET, features, ratio=ratio)
+        spark.createDataFrame(rows, "FEATURE string, IMPORTANCE double, KEPT boolean").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _selected(spark: SparkSession, source_dir: str, train_f: DataFrame, features: list[str], ratio: float = 0.06) -> list[str]:
+    rows = _selection(spark, source_dir, train_f, features, ratio).where("KEPT").orderBy(F.desc("IMPORTANCE"), "FEATURE").collect()
+    return [r["FEATURE"] for r in rows] or features
+
+
 def forest_importance_selection(spark: SparkSession, source_dir: str, ratio: float = 0.06) -> DataFrame:
     prepared, train_f, _, _ = _prepared_splits(spark, source_dir)
     try:
-        rows = models.forest_importance_selection(train_f, TARGET, prepared.features, ratio=ratio)
+        return _selection(spark, source_dir, train_f, prepared.features, ratio)
     finally:
         train_f.unpersist()
-    return spark.createDataFrame(rows, "FEATURE string, IMPORTANCE double, KEPT boolean")
 
 
 def balanced_forest_top_k(spark: SparkSession, source_dir: str, k: int = 30) -> DataFrame:
@@ -201,16 +236,16 @@ def balanced_forest_top_k(spark: SparkSession, source_dir: str, k: int = 30) ->
 
 def searched_parameters(spark: SparkSession, source_dir: str, train_f: DataFrame, features: list[str], trials: int = 50,
                         time_budget: float = 800.0, patience: int = 10) -> DataFrame:
-    """The trials of a seeded random search of boosted-tree parameters by mean 5-fold AUC on the training split.
+    """The trials of a seeded search of boosted-tree parameters by held-out AUC on the training split.
 
     A search that has been made with the same data, features and limits is read from the store.
     """
-    name = hashlib.sha1(json.dumps([features, trials, time_budget, patience]).encode()).hexdigest()[:12]
+    name = hashlib.sha1(json.dumps([sorted(features), trials, time_budget, patience]).encode()).hexdigest()[:12]
     path = f"{derived_store(spark, source_dir)}/searches/{name}"
     if not exists(spark, path):
-        res = models.random_search(train_f, TARGET, features, "FOLD", trials, time_budget, patience, SEED)
-        rows = [(t, auc, json.dumps(p, sort_keys=True), p == res.best) for t, auc, p in res.trials]
-        spark.createDataFrame(rows, "TRIAL int, MEAN_CV_AUC double, PARAMS string, BEST boolean").coalesce(1).write.mode(
+        found = models.halving_search(train_f, TARGET, features, "FOLD", trials, time_budget, patience, SEED)
+        rows = [(t.number, t.round, t.auc, json.dumps(t.params, sort_keys=True), i == 0) for i, t in enumerate(found)]
+        spark.createDataFrame(rows, "TRIAL int, ROUND int, MEAN_CV_AUC double, PARAMS string, BEST boolean").coalesce(1).write.mode(
             "overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -222,10 +257,10 @@ def best_parameters(searched: DataFrame) -> dict:
 
 
 def hyperparameter_search(spark: SparkSession, source_dir: str, **limits) -> DataFrame:
-    """The trials of the boosted-tree search over all prepared features; ``limits`` as in searched_parameters."""
+    """The trials of the boosted-tree search over the selected features; ``limits`` as in searched_parameters."""
     prepared, train_f, _, _ = _prepared_splits(spark, source_dir)
     try:
-        return searched_parameters(spark, source_dir, train_f, prepared.features, **limits)
+        return searched_parameters(spark, source_dir, train_f, _selected(spark, source_dir, train_f, prepared.features), **limits)
     finally:
         train_f.unpersist()
 
@@ -234,9 +269,10 @@ def boosted_tree_model(spark: SparkSession, source_dir: str, **limits) -> DataFr
     """Boosted trees of depth 7 with a class weight, and their refit with the searched parameters; metrics per split."""
     prepared, train_f, applied, _ = _prepared_splits(spark, source_dir)
     try:
-        _, first = _fit_and_score(train_f, applied, prepared.features, "gradient_boosting", balanced=True, maxDepth=7)
-        best = best_parameters(searched_parameters(spark, source_dir, train_f, prepared.features, **limits))
-        _, tuned = _fit_and_score(train_f, applied, prepared.features, "gradient_boosting", **best)
+        chosen = _selected(spark, source_dir, train_f, prepared.features)
+        _, first = _fit_and_score(train_f, applied, chosen, "gradient_boosting", balanced=True, maxDepth=7)
+        best = best_parameters(searched_parameters(spark, source_dir, train_f, chosen, **limits))
+        _, tuned = _fit_and_score(train_f, applied, chosen, "gradient_boosting", **best)
         return split_metrics(first, "gradient_boosting").unionByName(split_metrics(tuned, "tuned_boosting")).orderBy("MODEL", "SPLIT")
     finally:
         train_f.unpersist()
@@ -258,14 +294,17 @@ def tree_model_training(spark: SparkSession, source_dir: str, ratio: float = 0.0
     and the final model's metrics per split."""
     prepared, train_f, applied, kept = _prepared_splits(spark, source_dir)
     try:
-        chosen = [f for f, _, keep in models.forest_importance_selection(train_f, TARGET, prepared.features, ratio)
-                  if keep] or prepared.features
-        board = None
-        for kind, extra in (("decision_tree", {}), ("random_forest", {}), ("gradient_boosting", {"balanced": True}),
-                            ("sampled_boosting", {"balanced": True})):
-            _, scored = _fit_and_score(train_f, applied, chosen, kind, **extra)
-            m = split_metrics(scored.where(F.col("SPLIT") == "test"), kind)
-            board = m if board is None else board.unionByName(m)
+        chosen = _selected(spark, source_dir, train_f, prepared.features, ratio)
+
+        def candidate(kind: str) -> DataFrame:
+            _, scored = _fit_and_score(train_f, applied, chosen, kind, **({"balanced": True} if "boosting" in kind else {}))
+            return scored.where(F.col("SPLIT") == "test").withColumn("MODEL", F.lit(kind))
+
+        with ThreadPool(4) as pool:  # the fits are independent Spark jobs
+            candidates = reduce(DataFrame.unionByName, pool.map(
+                candidate, ["decision_tree", "random_forest", "gradient_boosting", "sampled_boosting"], chunksize=1))
+        board = split_metrics(candidates, "", "MODEL").select(F.col("SPLIT").alias("MODEL"), F.lit("test").alias("SPLIT"), "ACCURACY", "PRECISION",
+                                                              "RECALL", "F1", "AUC", "GINI", "KS")
         best = best_parameters(searched_parameters(spark, source_dir, train_f, chosen, **limits))
         final, scored = _fit_and_score(train_f, applied, chosen, "gradient_boosting", **best)
         final_metrics = split_metrics(scored, "tuned_boosting")
@@ -282,6 +321,38 @@ def tree_model_training(spark: SparkSession, source_dir: str, ratio: float = 0.0
         train_f.unpersist()
 
 
+LATEST_VINTAGES = 6
+
+
+def vintage_metrics(abt: DataFrame, latest: int = LATEST_VINTAGES) -> DataFrame:
+    """How well boosted trees that learn from all but the ``latest`` vintages tell events apart in each vintage.
+
+    Screening, preparation and trees see the older vintages alone, so nothing of the newest ones can change the model.
+    """
+    vintages = sorted(r[0] for r in abt.select("SAFRA").distinct().collect())
+    if len(vintages) <= latest:
+        raise ValueError(f"{len(vintages)} vintages are too few to hold out the latest {latest}")
+    first = vintages[-latest]
+    train = abt.where(F.col("SAFRA") < first).drop("SAFRA")
+    prepared = fit_preparation(train.select(KEY, TARGET, *screen_features(train)))
+    rows = ordered_rows(prepared.train_features.select(KEY, TARGET, *prepared.features)).persist()
+    try:
+        model = models.fit_classifier(rows, TARGET, prepared.features, "gradient_boosting", balanced=True, maxDepth=7, minInstancesPerNode=3)
+    finally:
+        rows.unpersist()
+    scored = models.score_with(model, prepared.model.transform(abt), prepared.features).select("SAFRA", TARGET, "P_EVENT").checkpoint()
+    volume = scored.groupBy("SAFRA").agg(F.count(F.lit(1)).alias("VOLUME"), F.avg(TARGET).alias("EVENT_RATE"))
+    period = F.when(F.col("SAFRA") >= first, "out_of_time").otherwise("train")
+    return volume.join(metrics.auc_ks(scored, TARGET, "P_EVENT", ["SAFRA"]), "SAFRA").select(
+        "SAFRA", period.alias("PERIOD"), "VOLUME", "EVENT_RATE", "AUC", "GINI", "KS").orderBy("SAFRA")
+
+
+def out_of_time_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure a model of the older application vintages on the newest ones."""
+    from riskbook.plans.abt import load_abt
+    return vintage_metrics(load_abt(spark, source_dir, "train"))
+
+
 def train_default_model(spark: SparkSession, source_dir: str) -> int:
     """Fit the preparation and class-weighted boosted trees with default settings and register
     them: the model scoring jobs use when none has been trained yet."""
@@ -373,6 +444,8 @@ def fit_scorecard(train: DataFrame, top_k: int = 30, p_max: float = 0.05, k: int
     """Select numbers (balanced forest), impute, test log-odds linearity, tree-bin the columns that fail it,
     one-hot encode dropping the first level, fit, prune by significance and refit.
 
+    Strings with many levels are target-encoded instead, so the number of terms doesn't grow with the levels.
+
     Returns the whole scorecard as one model that adds ``probability``, its terms (name, coefficient,
     p-value, Wald statistic) and its input columns.
     """
@@ -385,31 +458,34 @@ def fit_scorecard(train: DataFrame, top_k: int = 30, p_max: float = 0.05, k: int
         chosen = [f for f, _, _, keep in ranked if keep]
         lin = {r["FEATURE"]: r["DECISION"] for r in woe.logodds_linearity(filled, TARGET, chosen, clip=True).collect()}
         to_bin = [c for c in chosen if lin.get(c) == "bin"]
-        steps = []
-        for c in to_bin:
-            table = tree_bins(filled, c, TARGET, n_leaves=4)
-            bounds = sorted(r["UPPER_BOUND"] for r in table.collect() if r["UPPER_BOUND"] != float("inf"))
-            steps.append({"op": "bins", "col": c, "inner": bounds, "out": f"TFT_{c}"})
-        cats = [f"TFT_{c}" for c in to_bin] + strings
+        bounds: dict[str, list[float]] = {c: [] for c in to_bin}
+        for r in tree_bins_of(filled, to_bin, TARGET, n_leaves=4).where("UPPER_BOUND < double('Infinity')").collect() if to_bin else []:
+            bounds[r["FEATURE"]].append(r["UPPER_BOUND"])
+        levels = filled.agg(*[F.count_distinct(F.col(quote_ident(c))).alias(c) for c in strings]).first().asDict() if strings else {}
+        many = [c for c in strings if levels[c] >= LOW_CARDINALITY]
+        few = [c for c in strings if c not in many]
+        steps = [{"op": "bins", "col": c, "inner": sorted(bounds[c]), "out": f"TFT_{c}"} for c in to_bin]
+        cats = [f"TFT_{c}" for c in to_bin] + few
         steps += [{"op": "cast", "col": c, "type": "string", "out": f"{c}__s"} for c in cats]
-        binner = prep.steps_model(steps)
+        binner = prep.steps_model(steps).then(prep.fit_smoothed_target_encoders(filled, {c: f"{c}_TE" for c in many}, TARGET))
         binned = binner.transform(filled)
-        onehot = prep.fit_one_hot(binned, [f"{c}__s" for c in cats], drop_first=True)
+        onehot = prep.fit_one_hot(binned, [f"{c}__s" for c in cats], drop_first=True, plain_names=True)
         encoded = onehot.transform(binned)
-        # Levels can hold any characters, so their columns get plain names for the fit.
-        level_of = {f"_level_{i}": name for i, name in enumerate(
-            f"{s['col']}_{lv}" for s in onehot.get_steps() for lv in s["levels"])}
-        encoded = encoded.select("*", *[F.col(quote_ident(name)).alias(d) for d, name in level_of.items()])
-        dummies = list(level_of)
-        # A level holding only one class separates the data and leaves the fit without standard errors.
-        rates = encoded.agg(*[F.avg(F.when(F.col(d) == 1, F.col(TARGET).cast("double"))).alias(f"r_{i}")
-                              for i, d in enumerate(dummies)]).collect()[0] if dummies else {}
-        dummies = [d for i, d in enumerate(dummies) if rates[f"r_{i}"] is not None and 0 < rates[f"r_{i}"] < 1]
-        continuous = [c for c in chosen if c not in to_bin]
-        terms = models.significance_refit(encoded, TARGET, continuous + dummies, p_max=p_max, k=k).collect()
+        if many:  # no row of the fit is encoded with its own label
+            encoded = encoded.drop(*[f"{c}_TE" for c in many]).join(sampling.stratified_folds(filled, KEY, TARGET, 5, SEED), KEY)
+            for c in many:
+                encoded = prep.crossfit_target_encoding(encoded, c, TARGET, "FOLD", f"{c}_TE")
+        encoded = encoded.persist()
+        dummies = [name for s in onehot.get_steps() for name in prep.level_names(s)]
+        # A level with hardly any row of one class separates the data and leaves the fit without usable standard errors.
+        rows = encoded.agg(*[F.sum(F.col(d) * (F.col(TARGET) == y).cast("int")).alias(f"{d}_{y}") for d in dummies for y in (0, 1)]).first() if dummies else {}
+        dummies = [d for d in dummies if min(rows[f"{d}_0"], rows[f"{d}_1"]) >= LEVEL_ROWS]
+        continuous = [c for c in chosen if c not in to_bin] + [f"{c}_TE" for c in many]
+        terms = models.significance_refit(encoded, TARGET, continuous + dummies, p_max=p_max, k=k, at_least=1).collect()
+        encoded.unpersist()
     finally:
         filled.unpersist()
-    terms = [(level_of.get(r["FEATURE"], r["FEATURE"]), r["BETA"], r["P_VALUE"], r["WALD"]) for r in terms]
+    terms = [(r["FEATURE"], r["BETA"], r["P_VALUE"], r["WALD"]) for r in terms]
     weights = {name: beta for name, beta, _, _ in terms}
     logit = prep.steps_model([{"op": "logit", "intercept": weights.pop("const", 0.0), "weights": weights, "out": "probability"}])
     inputs = chosen + strings
@@ -423,7 +499,7 @@ def scorecard_training(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns its terms with the AUC of each split.
     """
     train, test = training_frame(spark, source_dir)
-    kept = set(screen_features(train))
+    kept = set(training_features(spark, source_dir))
     model, terms, inputs = fit_scorecard(train.select(KEY, TARGET, *[c for c in train.columns if c in kept]))
     both = train.withColumn("SPLIT", F.lit("train")).unionByName(test.withColumn("SPLIT", F.lit("test")))
     scored = model.transform(both.select(KEY, TARGET, "SPLIT", *inputs)).select(

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.functions.columns import round_half_up
 from riskbook.operators import prep, sampling, selection
 from riskbook.operators.books import quote_ident, sql_literal
 from riskbook.plans.analysis import KEY, applicant_features, applicant_numeric, applicants
@@ -60,25 +59,19 @@ def screen_features(df: DataFrame, target: str = TARGET, key: str = KEY, cutoff:
                     threshold: float = CORRELATION_THRESHOLD, min_variance: float | None = None) -> list[str]:
     """Null cut-off, mean/mode filling, smoothed target encoding of strings, an optional variance
     filter and the correlation walk.  Columns are walked numbers first, then strings, each by
-    null share descending and name; a column correlated above ``threshold`` with any earlier one,
+    rounded null percent descending and name; a column correlated above ``threshold`` with any earlier one,
     kept or dropped, is dropped.  Returns the kept names in walk order."""
     store_dir(df.sparkSession)  # the checkpoint below needs the shared checkpoint folder
     features = [c for c in df.columns if c not in (key, target)]
-    n = F.count(F.lit(1))
-    row = df.agg(n.alias("n"), *[(n - F.count(F.col(c))).alias(f"z_{i}") for i, c in enumerate(features)],
-                 *[round_half_up(F.lit(100.0) * (n - F.count(F.col(c))) / n, 2).alias(f"pc_{i}")
-                   for i, c in enumerate(features)]).collect()[0]
-    rows = row["n"]
-    nulls = {c: row[f"z_{i}"] for i, c in enumerate(features)}
-    rounded = {c: row[f"pc_{i}"] for i, c in enumerate(features)}
-    kept = [c for c in features if rounded[c] is None or rounded[c] <= cutoff]
+    rounded = {c: pct or 0.0 for c, pct in selection.null_shares(df, features).items()}
+    kept = [c for c in features if rounded[c] <= cutoff]
     numeric = [c for c in selection.numeric_columns(df) if c in kept]
     strings = [c for c in selection.string_columns(df) if c in kept]
-    model = prep.fit_mean_imputer(df, numeric).then(prep.fit_mode_imputer(df, strings))
-    filled = model.transform(df.select(target, *numeric, *strings)).checkpoint()
-    filled = prep.fit_smoothed_target_encoders(filled, {c: c for c in strings}, target).transform(filled)
-    order = (sorted(numeric, key=lambda c: (-nulls[c] / max(rows, 1), c))
-             + sorted(strings, key=lambda c: (-nulls[c] / max(rows, 1), c)))
+    fill = prep.fit_mean_imputer(df, numeric).then(prep.fit_mode_imputer(df, strings))
+    filled = fill.transform(df.select(target, *numeric, *strings))
+    # The encoded table is read several times; without the checkpoint each time would join the encodings again.
+    filled = prep.fit_smoothed_target_encoders(filled, {c: c for c in strings}, target).transform(filled).checkpoint()
+    order = sorted(numeric, key=lambda c: (-rounded[c], c)) + sorted(strings, key=lambda c: (-rounded[c], c))
     if min_variance is not None and order:
         var = {r["FEATURE"]: r["KEPT"] for r in selection.variance_table(filled, order, min_variance).collect()}
         order = [c for c in order if var[c]]
@@ -111,6 +104,31 @@ def feature_screening_sampled(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.read.parquet(fitted_path(spark, source_dir, "screened_features_sampled"))
 
 
+#: Starts of the names of temporary columns and of minima, which tree models do without.
+LEFT_OUT = ("var_", "QT_MIN_")
+
+
+def kept_features(table: DataFrame, screened: Sequence[str], prefixes: Sequence[str] = LEFT_OUT) -> prep.ColumnTransformModel:
+    """A fitted step that leaves only the ids and the screened features that begin with none of the prefixes."""
+    kept = {KEY, TARGET, *[c for c in screened if not c.startswith(tuple(prefixes))]}
+    return prep.drop_columns([c for c in table.columns if c not in kept])
+
+
+def modelling_table(spark: SparkSession, source_dir: str, prefixes: Sequence[str] = LEFT_OUT) -> DataFrame:
+    """The table that tree models train on, in long form; it is written with a column per feature.
+
+    The dropped columns are saved under ``modelling_columns``, so the same ones can be left out of applicants to be scored.
+    """
+    from riskbook.plans.abt import abt_long, load_abt
+    abt = load_abt(spark, source_dir, "train")
+    screened = [r["FEATURE"] for r in feature_screening(spark, source_dir).orderBy("POSITION").collect()]
+    columns = kept_features(abt, screened, prefixes)
+    save_fitted(columns, spark, source_dir, "modelling_columns")
+    path = fitted_path(spark, source_dir, "modelling_table")
+    write_book(columns.transform(abt), path)
+    return abt_long(spark.read.parquet(path), (KEY, TARGET))
+
+
 # ---- splits and samples --------------------------------------------------------------------
 
 def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
