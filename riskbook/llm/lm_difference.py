@@ -11,21 +11,21 @@ blocks: each block asks for every word and pair it holds once, and gets only the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.llm.common import read_table, stored, text_slices
 
 #: Weight of a word's own share beside the counts of the pairs with the word before it.
 SMOOTHING = 8.0
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Marks, and letters of scripts that put no space between words, are words of their own.
 ALONE = r"([^\pL\pM\pN\s]|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -88,38 +88,44 @@ def in_blocks(docs: DataFrame) -> DataFrame:
         run, "doc_id long, text string, is_target boolean, block long"))
 
 
+def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The rows of one block after another."""
+    held, block = [], None
+    for batch in batches:
+        ids = batch["block"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
+        for start, stop in zip(cuts, cuts[1:]):
+            if start == stop:
+                continue
+            if held and ids[start] != block:
+                yield block, pa.Table.from_batches(held).combine_chunks()
+                held = []
+            block = int(ids[start])
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield block, pa.Table.from_batches(held).combine_chunks()
+
+
+def counted(rows: pa.Table) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+    """Whether they are words, the different grams in order, and how often each is in rows with and without ``is_target``."""
+    word, pair, _, size = grams(pa.concat_arrays(rows["text"].chunks))
+    target = np.repeat(rows["is_target"].fill_null(False).to_numpy(), size)
+    for is_word, keys in ((True, word), (False, pair)):
+        gram, place = np.unique(keys, return_inverse=True)
+        total, own = np.bincount(place, minlength=len(gram)), np.bincount(place[target], minlength=len(gram))
+        yield is_word, gram, own, total - own
+
+
 def block_grams(blocks: DataFrame) -> DataFrame:
     """``block, gram, is_word, target, background``: how often each word and pair occurs in a block's rows with and without ``is_target``."""
 
-    def counted(block: int, held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(held).combine_chunks()
-        word, pair, _, size = grams(pa.concat_arrays(rows["text"].chunks))
-        target = np.repeat(rows["is_target"].fill_null(False).to_numpy(), size)
-        for is_word, keys in ((True, word), (False, pair)):
-            gram, place = np.unique(keys, return_inverse=True)
-            total, own = np.bincount(place, minlength=len(gram)), np.bincount(place[target], minlength=len(gram))
-            for at in range(0, len(gram), 1 << 17):
-                part = slice(at, at + (1 << 17))
-                n = len(gram[part])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(pa.scalar(block), n), pa.array(gram[part]), pa.repeat(pa.scalar(is_word), n),
-                     pa.array(own[part]), pa.array((total - own)[part])], ["block", "gram", "is_word", "target", "background"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, block = [], None
-        for batch in batches:
-            ids = batch["block"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
-            for start, stop in zip(cuts, cuts[1:]):
-                if start == stop:
-                    continue
-                if held and ids[start] != block:
-                    yield from counted(block, held)
-                    held = []
-                block = int(ids[start])
-                held.append(batch.slice(start, stop - start))
-        if held:
-            yield from counted(block, held)
+        for block, rows in of_blocks(batches):
+            for is_word, *columns in counted(rows):
+                for at in range(0, len(columns[0]), 1 << 17):
+                    gram, target, background = (pa.array(c[at:at + (1 << 17)]) for c in columns)
+                    yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(block), len(gram)), gram, pa.repeat(pa.scalar(is_word), len(gram)),
+                                                      target, background], ["block", "gram", "is_word", "target", "background"])
 
     return blocks.select("text", "is_target", "block").mapInArrow(
         run, "block long, gram long, is_word boolean, target long, background long")
@@ -132,38 +138,85 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
 
 def shared_counts(blocks: DataFrame) -> DataFrame:
-    """The corpus's counts of what each block holds, for blocks that are the whole corpus, with ``first`` on one row of each gram.
+    """The corpus's counts of what each block holds, for blocks that are the whole corpus.
 
-    A pair that occurs once in all is left out: without its own text it occurs nowhere.
-    Every gram has one row a block, so even the most common ones make small groups.
+    Each block sends its different grams as packed arrays, one for each range of hashes, and gets the counts back in the
+    same order: ``block, part, is_word, target, background``.  There are as many ranges as blocks, so a range holds about as
+    much as a block, and the most common gram comes once a block.  ``words`` has a range's number of different words and
+    how often they occur in the target and the background, on its first row.
     """
-    same = Window.partitionBy("gram", "is_word")
-    both = {side: F.sum(side).over(same) for side in ("target", "background")}
-    return block_grams(blocks).withColumns(both | {"first": F.row_number().over(same.orderBy("gram")) == 1}).where(
-        "is_word OR target + background > 1")
-
-
-def block_scores(blocks: DataFrame, known: DataFrame, counts: DataFrame) -> DataFrame:
+    parts = max(1, blocks.select("block").distinct().count())
+    edges = np.array([-(1 << 63) + (i << 64) // parts for i in range(1, parts)], np.int64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in of_blocks(batches):
+            for is_word, *columns in counted(rows):
+                cuts = [0, *np.searchsorted(columns[0], edges).tolist(), len(columns[0])]
+                kept_parts = [i for i in range(parts) if cuts[i] < cuts[i + 1]]
+                packed = [pa.array([c[cuts[i]:cuts[i + 1]].astype(kind).tobytes() for i in kept_parts], pa.binary())
+                          for c, kind in zip(columns, (np.int64, np.int32, np.int32))]
+                n = len(kept_parts)
+                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(block), n), pa.array(kept_parts, pa.int32()), pa.repeat(pa.scalar(is_word), n), *packed],
+                                                 ["block", "part", "is_word", "gram", "target", "background"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        answers = []
+        for is_word in (True, False):
+            own = asked.filter(pc.equal(asked["is_word"], is_word))
+            if not own.num_rows:
+                continue
+            gram, *sides = (np.frombuffer(b"".join(own[c].to_pylist()), kind) for c, kind in (("gram", np.int64), ("target", np.int32), ("background", np.int32)))
+            distinct, place = np.unique(gram, return_inverse=True)
+            totals = [np.bincount(place, x, len(distinct)).astype(np.int64) for x in sides]
+            ends = np.cumsum(pc.binary_length(own["gram"]).to_numpy() // 8).tolist()
+            packed = [pa.array([t[place[i:j]].tobytes() for i, j in zip([0, *ends[:-1]], ends)], pa.binary()) for t in totals]
+            words = [[len(distinct), *(int(t.sum()) for t in totals)] if is_word else None] + [None] * (own.num_rows - 1)
+            answers.append(pa.table([own["block"], own["part"], own["is_word"], *packed, pa.array(words, pa.list_(pa.int64()))],
+                                    ["block", "part", "is_word", "target", "background", "words"]))
+        return pa.concat_tables(answers)
+
+    asked = blocks.select("text", "is_target", "block").mapInArrow(
+        ask, "block long, part int, is_word boolean, gram binary, target binary, background binary")
+    return asked.groupBy("part").applyInArrow(
+        answer, "block long, part int, is_word boolean, target binary, background binary, words array<long>")
+
+
+Table = tuple[np.ndarray, np.ndarray]
+
+
+def table_of_rows(keys: np.ndarray, known: pa.Table) -> Table:
+    """Grams in order and their counts on both sides, from a row for each gram."""
+    gram, *both = (known[c].to_numpy() for c in ("gram", "target", "background"))
+    order = np.argsort(gram)
+    return gram[order], np.stack([column[order] for column in both])
+
+
+def table_of_parts(keys: np.ndarray, known: pa.Table) -> Table:
+    """The same from packed counts of all different ``keys`` in order."""
+    known = known.sort_by("part")
+    return np.unique(keys), np.stack([np.frombuffer(b"".join(known[c].to_pylist()), np.int64) for c in ("target", "background")])
+
+
+def block_scores(blocks: DataFrame, known: DataFrame, sums: Sequence[int | None], table_of: Callable[[np.ndarray, pa.Table], Table]) -> DataFrame:
     """Scores of all rows of ``blocks``, see ``cross_entropy_difference``.
 
-    ``known`` has the ``counts`` of what each block holds.
+    ``known`` has the corpus's counts of what each block holds, in the form that ``table_of`` takes.  ``sums`` are the number of
+    different words of the corpus and how often they occur in the target and the background.
     """
-    sums = counts.where("is_word").agg(F.sum("target"), F.sum("background"), F.count("*")).first()
-    words, vocabulary = np.array([sums[0] or 0, sums[1] or 0]), sums[2] + 1  # one more for words not in it
+    vocabulary, words = (sums[0] or 0) + 1, np.array([sums[1] or 0, sums[2] or 0])  # one more for words not in it
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
+        parts = [(part, grams(part["text"])) for part in text_slices(rows.to_batches(), "text")]
         tables = []
-        for kind in (True, False):
-            own = known.filter(pc.equal(known["is_word"], kind))
-            gram, *both = (own[c].to_numpy() for c in ("gram", "target", "background"))
-            order = np.argsort(gram)
+        for k, is_word in enumerate((True, False)):
+            keys = np.concatenate([found[k] for _, found in parts])
+            gram, both = table_of(keys, known.filter(pc.equal(known["is_word"], is_word)))
             # A last row without counts is what unknown grams find.
-            tables.append((gram[order], np.stack([np.append(column[order], 0) for column in both])))
-        found = [scored(part, tables) for part in text_slices(rows.to_batches(), "text")]
-        return pa.Table.from_batches(found, SCORES)
+            tables.append((gram, np.concatenate([both, np.zeros((2, 1), both.dtype)], axis=1)))
+        return pa.Table.from_batches([scored(part, found, tables) for part, found in parts], SCORES)
 
-    def scored(rows: pa.RecordBatch, tables: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        word, pair, before, size = grams(rows["text"])
+    def scored(rows: pa.RecordBatch, found: tuple[np.ndarray, ...], tables: list[Table]) -> pa.RecordBatch:
+        word, pair, before, size = found
         text = np.repeat(np.arange(len(size)), size)
         own_side = rows["is_target"].cast(pa.int8()).fill_null(-1).to_numpy(zero_copy_only=False)
 
@@ -185,7 +238,6 @@ def block_scores(blocks: DataFrame, known: DataFrame, counts: DataFrame) -> Data
             mean[k] = np.bincount(text, -np.log(share), len(size)) / np.maximum(size, 1)
         return pa.RecordBatch.from_arrays([rows["doc_id"], *map(pa.array, (size, mean[0], mean[1], mean[0] - mean[1]))], schema=SCORES)
 
-    known = known.select("block", "gram", "is_word", "target", "background")
     return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, "doc_id long, n_symbols long, target_loss double, background_loss double, difference double")
 
@@ -200,20 +252,23 @@ def cross_entropy_difference(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """
     blocks, counts = in_blocks(docs), kept(counts)
     held = block_grams(blocks).select("block", "gram", "is_word")
-    return block_scores(blocks, held.join(counts.hint("merge"), ["gram", "is_word"]), counts)
+    known = held.join(counts.hint("merge"), ["gram", "is_word"]).select("block", "gram", "is_word", "target", "background")
+    sums = counts.where("is_word").agg(F.count("*"), F.sum("target"), F.sum("background")).first()
+    return block_scores(blocks, known, sums, table_of_rows)
 
 
 def mark_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, text, is_target`` of all documents; the target are those labelled good and not toxic.
 
-    Labels grow with the corpus, so they are merged with it and never broadcast.
+    Spark sends the labels' ids to every task while they are few, which saves a shuffle of all texts.
     """
     good = labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    return docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").select("doc_id", "text", "is_target")
+    return docs.select("doc_id", "text").join(good, "doc_id", "left").select("doc_id", "text", "is_target")
 
 
 def likeness_to_good_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cross-entropy difference of every document between the labelled good ones and all others."""
     blocks = in_blocks(mark_target(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
     known = kept(shared_counts(blocks))
-    return block_scores(blocks, known, known.where("first"))
+    sums = known.agg(*[F.sum(F.col("words")[i]) for i in range(3)]).first()
+    return block_scores(blocks, known.drop("words"), sums, table_of_parts)
