@@ -5,6 +5,29 @@ Names that are also common English words at the start of a sentence, such as Mar
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+#: Names that a gazetteer can hold, as all of them go to every task.
+MOST_NAMES = 1_000_000
+
+
+class Names(NamedTuple):
+    """First names of persons, and names of places of one or two words."""
+
+    persons: frozenset[str]
+    places: frozenset[str]
+
+
+def names_from(table: DataFrame) -> Names:
+    """The gazetteer in a table of ``kind`` (person or place) and ``name``, with at most MOST_NAMES rows."""
+    rows = table.where("name IS NOT NULL").select("kind", "name").distinct().limit(MOST_NAMES + 1).collect()
+    if len(rows) > MOST_NAMES:
+        raise ValueError(f"a gazetteer has at most {MOST_NAMES} names")
+    return Names(*(frozenset(r["name"] for r in rows if r["kind"] == kind) for kind in ("person", "place")))
+
+
 FIRST_NAMES = frozenset("""
 Aaron Abigail Adam Adrian Ahmed Aisha Alan Albert Alejandro Alexander Alexandra Alfred Ali Alice Amanda Amelia Amy Ana Andrea
 Andreas Andrew Angela Anita Anna Anne Anthony Antonio Arthur Barbara Beatrice Benjamin Bernard Beth Brandon Brenda Brian Bruno
@@ -31,3 +54,6 @@ Mumbai, Munich, Nairobi, Netherlands, New Delhi, New York, New Zealand, Nigeria,
 Philippines, Poland, Portugal, Prague, Romania, Rome, Russia, San Francisco, Santiago, Sao Paulo, Scotland, Seattle, Seoul, Shanghai,
 Singapore, South Africa, Spain, Stockholm, Sweden, Switzerland, Sydney, Taiwan, Tehran, Texas, Thailand, Tokyo, Toronto, Tunisia, Ukraine,
 Vancouver, Venezuela, Vienna, Vietnam, Warsaw, Washington, Zurich""".replace("\n", " ").split(","))
+
+#: The names to look for when no others are given.
+LISTED = Names(FIRST_NAMES, PLACES)

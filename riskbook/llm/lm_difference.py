@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from riskbook.llm.common import read_table, stored, text_slices
 #: Weight of a word's own share beside the counts of the pairs with the word before it.
 SMOOTHING = 8.0
 BLOCK_BYTES = 4 << 20
+FEW_LABELS = 500_000
 CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Marks, and letters of scripts that put no space between words, are words of their own.
 ALONE = r"([^\pL\pM\pN\s]|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -137,6 +139,15 @@ def count_grams(docs: DataFrame) -> DataFrame:
         F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Integers compressed by their bytes' places, as most of their high bytes are zero."""
+    return zstandard.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def shared_counts(blocks: DataFrame) -> DataFrame:
     """The corpus's counts of what each block holds, for blocks that are the whole corpus.
 
@@ -153,8 +164,9 @@ def shared_counts(blocks: DataFrame) -> DataFrame:
             for is_word, *columns in counted(rows):
                 cuts = [0, *np.searchsorted(columns[0], edges).tolist(), len(columns[0])]
                 kept_parts = [i for i in range(parts) if cuts[i] < cuts[i + 1]]
-                packed = [pa.array([c[cuts[i]:cuts[i + 1]].astype(kind).tobytes() for i in kept_parts], pa.binary())
-                          for c, kind in zip(columns, (np.int64, np.int32, np.int32))]
+                gram, *both = ([c[cuts[i]:cuts[i + 1]] for i in kept_parts] for c in columns)
+                steps = [np.diff(g, prepend=0) for g in gram]  # sorted hashes take fewer bytes as steps
+                packed = [pa.array(map(pack, x), pa.binary()) for x in (steps, *both)]
                 n = len(kept_parts)
                 yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(block), n), pa.array(kept_parts, pa.int32()), pa.repeat(pa.scalar(is_word), n), *packed],
                                                  ["block", "part", "is_word", "gram", "target", "background"])
@@ -165,11 +177,11 @@ def shared_counts(blocks: DataFrame) -> DataFrame:
             own = asked.filter(pc.equal(asked["is_word"], is_word))
             if not own.num_rows:
                 continue
-            gram, *sides = (np.frombuffer(b"".join(own[c].to_pylist()), kind) for c, kind in (("gram", np.int64), ("target", np.int32), ("background", np.int32)))
-            distinct, place = np.unique(gram, return_inverse=True)
-            totals = [np.bincount(place, x, len(distinct)).astype(np.int64) for x in sides]
-            ends = np.cumsum(pc.binary_length(own["gram"]).to_numpy() // 8).tolist()
-            packed = [pa.array([t[place[i:j]].tobytes() for i, j in zip([0, *ends[:-1]], ends)], pa.binary()) for t in totals]
+            steps, *sides = (list(map(unpack, own[c].to_pylist())) for c in ("gram", "target", "background"))
+            distinct, place = np.unique(np.concatenate([np.cumsum(x) for x in steps]), return_inverse=True)
+            totals = [np.bincount(place, np.concatenate(x), len(distinct)).astype(np.int64) for x in sides]
+            places = np.split(place, np.cumsum([len(x) for x in steps[:-1]]))
+            packed = [pa.array([pack(t[x]) for x in places], pa.binary()) for t in totals]
             words = [[len(distinct), *(int(t.sum()) for t in totals)] if is_word else None] + [None] * (own.num_rows - 1)
             answers.append(pa.table([own["block"], own["part"], own["is_word"], *packed, pa.array(words, pa.list_(pa.int64()))],
                                     ["block", "part", "is_word", "target", "background", "words"]))
@@ -194,7 +206,8 @@ def table_of_rows(keys: np.ndarray, known: pa.Table) -> Table:
 def table_of_parts(keys: np.ndarray, known: pa.Table) -> Table:
     """The same from packed counts of all different ``keys`` in order."""
     known = known.sort_by("part")
-    return np.unique(keys), np.stack([np.frombuffer(b"".join(known[c].to_pylist()), np.int64) for c in ("target", "background")])
+    return np.unique(keys), np.stack([
+        np.concatenate([np.zeros(0, np.int64), *map(unpack, known[c].to_pylist())]) for c in ("target", "background")])
 
 
 def block_scores(blocks: DataFrame, known: DataFrame, sums: Sequence[int | None], table_of: Callable[[np.ndarray, pa.Table], Table]) -> DataFrame:
@@ -260,9 +273,11 @@ def cross_entropy_difference(docs: DataFrame, counts: DataFrame) -> DataFrame:
 def mark_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, text, is_target`` of all documents; the target are those labelled good and not toxic.
 
-    Spark sends the labels' ids to every task while they are few, which saves a shuffle of all texts.
+    Up to ``FEW_LABELS`` ids go to every task, which saves a shuffle of all texts.
     """
     good = labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    if good.count() <= FEW_LABELS:
+        good = F.broadcast(good)
     return docs.select("doc_id", "text").join(good, "doc_id", "left").select("doc_id", "text", "is_target")
 
 

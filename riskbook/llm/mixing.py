@@ -7,7 +7,8 @@ their expectation, until one of the two is settled.  The source's total stays as
 
 Documents are dealt to small groups, each of which settles all its members but one.  Those left over
 form the groups of the next step, so the work is a tree of small groups, and what a source takes
-differs from its target by less than one document.
+differs from its target by less than one document.  That document is often a large one, so a few documents of
+fitting sizes are taken in or left out at the end.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from riskbook.llm.common import read_table, stored
 
 GROUP_ROWS = 64
 WORD = r"[^\x20\x09-\x0D]+"
+#: Documents that each source takes in or leaves out at the end to come nearer to its target.
+CORRECTIONS = 3
 #: Closer to a whole number than this, a number of copies counts as whole.
 TINY = 1e-9
 
@@ -102,6 +105,22 @@ def rounded(open_: DataFrame, most_documents: int, seed: int) -> DataFrame:
     return reduce(DataFrame.unionAll, done)
 
 
+def nearer(extra: DataFrame, goals: DataFrame) -> DataFrame:
+    """Change one document's ``p`` between 0 and 1 in each source whose words come nearer to its ``goal`` by that.
+
+    Rounding leaves a source off its goal by up to half of its largest document.  The document taken in or left out here is
+    the one whose size is nearest to the difference.  It is found by an aggregate, and only one row a source is sent back.
+    """
+    taken = extra.groupBy("source").agg(F.sum(F.col("size") * F.col("p")).alias("taken"))
+    gaps = taken.join(goals, F.col("source").eqNullSafe(F.col("of"))).select("of", (F.col("taken") - F.col("goal")).alias("gap"))
+    rows = extra.join(gaps, F.col("source").eqNullSafe(F.col("of")))
+    left = F.abs(F.abs("gap") - F.col("size"))
+    useful = rows.where((F.col("p") == F.when(F.col("gap") > 0, 1.0).otherwise(0.0)) & (left < F.abs("gap")))
+    best = useful.groupBy(F.col("source").alias("of")).agg(F.min(F.struct(left.alias("left"), F.isnull("doc_id").alias("no_id"), "doc_id")).alias("best"))
+    same = extra["source"].eqNullSafe(best["of"]) & extra["doc_id"].eqNullSafe(best["best.doc_id"])
+    return extra.join(best, same, "left").select("source", "doc_id", "size", F.when(F.isnull("best"), F.col("p")).otherwise(1 - F.col("p")).alias("p"))
+
+
 def copies(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), most: int = 2,
            seed: int = 0) -> DataFrame:
     """``source, doc_id, size, source_size, target, copies``: how often the mix takes each document.
@@ -121,6 +140,9 @@ def copies(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3,
     open_ = (F.col("size") > 0) & (F.col("p") > TINY)
     extra = rounded(rows.where(open_), sources.agg(F.max("documents")).first()[0] or 0, seed).unionAll(
         rows.where(~open_).select("source", "doc_id", "size", F.lit(0.0)))
+    goals = sources.select(F.col("source").alias("of"), (F.col("target") - F.col("whole") * F.col("source_size")).alias("goal"))
+    for _ in range(CORRECTIONS):
+        extra = stored(nearer(extra, goals))
     facts = sources.select(F.col("source").alias("of"), "source_size", "target", "whole")
     return extra.join(facts, F.col("source").eqNullSafe(F.col("of"))).select(
         "source", "doc_id", "size", "source_size", "target", (F.col("whole") + F.round("p").cast("long")).alias("copies"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.llm.common import read_table, stored, text_slices
-from riskbook.llm.gazetteer import FIRST_NAMES, PLACES
+from riskbook.llm.gazetteer import LISTED, Names
 
 #: Kinds in the order in which spans with equal start are listed; the first four are decided by rules alone.
 KINDS = ("email", "ip", "card", "phone", "credential", "national_id", "local_phone", "number", "name", "place")
@@ -79,22 +79,22 @@ def ruled_spans(text: str) -> Iterator[tuple[int, int, int, bool]]:
         yield 3, *m.span(), 9 <= sum(c.isdigit() for c in m[0]) <= 15
 
 
-def listed_names(text: str) -> Iterator[tuple[int, int, int]]:
+def listed_names(text: str, names: Names = LISTED) -> Iterator[tuple[int, int, int]]:
     """``start, kind, end`` of listed places, and of listed first names with the capitalised word after them."""
     for m in CAPITALISED.finditer(text):
         words, at, i = m[0].split(" "), m.start(), 0
         while i < len(words):
             pair = " ".join(words[i:i + 2])
-            if pair in PLACES or words[i] in FIRST_NAMES:
-                kind, found, n = "place" if pair in PLACES else "name", pair, 2
+            if pair in names.places or words[i] in names.persons:
+                kind, found, n = "place" if pair in names.places else "name", pair, 2
             else:
-                kind, found, n = "place" if words[i] in PLACES else None, words[i], 1
+                kind, found, n = "place" if words[i] in names.places else None, words[i], 1
             if kind:
                 yield at, KINDS.index(kind), at + len(found)
             at, i = at + len(found) + 1, i + n
 
 
-def vote(text: str, start: int, end: int, valid: bool | None) -> tuple[int, int]:
+def vote(text: str, start: int, end: int, valid: bool | None, names: Names = LISTED) -> tuple[int, int]:
     """The four labelers' votes (0 none, 1 against, 2 for, as digits to base 3) and the traits of a span (bits).
 
     ``valid`` is None if no pattern found the span.
@@ -106,12 +106,12 @@ def vote(text: str, start: int, end: int, valid: bool | None) -> tuple[int, int]
     digits = sum(c.isdigit() for c in span)
     traits = (digits > 0, 2 * digits > len(span), len(span) >= 12, len(span) >= 20, any(c.isalpha() for c in span),
               bool(near & TELLING), bool(near & HARMLESS), glued)
-    known = 2 if span in PLACES or not FIRST_NAMES.isdisjoint(span.split(" ")) else 0
+    known = 2 if span in names.places or not names.persons.isdisjoint(span.split(" ")) else 0
     pattern = 0 if valid is None else 2 if valid else 1
     return pattern + 3 * listed + 9 * (1 if glued else 2) + 27 * known, sum(t << i for i, t in enumerate(traits))
 
 
-def candidates(text: str) -> list[dict]:
+def candidates(text: str, names: Names = LISTED) -> list[dict]:
     """All spans by start and kind; uncertain ones only where no other span lies."""
     found, more = [], []
     for kind, start, end, valid in ruled_spans(text):
@@ -121,7 +121,7 @@ def candidates(text: str) -> list[dict]:
             more.append((start, KINDS.index("number"), end, False))
     for kind, pattern in UNCERTAIN.items():
         more += [(m.start(m.lastindex), KINDS.index(kind), m.end(m.lastindex), True) for m in pattern.finditer(text)]
-    more += [(*name, None) for name in listed_names(text)]
+    more += [(*name, None) for name in listed_names(text, names)]
     if more:
         taken = bytearray(len(text))
         for start, _, end, _ in found:
@@ -130,23 +130,24 @@ def candidates(text: str) -> list[dict]:
             if not any(taken[start:end]):
                 taken[start:end] = b"x" * (end - start)
                 found.append((start, kind, end, valid))
-    return [dict(zip(("start", "kind", "end", "votes", "traits"), (start, kind, end, *vote(text, start, end, valid))))
+    return [dict(zip(("start", "kind", "end", "votes", "traits"), (start, kind, end, *vote(text, start, end, valid, names))))
             for start, kind, end, valid in sorted(found)]
 
 
 def trusted_votes(votes: np.ndarray, count: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability that spans with these votes (rows x labelers: 0 none, 1 against, 2 for) are personal data.
 
-    Alternates between the probabilities given each labeler's rates of votes, and the rates given the
-    probabilities, from a start in which all labelers count alike.
+    Alternates between the probabilities given how often each labeler votes for a span, and these rates given the
+    probabilities, from a start in which all labelers count alike.  A labeler that doesn't vote on a span says
+    nothing about it, and no span is likely or unlikely beforehand.
     """
-    likely = 0.5 + 0.45 * ((votes == 2).mean(1) - (votes == 1).mean(1))
+    given, in_favour = votes > 0, votes == 2
+    likely = 0.5 + 0.45 * (2 * in_favour.sum(1) - given.sum(1)) / np.maximum(given.sum(1), 1)
     for _ in range(rounds):
         logs = []
         for share in (likely * count, (1 - likely) * count):
-            rates = np.stack([[(share[votes[:, j] == v].sum() + 1) / (share.sum() + 3) for v in range(3)]
-                              for j in range(votes.shape[1])])
-            logs.append(np.log(share.sum() + 1) + np.log(rates[np.arange(votes.shape[1]), votes]).sum(1))
+            rate = (share @ in_favour + 1) / (share @ given + 2)
+            logs.append(np.where(given, np.where(in_favour, np.log(rate), np.log(1 - rate)), 0).sum(1))
         likely = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
     return likely
 
@@ -177,30 +178,35 @@ def span_classifier(found: DataFrame) -> list[int]:
     return (every[0] * 256 + every[1])[features(*every) @ weights >= 0].tolist()
 
 
-def candidate_spans(docs: DataFrame) -> DataFrame:
+def candidate_spans(docs: DataFrame, names: Names = LISTED) -> DataFrame:
     """``doc_id, spans`` of every row of ``doc_id, text``; a null text has no spans."""
+    listed = docs.sparkSession.sparkContext.broadcast(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "kind", "end", "votes", "traits")]))
         for rows in text_slices(batches, "text"):
-            spans = [candidates(t) if t else [] for t in rows["text"].to_pylist()]
+            spans = [candidates(t, listed.value) if t else [] for t in rows["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(spans, kind)], ["doc_id", "spans"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, f"doc_id long, spans {SPANS}")
 
 
-def personal_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans`` of every row, with the spans that count as personal data (``kind`` numbers KINDS)."""
-    found = stored(candidate_spans(docs))
+def personal_spans(docs: DataFrame, names: Names = LISTED) -> DataFrame:
+    """``doc_id, spans`` of every row, with the spans that count as personal data (``kind`` numbers KINDS).
+
+    ``names`` are the persons and places to look for.  Null and empty texts have no spans, repeated rows each give a row,
+    and other columns are ignored.
+    """
+    found = stored(candidate_spans(docs, names))
     accepted = F.array(*map(F.lit, span_classifier(found))).cast("array<int>")
     return found.withColumn("spans", F.filter("spans", lambda s: (s["kind"] < RULED) | F.array_contains(
         accepted, s["kind"] * 256 + s["traits"])))
 
 
-def redact(text: str, accepted: set[int]) -> str:
+def redact(text: str, accepted: set[int], names: Names = LISTED) -> str:
     """The text with each span of personal data replaced by its kind in angle brackets; overlapping spans become one."""
     parts, done = [], 0
-    for s in candidates(text):
+    for s in candidates(text, names):
         if s["kind"] < RULED or s["kind"] * 256 + s["traits"] in accepted:
             if s["start"] >= done:
                 parts += [text[done:s["start"]], f"<{KINDS[s['kind']].upper()}>"]
@@ -208,13 +214,14 @@ def redact(text: str, accepted: set[int]) -> str:
     return "".join(parts) + text[done:]
 
 
-def without_personal_data(docs: DataFrame) -> DataFrame:
+def without_personal_data(docs: DataFrame, names: Names = LISTED) -> DataFrame:
     """The rows of ``docs`` with personal data in ``text`` replaced; other columns stay as they are, null texts null."""
-    accepted = set(span_classifier(candidate_spans(docs)))
+    accepted = set(span_classifier(candidate_spans(docs, names)))
+    listed = docs.sparkSession.sparkContext.broadcast(names)
 
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
-            yield part.map(lambda t: redact(t, accepted), na_action="ignore")
+            yield part.map(lambda t: redact(t, accepted, listed.value), na_action="ignore")
 
     return docs.withColumn("text", F.pandas_udf(run, "string")("text"))
 

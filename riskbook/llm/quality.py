@@ -22,8 +22,9 @@ DIMS = 8
 FILTERS = 16
 #: Labelled texts that the network is fitted on, chosen by a hash of their id.
 TRAIN_ROWS = 4000
-#: Longer texts are left out of the fit, which bounds its memory.  They are scored like any other.
-TRAIN_BYTES = 40_000
+#: Of a longer text the fit sees this many passages of this many characters, evenly spread, which bounds its memory.  The
+#: whole text is scored.
+PASSAGES, PASSAGE = 10, 2000
 EPOCHS = 12
 KEEP = 0.7
 
@@ -71,14 +72,14 @@ def probability(net: Network, top: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str | None], good: list[int], seed: int = 0) -> Network | float:
-    """Fit a network by gradient descent; with labels of one kind or none, the share of good ones instead.
+    """Fit a network by gradient descent; with labels of one kind or none, the likely share of good ones instead.
 
     Only the chunk with the largest response of a filter passes a gradient on, so a step back costs
     little whatever the length of the texts.
     """
     good = np.asarray(good, np.float32)
     if not 0 < good.sum() < len(good):
-        return float((good.sum() + 1) / (len(good) + 1))
+        return float((good.sum() + 1) / (len(good) + 2))
     rng = np.random.default_rng(seed)
     net = Network(*(rng.normal(0, s, n).astype(np.float32) for s, n in (
         (0.5, (256, DIMS)), (0.15, (2 * STRIDE * DIMS, FILTERS)), (0.3, FILTERS), (0, 1))))
@@ -120,8 +121,9 @@ def fit_on(docs: DataFrame, labels: DataFrame) -> Network | float:
     """Fit on at most TRAIN_ROWS rows of ``labels`` (``doc_id, quality``) and their texts."""
     chosen = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS)
-    rows = docs.select("doc_id", "text").where(f"coalesce(octet_length(text), 0) <= {TRAIN_BYTES}").join(
-        F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id", kind="stable")
+    passages = f"transform(sequence(0, {PASSAGES - 1}), i -> substring(text, 1 + i * (char_length(text) - {PASSAGE}) div {PASSAGES - 1}, {PASSAGE}))"
+    seen = F.expr(f"IF(char_length(text) > {PASSAGES * PASSAGE}, array_join({passages}, ' '), text)").alias("text")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", seen, "quality").toPandas().sort_values(["doc_id", "text"], kind="stable")
     return fit(rows["text"].tolist(), rows["quality"].tolist())
 
 
@@ -147,8 +149,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least KEEP, with all their columns."""
+    """The rows of ``docs`` whose text scores at least KEEP, with all their columns.
+
+    Null texts count as empty and are scored too; repeated rows are kept or rejected together.  With labels of one kind or
+    none there is nothing to tell documents apart by, and all of them stay.
+    """
     net = fit_on(docs, labels.where(~held_out(F.col("doc_id"))))
+    if isinstance(net, float):
+        return docs
     return docs.where(score_of(F.col("text"), net) >= KEEP)
 
 

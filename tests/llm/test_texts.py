@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from riskbook.llm import lm_difference, mixing, personal_data, pieces, quality, simhash, token_files
+from riskbook.llm import gazetteer, lm_difference, mixing, personal_data, pieces, quality, simhash, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, fingerprint string, copy int, of int, score string"
 GOOD = "The committee met in the old town hall, and most of its members agreed with the plan."
@@ -197,6 +197,43 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mixed(docs).count() == sum(r.copies for r in first)
 
 
+def test_sources_come_within_a_document_of_their_targets(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    sizes = {}
+    for r in docs.collect():
+        sizes.setdefault(r.source, []).append(len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")))
+    order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
+    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(order)}
+    targets, left, rest = {}, 1.5 * sum(map(sum, sizes.values())), set(order)
+    while True:  # sources that would pass twice their size stop there, and the others share what is left
+        level = left / sum(weights[s] for s in rest) if rest else 0
+        full = {s for s in rest if weights[s] * level > 2 * sum(sizes[s])}
+        if not full:
+            break
+        targets |= {s: 2 * sum(sizes[s]) for s in full}
+        left, rest = left - sum(targets[s] for s in full), rest - full
+    targets |= {s: weights[s] * level for s in rest}
+    rows = mixing.document_mix(spark, sf001).join(docs.select("doc_id", "source"), "doc_id").collect()
+    for source, own in sizes.items():
+        found = [r for r in rows if r.source == source]
+        assert found[0].target == pytest.approx(targets[source]) and all(r.taken <= 2 * r.size for r in found)
+        assert abs(sum(r.taken for r in found) - targets[source]) <= sorted(own)[len(own) // 2]
+
+
+def test_numbers_that_fail_their_check_are_no_personal_data(spark):
+    # Made-up numbers and persons: each number has a vote for and one against, each listed name two for and none against.
+    texts = [f"Yesterday 4111 1111 1111 11{i:02d} met Zora in Newtown, {i} days late, see a{i}@example.org." for i in range(12, 60)]
+    names = gazetteer.names_from(spark.createDataFrame([("person", "Zora"), ("place", "Newtown"), ("place", None)], "kind string, name string"))
+    found = personal_data.personal_spans(documents(spark, texts), names).collect()
+    kinds = {personal_data.KINDS[s.kind] for r in found for s in r.spans}
+    assert {"name", "place", "email"} <= kinds and "number" not in kinds
+
+
+def test_without_labels_all_documents_stay(spark, odd, labels):
+    assert quality.good_documents(odd, labels.limit(0)).count() == odd.count()
+    assert quality.fit([], []) == 0.5
+
+
 def test_digests_of_documents(spark, sf001):
     row = pieces.piece_digests(spark, sf001).where("doc_id = 1").first()
     text = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id = 1").first().text
