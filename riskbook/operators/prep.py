@@ -195,6 +195,8 @@ def normalise_types(df: DataFrame) -> DataFrame:
 def fit_mean_imputer(df: DataFrame, columns: Sequence[str], sentinels: dict[str, Sequence[float]] | None = None
                      ) -> ColumnTransformModel:
     """Training mean of each column over non-NULL, non-sentinel values."""
+    if not columns:
+        return steps_model([])
     sentinels = sentinels or {}
     exprs = []
     for i, c in enumerate(columns):
@@ -222,6 +224,8 @@ def fit_median_imputer(df: DataFrame, columns: Sequence[str]) -> ColumnTransform
 
 def fit_mode_imputer(df: DataFrame, columns: Sequence[str], missing: str = MISSING_CATEGORY) -> ColumnTransformModel:
     """Most frequent non-NULL training value, the smallest on ties; ``missing`` when none."""
+    if not columns:
+        return steps_model([])
     long = melt(df, [], columns, cast="string").where(F.col("VALUE").isNotNull())
     counts = long.groupBy("FEATURE", "VALUE").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("FEATURE").agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("VALUE").alias("v"))).alias("b"))
@@ -233,6 +237,8 @@ def fit_mode_imputer(df: DataFrame, columns: Sequence[str], missing: str = MISSI
 
 def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Distinct non-NULL values of each column in code-point order; they become column names."""
+    if not columns:
+        return {}
     long = melt(df, [], columns, cast="string").where(F.col("VALUE").isNotNull())
     distinct = long.select("FEATURE", "VALUE").distinct()
     out: dict[str, list[str]] = {c: [] for c in columns}

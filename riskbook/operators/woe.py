@@ -67,7 +67,7 @@ def distribution_shift(train: DataFrame, new: DataFrame, exclude: Sequence[str]
     """
     numeric = [c for c in numeric_columns(train, exclude) if c in numeric_columns(new)]
     strings = [c for c in string_columns(train, exclude) if c in string_columns(new)]
-    edges = {c: inner_of(e) for c, e in quantile_edges(train, numeric, bins).items()}
+    edges = {c: inner_of(e) for c, e in quantile_edges(train, numeric, bins).items()} if numeric else {}
     both = [feature_bins(df, edges, strings, F.lit(side).alias("side")) for df, side in ((train, 0), (new, 1))]
     counts = both[0].unionAll(both[1]).groupBy("FEATURE", "BIN").agg(*[F.count_if(F.col("side") == i).alias(f"n{i}") for i in (0, 1)])
     counts = with_group_totals(counts, ["FEATURE"], F.sum("n0").alias("rows0"), F.sum("n1").alias("rows1"))

@@ -52,3 +52,10 @@ def test_boosted_trees_recover_planted_signal(spark):
 def test_a_constant_column_is_dropped_whatever_its_size(spark):
     df = spark.range(1000).selectExpr("123456.789 AS c", "1e6D + rand(1) AS x", "CAST(id % 7 AS DOUBLE) AS y", "3 * (1e6D + rand(1)) - 2 AS z")
     assert models.independent_columns(df, ["c", "x", "y", "z"]) == ["x", "y"]
+
+
+def test_the_search_sends_the_best_trials_on_to_all_folds(spark):
+    _, df = _planted(spark, 600)
+    found = models.halving_search(df.withColumn("FOLD", df.id % 3), "y", ["a", "b", "noise"], "FOLD", trials=8,
+                                  space=models.SearchSpace(trees=(2, 4), depth=(1, 3), leaf=(5, 20)))
+    assert [t.round for t in found] == [2, 1] + [0] * 6 and found[0].auc > 0.6

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_tables
-from riskbook.plans import analysis, feature_store, modelling, preparation
+from riskbook.plans import analysis, credit_history, feature_store, modelling, preparation
 
 CASES = {
     "table_shape": (analysis.table_shape, analysis.TABLE_SHAPE_SQL),
@@ -42,6 +42,10 @@ CASES = {
     "median_imputation": (preparation.median_imputation, preparation.MEDIAN_IMPUTATION_SQL),
     "standard_scaling": (preparation.standard_scaling, preparation.STANDARD_SCALING_SQL),
     "target_encoding_smoothed": (preparation.target_encoding_smoothed, preparation.TARGET_ENCODING_SMOOTHED_SQL),
+    "history_audit": (credit_history.history_audit, credit_history.HISTORY_AUDIT_SQL),
+    "payment_behaviour_book": (credit_history.payment_behaviour_book, credit_history.PAYMENT_BEHAVIOUR_BOOK_SQL),
+    "arrears_roll_rates": (credit_history.arrears_roll_rates, credit_history.ARREARS_ROLL_RATES_SQL),
+    "loan_vintage_curves": (credit_history.loan_vintage_curves, credit_history.LOAN_VINTAGE_CURVES_SQL),
     "logit_scoring": (modelling.logit_scoring, modelling.LOGIT_SCORING_SQL),
 }
 

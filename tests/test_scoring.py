@@ -1,5 +1,6 @@
 """Scoring covers the applicants that are there, whatever was scored before."""
 
+import math
 import os
 import shutil
 
@@ -61,3 +62,9 @@ def test_new_applicants_are_scored_with_a_registered_scorecard(spark, tmp_path):
                                 "SK_ID_CURR long, debt double, noise double, home string")
     scores = {r.SK_ID_CURR: r.SCORE for r in scoring.score_frame(pipeline, inputs, new, None).collect()}
     assert scores[2] < 0.2 and scores[2] < scores[1] < scores[3] and scores[3] > 0.8 and 0 < scores[4] < 1
+
+    parts, features = scoring.feature_parts(pipeline.stages[0], new)
+    log_odds = {i: math.log(p / (1 - p)) for i, p in scores.items()}
+    total = {r.SK_ID_CURR: sum(r.PARTS) for r in parts.collect()}
+    assert set(features) <= {"debt", "noise", "home"}
+    assert all(total[i] - total[1] == pytest.approx(log_odds[i] - log_odds[1]) for i in total)
