@@ -87,22 +87,25 @@ def pr_points(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
 
 
 def probability_report(df: DataFrame, label: str, score: str, by: Sequence[str] = (), eps: float = 1e-15) -> DataFrame:
-    """AUC, Brier score, average precision (sum of recall steps times precision) and log loss."""
+    """AUC, Brier score, average precision (sum of recall steps times precision) and log loss of 0/1 labels.
+
+    All four come from one table of class counts per distinct score, so the rows are read and shuffled once.
+    Rows without a score or a label take no part; a group with one class only has no AUC.
+    """
     by = list(by)
     c = score_counts(df, label, score, by)
-    tp = F.col("P") - F.col("cum_pos") + F.col("pos")
-    ge = tp + F.col("N") - F.col("cum_neg") + F.col("neg")
-    ap_term = F.when(F.col("pos") > 0, (F.col("pos") / F.col("P")) * (tp / ge))
-    ap = c.groupBy(*by).agg(F.sum(ap_term).alias("AVG_PRECISION"), F.max("P").alias("_p"))
-    ap = ap.select(*by, F.when(F.col("_p") > 0, F.col("AVG_PRECISION")).alias("AVG_PRECISION"))
-    s, y = F.col(score).cast("double"), F.col(label).cast("double")
+    s, pos, neg, P, N = (F.col(name) for name in ("s", "pos", "neg", "P", "N"))
+    tp = P - F.col("cum_pos") + pos
+    ge = tp + N - F.col("cum_neg") + neg
     q = F.least(F.greatest(s, F.lit(eps)), F.lit(1 - eps))
-    rows = df.where(F.col(score).isNotNull()).groupBy(*by).agg(
-        F.avg((s - y) * (s - y)).alias("BRIER"),
-        (-F.avg(y * F.log(q) + (1 - y) * F.log(1 - q))).alias("LOG_LOSS"))
-    auc = auc_ks(df, label, score, by).select(*by, "AUC")
-    out = _join(_join(auc, rows, by), ap, by)
-    return out.select(*by, "AUC", "BRIER", "AVG_PRECISION", "LOG_LOSS")
+    sums = c.groupBy(*by).agg(
+        F.sum(pos.cast("double") * (F.col("cum_neg") - neg) + 0.5 * pos * neg).alias("_pairs"),
+        F.sum(pos * (1 - s) * (1 - s) + neg * s * s).alias("_squares"),
+        F.sum(F.when(pos > 0, (pos / P) * (tp / ge))).alias("AVG_PRECISION"),
+        (-F.sum(pos * F.log(q) + neg * F.log(1 - q))).alias("_losses"), F.max("P").alias("P"), F.max("N").alias("N"))
+    return sums.select(*by, F.try_divide(F.col("_pairs"), P.cast("double") * N).alias("AUC"),
+                       F.try_divide(F.col("_squares"), P + N).alias("BRIER"), "AVG_PRECISION",
+                       F.try_divide(F.col("_losses"), P + N).alias("LOG_LOSS"))
 
 
 def calibration(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
@@ -154,22 +157,23 @@ def normalized_gini(df: DataFrame, actual: str, predicted: str, by: Sequence[str
     (m*C0 + S*(m+1)/2) / Cn - (m*i0 + m*(m+1)/2) / n to the sum that is divided by n.
     """
     by = list(by)
-
-    def lorenz(order_col: str, alias: str) -> DataFrame:
-        groups = df.where(F.col(predicted).isNotNull()).groupBy(*by, (-F.col(order_col).cast("double")).alias("_k")).agg(
-            F.count(F.lit(1)).alias("m"), F.sum(F.col(actual).cast("double")).alias("S"))
-        cum = running_sums(groups, by, ["_k"], ["m", "S"])
-        m, S = F.col("m").cast("double"), F.col("S")
-        i0, c0 = F.col("cum_m") - F.col("m"), F.col("cum_S") - F.col("S")
-        agg = cum.groupBy(*by).agg(
-            F.sum(m * c0 + S * (m + 1) / 2).alias("_a"), F.sum(m * i0 + m * (m + 1) / 2).alias("_b"),
-            F.sum("m").alias("_n"), F.sum("S").alias("_cn"))
-        g = F.when(F.col("_cn") != 0, (F.col("_a") / F.col("_cn") - F.col("_b") / F.col("_n")) / F.col("_n"))
-        return agg.select(*by, g.alias(alias))
-
-    gp, ga = lorenz(predicted, "_gp"), lorenz(actual, "_ga")
-    out = _join(gp, ga, by)
-    return out.select(*by, F.when(F.col("_ga") != 0, F.col("_gp") / F.col("_ga")).alias("NORMALIZED_GINI"))
+    p, a = F.col(predicted).cast("double"), F.col(actual).cast("double")
+    counts = df.where(p.isNotNull()).groupBy(*by, p.alias("_p"), a.alias("_y")).agg(F.count(F.lit(1)).alias("_rows"))
+    # Both orders are made from the same counts and summed in the same jobs.
+    orders = F.explode(F.array(*[F.struct(F.lit(name).alias("order"), (-F.col(c)).alias("k"))
+                                 for name, c in (("predicted", "_p"), ("ideal", "_y"))]))
+    groups = counts.select(*by, "_y", "_rows", orders.alias("_o")).groupBy(
+        *by, F.col("_o.order").alias("_order"), F.col("_o.k").alias("_k")).agg(
+        F.sum("_rows").alias("m"), F.sum(F.col("_y") * F.col("_rows")).alias("S"))
+    cum = running_sums(groups, [*by, "_order"], ["_k"], ["m", "S"])
+    m, S = F.col("m").cast("double"), F.col("S")
+    i0, c0 = F.col("cum_m") - F.col("m"), F.col("cum_S") - F.col("S")
+    areas = cum.groupBy(*by, "_order").agg(
+        F.sum(m * c0 + S * (m + 1) / 2).alias("_a"), F.sum(m * i0 + m * (m + 1) / 2).alias("_b"),
+        F.sum("m").alias("_n"), F.sum("S").alias("_cn"))
+    area = F.when(F.col("_cn") != 0, (F.col("_a") / F.col("_cn") - F.col("_b") / F.col("_n")) / F.col("_n"))
+    both = areas.groupBy(*by).agg(*[F.max(F.when(F.col("_order") == name, area)).alias(name) for name in ("predicted", "ideal")])
+    return both.select(*by, F.when(F.col("ideal") != 0, F.col("predicted") / F.col("ideal")).alias("NORMALIZED_GINI"))
 
 
 def regression_report(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:

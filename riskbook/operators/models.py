@@ -11,11 +11,13 @@ from __future__ import annotations
 import math
 import random
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -45,7 +47,6 @@ def independent_columns(df: DataFrame, columns: Sequence[str], tol: float = 1e-8
     """Columns in order, skipping any that is constant or a linear combination of earlier ones
     (with the intercept).  Variances and correlations come from two MLlib passes; the rank test runs
     on the driver on that columns x columns matrix."""
-    import numpy as np
     from pyspark.ml.stat import Summarizer
 
     from riskbook.operators.selection import dense_correlations
@@ -187,41 +188,97 @@ def score_with(model, df: DataFrame, features: Sequence[str], out: str = "P_EVEN
                                                                               "probability", "prediction")
 
 
+class BoostedTrees:
+    """The trees of a boosted MLlib model as arrays, so that each tree can be scored by itself inside a task."""
+
+    def __init__(self, model):
+        self.weights = np.array(model.treeWeights)
+        self.trees = []
+        for tree in model.trees:
+            nodes: list[list] = []
+            waiting = [(tree._call_java("rootNode"), None, 0)]
+            while waiting:
+                node, parent, side = waiting.pop()
+                if parent is not None:
+                    nodes[parent][side] = len(nodes)
+                if node.subtreeDepth():
+                    split = node.split()
+                    waiting += [(node.leftChild(), len(nodes), 2), (node.rightChild(), len(nodes), 3)]
+                    nodes.append([split.featureIndex(), split.threshold(), 0, 0, 0.0])
+                else:
+                    nodes.append([-1, 0.0, 0, 0, node.prediction()])
+            feature, threshold, left, right, value = map(np.array, zip(*nodes))
+            self.trees.append((feature, threshold, np.stack([right, left]), value))
+
+    def users(self, feature: int) -> list[int]:
+        """The trees that split on a feature."""
+        return [t for t, tree in enumerate(self.trees) if (tree[0] == feature).any()]
+
+    def scores(self, x: np.ndarray, trees: Sequence[int]) -> np.ndarray:
+        """One column of leaf values for each of the given trees."""
+        out, rows = np.empty((len(x), len(trees))), np.arange(len(x))
+        for column, t in enumerate(trees):
+            feature, threshold, children, value = self.trees[t]
+            at = np.zeros(len(x), int)
+            while (inner := feature[at] >= 0).any():
+                low = x[rows, feature[at]] <= threshold[at]
+                at = np.where(inner, children[low.astype(int), at], at)
+            out[:, column] = value[at]
+        return out
+
+    def probability(self, scores: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-2 * (scores * self.weights).sum(1)))
+
+
 def permutation_importance(model, df: DataFrame, key: str, label: str, features: Sequence[str],
                            repeats: int = 5, seed: int = 42) -> DataFrame:
-    """Mean drop of average precision when one feature's values are permuted among the rows.
+    """Mean drop of average precision when one feature's values are permuted among the rows, for a boosted-tree model.
 
-    A permutation pairs the i-th row in key order with the i-th row in seeded-hash order
-    (exact ranks, computed in parallel).  All (feature, repeat) variants are scored in one pass
-    and their average precisions come from one grouped aggregate.  A feature that no tree uses can't
-    change a score: its drop is 0 and its variants are not made.
+    A permutation pairs the i-th row in key order with the i-th row in seeded-hash order (exact ranks, computed in
+    parallel).  Every tree's score is kept per row.  For a permuted feature only the trees that split on it are scored
+    again, so rows are copied once for each repeat, not for each feature.  A feature that no tree uses can't change a
+    score: its drop is 0.
     """
-    moving = {f for f, v in importances(model, features) if v > 0}
-    used = [j for j, f in enumerate(features) if f in moving]
-    baseline = metrics.probability_report(score_with(model, df, features), label, "P_EVENT").collect()[0]["AVG_PRECISION"]
-    idle = df.sparkSession.createDataFrame([(f, 0.0, 0.0, baseline) for f in features if f not in moving],
-                                           "FEATURE string, MEAN_DROP double, STD_DROP double, BASELINE_AVG_PRECISION double")
-    if not used:
-        return idle
+    boosted = BoostedTrees(model)
+    used = {j: trees for j in range(len(features)) if (trees := boosted.users(j))}
+    every = range(len(boosted.trees))
     store_dir(df.sparkSession)  # checkpoints below go to the shared checkpoint folder
-    base = hash_rank(df.select(key, label, *features), key, seed=0).withColumnRenamed("_rank", "_r").checkpoint()
-    idx = F.col("_idx")
-    variants = None
-    for rep in range(repeats):
-        perm = hash_rank(df.select(key, *[features[j] for j in used]), key, seed=seed + rep + 1).withColumnRenamed("_rank", "_r")
-        perm = perm.select("_r", *[F.col(features[j]).alias(f"_p_{j}") for j in used])
-        joined = base.join(perm, "_r").select("*", F.explode(F.array(*map(F.lit, used))).alias("_idx"))
-        names = F.array(*[F.lit(f) for f in features])
-        part = joined.select(key, label, F.element_at(names, idx + 1).alias("FEATURE"), F.lit(rep).alias("REPEAT"),
-                             *[F.when(idx == j, F.col(f"_p_{j}")).otherwise(F.col(c)).alias(c) if j in used else c
-                               for j, c in enumerate(features)])
-        variants = part if variants is None else variants.unionByName(part)
-    # The variants feed several grouped measures: write them once to the checkpoint folder.
-    scored = score_with(model, variants, features).select(key, label, "FEATURE", "REPEAT", "P_EVENT").checkpoint()
-    ap = metrics.probability_report(scored, label, "P_EVENT", ["FEATURE", "REPEAT"]).select("FEATURE", "REPEAT", "AVG_PRECISION")
-    out = ap.groupBy("FEATURE").agg(F.avg(F.lit(baseline) - F.col("AVG_PRECISION")).alias("MEAN_DROP"),
-                                    F.stddev_pop(F.lit(baseline) - F.col("AVG_PRECISION")).alias("STD_DROP"))
-    return out.withColumn("BASELINE_AVG_PRECISION", F.lit(baseline)).unionByName(idle).orderBy(F.desc("MEAN_DROP"), "FEATURE")
+
+    def score_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                trees = boosted.scores(np.stack(rows["x"]), every)
+                yield rows.assign(trees=list(trees), p=boosted.probability(trees))
+
+    def score_permuted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if not len(rows):
+                continue
+            x, other, trees = (np.stack(rows[c]) for c in ("x", "other", "trees"))
+            for j, users in used.items():
+                own, x[:, j] = x[:, j].copy(), other[:, j]
+                changed = trees.copy()
+                changed[:, users] = boosted.scores(x, users)
+                x[:, j] = own
+                yield pd.DataFrame({"FEATURE": features[j], "REPEAT": rows["REPEAT"], "y": rows["y"], "p": boosted.probability(changed)})
+
+    rows = df.select(F.col(key).alias("id"), F.col(label).cast("double").alias("y"),
+                     F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(math.nan)) for f in features]).alias("x"))
+    n = rows.count()
+    base = hash_rank(rows, "id", seed=0, rows=n).select("_rank", "y", "x").mapInPandas(
+        score_trees, "_rank long, y double, x array<double>, trees array<double>, p double").checkpoint()
+    baseline = metrics.probability_report(base, "y", "p").first()["AVG_PRECISION"]
+    permuted = reduce(DataFrame.unionByName, [
+        hash_rank(rows.select("id", F.col("x").alias("other")), "id", seed=seed + rep + 1, rows=n).select(
+            "_rank", "other", F.lit(rep).alias("REPEAT")) for rep in range(repeats)])
+    scored = base.select("_rank", "y", "x", "trees").join(permuted, "_rank").mapInPandas(
+        score_permuted, "FEATURE string, REPEAT int, y double, p double")
+    drop = F.lit(baseline) - F.col("AVG_PRECISION")
+    out = metrics.probability_report(scored, "y", "p", ["FEATURE", "REPEAT"]).groupBy("FEATURE").agg(
+        F.avg(drop).alias("MEAN_DROP"), F.stddev_pop(drop).alias("STD_DROP"))
+    idle = df.sparkSession.createDataFrame([(f, 0.0, 0.0) for j, f in enumerate(features) if j not in used],
+                                           "FEATURE string, MEAN_DROP double, STD_DROP double")
+    return out.unionByName(idle).withColumn("BASELINE_AVG_PRECISION", F.lit(baseline)).orderBy(F.desc("MEAN_DROP"), "FEATURE")
 
 
 # ---- parameter search ------------------------------------------------------------------------

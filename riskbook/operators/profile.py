@@ -69,8 +69,8 @@ def column_metadata(tables: dict[str, DataFrame], approximate: bool = False,
                     exact_below: int = 1000, lg_k: int = 14) -> DataFrame:
     """Per table and column: role, NULL count and share, distinct non-NULL count and type.
 
-    Exact profiles unpivot every column of every table into (TABLE, FEATURE, VALUE) and count
-    per distinct value in one job; NULL counts and distinct counts both come from that table.
+    Exact profiles unpivot the columns of all tables into (TABLE, FEATURE, VALUE), one such table per kind of
+    value; NULL counts and distinct counts both come from it.
     With ``approximate`` the distinct counts come from mergeable HLL sketches (2^lg_k buckets,
     about 0.8% relative error at 14) in one pass per table, so no value is shuffled; columns
     whose estimate is near or below ``exact_below`` are then counted exactly.
@@ -111,19 +111,35 @@ def column_metadata(tables: dict[str, DataFrame], approximate: bool = False,
 
 
 def _exact_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """(TABLE_NAME, FEATURE, _rows, QT_NULOS, CARDINALIDADE) of every column, in one job."""
-    long = None
+    """(TABLE_NAME, FEATURE, _rows, QT_NULOS, CARDINALIDADE) of every column.
+
+    Values keep their type.  Integers are counted as bits: those that differ in their last six bits only share one 64-bit
+    word, so a dense id column shuffles one row for 64 ids.  Numbers and strings are counted per distinct value.
+    """
+    kinds: dict[str, DataFrame] = {}
     for name, df in tables.items():
-        # Adding 0.0 turns -0.0 into 0.0, so both count as one distinct value.
-        df = df.select(*[(F.col(f.name) + F.lit(0.0)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType))
-                         else F.col(f.name) for f in df.schema.fields])
-        part = melt(df, [], df.columns, "FEATURE", "VALUE", cast="string").select(
-            F.lit(name).alias("TABLE_NAME"), "FEATURE", "VALUE")
-        long = part if long is None else long.unionByName(part)
-    counts = long.groupBy("TABLE_NAME", "FEATURE", "VALUE").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("TABLE_NAME", "FEATURE").agg(
-        F.sum("n").alias("_rows"), F.coalesce(F.sum(F.when(F.col("VALUE").isNull(), F.col("n"))), F.lit(0)).alias("QT_NULOS"),
-        F.count("VALUE").alias("CARDINALIDADE"))
+        columns: dict[str, list[str]] = {}
+        for f in df.schema.fields:
+            kind = ("bigint" if isinstance(f.dataType, T.IntegralType) else
+                    "double" if isinstance(f.dataType, T.FractionalType) and not isinstance(f.dataType, T.DecimalType) else "string")
+            columns.setdefault(kind, []).append(f.name)
+        for kind, names in columns.items():
+            part = melt(df.select(*names), [], names, "FEATURE", "VALUE", cast=kind).select(
+                F.lit(name).alias("TABLE_NAME"), "FEATURE", "VALUE")
+            kinds[kind] = kinds[kind].unionByName(part) if kind in kinds else part
+    value, rows = F.col("VALUE"), F.count(F.lit(1)).alias("n")
+    counted = []
+    for kind, long in kinds.items():
+        if kind == "bigint":
+            bit = F.expr("shiftleft(1L, CAST(VALUE & 63 AS INT))")
+            groups = long.groupBy("TABLE_NAME", "FEATURE", F.shiftright(value, 6).alias("VALUE")).agg(
+                rows, F.bit_count(F.bit_or(bit)).alias("distinct"))
+        else:
+            groups = long.groupBy("TABLE_NAME", "FEATURE", "VALUE").agg(rows, F.lit(1).alias("distinct"))
+        counted.append(groups.groupBy("TABLE_NAME", "FEATURE").agg(
+            F.sum("n").alias("_rows"), F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("QT_NULOS"),
+            F.coalesce(F.sum(F.when(value.isNotNull(), F.col("distinct"))), F.lit(0)).alias("CARDINALIDADE")))
+    return _union(counted)
 
 
 def type_narrowing(tables: dict[str, DataFrame]) -> DataFrame:

@@ -46,3 +46,25 @@ def test_gains_bands_keep_ties_together(spark):
     g = metrics.gains(df, "y", "s").collect()
     assert sorted(r["VOLUME"] for r in g) == [5, 5]
     assert np.isclose(sum(r["BAD_SHARE"] for r in g), 1.0)
+
+
+def test_probability_report_and_normalized_gini_match_row_by_row_sums(spark):
+    rnd = random.Random(7)
+    rows = [(round(rnd.random(), 1), int(rnd.random() < 0.4), g) for g in ("a", "b") for _ in range(200)]
+    df = spark.createDataFrame(rows + [(None, 1, "a"), (0.0, 0, "b"), (1.0, 1, "b")], "s double, y int, g string")
+    report = {r["g"]: r for r in metrics.probability_report(df, "y", "s", ["g"]).collect()}
+    ginis = {r["g"]: r["NORMALIZED_GINI"] for r in metrics.normalized_gini(df, "y", "s", ["g"]).collect()}
+    for g in ("a", "b"):
+        own = [(r["s"], r["y"]) for r in df.collect() if r["g"] == g and r["s"] is not None]
+        s, y = np.array(own).T
+        q = np.clip(s, 1e-15, 1 - 1e-15)
+        assert math.isclose(report[g]["BRIER"], ((s - y) ** 2).mean())
+        assert math.isclose(report[g]["LOG_LOSS"], -(y * np.log(q) + (1 - y) * np.log(1 - q)).mean())
+        assert math.isclose(report[g]["AUC"], metrics.auc_ks(df.where(df.g == g), "y", "s").first()["AUC"])
+
+        def area(order):
+            means = {v: y[order == v].mean() for v in order}  # tied rows share their mean
+            ranked = np.array([means[v] for v in sorted(order, reverse=True)])
+            return (ranked.cumsum() / y.sum() - np.arange(1, len(y) + 1) / len(y)).sum() / len(y)
+
+        assert math.isclose(ginis[g], area(s) / area(y))

@@ -6,6 +6,7 @@ import random
 import numpy as np
 
 from riskbook.operators import metrics, models
+from riskbook.operators.sampling import hash_rank
 
 
 def _planted(spark, n=3000, seed=9):
@@ -59,3 +60,35 @@ def test_the_search_sends_the_best_trials_on_to_all_folds(spark):
     found = models.halving_search(df.withColumn("FOLD", df.id % 3), "y", ["a", "b", "noise"], "FOLD", trials=8,
                                   space=models.SearchSpace(trees=(2, 4), depth=(1, 3), leaf=(5, 20)))
     assert [t.round for t in found] == [2, 1] + [0] * 6 and found[0].auc > 0.6
+
+
+def test_trees_scored_one_by_one_give_the_score_of_the_model(spark):
+    _, df = _planted(spark, 800)
+    features = ["a", "b", "noise"]
+    model = models.fit_classifier(df, "y", features, "gradient_boosting", maxDepth=4, maxIter=5)
+    rows = models.score_with(model, df, features).collect()
+    trees = models.BoostedTrees(model)
+    got = trees.probability(trees.scores(np.array([[r[f] for f in features] for r in rows]), range(5)))
+    assert np.allclose(got, [r["P_EVENT"] for r in rows], atol=1e-12)
+
+
+def test_permuting_a_feature_costs_what_it_is_worth(spark):
+    _, df = _planted(spark, 1500)
+    df = df.selectExpr("*", "0D AS constant")
+    features = ["a", "constant", "b"]
+    model = models.fit_classifier(df, "y", features, "gradient_boosting", maxDepth=2, maxIter=4)
+    found = models.permutation_importance(model, df, "id", "y", features, repeats=2).collect()
+    assert [r["FEATURE"] for r in found] == ["a", "b", "constant"]
+    scored = models.score_with(model, df, features)
+    whole = metrics.probability_report(scored, "y", "P_EVENT").first()["AVG_PRECISION"]
+    assert all(math.isclose(r["BASELINE_AVG_PRECISION"], whole) for r in found)
+    assert found[0]["MEAN_DROP"] > found[1]["MEAN_DROP"] > 0.02 and found[2]["MEAN_DROP"] == 0
+
+    # The same permutations, with every row scored by the whole model.
+    drops = []
+    for rep in range(2):
+        own = hash_rank(df, "id", 0).drop("a")
+        other = hash_rank(df, "id", 42 + rep + 1).select("_rank", "a")
+        again = models.score_with(model, own.join(other, "_rank"), features)
+        drops.append(whole - metrics.probability_report(again, "y", "P_EVENT").first()["AVG_PRECISION"])
+    assert math.isclose(found[0]["MEAN_DROP"], sum(drops) / 2, abs_tol=1e-9)
