@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbook.operators.books import quote_ident, sql_literal
-from riskbook.plans.feature_store import book_path, load_book
+from riskbook.plans.feature_store import BUREAU_BOOK_SQL, PREVIOUS_APPLICATION_BOOK_SQL, book_path, load_book
 from riskbook.session import derived_store
 from riskbook.sources.store import write_book
 from riskbook.sources.tables import read_table
@@ -90,4 +90,39 @@ def application_abt_test(spark: SparkSession, source_dir: str) -> DataFrame:
     return abt_long(build_abt(spark, source_dir, "test"))
 
 
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+_NUMBERS = ["SAFRA", "CNT_CHILDREN", "DAYS_BIRTH", "DAYS_EMPLOYED", "REGION_RATING_CLIENT", "AMT_INCOME_TOTAL", "AMT_CREDIT",
+            "AMT_ANNUITY", "AMT_GOODS_PRICE", "DAYS_REGISTRATION", "DAYS_LAST_PHONE_CHANGE", "EXT_SOURCE_2", "EXT_SOURCE_3",
+            "YEARS_BEGINEXPLUATATION_MEDI", "OWN_CAR_AGE"]
+_TEXTS = ["NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE", "OCCUPATION_TYPE",
+          "ORGANIZATION_TYPE"]
+
+
+def _abt_sql(table: str, numbers: list[str]) -> str:
+    """Application columns as they are, and every history feature that is known for enough applicants."""
+    return f"""
+        WITH bureau_features AS ({BUREAU_BOOK_SQL}), previous_features AS ({PREVIOUS_APPLICATION_BOOK_SQL}),
+        kept AS (
+            SELECT DISTINCT FEATURE FROM bureau_features
+            UNION ALL
+            SELECT FEATURE FROM previous_features GROUP BY FEATURE
+            HAVING round(100.0 * count(*) FILTER (WHERE VALUE IS NULL) / count(*), 2) < 70),
+        history AS (FROM bureau_features UNION ALL FROM previous_features)
+        SELECT a.SK_ID_CURR, kept.FEATURE, VALUE AS NUM_VALUE, NULL::VARCHAR AS TEXT_VALUE
+        FROM {table} AS a CROSS JOIN kept
+        LEFT JOIN history ON history.SK_ID_CURR = a.SK_ID_CURR AND history.FEATURE = kept.FEATURE
+        UNION ALL
+        SELECT SK_ID_CURR, FEATURE, NUM_VALUE, NULL
+        FROM (SELECT SK_ID_CURR, {", ".join(f"{c}::DOUBLE AS {c}" for c in numbers)} FROM {table})
+        UNPIVOT INCLUDE NULLS (NUM_VALUE FOR FEATURE IN ({", ".join(numbers)}))
+        UNION ALL
+        SELECT SK_ID_CURR, FEATURE, NULL, TEXT_VALUE
+        FROM (SELECT SK_ID_CURR, {", ".join(_TEXTS)} FROM {table})
+        UNPIVOT INCLUDE NULLS (TEXT_VALUE FOR FEATURE IN ({", ".join(_TEXTS)}))"""
+
+
+APPLICATION_ABT_TRAIN_SQL = _abt_sql("application_train", ["TARGET", *_NUMBERS])
+APPLICATION_ABT_TEST_SQL = _abt_sql("application_test", _NUMBERS)
+
 __all__ = ["build_abt", "load_abt", "abt_long", "application_abt_train", "application_abt_test", "book_path"]

@@ -8,6 +8,8 @@ start from a short lineage.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -201,19 +203,40 @@ def _windowed(measures, windows, offset, aggs, suffix, types=None):
 _M3 = [("U3M", 3), ("U6M", 6), ("U12M", 12)]
 _D3 = [("U3M", 90), ("U6M", 180), ("U12M", 360)]
 
-POS_CASH_BOOK_SQL = "SELECT SK_ID_PREV, " + _windowed(
-    [("CNT_INSTALMENT", [("VL_MED", "avg")]), ("CNT_INSTALMENT_FUTURE", [("VL_MED", "avg")]),
-     ("SK_DPD", [("QT_TOT", "sum"), ("QT_MED", "avg")]), ("SK_DPD_DEF", [("QT_TOT", "sum"), ("QT_MED", "avg")])],
-    _M3, "MONTHS_BALANCE", None, "POS_CASH", {"SK_DPD": "int", "SK_DPD_DEF": "int"}) + \
-    " FROM pos_cash_balance GROUP BY SK_ID_PREV"
+_INT_MEASURES = {m: "int" for m in ("SK_DPD", "SK_DPD_DEF", "AMT_CREDIT_LIMIT_ACTUAL", "CNT_DRAWINGS_CURRENT")}
+_POS_CASH_MEASURES = [
+    ("CNT_INSTALMENT", [("VL_MED", "avg")]), ("CNT_INSTALMENT_FUTURE", [("VL_MED", "avg")]),
+    ("SK_DPD", [("QT_TOT", "sum"), ("QT_MED", "avg")]), ("SK_DPD_DEF", [("QT_TOT", "sum"), ("QT_MED", "avg")])]
+_CREDIT_CARD_MEASURES = [
+    (m, [(("QT" if "DPD" in m else "VL") + "_TOT", "sum"), (("QT" if "DPD" in m else "VL") + "_MED", "avg")])
+    for m in ["AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "AMT_DRAWINGS_CURRENT", "AMT_DRAWINGS_ATM_CURRENT",
+              "AMT_PAYMENT_CURRENT", "AMT_TOTAL_RECEIVABLE", "CNT_DRAWINGS_CURRENT", "SK_DPD", "SK_DPD_DEF"]]
+
+POS_CASH_BOOK_SQL = (f"SELECT SK_ID_PREV, {_windowed(_POS_CASH_MEASURES, _M3, 'MONTHS_BALANCE', None, 'POS_CASH', _INT_MEASURES)} "
+                     "FROM pos_cash_balance GROUP BY SK_ID_PREV")
+
+CREDIT_CARD_BOOK_SQL = (
+    f"SELECT SK_ID_PREV, {_windowed(_CREDIT_CARD_MEASURES, _M3, 'MONTHS_BALANCE', None, 'CRED_CARD', _INT_MEASURES)} "
+    "FROM credit_card_balance GROUP BY SK_ID_PREV")
+
+# The normalised statuses of a monthly table, no-break spaces included; they name the columns of its per-status book.
+STATUS_SQL = r"upper(regexp_replace(NAME_CONTRACT_STATUS, '[\s\x{A0}]', '_', 'g'))"
+
+
+def _status_book_sql(table: str, measures, suffix: str, statuses: list[str]) -> str:
+    sets = [("MONTHS_BALANCE", suffix)] + [
+        (f"CASE WHEN {STATUS_SQL} = '{status}' THEN MONTHS_BALANCE END", f"{status}_{suffix}") for status in statuses]
+    columns = ", ".join(_windowed(measures, _M3, offset, None, name, _INT_MEASURES) for offset, name in sets)
+    return f"SELECT SK_ID_PREV, {columns} FROM {table} GROUP BY SK_ID_PREV"
+
+
+def pos_cash_status_book_sql(statuses: list[str]) -> str:
+    return _status_book_sql("pos_cash_balance", _POS_CASH_MEASURES, "POS_CASH", statuses)
+
+
+def credit_card_status_book_sql(statuses: list[str]) -> str:
+    return _status_book_sql("credit_card_balance", _CREDIT_CARD_MEASURES, "CRED_CARD", statuses)
 
-CREDIT_CARD_BOOK_SQL = "SELECT SK_ID_PREV, " + _windowed(
-    [(m, [(("QT" if "DPD" in m else "VL") + "_TOT", "sum"), (("QT" if "DPD" in m else "VL") + "_MED", "avg")])
-     for m in ["AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "AMT_DRAWINGS_CURRENT", "AMT_DRAWINGS_ATM_CURRENT",
-               "AMT_PAYMENT_CURRENT", "AMT_TOTAL_RECEIVABLE", "CNT_DRAWINGS_CURRENT", "SK_DPD", "SK_DPD_DEF"]],
-    _M3, "MONTHS_BALANCE", None, "CRED_CARD",
-    {"AMT_CREDIT_LIMIT_ACTUAL": "int", "CNT_DRAWINGS_CURRENT": "int", "SK_DPD": "int", "SK_DPD_DEF": "int"}) + \
-    " FROM credit_card_balance GROUP BY SK_ID_PREV"
 
 INSTALLMENTS_BOOK_SQL = "SELECT SK_ID_PREV, " + _windowed(
     [("DAYS_INSTALMENT", [("QT_MAX", "max"), ("QT_MIN", "min")]), ("DAYS_ENTRY_PAYMENT", [("QT_MAX", "max"), ("QT_MIN", "min")]),
@@ -254,3 +277,14 @@ BUREAU_BOOK_SQL = _long_sql("SK_ID_CURR", "bureau", [
                   (f"QT_MIN_{m}_{lb}_BUREAU", _round2(f"min(CASE WHEN {cond} THEN {m} END)"))] if "DAY" in m else
                  [(f"VL_TOT_{m}_{lb}_BUREAU", _round2(f"sum(CASE WHEN {cond} THEN {m} END)")),
                   (f"VL_MED_{m}_{lb}_BUREAU", _round2(f"avg(CASE WHEN {cond} THEN {m} END)"))])])
+
+_CONTRACT_BOOKS = (POS_CASH_BOOK_SQL, CREDIT_CARD_BOOK_SQL, INSTALLMENTS_BOOK_SQL)
+
+PREVIOUS_APPLICATION_BOOK_SQL = _long_sql(
+    "SK_ID_CURR", "(SELECT * FROM previous_application " + " ".join(
+        f"LEFT JOIN ({sql}) AS book_{i} USING (SK_ID_PREV)" for i, sql in enumerate(_CONTRACT_BOOKS)) + ")", [
+        (f"{tag}_{m}_{lb}_PREV_APP", _round2(f"{agg}(CASE WHEN DAYS_DECISION >= {-h} THEN {m} END)"))
+        for m in ["AMT_ANNUITY", "AMT_APPLICATION", "AMT_CREDIT", "AMT_GOODS_PRICE", "DAYS_FIRST_DUE", "DAYS_TERMINATION",
+                  *(name for sql in _CONTRACT_BOOKS for name in re.findall(r"AS ((?:QT|VL)_\w+)", sql))]
+        for tag, agg in [("QT_MAX", "max") if "DPD" in m or "DAY" in m else ("VL_MED", "avg")]
+        for lb, h in _D3])

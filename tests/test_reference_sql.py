@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_tables
-from riskbook.plans import analysis, credit_history, feature_store, modelling, preparation
+from riskbook.plans import abt, analysis, credit_history, feature_store, modelling, preparation
 
 CASES = {
     "table_shape": (analysis.table_shape, analysis.TABLE_SHAPE_SQL),
@@ -56,3 +56,26 @@ def test_job_matches_reference_sql(spark, sf01, name):
     got = job(spark, sf01).toPandas()
     want = duckdb_tables(sf01).sql(sql).df()
     assert_same_rows(got, want, rel=1e-9, abs_tol=1e-7)
+
+
+WIDE = {
+    "previous_application_book": (feature_store.previous_application_book, feature_store.PREVIOUS_APPLICATION_BOOK_SQL),
+    "application_abt_train": (abt.application_abt_train, abt.APPLICATION_ABT_TRAIN_SQL),
+    "application_abt_test": (abt.application_abt_test, abt.APPLICATION_ABT_TEST_SQL),
+}
+
+
+@pytest.mark.parametrize("name", WIDE)
+def test_tables_of_hundreds_of_features_match_reference_sql(spark, sf001, name):
+    job, sql = WIDE[name]
+    assert_same_rows(job(spark, sf001).toPandas(), duckdb_tables(sf001).sql(sql).df(), rel=1e-9, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("table, job, sql", [
+    ("pos_cash_balance", feature_store.pos_cash_status_book, feature_store.pos_cash_status_book_sql),
+    ("credit_card_balance", feature_store.credit_card_status_book, feature_store.credit_card_status_book_sql)])
+def test_books_per_status_match_reference_sql(spark, sf001, table, job, sql):
+    tables = duckdb_tables(sf001)
+    statuses = sorted(r[0] for r in tables.sql(f"SELECT DISTINCT {feature_store.STATUS_SQL} FROM {table}").fetchall() if r[0])
+    assert len(statuses) > 1
+    assert_same_rows(job(spark, sf001).toPandas(), tables.sql(sql(statuses)).df(), rel=1e-9, abs_tol=1e-7)
