@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from riskbook.llm.common import batch_rows, connected_components, read_table, stored
 
 TILE_ROWS = 1024
+#: Neighbouring tiles whose common box is compared before their own.
+GROUP_TILES = 64
 #: Rows of a tile that are compared with the other tile at once.
 BLOCK_ROWS = 128
 #: Coordinates that each step of a comparison adds.
@@ -157,6 +159,28 @@ def forest(size: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
             return root
 
 
+def near_tiles(tiled: DataFrame, distance: float) -> DataFrame:
+    """``dims, tile_a, tile_b``: the pairs of tiles of a label whose boxes lie within a squared distance.
+
+    Neighbouring tiles are gathered in groups with a box of their own.  Groups are compared first, and only tiles of near
+    groups after them, so the tiles of a large label spread over many tasks.
+    """
+    axes = range(BOX_DIMS)
+    boxes = tiled.select("label", "dims", "tile", F.expr(f"tile DIV {GROUP_TILES}").alias("part"),
+                         *[F.get(side, F.lit(i)).alias(f"{side}_{i}") for side in ("low", "high") for i in axes])
+    groups = boxes.groupBy("label", "dims", "part").agg(*[F.min(f"low_{i}").alias(f"low_{i}") for i in axes],
+                                                        *[F.max(f"high_{i}").alias(f"high_{i}") for i in axes])
+    # Vectors with fewer coordinates than a box have nulls there, which add no distance.
+    near = " + ".join(f"coalesce(pow(greatest(0D, a.low_{i} - b.high_{i}, b.low_{i} - a.high_{i}), 2), 0D)" for i in axes)
+    near = f"{near} <= {distance}"
+    parts = groups.alias("a").join(groups.alias("b"), F.expr(f"a.label = b.label AND a.dims = b.dims AND a.part <= b.part AND {near}"))
+    parts = parts.selectExpr("a.label", "a.dims", "a.part AS part_a", "b.part AS part_b")
+    keys = "p.label = {0}.label AND p.dims = {0}.dims AND p.part_{0} = {0}.part"
+    return (parts.alias("p").join(boxes.alias("a"), F.expr(keys.format("a")))
+            .join(boxes.alias("b"), F.expr(f"{keys.format('b')} AND a.tile <= b.tile AND {near}"))
+            .selectExpr("a.dims", "a.tile AS tile_a", "b.tile AS tile_b"))
+
+
 def tile_links(tiled: DataFrame, threshold: float) -> DataFrame:
     """``id, links, root``: for each pair of tiles, how many vectors each entry is linked with, and a linked id.
 
@@ -186,11 +210,7 @@ def tile_links(tiled: DataFrame, threshold: float) -> DataFrame:
                 at = np.flatnonzero(links)
                 yield pa.RecordBatch.from_pydict({"id": ids[at], "links": links[at], "root": ids[forest(len(ids), pairs)][at]})
 
-    gap = "greatest(0D, a.low[i] - b.high[i], b.low[i] - a.high[i])"
-    boxes = tiled.select("label", "dims", "tile", "low", "high")
-    pairs = boxes.alias("a").join(boxes.alias("b"), F.expr(f"""a.label = b.label AND a.dims = b.dims AND a.tile <= b.tile
-        AND aggregate(sequence(0, size(a.low) - 1), 0D, (s, i) -> s + {gap} * {gap}) <= {2 - 2 * threshold + SLACK}"""))
-    pairs = pairs.selectExpr("a.dims", "a.tile AS tile_a", "b.tile AS tile_b")
+    pairs = near_tiles(tiled, 2 - 2 * threshold + SLACK)
     for side in "ab":
         own = tiled.selectExpr(f"tile AS tile_{side}", *(f"{k} AS {k}_{side}" for k in ("ids", "copies", "points")))
         pairs = pairs.join(own, f"tile_{side}")
@@ -204,20 +224,22 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     ``threshold``.  ``n_links`` counts a row's direct links, ``component_id`` is the smallest vec_id that
     links lead to, and ``kept`` marks the row that stands for its group.  Vectors that are null, zero or
     hold null or non-finite components are linked with nothing, as are vectors of different length.
-    Repeated rows are linked like other equal vectors.  Other columns are ignored.
+    Repeated rows are linked like other equal vectors, and rows that share a vec_id but not their vector are linked
+    each by its own vector.  Other columns are ignored.
     """
     spark = vectors.sparkSession
     rows = vectors.selectExpr("CAST(vec_id AS LONG)", "CAST(label AS LONG)", "embedding AS vector").withColumn(
         "vector", F.expr(f"CASE WHEN vec_id IS NOT NULL AND label IS NOT NULL AND {usable('vector')} THEN vector END"))
     entries = stored(rows.where("vector IS NOT NULL").groupBy("label", "vector").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+        F.min("vec_id").alias("first"), F.count("*").alias("copies")).withColumn("id", F.monotonically_increasing_id()))
     points = stored(turned(entries, principal_axes(entries)))
     with batch_rows(spark, 8):  # a row holds two whole tiles
         found = stored(tile_links(stored(tiles(points)), threshold))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.selectExpr("id AS a", "root AS b")).withColumnRenamed("node", "id")
-    entries = entries.join(links, "id", "left").join(groups, "id", "left").selectExpr(
-        "label", "vector", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, id) AS component_id")
+    smallest = groups.join(entries.select("id", "first"), "id").groupBy("component").agg(F.min("first").alias("smallest"))
+    entries = entries.join(links, "id", "left").join(groups.join(smallest, "component"), "id", "left").selectExpr(
+        "label", "vector", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(smallest, first) AS component_id")
     return rows.join(entries, ["label", "vector"], "left").selectExpr(
         "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id",
         "coalesce(vec_id = coalesce(component_id, vec_id), false) AS kept")

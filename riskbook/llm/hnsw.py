@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from riskbook.llm.common import read_table, stored
 from riskbook.llm.embedding_dedup import unit, usable
 
-SHARD_ROWS = 4096
+SHARD_ROWS = 8192
+#: Queries that a task answers from one copy of a shard, and that walk its graph at once.
+BLOCK_QUERIES = 8192
 QUERY_ROWS = 1024
 #: Neighbours of a node on an upper level; level 0 has twice as many.
 LINKS = 16
@@ -166,7 +168,9 @@ def _stack(vectors: pd.Series) -> np.ndarray:
 def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """A stored table with one graph per shard over every usable row of ``vec_id, embedding``.
 
-    Equal vectors of a shard are one node, whose rows are listed beside the graph.
+    Equal vectors of a shard are one node, whose rows are listed beside the graph.  Rows without an id and vectors that
+    are null, zero or hold null or non-finite components are left out; an empty table gives an empty index.  Vectors of
+    different length get graphs of their own.  Repeated rows are all listed, and other columns are ignored.
     """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id", kind="stable")
@@ -194,7 +198,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, width: int =
 
     ``queries`` has ``vec_id, embedding``; rows with a query's own id are left out.  Every shard answers
     blocks of queries, so a task holds one shard and one block.  Scores are cosines of the original
-    vectors in double precision; equal scores come in order of vec_id.
+    vectors in double precision; equal scores come in order of vec_id.  Queries without an id or a usable vector, and
+    those for whose length the index has no vector, get no rows.
     """
     def run(key: tuple, shard: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = {"query_id": [], "vec_id": [], "score": []}
@@ -205,7 +210,9 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, width: int =
             graph = [np.frombuffer(v, np.int32).reshape(len(x), -1) for v in s["levels"]]
             rows, starts = np.frombuffer(s["rows"], np.int64), np.frombuffer(s["starts"], np.int64)
             q = unit(_stack(asked["embedding"]))
-            found, _ = search(x.astype(np.float32), graph, q.astype(np.float32), max(width, k + 1))
+            x32, q32 = x.astype(np.float32), q.astype(np.float32)
+            found = np.concatenate([search(x32, graph, q32[i:i + QUERY_ROWS], max(width, k + 1))[0]
+                                    for i in range(0, len(q), QUERY_ROWS)])
             for own, vector, nodes in zip(asked["vec_id"].to_numpy(), q, found):
                 nodes = nodes[nodes >= 0]
                 score = (x[nodes] * vector).sum(1)  # the same for equal vectors, whatever stands beside them
@@ -221,7 +228,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, width: int =
 
     asked = queries.selectExpr("CAST(vec_id AS LONG)", "embedding", "size(embedding) AS dims").where(
         f"vec_id IS NOT NULL AND {usable('embedding')}")
-    blocks = max(1, -(-asked.count() // QUERY_ROWS))
+    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
     shards = [r[0] for r in index.select(F.max("shard") + 1).collect()][0] or 0
     asked = asked.withColumn("block", F.expr(f"CAST(pmod(xxhash64(vec_id, 1), {blocks}) AS INT)")).withColumn(
         "shard", F.expr(f"explode(sequence(0, {max(shards, 1) - 1}))"))

@@ -34,7 +34,10 @@ def cosine(a, b):
     return float(a @ b / np.sqrt(a @ a) / np.sqrt(b @ b))
 
 
-def test_links_equal_those_of_all_pairs(spark, vectors):
+@pytest.mark.parametrize("tile_rows, group_tiles", [(1024, 64), (20, 3)])
+def test_links_equal_those_of_all_pairs(spark, vectors, monkeypatch, tile_rows, group_tiles):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(embedding_dedup, "GROUP_TILES", group_tiles)
     rows = vectors.collect()
     good = [r for r in rows if usable(r) and r.label is not None and len(r.embedding) == 24]
     x = np.array([r.embedding for r in good], float)
@@ -57,6 +60,12 @@ def test_links_equal_those_of_all_pairs(spark, vectors):
     assert embedding_dedup.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_that_share_an_id_are_linked_by_themselves(spark):
+    rows = [(5, [1.0, 0.0], 1), (5, [0.0, 1.0], 1), (7, [2.0, 0.0], 1), (3, [0.0, 3.0], 1), (4, [0.0, 3.0], 2)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long"))
+    assert sorted(map(tuple, found.collect())) == [(3, 1, 3, True), (4, 0, 4, True), (5, 1, 3, False), (5, 1, 5, True), (7, 1, 5, False)]
+
+
 def test_graph_search_finds_the_nearest_rows(spark, vectors):
     index = hnsw.build_index(vectors, shard_rows=500)
     found = hnsw.search_index(index, vectors.where("vec_id % 20 = 0")).collect()
