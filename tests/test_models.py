@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from riskbook.operators import metrics, models
 from riskbook.operators.sampling import hash_rank
@@ -92,3 +93,14 @@ def test_permuting_a_feature_costs_what_it_is_worth(spark):
         again = models.score_with(model, own.join(other, "_rank"), features)
         drops.append(whole - metrics.probability_report(again, "y", "P_EVENT").first()["AVG_PRECISION"])
     assert math.isclose(found[0]["MEAN_DROP"], sum(drops) / 2, abs_tol=1e-9)
+
+
+def test_refit_keeps_significant_terms_and_at_most_the_strongest(spark):
+    _, df = _planted(spark)
+    for limit, kept in ((23, ["a", "b"]), (1, ["a"])):
+        got = models.significance_refit(df, "y", ["noise", "b", "a"], p_max=1e-6, k=limit).collect()
+        want = models.logistic_terms(df, "y", kept).collect()
+        assert [r["FEATURE"] for r in got] == [r["FEATURE"] for r in want] and set(kept) < {r["FEATURE"] for r in got}
+        assert np.allclose([r["BETA"] for r in got], [r["BETA"] for r in want])
+    with pytest.raises(ValueError):
+        models.significance_refit(df, "y", ["noise"], p_max=1e-6)

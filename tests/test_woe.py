@@ -2,7 +2,7 @@
 
 import math
 
-from riskbook.operators.woe import iv_ranking, logodds_linearity, woe_table
+from riskbook.operators.woe import iv_bivariate_report, iv_ranking, logodds_linearity, woe_table
 
 
 def test_woe_and_iv_of_two_levels(spark):
@@ -40,3 +40,16 @@ def test_apply_grouping_keeps_unmapped_values(spark):
     df = spark.createDataFrame([(1, "Student"), (2, "Working"), (3, None)], "id long, INC string")
     out = {r["id"]: r["TFB_INC"] for r in apply_grouping(df, mapping, "INC").collect()}
     assert out == {1: "Other", 2: "Working", 3: None}
+
+
+def test_bivariate_report_rounds_at_each_step(spark):
+    # Made-up classes per level: (events, non-events).
+    counts = {"A": (2, 1), "B": (1, 3), "C": (0, 4), "D": (1, 0)}
+    rows = [(level, y) for level, (ones, zeros) in counts.items() for y in [1] * ones + [0] * zeros]
+    found = iv_bivariate_report(spark.createDataFrame(rows, "c string, TARGET int"), "TARGET", [], ["c"])
+    columns = ["BIN", "T1", "T0", "TOTAL", "PCT_FREQ", "PCT_T1", "PCT_T0", "RATE_T1", "ODDS", "LN_ODDS", "IV"]
+    assert sorted(map(tuple, found.select(columns).collect())) == [
+        ("A", 2, 1, 3, 25.0, 50.0, 12.5, 66.67, 4.0, 1.39, 0.52),
+        ("B", 1, 3, 4, 33.33, 25.0, 37.5, 25.0, 0.67, -0.4, 0.05),
+        ("C", 0, 4, 4, 33.33, 0.0, 50.0, 0.0, 0.01, -4.61, 0.0),
+        ("D", 1, 0, 1, 8.33, 25.0, 0.01, 100.0, 2500.0, 7.82, 1.95)]
