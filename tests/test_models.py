@@ -36,6 +36,23 @@ def test_logistic_terms_match_newton(spark):
         assert math.isclose(terms[name]["WALD"], (b / s) ** 2, rel_tol=1e-4)
 
 
+def test_columns_that_together_separate_a_few_rows_leave_the_other_terms_alone(spark):
+    rows, _ = _planted(spark)
+    # "c" and "d" differ in eight rows only, which are all without the event.
+    few = [r[0] for r in rows if not r[4]][:8]
+    df = spark.createDataFrame([(r[1], int(r[0] % 3 == 0), int((r[0] % 3 == 0) or r[0] in few), r[4]) for r in rows], "a double, c int, d int, y int")
+    terms = {r["FEATURE"]: r for r in models.logistic_terms(df, "y", ["a", "c", "d"]).collect()}
+    kept = {r["FEATURE"]: r for r in models.logistic_terms(df.where("c = d"), "y", ["a", "c"]).collect()}
+    assert math.isclose(terms["a"]["BETA"], kept["a"]["BETA"], rel_tol=1e-6) and math.isclose(terms["a"]["WALD"], kept["a"]["WALD"], rel_tol=1e-4)
+    assert min(terms["c"]["P_VALUE"], terms["d"]["P_VALUE"]) > 0.9
+
+
+def test_separated_classes_have_no_standard_errors(spark):
+    df = spark.range(100).selectExpr("CAST(id AS DOUBLE) AS x", "CAST(id >= 50 AS INT) AS y")
+    with pytest.raises(ValueError):
+        models.logistic_terms(df, "y", ["x"])
+
+
 def test_collinear_column_is_left_out(spark):
     _, df = _planted(spark, 500)
     df = df.selectExpr("*", "2 * a AS a2")
