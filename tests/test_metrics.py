@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from riskbook.operators import metrics
 
@@ -68,3 +69,16 @@ def test_probability_report_and_normalized_gini_match_row_by_row_sums(spark):
             return (ranked.cumsum() / y.sum() - np.arange(1, len(y) + 1) / len(y)).sum() / len(y)
 
         assert math.isclose(ginis[g], area(s) / area(y))
+
+
+def test_a_model_scores_each_row_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        calls.add(1)
+        return None if i % 10 == 0 else i / 100
+
+    df = spark.range(100).select((F.col("id") % 2).alias("y"), score("id").alias("p"))
+    assert metrics.auc_ks(df, "y", "p").first()["N_ROWS"] == 90
+    assert calls.value == 100
