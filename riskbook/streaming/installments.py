@@ -71,7 +71,7 @@ def add_to_book(spark: SparkSession, source_dir: str, changed: DataFrame, batch_
     spark.createDataFrame([(batch_id,)], "BATCH_ID long").coalesce(1).write.mode("append").parquet(p["commits"])
 
 
-def run_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> None:
+def run_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every payment row available now, then stop; safe to rerun after any failure."""
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)

@@ -39,3 +39,11 @@ def test_latest_rows_are_read_across_whole_copies_of_the_book(spark, tmp_path, m
         installments.add_to_book(spark, source, rows, batch)
         installments.add_to_book(spark, source, rows.withColumn("QT", rows.QT + 1), batch)  # a repeat is ignored
         assert sorted(map(tuple, installments.current_book(spark, source).collect())) == sorted(want.items())
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id % 7 AS SK_ID_PREV", "id AS SK_ID_CURR", "1 AS NUM_INSTALMENT_VERSION", "CAST(id AS INT) AS NUM_INSTALMENT_NUMBER",
+                                      "-10D AS DAYS_INSTALMENT", "-9D AS DAYS_ENTRY_PAYMENT", "5D AS AMT_INSTALMENT", "5D AS AMT_PAYMENT")
+    rows.repartition(5).write.parquet(str(tmp_path / "installments_payments.parquet"))
+    assert installments.stream_installments_book(spark, str(tmp_path)).count() == 7
+    assert installments.last_batch(spark, installments._paths(spark, str(tmp_path))["commits"]) == 0
