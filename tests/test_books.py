@@ -85,3 +85,15 @@ def test_csv_export_reads_with_the_declared_schema_and_narrowing(spark, tmp_path
     plan = type_narrowing({"bureau_balance": df})
     assert {r["FEATURE"]: r["NARROW_TYPE"] for r in plan.collect()} == {"SK_ID_BUREAU": "tinyint", "MONTHS_BALANCE": "tinyint"}
     assert narrow_types(df, plan, "bureau_balance").dtypes[0] == ("SK_ID_BUREAU", "tinyint")
+
+
+def test_all_features_are_rounded_by_one_expression(spark):
+    df = spark.createDataFrame([(1, -1.0, 0.125, 7.0), (1, -100.0, 0.01, None)], "ID long, DAYS double, A double, B double")
+    spec = BookSpec(key="ID", measures=("A", "B"), conditions=specs.windows("DAYS", specs.DAY_WINDOWS_3),
+                    aggregates=by_name_rule([], (("TOT", "sum"), ("QT", "count"))), suffix="T")
+    book = build_book(df, spec)
+    assert book._jdf.queryExecution().analyzed().toString().count("round(") == 1
+    assert book.columns == ["ID", *spec.feature_names()]
+    row = book.first()
+    assert (row["TOT_A_U3M_T"], row["TOT_A_U6M_T"], row["QT_A_U6M_T"]) == (0.13, 0.14, 2)
+    assert (row["TOT_B_U3M_T"], row["QT_B_U12M_T"]) == (7.0, 1)
