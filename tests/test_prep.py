@@ -116,3 +116,12 @@ def test_renamed_table_is_written_beside_its_names(spark, sf001):
     renamed = spark.read.parquet(preparation.renamed_path(spark, sf001))
     source = spark.read.parquet(f"{sf001}/application_train.parquet")
     assert [names.get(c, c) for c in renamed.columns] == source.columns and renamed.count() == source.count()
+
+
+def test_encodings_of_several_columns_share_one_projection(spark):
+    df = spark.createDataFrame([("a", "x", 1), ("b", "y", 0), ("a", None, 0)], "c string, d string, y int")
+    out = prep.fit_smoothed_target_encoders(df, {"c": "c", "d": "d_TE"}, "y").transform(df)
+    assert out.columns == ["c", "d", "y", "d_TE"]
+    # One projection for each table of encodings, and one for the rows.
+    assert out._jdf.queryExecution().analyzed().toString().count("Project [") == 3
+    assert next(r["d_TE"] for r in out.collect() if r["d"] is None) == pytest.approx(1 / 3)

@@ -21,3 +21,8 @@ def test_variance_filter_keeps_undefined_variance(spark):
     df = spark.createDataFrame([(1.0, 1.0), (1.0, None)], "a double, b double")
     out = {r["FEATURE"]: r["KEPT"] for r in selection.variance_table(df, ["a", "b"], 0.1).collect()}
     assert out == {"a": False, "b": True}
+
+
+def test_null_shares_take_any_column_name(spark):
+    df = spark.createDataFrame([(1.0, None), (None, None), (2.0, "x")], "`a.b` double, `c``d` string")
+    assert selection.null_shares(df, df.columns) == {"a.b": 33.33, "c`d": 66.67}
