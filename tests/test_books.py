@@ -4,8 +4,10 @@ import math
 
 from pyspark.sql import functions as F
 
-from riskbook.operators.books import BookSpec, book_long, build_book, by_name_rule
+from riskbook.operators import books
+from riskbook.operators.books import BookSpec, book_long, build_book, by_name_rule, spread_by_key
 from riskbook.plans import book_specs as specs
+from riskbook.plans import feature_store
 
 # Made-up rows: one contract with payments 90, 91 and 361 days before its application,
 # a second contract whose only row is outside every window.
@@ -97,3 +99,24 @@ def test_all_features_are_rounded_by_one_expression(spark):
     row = book.first()
     assert (row["TOT_A_U3M_T"], row["TOT_A_U6M_T"], row["QT_A_U6M_T"]) == (0.13, 0.14, 2)
     assert (row["TOT_B_U3M_T"], row["QT_B_U12M_T"]) == (7.0, 1)
+
+
+def test_parts_of_a_wide_book_grow_with_its_rows_and_hold_whole_keys(spark, monkeypatch):
+    monkeypatch.setattr(books, "TASK_BYTES", 16 * 10 * 100)  # 100 rows of ten values
+    df = spark.range(1000).select((F.col("id") % 200).alias("k"))
+    spread = spread_by_key(df, ["k"], 10)
+    assert spread.rdd.getNumPartitions() == 11
+    assert spread.groupBy("k", F.spark_partition_id()).count().count() == 200
+
+
+def test_status_book_spreads_its_rows_before_it_aggregates(spark):
+    # Made-up statuses; two spellings have the same normalised form.
+    df = spark.createDataFrame([(1, -1, "On hold", 2.0), (1, -2, "On\u00a0hold", 4.0), (1, -1, "It's", 9.0), (2, -1, None, 5.0)],
+                               "SK_ID_PREV long, MONTHS_BALANCE int, NAME_CONTRACT_STATUS string, AMT double")
+    spec = BookSpec(key="SK_ID_PREV", measures=("AMT",), conditions=specs.windows("MONTHS_BALANCE", specs.MONTH_WINDOWS_3),
+                    aggregates=by_name_rule([], (("VL_TOT", "sum"),)), suffix="T")
+    book = feature_store.build_status_book(df, spec)
+    rows = {r["SK_ID_PREV"]: r for r in book.collect()}
+    assert rows[1]["VL_TOT_AMT_U3M_ON_HOLD_T"] == 6.0 and rows[1]["VL_TOT_AMT_U3M_IT'S_T"] == 9.0
+    assert rows[2]["VL_TOT_AMT_U3M_T"] == 5.0 and rows[2]["VL_TOT_AMT_U3M_ON_HOLD_T"] is None
+    assert book._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
