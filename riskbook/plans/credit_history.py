@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbook.functions.columns import round_half_up
-from riskbook.operators.books import BookSpec, build_book, by_name_rule
+from riskbook.operators.books import BookSpec, build_book, by_name_rule, spread_by_key
 from riskbook.plans.feature_store import book_path
 from riskbook.session import derived_store
 from riskbook.sources.store import write_book
@@ -102,7 +102,7 @@ def paid_instalments(payments: DataFrame) -> DataFrame:
     """
     instalment = [APPLICANT, "SK_ID_PREV", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT"]
     paid = (F.col("DAYS_ENTRY_PAYMENT") <= 0) & F.col("AMT_PAYMENT").isNotNull()
-    parts = payments.repartition(*instalment).distinct().groupBy(*instalment).agg(
+    parts = spread_by_key(payments, instalment, 4 * len(payments.columns)).distinct().groupBy(*instalment).agg(
         F.max("AMT_INSTALMENT").alias("due"), F.sum(F.when(paid, F.col("AMT_PAYMENT"))).alias("paid"),
         F.max(F.when(paid, F.col("DAYS_ENTRY_PAYMENT"))).alias("last"))
     late = F.when(F.col("last").isNotNull(), F.greatest(F.col("last") - F.col("DAYS_INSTALMENT"), F.lit(0.0)))
