@@ -120,3 +120,10 @@ def test_status_book_spreads_its_rows_before_it_aggregates(spark):
     assert rows[1]["VL_TOT_AMT_U3M_ON_HOLD_T"] == 6.0 and rows[1]["VL_TOT_AMT_U3M_IT'S_T"] == 9.0
     assert rows[2]["VL_TOT_AMT_U3M_T"] == 5.0 and rows[2]["VL_TOT_AMT_U3M_ON_HOLD_T"] is None
     assert book._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+
+
+def test_only_applications_inside_a_window_are_joined_to_contract_books(spark):
+    prev = spark.createDataFrame([(1, 7, -10), (2, 7, -1000), (3, 8, None)], "SK_ID_PREV long, SK_ID_CURR long, DAYS_DECISION int")
+    book = spark.createDataFrame([(1, 5.0), (2, 6.0), (3, 7.0)], "SK_ID_PREV long, VL_MED_X double")
+    joined = feature_store.attach_contract_books(prev, [book], specs.previous_application_spec(("VL_MED_X",)))
+    assert {r["SK_ID_PREV"]: r["VL_MED_X"] for r in joined.collect()} == {1: 5.0, 2: None, 3: None}
