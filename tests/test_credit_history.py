@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from riskbook.operators import prep, woe
+from riskbook.operators import books, prep, woe
 from riskbook.operators.books import build_book
 from riskbook.plans import credit_history, preparation
 
@@ -28,6 +28,14 @@ def test_instalments_paid_in_parts_are_one_instalment(spark):
     assert (two.QT_TT_INSTALMENT_U12M_PAYMENT, two.QT_MAX_DAYS_LATE_U12M_PAYMENT, two.VL_TOT_SHORTFALL_U12M_PAYMENT) == (0, None, None)
 
 
+def test_instalments_are_found_in_parts_that_follow_the_number_of_payments(spark, monkeypatch):
+    monkeypatch.setattr(books, "TASK_BYTES", 16 * 4 * 8 * 100)  # 100 payments of eight columns
+    rows = [(i // 4, i // 2, 1, i % 2, -30.0 - i % 5, -30.0, 5.0, 5.0) for i in range(1000)]
+    payments = spark.createDataFrame(rows, PAYMENT)
+    found = credit_history.paid_instalments(payments)
+    assert found.rdd.getNumPartitions() == 11 and found.count() == 1000
+
+
 def test_rows_fail_each_check_for_themselves(spark):
     rows = spark.createDataFrame([(1, -1, None), (1, -1, None), (1, 2, "a"), (9, 3, "a"), (None, -1, "a")], "id long, month int, note string")
     parents = spark.createDataFrame([(1,), (1,), (2,)], "id long")
