@@ -1,10 +1,10 @@
 """Keep the instalments book current while payment rows arrive on a stream.
 
-The book's own spec runs as a streaming aggregation in update mode: Spark's state store
-keeps every contract's running aggregates, and each micro-batch emits the complete current
-features of the contracts it touched.  ``foreachBatch`` writes only those rows and records the batch
-id; a batch id already recorded is skipped, and the checkpoint restores state and offsets, so a
-restart neither drops nor double-counts a row.
+Every stored row holds a contract's features and the running sums, counts, minima and maxima that
+they come from.  Each micro-batch rolls up its own payments in one aggregate, adds the running values of the
+contracts that it touches, and writes only those rows.  ``foreachBatch`` then records the batch id; a batch id
+already recorded is skipped, a batch that was cut short starts from the batches before it, and the checkpoint
+restores the offsets, so a restart neither drops nor double-counts a row.
 
 The current book is each contract's row from the latest batch that touched it.  So that readers
 need not go through ever more batches, every ``WHOLE_EVERY``-th batch also writes the whole book,
@@ -14,23 +14,24 @@ equals the batch book.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.operators.books import build_book
+from riskbook.operators.books import FRACTIONAL, BookSpec, quote_ident, round_columns
 from riskbook.plans.book_specs import INSTALLMENTS
 from riskbook.session import dataset_store
 from riskbook.sources.store import exists
 from riskbook.sources.tables import read_table_stream
 
 WHOLE_EVERY = 32
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+RUNNING = "_running"
 
 
 def _paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
-    base = f"{dataset_store(spark, source_dir)}/stream/installments_book"
+    base = f"{dataset_store(spark, source_dir)}/stream/installments_running"
     return {"checkpoint": f"{base}/_checkpoint", "changes": f"{base}/changes", "whole": f"{base}/whole",
             "commits": f"{base}/commits"}
 
@@ -57,7 +58,38 @@ def book_after(spark: SparkSession, source_dir: str, batch_id: int, key: str = "
 
 def current_book(spark: SparkSession, source_dir: str) -> DataFrame | None:
     last = last_batch(spark, _paths(spark, source_dir)["commits"])
-    return None if last < 0 else book_after(spark, source_dir, last)
+    return None if last < 0 else book_after(spark, source_dir, last).drop(RUNNING)
+
+
+def merged_features(payments: DataFrame, before: DataFrame | None, spec: BookSpec = INSTALLMENTS) -> DataFrame:
+    """Features, with their running values, of every contract that has new ``payments``; ``before`` holds the stored rows.
+
+    A mean is kept as a sum and a count, so that all running values can be merged.
+    """
+    def parts(agg: str) -> tuple[str, ...]:
+        return ("sum", "count") if agg == "avg" else (agg,)
+
+    fractional = frozenset(f.name for f in payments.schema.fields if isinstance(f.dataType, FRACTIONAL))
+    features = [(name, agg, rounded) for (name, _, rounded), agg in zip(
+        spec.features(fractional=fractional), [agg for m in spec.measures for _ in spec.conditions for _, agg in spec.aggregates(m)])]
+    running = replace(spec, aggregates=lambda m: [(tag, part) for tag, agg in spec.aggregates(m) for part in parts(agg)])
+    names = [(f"{name}_{part}", part) for name, agg, _ in features for part in parts(agg)]
+    rows = payments.groupBy(spec.key).agg(*[F.expr(sql).alias(name) for (name, _), (_, sql, _) in zip(names, running.features())])
+    if before is not None:
+        stored = before.join(rows.select(spec.key), spec.key, "left_semi").select(spec.key, f"{RUNNING}.*")
+        rows = rows.unionByName(stored).groupBy(spec.key).agg(
+            *[F.expr(f"{'sum' if part == 'count' else part}({quote_ident(name)})").alias(name) for name, part in names])
+    book = rows.select(spec.key, *[
+        (F.try_divide(f"{name}_sum", f"{name}_count") if agg == "avg" else F.col(f"{name}_{agg}")).alias(name) for name, agg, _ in features],
+        F.struct(*[name for name, _ in names]).alias(RUNNING))
+    return round_columns(book, [name for name, _, rounded in features if rounded], spec.digits)
+
+
+def add_payments(spark: SparkSession, source_dir: str, payments: DataFrame, batch_id: int) -> None:
+    """Bring the book up to date with a batch of payments; a repeated batch id changes nothing."""
+    last = last_batch(spark, _paths(spark, source_dir)["commits"])
+    if batch_id > last:
+        add_to_book(spark, source_dir, merged_features(payments, book_after(spark, source_dir, last) if last >= 0 else None), batch_id)
 
 
 def add_to_book(spark: SparkSession, source_dir: str, changed: DataFrame, batch_id: int) -> None:
@@ -73,14 +105,11 @@ def add_to_book(spark: SparkSession, source_dir: str, changed: DataFrame, batch_
 
 def run_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every payment row available now, then stop; safe to rerun after any failure."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     p = _paths(spark, source_dir)
     rows = read_table_stream(spark, source_dir, "installments_payments", max_files_per_trigger)
-    book = build_book(rows, INSTALLMENTS)
-    query = (book.writeStream.outputMode("update")
+    query = (rows.writeStream
              .option("checkpointLocation", p["checkpoint"])
-             .foreachBatch(lambda df, batch_id: add_to_book(spark, source_dir, df, batch_id))
+             .foreachBatch(lambda df, batch_id: add_payments(spark, source_dir, df, batch_id))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

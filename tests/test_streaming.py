@@ -47,3 +47,28 @@ def test_small_files_share_a_batch(spark, tmp_path):
     rows.repartition(5).write.parquet(str(tmp_path / "installments_payments.parquet"))
     assert installments.stream_installments_book(spark, str(tmp_path)).count() == 7
     assert installments.last_batch(spark, installments._paths(spark, str(tmp_path))["commits"]) == 0
+
+
+def test_a_batch_cut_short_counts_its_payments_once(spark, tmp_path):
+    # Made-up payments of two contracts.
+    schema = SCHEMAS["installments_payments"]
+    batches = [[(1, 9, 1, 1, -30.0, -29.0, 100.0, 100.0), (2, 9, 1, 1, -20.0, None, 50.0, None)],
+               [(1, 9, 1, 2, -60.0, -58.0, 101.0, 90.0), (1, 9, 1, 2, -60.0, -58.0, 101.0, 90.0)]]
+    first, second = [spark.createDataFrame(rows, schema) for rows in batches]
+    source = str(tmp_path)
+    installments.add_payments(spark, source, first, 0)
+    # The second batch wrote its rows, but stopped before it recorded its id.
+    written = installments.merged_features(second, installments.book_after(spark, source, 0))
+    written.write.parquet(f"{installments._paths(spark, source)['changes']}/batch=1")
+    for _ in range(2):
+        installments.add_payments(spark, source, second, 1)
+    got, want = installments.current_book(spark, source), build_book(first.unionAll(second), INSTALLMENTS)
+    assert got.schema.names == want.schema.names
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_the_stream_keeps_no_state_outside_the_book(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 9, 1, 1, -30.0, -29.0, 100.0, 100.0)], SCHEMAS["installments_payments"])
+    rows.write.parquet(str(tmp_path / "installments_payments.parquet"))
+    assert installments.stream_installments_book(spark, str(tmp_path)).count() == 1
+    assert not os.path.exists(f"{installments._paths(spark, str(tmp_path))['checkpoint']}/state")
