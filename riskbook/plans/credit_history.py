@@ -4,13 +4,15 @@ move from month to month, and how loans of each opening month turn out.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbook.functions.columns import round_half_up
 from riskbook.operators.books import BookSpec, build_book, by_name_rule, spread_by_key
 from riskbook.plans.feature_store import book_path
-from riskbook.session import derived_store
+from riskbook.session import derived_store, store_dir
 from riskbook.sources.store import write_book
 from riskbook.sources.tables import read_table
 
@@ -35,11 +37,15 @@ def failed_checks(rows: DataFrame, dated_by: str, parent_id: str, parents: DataF
     """Every row with ``FAILED``, the list of checks that it fails; all but one of equal rows are repeated.
 
     Equal rows are first counted, so each is checked once.  Ids are compared before rows are: one id can hold
-    a large part of a table, but counts once among the ids without a parent.
+    a large part of a table, but counts once among the ids without a parent.  These ids are written first: there are
+    few of them as a rule, and once Spark knows that, it sends them to the rows instead of shuffling all rows again.
     """
     columns = rows.columns
-    orphans = rows.select(parent_id).distinct().join(parents.select(parent_id).distinct(), parent_id, "left_anti")
-    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    spark = rows.sparkSession
+    path = f"{store_dir(spark)}/orphans/{uuid.uuid4().hex}"
+    rows.select(parent_id).distinct().join(parents.select(parent_id).distinct(), parent_id, "left_anti").write.parquet(path)
+    orphans = spark.read.parquet(path)
+    counted = spread_by_key(rows, columns, 4 * len(columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     marked = counted.join(orphans.select(F.col(parent_id).alias("_orphan")), F.col(parent_id).eqNullSafe(F.col("_orphan")), "left")
     no_parent = F.col("_orphan").isNotNull() | F.col(parent_id).isNull()
     copies = marked.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))

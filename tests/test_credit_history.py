@@ -94,3 +94,11 @@ def test_screening_orders_columns_by_rounded_percent(spark):
     rows = spark.range(n).selectExpr("id AS SK_ID_CURR", "CAST(id % 3 = 0 AS INT) AS TARGET", "IF(id < 100, NULL, sin(id)) AS a",
                                      "IF(id < 101, NULL, sin(id)) AS b")
     assert preparation.screen_features(rows) == ["a"]
+
+
+def test_rows_are_not_shuffled_again_to_find_those_without_parents(spark):
+    rows = spark.range(1000).selectExpr("id % 100 AS id", "CAST(-id % 7 AS INT) AS month")
+    found = credit_history.failed_checks(rows, "month", "id", spark.range(90).toDF("id"))
+    assert found.where("array_contains(FAILED, 'no_parent')").count() == 100
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
