@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from riskbook.operators import models
 from riskbook.plans import modelling, scoring
 from riskbook.sources.tables import CREDIT_TABLES
 from riskbook.streaming.scoring import stream_application_scoring
@@ -68,3 +69,17 @@ def test_new_applicants_are_scored_with_a_registered_scorecard(spark, tmp_path):
     total = {r.SK_ID_CURR: sum(r.PARTS) for r in parts.collect()}
     assert set(features) <= {"debt", "noise", "home"}
     assert all(total[i] - total[1] == pytest.approx(log_odds[i] - log_odds[1]) for i in total)
+
+
+def test_scorecard_fit_goes_over_few_parts_of_the_candidate_terms(spark, monkeypatch):
+    rows = [(i, int(i * 7919 % 101 < 30 + 30 * (i % 2)), float(i % 2), float(i % 7), f"level {i % 30}") for i in range(600)]
+    train = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, debt double, noise double, home string")
+    seen, fit = [], models.significance_refit
+
+    def spy(df, label, terms, **limits):
+        seen.append((set(df.columns) == {label, *terms}, df.rdd.getNumPartitions()))
+        return fit(df, label, terms, **limits)
+
+    monkeypatch.setattr(models, "significance_refit", spy)
+    modelling.fit_scorecard(train, top_k=2)
+    assert seen == [(True, 1)]
