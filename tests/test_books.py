@@ -127,3 +127,13 @@ def test_only_applications_inside_a_window_are_joined_to_contract_books(spark):
     book = spark.createDataFrame([(1, 5.0), (2, 6.0), (3, 7.0)], "SK_ID_PREV long, VL_MED_X double")
     joined = feature_store.attach_contract_books(prev, [book], specs.previous_application_spec(("VL_MED_X",)))
     assert {r["SK_ID_PREV"]: r["VL_MED_X"] for r in joined.collect()} == {1: 5.0, 2: None, 3: None}
+
+
+def test_wide_books_are_joined_in_parts_that_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(books, "TASK_BYTES", 16 * 5 * 100)  # 100 rows of the five columns below
+    parent = spark.range(1000).withColumnRenamed("id", "k")
+    children = [spark.range(0, 1000, 2).selectExpr("id AS k", f"id AS v{i}") for i in range(2)]
+    joined = books.attach_books(parent, children, "k")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.rdd.getNumPartitions() == 11
+    assert joined.count() == 1000 and joined.where("v0 = k AND v1 = k").count() == 500
