@@ -14,12 +14,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbook.operators.books import attach_books
 from riskbook.plans.abt import with_columns
 from riskbook.plans.feature_store import load_book
 from riskbook.plans.modelling import ensure_model
 from riskbook.session import dataset_store
 from riskbook.sources.store import as_date
-from riskbook.sources.tables import read_table_stream
+from riskbook.sources.tables import read_table, read_table_stream
 
 KEY = "SK_ID_CURR"
 
@@ -31,7 +32,8 @@ def stream_application_scoring(spark: SparkSession, source_dir: str, run_date=No
     bureau = load_book(spark, source_dir, "bureau_book")
     previous = load_book(spark, source_dir, "previous_application_book_screened")
     apps = read_table_stream(spark, source_dir, "application_test")
-    enriched = with_columns(spark, source_dir, apps.join(bureau, KEY, "left").join(previous, KEY, "left"), inputs)
+    rows = read_table(spark, source_dir, "application_test").count()
+    enriched = with_columns(spark, source_dir, attach_books(apps, [bureau, previous], KEY, rows), inputs)
     missing = [c for c in inputs if c not in enriched.columns]
     if missing:
         raise ValueError(f"frozen feature columns missing from the stream: {missing}")

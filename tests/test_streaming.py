@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from riskbook.operators.books import build_book
+from riskbook.operators.books import attach_books, build_book
 from riskbook.plans.book_specs import INSTALLMENTS
 from riskbook.sources.tables import SCHEMAS
 from riskbook.streaming import installments
@@ -72,3 +72,17 @@ def test_the_stream_keeps_no_state_outside_the_book(spark, tmp_path):
     rows.write.parquet(str(tmp_path / "installments_payments.parquet"))
     assert installments.stream_installments_book(spark, str(tmp_path)).count() == 1
     assert not os.path.exists(f"{installments._paths(spark, str(tmp_path))['checkpoint']}/state")
+
+
+def test_streamed_rows_are_joined_with_books_that_are_not_sent_to_every_task(spark, tmp_path, capsys):
+    spark.range(10).write.parquet(str(tmp_path / "rows"))
+    stream = spark.readStream.schema("id long").parquet(str(tmp_path / "rows"))
+    book = spark.range(0, 10, 2).selectExpr("id", "id AS value")
+    query = attach_books(stream, [book], "id", 10).writeStream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(
+        availableNow=True).start(str(tmp_path / "joined"), format="parquet")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    joined = spark.read.parquet(str(tmp_path / "joined"))
+    assert joined.count() == 10 and joined.where("value = id").count() == 5
