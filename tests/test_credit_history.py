@@ -101,4 +101,4 @@ def test_rows_are_not_shuffled_again_to_find_those_without_parents(spark):
     found = credit_history.failed_checks(rows, "month", "id", spark.range(90).toDF("id"))
     assert found.where("array_contains(FAILED, 'no_parent')").count() == 100
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert "BroadcastHashJoin" in plan and plan.count(" Exchange ") == 1
